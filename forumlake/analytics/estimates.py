@@ -82,13 +82,13 @@ def heavy_addresses(requests: DataFrame, min_share: float = 0.004) -> DataFrame:
     lanes = requests.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
         row_count().alias("total"), F.call_function("approx_top_k_accumulate", F.col("ip"), tracked).alias("sketch")
     )
-    merged = lanes.agg(
+    # With a grouping key, no input gives no row instead of a merge of no sketches, which fails.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / min_share)))
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(leaders))
+        merged.select("total", F.inline(leaders))
         .where(F.col("count") >= F.col("total") * min_share)
         .select(F.col("item").alias("ip"), F.col("count").alias("requests"))
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.events import first_true
 from forumlake.operators.joins import union_all
 from forumlake.operators.lookups import decode_lookups
-from forumlake.schema import MESSAGES, STORED_TABLES, TOPICS, Table
+from forumlake.schema import ACTIVITY_LOG, MESSAGES, STORED_TABLES, TOPICS, Table
 from forumlake.sources.forum import Forum
 
 
@@ -18,10 +18,30 @@ def derive_next_ids(forum: Forum, tables: Sequence[Table] = STORED_TABLES) -> di
 
     The log goes on naming deleted topics and messages, and a new row must not inherit their history.
     """
-    used = [forum[table].select(F.lit(table.name).alias("table_name"), "id") for table in tables]
+    used = [_own_ids(forum[table], table) for table in tables]
     if TOPICS in tables or MESSAGES in tables:
-        home = first_true(**{TOPICS.name: F.col("entity") == "topic", MESSAGES.name: F.col("entity") == "message"})
-        logged = decode_lookups(forum.log, forum, "entity")
-        used.append(logged.select(home.alias("table_name"), F.col("entity_id").alias("id")))
-    highest = dict(union_all(used).dropna().groupBy("table_name").agg(F.max("id")).collect())
+        used.append(_entity_ids(forum.log, forum))
+    highest = _highest(used) if used else {}
     return {table.name: highest.get(table.name, 0) + 1 for table in tables}
+
+
+def highest_logged_ids(log: DataFrame, forum: Forum) -> dict[str, int]:
+    """The highest log, topic and message ids that some log rows use, by table name."""
+    return _highest([_own_ids(log, ACTIVITY_LOG), _entity_ids(log, forum)])
+
+
+def _own_ids(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(F.col("id").alias(table.name))
+
+
+def _entity_ids(log: DataFrame, forum: Forum) -> DataFrame:
+    return decode_lookups(log, forum, "entity").select(
+        F.when(F.col("entity") == "topic", F.col("entity_id")).alias(TOPICS.name),
+        F.when(F.col("entity") == "message", F.col("entity_id")).alias(MESSAGES.name),
+    )
+
+
+def _highest(parts: Sequence[DataFrame]) -> dict[str, int]:
+    ids = union_all(parts)
+    highest = ids.agg(*[F.max(name).alias(name) for name in ids.columns]).first()
+    return {name: value for name, value in highest.asDict().items() if value is not None}

@@ -17,7 +17,7 @@ from forumlake.operators.rules import MEMBER_ACTIONS, accepted
 from forumlake.operators.sequences import Sequences, running_count, running_sum
 from forumlake.schema import ACTIVITY_LOG, MESSAGES, TOPICS, USERS, Table
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize
+from forumlake.sources.scratch import materialize, materialize_measured
 
 LOG_ROW_COLUMNS = ("seq", "id", "user_id", "action", "status", "entity", "entity_id", "time")
 
@@ -41,7 +41,8 @@ class Judgement:
     """The outcome of a load. Each stage is computed once, when it is first needed.
 
     A load starts from nothing: no address is known, nobody is logged in and no topic is live. Only
-    the stored users' names and ``next_ids``, by table name, reach it from earlier loads.
+    the stored users' names and ``next_ids``, by table name, reach it from earlier loads. Each stage
+    that hands out ids notes its highest in ``highest_ids``, even if that row is deleted again.
     """
 
     def __init__(
@@ -55,6 +56,7 @@ class Judgement:
         self._forum = forum
         self._next_ids = next_ids or {}
         self._earlier = earlier
+        self.highest_ids: dict[str, int | None] = {}
 
     def quarantined(self) -> DataFrame:
         """The distinct requests that are not well-formed, with their ``problem``."""
@@ -74,7 +76,8 @@ class Judgement:
     def new_users(self) -> DataFrame:
         """The ``id`` and ``name`` of each new user, with the ``seq`` and ``time`` of their registration."""
         granted = rules.free_names(rules.first_claims(self.visits), self._forum.users)
-        return materialize(self._in_order.number(granted.select("name", "seq", "time"), self._next_id(USERS)))
+        users = self._in_order.number(granted.select("name", "seq", "time"), self._next_id(USERS))
+        return self._keep(users, {USERS: F.col("id")})
 
     @cached_property
     def identified(self) -> DataFrame:
@@ -94,7 +97,7 @@ class Judgement:
         topics = self._in_order.number(creates, self._next_id(TOPICS)).withColumn("is_new", F.lit(True))
         if self._earlier:
             topics = union_all([topics, self._earlier.topics.withColumn("is_new", F.lit(False))])
-        return materialize(rules.end_topics(topics, self.member_requests))
+        return self._keep(rules.end_topics(topics, self.member_requests), {TOPICS: F.col("id")})
 
     def topic_requests(self) -> DataFrame:
         """The judged creates, deletes and messages with their ``topic_id``."""
@@ -126,7 +129,8 @@ class Judgement:
             }
         )
         tagged = rules.tag_entities(rules.judge_topic_views(counted))
-        return materialize(tagged.select(*LOG_ROW_COLUMNS, "reason", "topic_id"))
+        ids = {ACTIVITY_LOG: F.col("id"), MESSAGES: F.when(F.col("entity") == "message", F.col("entity_id"))}
+        return self._keep(tagged.select(*LOG_ROW_COLUMNS, "reason", "topic_id"), ids)
 
     def log_rows(self) -> DataFrame:
         return self.verdicts.select(*LOG_ROW_COLUMNS)
@@ -184,12 +188,6 @@ class Judgement:
         repeats = F.col("rows_read") - F.col("quarantined") - F.col("logs")
         return summary.select("rows_read", repeats.alias("repeats"), *parts.columns[1:])
 
-    def next_ids(self) -> dict[str, int]:
-        """Each data table's next id after the load. Ids of deleted rows stay used."""
-        totals = self.totals().first()
-        used = {ACTIVITY_LOG: totals.logs, USERS: totals.users, TOPICS: totals.topics, MESSAGES: totals.messages}
-        return {table.name: self._next_id(table) + count for table, count in used.items()}
-
     @cached_property
     def _well_formed(self) -> DataFrame:
         return rules.well_formed(self._requests, self._forum)
@@ -203,6 +201,11 @@ class Judgement:
         accounts = self.new_users.withColumn("logged_in", F.lit(True))
         return union_all([accounts, self._earlier.accounts]) if self._earlier else accounts
 
+    def _keep(self, rows: DataFrame, ids: Mapping[Table, Column]) -> DataFrame:
+        kept, highest = materialize_measured(rows, **{table.name: F.max(column) for table, column in ids.items()})
+        self.highest_ids |= highest
+        return kept
+
     def _texts(self, action: str) -> DataFrame:
         return self._requests.where(is_action(action)).select("seq", "text").dropDuplicates(["seq"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.measures import zero_fill
 
 MIN_SLICE_ROWS_SETTING = "spark.forumlake.minSliceRows"
-_MIN_SLICE_ROWS = 10_000
+_MIN_SLICE_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
@@ -110,11 +110,11 @@ class Sequences:
         self._keys = list(keys)
         self._order = list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
         self.row_count = rows.count()
-        positions = rows.select(self._position.alias("position")).select("position.*")
+        positions = rows.select(self._key_hash.alias("_key_hash"), *order)
         self._position_type = positions.schema.simpleString()
         self._cuts = _sample_cuts(positions, self.row_count)
+        self._is_cut = self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
 
     def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values to the sampled rows or to any part of them.
@@ -127,43 +127,59 @@ class Sequences:
                 {name: run.merge(run.within(run.value, window), F.lit(None)) for name, run in values.items()}
             )
         if "_slice" not in rows.columns:
-            rows = rows.withColumn("_slice", self._slice_number())
+            rows = self._with_slices(rows)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        within = rows.withColumns({name: run.within(run.value, window) for name, run in values.items()})
+        # The join key comes out of the window, which stops the optimizer from tracing it back through
+        # the binary search; that would take time exponential in the search's depth.
+        own = {name: run.within(run.value, window) for name, run in values.items()}
+        within = rows.withColumns({**own, "_own_slice": _up_to(F.first, 0)(F.col("_slice"), window)})
         # There is one carry row per slice, and _MAX_SLICES bounds the cuts.
         carries = F.broadcast(self._carries(rows, values))
-        carried = within.join(carries, F.struct(*self._keys, "_slice") == F.col("_carry_key"), "left")
+        carried = within.join(carries, F.struct(*self._keys, "_own_slice") == F.col("_carry_key"), "left")
         merged = {name: run.merge(F.col(name), F.col("_carry")[name]) for name, run in values.items()}
-        return carried.withColumns(merged).drop("_carry_key", "_carry")
+        return carried.withColumns(merged).drop("_own_slice", "_carry_key", "_carry")
 
     def number(self, rows: DataFrame, first: int, name: str = "id") -> DataFrame:
         """Number the rows of each sequence consecutively, starting at ``first``."""
         counted = self.annotate(rows, **{name: running_count()})
         return counted.withColumn(name, F.col(name) + (first - 1)).drop("_slice")
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search; null for keys that are not cut."""
-        as_json = json.dumps([cut.asDict() for cut in self._cuts], default=lambda time: time.isoformat())
-        cuts = F.from_json(F.lit(as_json), f"array<{self._position_type}>")
-        steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(self._cuts).bit_length()))])
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, which rises with the order and is null for keys that are not cut.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= self._position, passed + step).otherwise(passed)
-
-        is_cut = self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
-        return F.when(is_cut, F.aggregate(steps, F.lit(0), advance))
+        This is a binary search with one projection per halving, so that it stays in generated code.
+        """
+        depth = len(self._cuts).bit_length()
+        cuts = [cut.asDict() for cut in self._cuts]
+        cuts += cuts[-1:] * (2**depth - 1 - len(cuts))
+        rows = rows.withColumns({"_key_hash": self._key_hash, "_slice": F.when(self._is_cut, 0)})
+        for stride in (2**level for level in range(depth, 0, -1)):
+            as_json = json.dumps(cuts[stride // 2 - 1 :: stride], default=str)
+            pivots = F.from_json(F.lit(as_json), f"array<{self._position_type}>")
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + self._reaches(pivots).cast("int"))
+        return rows.drop("_key_hash")
+
+    def _reaches(self, pivots: Column) -> Column:
+        """Whether the row lies at or after its slice's pivot, comparing column by column."""
+        *leading, last = ["_key_hash", *self._order] if self._keys else self._order
+        reached = F.col(last) >= F.get(pivots[last], "_slice")
+        for name in reversed(leading):
+            own, pivot = F.col(name), F.get(pivots[name], "_slice")
+            reached = F.when(own == pivot, reached).otherwise(own > pivot)
+        return reached
 
     def _carries(self, rows: DataFrame, values: dict[str, Running]) -> DataFrame:
         order = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
         summaries = (
-            rows.where(F.col("_slice").isNotNull())
+            rows.where(self._is_cut)
             .groupBy(*self._keys, "_slice")
             .agg(*[run.summarize(run.value, order).alias(name) for name, run in values.items()])
         )
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         inherited = [run.across(F.col(name), slices).alias(name) for name, run in values.items()]
         return summaries.select(
-            F.struct(*self._keys, "_slice").alias("_carry_key"), F.struct(*inherited).alias("_carry")
+            F.struct(*self._keys, F.col("_slice").alias("_own_slice")).alias("_carry_key"),
+            F.struct(*inherited).alias("_carry"),
         )
 
 

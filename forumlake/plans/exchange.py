@@ -67,6 +67,15 @@ def restore(spark: SparkSession, backup: str, folder: str) -> Dataset:
     return change.publish()
 
 
+def copy_forum(forum: Forum, folder: str) -> Dataset:
+    """Write the seven tables, such as those of a database, as a new dataset with derived id counters."""
+    change = Dataset(forum.log.sparkSession, folder).change()
+    for table in STORED_TABLES:
+        change.append(table, forum[table])
+    change.next_ids = derive_next_ids(change.flush().forum())
+    return change.publish()
+
+
 def export_resolved_log(forum: Forum, output: str) -> DataFrame:
     """Publish the readable log as ``RESOLVED_LOG`` in ``output``, in place of an earlier export."""
     change = Dataset.open_or_new(forum.log.sparkSession, output).change()

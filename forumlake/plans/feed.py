@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators import feed as deliveries
+from forumlake.operators.counters import highest_logged_ids
 from forumlake.operators.feed import DAILY_MEASURES
 from forumlake.operators.report import daily_counts
 from forumlake.operators.sequences import running_count, with_running
@@ -42,7 +43,8 @@ def merge_feed(dataset: Dataset, feed: DataFrame) -> DataFrame:
     change = dataset.change()
     change.append(QUARANTINED_DELIVERIES, unquarantined(dataset, deliveries.unfit_deliveries(encoded)))
     change.upsert(ACTIVITY_LOG, changes)
-    change.reserve_ids(ACTIVITY_LOG.name, changes.agg(F.max("id")).first()[0])
+    for name, highest in highest_logged_ids(changes, dataset.forum()).items():
+        change.reserve_ids(name, highest)
     if _counts_are_current(dataset):
         _shift_daily_counts(change, changes)
     change.publish()

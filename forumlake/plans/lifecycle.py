@@ -46,23 +46,24 @@ def reset_dataset(spark: SparkSession, folder: str) -> Dataset:
     return change.publish()
 
 
-def adopt_tables(spark: SparkSession, source: str, folder: str, tables: Sequence[Table] = STORED_TABLES) -> Dataset:
+def adopt_tables(spark: SparkSession, source: str, folder: str, counted: Sequence[Table] = STORED_TABLES) -> Dataset:
     """Start a new dataset from another one, or from a plain folder of Parquet tables.
 
     No data is copied: the new dataset reads the source's files and writes all changes under its own
-    folder. Raises ``FileExistsError`` if that folder already holds a dataset.
+    folder. Plain tables have no id counters, so those of the ``counted`` tables are derived from
+    their rows. Raises ``FileExistsError`` if the folder already holds a dataset.
     """
     origin = Dataset.open_or_new(spark, source)
     change = Dataset(spark, folder).change()
-    for table in tables:
+    for table in STORED_TABLES:
         change.adopt(table, origin.paths(table) if origin.version else [table_path(source, table)])
-    change.next_ids = dict(origin.next_ids) or derive_next_ids(change.flush().forum(), tables)
+    change.next_ids = dict(origin.next_ids) or derive_next_ids(change.flush().forum(), counted)
     return change.publish()
 
 
-def working_copy(spark: SparkSession, source: str, tables: Sequence[Table] = STORED_TABLES) -> Dataset:
-    """A dataset in the shared folder on which a job can be tried without changing the source."""
-    return adopt_tables(spark, source, new_folder(spark, "dataset"), tables)
+def working_copy(spark: SparkSession, source: str, *counted: Table) -> Dataset:
+    """A dataset in the shared folder for trying out a job that uses the given tables' id counters."""
+    return adopt_tables(spark, source, new_folder(spark, "dataset"), counted)
 
 
 def describe_tables(dataset: Dataset, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
@@ -71,7 +72,7 @@ def describe_tables(dataset: Dataset, tables: Sequence[Table] = STORED_TABLES) -
         dataset.read(table).agg(
             F.lit(table.name).alias("table_name"),
             row_count().alias("row_count"),
-            F.lit(dataset.next_ids[table.name]).cast("long").alias("next_id"),
+            F.lit(dataset.next_ids.get(table.name)).cast("long").alias("next_id"),
         )
         for table in tables
     )

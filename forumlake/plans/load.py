@@ -40,18 +40,29 @@ def ingest_requests(requests: DataFrame, folder: str, load_id: str, verify: bool
     return judgement
 
 
+def add_users(change: Change, judgement: Judgement) -> None:
+    _add(change, judgement, USERS, judgement.new_users)
+
+
+def add_topics(change: Change, judgement: Judgement) -> None:
+    _add(change, judgement, TOPICS, judgement.new_topics())
+
+
+def add_messages(change: Change, judgement: Judgement) -> None:
+    _add(change, judgement, MESSAGES, judgement.new_messages())
+
+
 def add_entities(change: Change, judgement: Judgement) -> None:
     """Append the load's users and its surviving topics and messages."""
-    change.append(USERS, judgement.new_users)
-    change.append(TOPICS, judgement.new_topics())
-    change.append(MESSAGES, judgement.new_messages())
+    add_users(change, judgement)
+    add_topics(change, judgement)
+    add_messages(change, judgement)
 
 
 def add_log(change: Change, judgement: Judgement) -> None:
-    """Append the load's log rows and rejected requests, and move the id counters past all it used."""
-    change.append(ACTIVITY_LOG, encode_lookups(judgement.log_rows(), change.base.forum()))
+    """Append the load's log rows, and quarantine the requests that got none."""
+    _add(change, judgement, ACTIVITY_LOG, encode_lookups(judgement.log_rows(), change.base.forum()))
     change.append(QUARANTINED_REQUESTS, judgement.quarantined())
-    change.next_ids |= judgement.next_ids()
 
 
 def setup_load_and_report(
@@ -68,3 +79,8 @@ def setup_load_and_report(
     init_dataset(spark, folder, lookups)
     ingest_requests(requests, folder, "first", verify=True)
     return export_daily_report(spark, folder, start, end, output)
+
+
+def _add(change: Change, judgement: Judgement, table: Table, rows: DataFrame) -> None:
+    change.append(table, rows)
+    change.reserve_ids(table.name, judgement.highest_ids[table.name])

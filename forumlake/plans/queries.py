@@ -33,7 +33,7 @@ from forumlake.schema import (
     USERS,
 )
 from forumlake.sources import archive
-from forumlake.sources.dataset import Dataset
+from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.jdbc import Database
 from forumlake.sources.scratch import new_folder
 from forumlake.sources.tables import open_forum, scan_table
@@ -54,34 +54,42 @@ def report_many_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requests, and list the log row that each one got."""
-    return _load(spark, folder).log_rows()
+    dataset = working_copy(spark, folder, *DATA_TABLES)
+    return load.ingest_requests(scan_table(spark, folder, REQUESTS), dataset.root, REQUESTS.name).log_rows()
 
 
 def load_new_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the requests, and list the new accounts with their final login state."""
-    accounts = _load(spark, folder).account_states()
-    return accounts.select("id", "name", "seq", F.col("time").alias("registered_time"), "logged_in")
+    """Add just the load's new accounts, and list them with their final login state."""
+    change, judgement = _judge_on_copy(spark, folder, USERS)
+    load.add_users(change, judgement)
+    change.publish()
+    return judgement.account_states().select("id", "name", "seq", F.col("time").alias("registered_time"), "logged_in")
 
 
 def load_new_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the requests, and list the topics that outlive the load's own deletes."""
-    return _load(spark, folder).new_topics()
+    """Add just the topics that outlive the load's own deletes, and list them."""
+    change, judgement = _judge_on_copy(spark, folder, USERS, TOPICS)
+    load.add_topics(change, judgement)
+    change.publish()
+    return judgement.new_topics()
 
 
 def load_new_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the requests, and list the messages whose topics outlive the load."""
-    return _load(spark, folder).new_messages()
+    """Add just the messages whose topics outlive the load, and list them."""
+    change, judgement = _judge_on_copy(spark, folder, *DATA_TABLES)
+    load.add_messages(change, judgement)
+    change.publish()
+    return judgement.new_messages()
 
 
 def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: abandon a load before its log is written, run it again, and count the rows."""
-    before = working_copy(spark, folder)
-    requests = scan_table(spark, folder, REQUESTS)
-    abandoned = before.change()
-    load.add_entities(abandoned, Judgement(requests, before.forum(), before.next_ids))
+    abandoned, judgement = _judge_on_copy(spark, folder, *DATA_TABLES)
+    before = abandoned.base
+    load.add_entities(abandoned, judgement)
     abandoned.flush()
     stopped = Dataset.open(spark, before.root)
-    load.ingest_requests(requests, before.root, REQUESTS.name)
+    load.ingest_requests(scan_table(spark, folder, REQUESTS), before.root, REQUESTS.name)
     finished = Dataset.open(spark, before.root)
 
     def sizes(dataset: Dataset, name: str) -> DataFrame:
@@ -139,7 +147,7 @@ def setup_load_report(
 
 def init_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a fresh dataset over a copy of the folder's lookups, and describe its seven tables."""
-    dataset = lifecycle.init_dataset(spark, working_copy(spark, folder, LOOKUP_TABLES).root)
+    dataset = lifecycle.init_dataset(spark, working_copy(spark, folder).root)
     seeds = (
         lookup_entries(dataset.forum())
         .groupBy("table_name")
@@ -150,7 +158,7 @@ def init_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def reset_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the data tables and restart their ids, and compare each table's size before and after."""
-    before = working_copy(spark, folder)
+    before = working_copy(spark, folder, *LOOKUP_TABLES)
     after = lifecycle.reset_dataset(spark, before.root)
     sizes = describe_tables(before).select("table_name", F.col("row_count").alias("rows_before"))
     return sizes.join(describe_tables(after).withColumnRenamed("row_count", "rows_after"), "table_name")
@@ -207,14 +215,14 @@ def encode_log_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_log_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed into the log, and list the merged rows as inserted, updated or kept."""
-    dataset = working_copy(spark, folder)
+    dataset = working_copy(spark, folder, *DATA_TABLES)
     changes = feed.merge_feed(dataset, scan_table(spark, folder, LOG_FEED))
     return merged_log(dataset.read(ACTIVITY_LOG), changes)
 
 
 def extend_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feed's new actions, entity kinds and statuses to the lookups, and list all their rows."""
-    dataset = working_copy(spark, folder, LOOKUP_TABLES)
+    dataset = working_copy(spark, folder, *LOOKUP_TABLES)
     added = feed.extend_lookups(dataset, scan_table(spark, folder, LOG_FEED))
     stored = lookup_entries(dataset.forum())
     return stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
@@ -222,7 +230,7 @@ def extend_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the log's daily counts, apply the feed, and mark each day as new, revised or the same."""
-    counted = feed.store_daily_counts(working_copy(spark, folder))
+    counted = feed.store_daily_counts(working_copy(spark, folder, *DATA_TABLES))
     feed.merge_feed(counted, scan_table(spark, folder, LOG_FEED))
     counts = F.struct(*DAILY_MEASURES)
     before = feed.DAILY_COUNTS.read(counted).select("day", counts.alias("before"))
@@ -233,22 +241,26 @@ def refresh_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the staged users, topics and messages under all constraints, and list each row's verdict."""
-    return imports.import_rows(working_copy(spark, folder), scan_table(spark, folder, STAGED_ROWS))
+    dataset = working_copy(spark, folder, USERS, TOPICS, MESSAGES)
+    return imports.import_rows(dataset, scan_table(spark, folder, STAGED_ROWS))
 
 
 def delete_topics_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the ordered topics with their messages, leaving the log as it is."""
-    return deletes.delete_topics(working_copy(spark, folder), scan_table(spark, folder, DELETE_ORDERS))
+    dataset = working_copy(spark, folder, TOPICS, MESSAGES)
+    return deletes.delete_topics(dataset, scan_table(spark, folder, DELETE_ORDERS))
 
 
 def delete_users_restricted(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the ordered users batch by batch, refusing every batch in which someone has content."""
-    return deletes.delete_users(working_copy(spark, folder), scan_table(spark, folder, DELETE_ORDERS))
+    dataset = working_copy(spark, folder, USERS)
+    return deletes.delete_users(dataset, scan_table(spark, folder, DELETE_ORDERS))
 
 
 def erase_users_with_content(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the ordered users together with their topics and messages."""
-    return deletes.erase_users(working_copy(spark, folder), scan_table(spark, folder, DELETE_ORDERS))
+    dataset = working_copy(spark, folder, USERS, TOPICS, MESSAGES)
+    return deletes.erase_users(dataset, scan_table(spark, folder, DELETE_ORDERS))
 
 
 def renumber_log(spark: SparkSession, folder: str, next_id: int = 1) -> DataFrame:
@@ -258,19 +270,19 @@ def renumber_log(spark: SparkSession, folder: str, next_id: int = 1) -> DataFram
 
 def remove_double_logged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the log rows that a retried insert stored twice, and list them."""
-    return repairs.remove_double_logged(working_copy(spark, folder))
+    return repairs.remove_double_logged(working_copy(spark, folder, ACTIVITY_LOG))
 
 
 def repair_broken_references(spark: SparkSession, folder: str) -> DataFrame:
     """Make all foreign keys hold, and list the rows that were changed or taken out."""
-    return repairs.repair_references(working_copy(spark, folder))
+    return repairs.repair_references(working_copy(spark, folder, ACTIVITY_LOG, TOPICS, MESSAGES))
 
 
 def backfill_missing_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Add the log rows of topics and messages that were stored without being logged."""
-    return repairs.backfill_log(working_copy(spark, folder))
+    return repairs.backfill_log(working_copy(spark, folder, ACTIVITY_LOG))
 
 
-def _load(spark: SparkSession, folder: str) -> Judgement:
-    requests = scan_table(spark, folder, REQUESTS)
-    return load.ingest_requests(requests, working_copy(spark, folder).root, REQUESTS.name)
+def _judge_on_copy(spark: SparkSession, folder: str, *counted: Table) -> tuple[Change, Judgement]:
+    dataset = working_copy(spark, folder, *counted)
+    return dataset.change(), Judgement(scan_table(spark, folder, REQUESTS), dataset.forum(), dataset.next_ids)

@@ -7,10 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forumlake.sources import files
 
@@ -53,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows, and compute aggregates over all of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
 def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Submit one Spark job per item at once, so that small tables do not leave the cluster waiting."""
     inherit = inheritable_thread_target(spark)
