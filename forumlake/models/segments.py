@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumlake.analytics.users import logged_activity
 from forumlake.functions.measures import row_count
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize
+from forumlake.sources.scratch import materialize, materialize_measured
 
 USAGE = ("views", "messages", "topics", "errors", "active_days")
 
@@ -21,12 +21,13 @@ def segment_users(forum: Forum, segments: int = 5, seed: int = 42) -> DataFrame:
     Counts are compared by their logarithms, so a few very active users do not claim all segments.
     """
     users = materialize(logged_activity(forum).select("user_id", *USAGE))
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
     point = [F.log1p(name) for name in USAGE]
     # Most users share their counts with many others, so the fit runs on distinct, weighted points.
-    points = users.groupBy(*USAGE).agg(row_count().alias("weight")).withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.005).fit(points)
+    points, size = materialize_measured(users.groupBy(*USAGE).agg(row_count().alias("weight")), points=row_count())
+    if size["points"] < 2:
+        return users.withColumn("segment", F.lit(0))
+    clustering = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.005)
+    model = clustering.fit(points.withColumn("features", array_to_vector(F.array(*point))))
     distances = F.array(
         *[
             sum((value - float(coordinate)) ** 2 for value, coordinate in zip(point, centre))

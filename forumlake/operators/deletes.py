@@ -21,14 +21,12 @@ from forumlake.sources.scratch import materialize
 
 def topic_deletions(orders: DataFrame, forum: Forum) -> DataFrame:
     """One row per ordered topic: whether it is stored, and how many messages go with it."""
-    targets = orders.where(F.col("topic_id").isNotNull()).groupBy("topic_id").agg(F.min("batch_no").alias("batch_no"))
-    targets = materialize(flag_matches(targets, ids_as(forum.topics, "topic_id"), "deleted"))
-    cascaded = (
-        join_parent(forum.messages, targets.where("deleted"), "topic_id", "left_semi")
-        .groupBy("topic_id")
-        .agg(row_count().alias("messages_deleted"), F.sum(anonymous_flag()).alias("anonymous_deleted"))
+    targets = orders.dropna(subset="topic_id").groupBy("topic_id").agg(F.min("batch_no").alias("batch_no"))
+    threads = forum.messages.groupBy("topic_id").agg(
+        row_count().alias("messages_deleted"), F.sum(anonymous_flag()).alias("anonymous_deleted")
     )
-    return targets.join(cascaded, "topic_id", "left").fillna(0, ["messages_deleted", "anonymous_deleted"])
+    stored = ids_as(forum.topics, "topic_id").withColumn("deleted", F.lit(True)).join(threads, "topic_id", "left")
+    return targets.join(stored, "topic_id", "left").fillna(0).fillna(False)
 
 
 def user_deletions(orders: DataFrame, forum: Forum) -> DataFrame:
@@ -42,7 +40,7 @@ def user_deletions(orders: DataFrame, forum: Forum) -> DataFrame:
     named = materialize(named.withColumn("blocks", F.col("stored") & F.col("blocks")))
     named = flag_matches(named, named.where("blocks").select("batch_no").distinct(), "refused")
     deleted = named.where(F.col("stored") & ~F.col("refused")).groupBy("user_id").agg(F.min("batch_no").alias("batch_no"))
-    cleared = deleted.join(_rows_per_user(forum.log, deleted, "log_rows"), "user_id", "left").fillna(0, ["log_rows"])
+    cleared = deleted.join(_rows_per_user(forum.log, "log_rows"), "user_id", "left").fillna(0, ["log_rows"])
     outcome = F.when(F.col("refused"), "refused").when(F.isnull("log_rows"), "absent").otherwise("deleted")
     return named.join(cleared, ["batch_no", "user_id"], "left").select(
         "batch_no", "user_id", outcome.alias("outcome"), "blocks", zero_fill("log_rows").alias("log_rows_cleared")
@@ -67,18 +65,20 @@ def owned_topics(targets: DataFrame, forum: Forum) -> DataFrame:
 
 def erasure_counts(targets: DataFrame, topics: DataFrame, forum: Forum) -> DataFrame:
     """For each target, the topics, messages and log rows that erasing them removes or clears."""
-    cascaded = join_parent(forum.messages.select("topic_id"), topics, "topic_id", "inner")
-    elsewhere = join_parent(forum.messages, topics, "topic_id", "left_anti")
-    counts = union_all(
-        [
-            targets,
-            topics.groupBy("user_id").agg(row_count().alias("topics_deleted")),
-            cascaded.groupBy("user_id").agg(row_count().alias("messages_cascaded")),
-            _rows_per_user(elsewhere, targets, "messages_deleted"),
-            _rows_per_user(forum.log, targets, "log_rows_cleared"),
-        ]
-    )
-    return counts.groupBy("user_id").agg(*[zero_fill(F.sum(name)).alias(name) for name in counts.columns[1:]])
+    owners = topics.withColumnRenamed("user_id", "owner_id")
+    posts = join_parent(forum.messages.groupBy("topic_id", "user_id").count(), owners, "topic_id")
+    cascades = F.col("owner_id").isNotNull()
+    counts = targets
+    for figures in (
+        _rows_per_user(topics, "topics_deleted"),
+        posts.groupBy(F.coalesce("owner_id", "user_id").alias("user_id")).agg(
+            F.sum(F.when(cascades, F.col("count"))).alias("messages_cascaded"),
+            F.sum(F.when(~cascades, F.col("count"))).alias("messages_deleted"),
+        ),
+        _rows_per_user(forum.log, "log_rows_cleared"),
+    ):
+        counts = counts.join(figures, "user_id", "left")
+    return counts.fillna(0)
 
 
 def restated_report(targets: DataFrame, forum: Forum, period: Period) -> DataFrame:
@@ -109,5 +109,5 @@ def restated_report(targets: DataFrame, forum: Forum, period: Period) -> DataFra
     )
 
 
-def _rows_per_user(rows: DataFrame, users: DataFrame, name: str) -> DataFrame:
-    return join_parent(rows, users, "user_id", "left_semi").groupBy("user_id").agg(row_count().alias(name))
+def _rows_per_user(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("user_id").agg(row_count().alias(name))

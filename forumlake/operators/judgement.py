@@ -99,19 +99,21 @@ class Judgement:
             topics = union_all([topics, self._earlier.topics.withColumn("is_new", F.lit(False))])
         return self._keep(rules.end_topics(topics, self.member_requests), {TOPICS: F.col("id")})
 
+    @cached_property
     def topic_requests(self) -> DataFrame:
         """The judged creates, deletes and messages with their ``topic_id``."""
         requests = self.member_requests.where(is_action("create_topic", "delete_topic")).unionByName(
             self.identified.where(is_action("write_message"))
         )
-        return rules.judge_messages(rules.judge_topic_deletes(rules.find_targets(requests, self.topics)))
+        judged = rules.judge_messages(rules.judge_topic_deletes(rules.find_targets(requests, self.topics)))
+        return materialize(judged.select("seq", "time", "action", "user_id", "reason", "topic_id"))
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """One log row per request, with names for codes and its ``seq``, ``reason`` and ``topic_id``."""
         requests = union_all(
             [
-                self.topic_requests(),
+                self.topic_requests,
                 self.member_requests.where(is_action("login", "logout")),
                 self.identified.where(~is_action(*MEMBER_ACTIONS, "write_message")),
             ]

@@ -1,17 +1,19 @@
 """Moving between the log's codes and their names.
 
-Lookups can be extended by adding rows, so no job assumes a code. They are joined without a hint:
-Spark broadcasts them after checking their size.
+Lookups can be extended by adding rows, so no job assumes a code. A small lookup is written into
+the query as literals, which is several times faster than a join; a larger one is joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.events import is_action
 from forumlake.functions.text import name_key
-from forumlake.schema import LOG_CODES, TEXT
+from forumlake.operators.joins import join_parent
+from forumlake.schema import LOG_CODES, LONG, TEXT
 from forumlake.sources.forum import Forum
 
 
@@ -29,15 +31,25 @@ def lookup_id(forum: Forum, label: str, name: str) -> Column:
 def decode_lookups(log: DataFrame, forum: Forum, *labels: str) -> DataFrame:
     """Add the names of the given coded columns; an unknown code has a null name."""
     for label in labels:
-        log = log.join(lookup_names(forum, label), LOG_CODES[label].column, "left")
+        code = LOG_CODES[label]
+        entries = forum.entries(code.parent)
+        if entries:
+            log = log.withColumn(label, _translate(code.column, entries.items()))
+        else:
+            log = join_parent(log, lookup_names(forum, label), code.column)
     return log
 
 
-def encode_lookups(events: DataFrame, forum: Forum) -> DataFrame:
+def encode_lookups(events: DataFrame, forum: Forum, labels: Iterable[str] = tuple(LOG_CODES)) -> DataFrame:
     """Add the codes of ``action``, ``entity`` and ``status``; a name without an exact match gets null."""
-    for label, code in LOG_CODES.items():
-        codes = lookup_names(forum, label).groupBy(label).agg(F.min(code.column).alias(code.column))
-        events = events.join(codes, label, "left")
+    for label in labels:
+        code = LOG_CODES[label]
+        entries = forum.entries(code.parent)
+        if entries:
+            events = events.withColumn(code.column, _translate(label, zip(entries.values(), entries)).cast(LONG))
+        else:
+            codes = lookup_names(forum, label).groupBy(label).agg(F.min(code.column).alias(code.column))
+            events = join_parent(events, codes, label)
     return events
 
 
@@ -48,7 +60,7 @@ def named_log(forum: Forum) -> DataFrame:
 
 def filter_action(forum: Forum, *actions: str, status: str = "success") -> DataFrame:
     """The log rows of the given actions that ended in the given status."""
-    return named_log(forum).where(is_action(*actions) & (F.col("status") == status))
+    return named_log(forum).where(_is_named(forum, "action", actions) & _is_named(forum, "status", [status]))
 
 
 def filter_by_key(rows: DataFrame, column: str, value: Column | str | int) -> DataFrame:
@@ -56,3 +68,20 @@ def filter_by_key(rows: DataFrame, column: str, value: Column | str | int) -> Da
     if rows.schema[column].dataType == TEXT:
         return rows.where(name_key(column) == name_key(F.lit(value)))
     return rows.where(F.col(column) == value)
+
+
+def _translate(column: str, pairs: Iterable[tuple[int | str, int | str]]) -> Column:
+    source = F.col(column)
+    (key, value), *rest = pairs
+    translated = F.when(source == key, value)
+    for key, value in rest:
+        translated = translated.when(source == key, value)
+    return translated
+
+
+def _is_named(forum: Forum, label: str, names: Sequence[str]) -> Column:
+    """A test on a decoded column, put in terms of codes where they are known so that it reaches the scan."""
+    entries = forum.entries(LOG_CODES[label].parent)
+    if entries is None:
+        return F.col(label).isin(*names)
+    return F.col(LOG_CODES[label].column).isin([code for code, name in entries.items() if name in names])

@@ -135,12 +135,12 @@ def judge_topic_creates(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_topic_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Each request to delete a topic, which needs the live topic's logged-in owner."""
-    return _outcomes(_judgement(spark, folder).topic_requests(), "delete_topic")
+    return _outcomes(_judgement(spark, folder).topic_requests, "delete_topic")
 
 
 def judge_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message, which needs a live topic and nothing else."""
-    return _outcomes(_judgement(spark, folder).topic_requests(), "write_message")
+    return _outcomes(_judgement(spark, folder).topic_requests, "write_message")
 
 
 def judge_topic_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from forumlake.functions.events import first_true, is_action
 from forumlake.functions.measures import row_count
 from forumlake.functions.text import content_too_long, name_key, name_too_long
 from forumlake.operators.joins import flag_matches, join_parent
-from forumlake.operators.lookups import lookup_names
+from forumlake.operators.lookups import encode_lookups
 from forumlake.operators.ranking import first_per_group
 from forumlake.operators.sequences import last_before, with_running
 from forumlake.sources.forum import Forum
@@ -32,9 +32,9 @@ def accepted(action: str) -> Column:
 
 def screen_requests(requests: DataFrame, forum: Forum) -> DataFrame:
     """Add the ``problem`` that keeps a request from being judged; null if it is well-formed."""
-    known = flag_matches(requests, lookup_names(forum, "action").select("action").distinct(), "_known")
+    known = encode_lookups(requests, forum, ["action"])
     problem = first_true(
-        unknown_action=~F.col("_known"),
+        unknown_action=F.isnull("action_id"),
         name_too_long=name_too_long("user_name"),
         no_text=is_action("create_topic", "write_message") & F.isnull("text"),
         title_too_long=is_action("create_topic") & name_too_long("text"),

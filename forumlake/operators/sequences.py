@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumlake.functions.measures import zero_fill
+from forumlake.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.forumlake.minSliceRows"
 _MIN_SLICE_ROWS = 100_000
@@ -129,12 +130,12 @@ class Sequences:
         if "_slice" not in rows.columns:
             rows = self._with_slices(rows)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        # The join key comes out of the window, which stops the optimizer from tracing it back through
-        # the binary search; that would take time exponential in the search's depth.
+        # One join key comes out of the window and the other out of a table. The optimizer would
+        # otherwise trace them through the binary search, in time exponential in its depth.
         own = {name: run.within(run.value, window) for name, run in values.items()}
         within = rows.withColumns({**own, "_own_slice": _up_to(F.first, 0)(F.col("_slice"), window)})
         # There is one carry row per slice, and _MAX_SLICES bounds the cuts.
-        carries = F.broadcast(self._carries(rows, values))
+        carries = F.broadcast(materialize(self._carries(rows, values)))
         carried = within.join(carries, F.struct(*self._keys, "_own_slice") == F.col("_carry_key"), "left")
         merged = {name: run.merge(F.col(name), F.col("_carry")[name]) for name, run in values.items()}
         return carried.withColumns(merged).drop("_own_slice", "_carry_key", "_carry")

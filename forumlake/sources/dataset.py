@@ -180,13 +180,11 @@ class Change:
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> set[str]:
         folders = self._folders.get(table.name, [])
-        if not folders:
-            return set()
+        if len(folders) <= 1:
+            return set(folders) if folders and not keys.isEmpty() else set()
         # Adopted files of foreign layout all get the empty label, and so count as one folder.
         label = F.regexp_extract("_metadata.file_path", _FOLDER_LABEL, 1).alias("label")
         matches = self._read(table, folders).select(*keys.columns, label).join(keys, keys.columns, "left_semi")
-        if len(folders) == 1:
-            return set() if matches.isEmpty() else set(folders)
         labels = {row.label for row in matches.select("label").distinct().collect()}
         return {folder for folder in folders if "".join(re.findall(_FOLDER_LABEL, folder)) in labels}
 

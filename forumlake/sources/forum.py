@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 
 from forumlake.schema import ACTIVITY_LOG, LOOKUP_TABLES, MESSAGES, STORED_TABLES, TOPICS, USERS, Table
 
+MAX_INLINE_ENTRIES = 32
+
 
 class Forum:
     """The stored tables as DataFrames. ``read`` is called when a table is first used."""
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         self._read = cache(read)
+        self._entries: dict[Table, dict[int, str] | None] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
@@ -40,6 +43,13 @@ class Forum:
     def lookups(self) -> dict[Table, DataFrame]:
         return {table: self[table] for table in LOOKUP_TABLES}
 
+    def entries(self, lookup: Table) -> dict[int, str] | None:
+        """A lookup's names in id order, read once; ``None`` if it has over ``MAX_INLINE_ENTRIES`` rows."""
+        if lookup not in self._entries:
+            rows = self[lookup].select(*lookup.columns).take(MAX_INLINE_ENTRIES + 1)
+            self._entries[lookup] = dict(sorted(rows)) if len(rows) <= MAX_INLINE_ENTRIES else None
+        return self._entries[lookup]
+
 
 def run_sql(forum: Forum, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a query over the seven tables by name, binding ``:name`` markers as values.

@@ -43,7 +43,7 @@ def match_early_replies(topics: DataFrame, messages: DataFrame, folder: str, wit
     both = union_all(
         [
             topics.select(*SEEN_TOPICS.columns, F.lit(True).alias("is_topic")),
-            messages.select(*WAITING_MESSAGES.columns, F.lit(False).alias("is_topic")),
+            messages.dropna(subset="created_time").select(*WAITING_MESSAGES.columns, F.lit(False).alias("is_topic")),
         ]
     )
-    return publish_batches(both.dropna(subset="created_time"), folder, EARLY_REPLIES.name, apply).read(EARLY_REPLIES)
+    return publish_batches(both, folder, EARLY_REPLIES.name, apply).read(EARLY_REPLIES)
