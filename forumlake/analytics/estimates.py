@@ -63,7 +63,7 @@ def weekly_overlap(sketches: DataFrame) -> DataFrame:
     return pairs.select("first_week", "second_week", "users_either", both.alias("users_both"))
 
 
-def gap_quantiles(forum: Forum, accuracy: int = 10_000) -> DataFrame:
+def gap_quantiles(forum: Forum, accuracy: int = 2_000) -> DataFrame:
     """The median, 90th and 99th percentile of the pause before each action, to a rank of 1 / accuracy."""
     rows = along_timelines(forum.log, earlier=previous(F.col("time"))).withColumn("gap", seconds_between("earlier", "time"))
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -11,6 +11,7 @@ from forumlake.functions.text import name_key
 from forumlake.operators import graph
 from forumlake.operators.communities import find_communities
 from forumlake.operators.joins import join_parent
+from forumlake.operators.pagerank import page_rank
 from forumlake.operators.ranking import first_per_group
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
@@ -28,7 +29,7 @@ def reply_edges(forum: Forum) -> DataFrame:
 
 def influence(forum: Forum) -> DataFrame:
     """Each user's PageRank over replies: a reply from an influential user counts for more."""
-    return graph.page_rank(materialize(reply_edges(forum))).select(
+    return page_rank(materialize(reply_edges(forum))).select(
         F.col("node").alias("user_id"),
         F.col("out_weight").alias("replies_written"),
         F.col("in_weight").alias("replies_received"),
@@ -39,8 +40,7 @@ def influence(forum: Forum) -> DataFrame:
 def core_members(forum: Forum, min_contacts: int = 3) -> DataFrame:
     """The users who each exchange replies with at least ``min_contacts`` other such users."""
     contacts = materialize(graph.undirected(reply_edges(forum)))
-    core = graph.k_core(contacts, min_contacts).toDF("user_id", "core_contacts")
-    return graph.degrees(contacts).toDF("user_id", "contacts").join(core, "user_id")
+    return graph.k_core(contacts, min_contacts).toDF("user_id", "contacts", "core_contacts")
 
 
 def communities(forum: Forum) -> DataFrame:

@@ -20,7 +20,7 @@ from forumlake.operators.ranking import top_per_group
 from forumlake.operators.sampling import draw
 from forumlake.operators.sequences import running_count, with_running
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize
+from forumlake.sources.scratch import materialize, materialize_measured
 
 # Weights are whole millionths, so their sums do not depend on the order in which they are added.
 _UNIT = 1_000_000
@@ -58,32 +58,35 @@ def _history(forum: Forum, before: date) -> DataFrame:
     return join_parent(written, ids_as(forum.topics, "topic_id"), "topic_id", "left_semi")
 
 
-def _per_taste(value: Column, groups: int) -> Column:
+def _per_taste(value: str, groups: int) -> Column:
     """An aggregate: the sum of the value over each taste group's rows, as an array."""
-    return F.array(*[F.sum(F.when(F.col("taste") == taste, value).otherwise(0)) for taste in range(groups)])
+    return F.array(*[F.expr(f"sum(if(taste = {taste}, {value}, 0))") for taste in range(groups)])
 
 
-def _totals(topics: DataFrame, name: str, groups: int) -> list[float]:
-    sums = topics.agg(*[F.sum(F.col(name)[taste]) for taste in range(groups)]).first()
-    return [float(total or 0) for total in sums]
+def _array_sum(name: str, groups: int) -> Column:
+    """An aggregate: the element-wise sum of an array with one entry per taste group."""
+    return F.array(*[F.expr(f"coalesce(sum({name}[{taste}]), 0)") for taste in range(groups)])
 
 
 def _regroup(history: DataFrame, tastes: DataFrame, groups: int, seed: int) -> DataFrame:
     """Move users to the group that is most over-represented among the other authors of their topics."""
     rows = join_parent(history, tastes, "user_id", "inner")
-    topics = materialize(rows.groupBy("topic_id").agg(_per_taste(F.lit(1), groups).alias("mix"), row_count().alias("authors")))
-    sizes = _totals(topics, "mix", groups)
-    others = F.col("authors") - 1
-
-    def pull(taste: int) -> Column:
-        share = F.try_divide(F.col("mix")[taste] - (F.col("taste") == taste).cast("int"), others)
-        return F.sum(((share - sizes[taste] / max(sum(sizes), 1)) * _UNIT).cast("long"))
-
-    pulls = (
-        join_parent(rows, topics, "topic_id", "inner")
-        .groupBy("user_id", "taste")
-        .agg(F.array(*map(pull, range(groups))).alias("pulls"))
+    topics = rows.groupBy("topic_id").agg(_per_taste("1", groups).alias("mix"), row_count().alias("authors"))
+    topics, figures = materialize_measured(topics.where(F.col("authors") > 1), sizes=_array_sum("mix", groups))
+    # A topic gives each of its authors one vote, split evenly among the others.
+    topics = topics.withColumn("part", F.floor(_UNIT / (F.col("authors") - 1)))
+    topics = topics.withColumn("votes", F.transform("mix", lambda authors: authors * F.col("part")))
+    polled = (
+        join_parent(history, topics, "topic_id", "inner")
+        .groupBy("user_id")
+        .agg(_array_sum("votes", groups).alias("votes"), F.sum("part").alias("own"), row_count().alias("topics"))
     )
+    expected = F.lit([_UNIT * size // max(sum(figures["sizes"]), 1) for size in figures["sizes"]])
+
+    def surplus(votes: Column, taste: Column) -> Column:
+        return votes - F.when(taste == F.col("taste"), F.col("own")).otherwise(0) - F.col("topics") * expected[taste]
+
+    pulls = tastes.join(polled, "user_id", "left").withColumn("pulls", F.transform("votes", surplus))
     strongest = (F.array_position("pulls", F.array_max("pulls")) - 1).cast("int")
     moved = F.when(draw("user_id", seed) < _MOVING_SHARE, strongest)
     return pulls.select("user_id", F.coalesce(moved, "taste").alias("taste"))
@@ -91,11 +94,11 @@ def _regroup(history: DataFrame, tastes: DataFrame, groups: int, seed: int) -> D
 
 def _ranked_topics(rows: DataFrame, groups: int) -> DataFrame:
     """Every topic's ``score`` and ``rank`` in every taste group."""
-    topics = materialize(rows.groupBy("topic_id").agg(_per_taste(F.col("heat"), groups).alias("heats"), F.sum("heat").alias("overall")))
-    totals = _totals(topics, "heats", groups)
-    in_group = F.col("heat") / F.lit([max(total, 1.0) for total in totals])[F.col("taste")]
+    topics = rows.groupBy("topic_id").agg(_per_taste("heat", groups).alias("heats"), F.sum("heat").alias("overall"))
+    topics, figures = materialize_measured(topics, totals=_array_sum("heats", groups))
+    totals = [float(max(total, 1)) for total in figures["totals"]]
+    score = F.col("heat") / F.lit(totals)[F.col("taste")] + _FORUM_WEIGHT * F.col("overall") / sum(totals)
     scored = topics.select("topic_id", "overall", F.posexplode("heats").alias("taste", "heat")).select(
-        "taste", "topic_id", (in_group + _FORUM_WEIGHT * F.col("overall") / max(sum(totals), 1.0)).alias("score")
+        "taste", "topic_id", score.alias("score"), (-score).alias("shortfall")
     )
-    best_first = scored.withColumn("shortfall", -F.col("score"))
-    return with_running(best_first, ["taste"], ["shortfall", "topic_id"], rank=running_count())
+    return with_running(scored, ["taste"], ["shortfall", "topic_id"], rank=running_count())

@@ -271,12 +271,6 @@ JUDGE_TOPIC_DELETES = f"{_outcomes} WHERE action = 'delete_topic'"
 JUDGE_MESSAGES = f"{_outcomes} WHERE action = 'write_message'"
 JUDGE_TOPIC_VIEWS = f"{_outcomes} WHERE action = 'view_topic'"
 
-PERIOD_BOUNDS = f"""
-SELECT order_no, ({typed_date("start_date")})::TIMESTAMP AS first_time,
-       (({typed_date("end_date")}) + 1)::TIMESTAMP AS after_time,
-       CASE WHEN first_time IS NULL THEN 'bad_start' WHEN after_time IS NULL THEN 'bad_end' END AS problem
-FROM report_orders"""
-
 FILTER_PERIOD = f"SELECT *, time::DATE AS day, (user_id IS NULL)::INT AS anonymous FROM activity_log WHERE {in_period}"
 FILTER_ACTION = f"""
 WITH {named_log} SELECT * EXCLUDE (day, action, status, entity) FROM successes WHERE action = 'write_message'"""

@@ -11,17 +11,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.measures import row_count
-from forumlake.operators.joins import join_parent, union_all
-from forumlake.sources.scratch import materialize
-
-_RANK_STEPS_PER_PASS = 8
+from forumlake.functions.measures import row_count, zero_fill
+from forumlake.operators.joins import join_parent
+from forumlake.sources.scratch import materialize, materialize_measured
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge together with its reverse."""
-    ends = [F.struct(F.col(a).alias("source"), F.col(b).alias("target")) for a, b in (("source", "target"), ("target", "source"))]
-    return edges.select(F.inline(F.array(*ends)), *[name for name in edges.columns if name not in ("source", "target")])
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    others = [name for name in edges.columns if name not in ("source", "target")]
+    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -41,44 +40,6 @@ def follow_labels(levels: list[DataFrame]) -> DataFrame:
     return labels
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
-    """Each ``node`` with its ``out_weight``, ``in_weight`` and PageRank ``score`` over weighted edges.
-
-    Scores sum to 1, and a node without outgoing edges spreads its score evenly. Passes go on until
-    a whole one moves no score by more than the share ``tolerance``.
-    """
-    ends = [
-        edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight")),
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
-    ]
-    totals = [F.sum(name).alias(name) for name in ("out_weight", "in_weight")]
-    nodes = materialize(union_all(ends).groupBy("node").agg(*totals).fillna(0))
-    size, senders = nodes.agg(row_count(), F.count_if(F.col("out_weight") > 0)).first()
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    if not size:
-        return scores
-    links = join_parent(edges, nodes.withColumnRenamed("node", "source"), "source", "inner")
-    links = materialize(links.select("source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")))
-    sent = senders / size
-    while True:
-        # What does not travel along edges reaches everyone; holding it fixed makes a pass one job.
-        base = (1 - damping * sent) / size
-        inflow = scores.select("node", (F.col("score") - base).alias("inflow"))
-        level = F.coalesce("inflow", F.lit(0.0)) + base
-        for _ in range(_RANK_STEPS_PER_PASS):
-            passed = join_parent(links, inflow.withColumnRenamed("node", "source"), "source")
-            inflow = passed.groupBy(F.col("target").alias("node")).agg(F.sum(level * F.col("share")).alias("inflow"))
-        moved = materialize(scores.join(inflow, "node", "left").withColumn("level", level).drop("inflow"))
-        total, sent, change = moved.agg(
-            F.sum("level"),
-            F.sum(F.when(F.col("out_weight") > 0, F.col("level"))) / F.sum("level"),
-            F.max(F.abs(F.col("level") / F.col("score") - 1)),
-        ).first()
-        scores = moved.withColumn("score", F.col("level") / total).drop("level")
-        if change <= tolerance:
-            return scores
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` with an edge, equal exactly within a connected component.
 
@@ -92,8 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = both_ways(edges).groupBy("source").agg(lowest.alias("label"))
         levels.append(materialize(labels.withColumnRenamed("source", "node")))
         merged = relabel(edges, levels[-1]).where(F.col("source") != F.col("target"))
-        edges = materialize(undirected(merged))
-        if edges.isEmpty():
+        edges, left = materialize_measured(undirected(merged), edges=row_count())
+        if not left["edges"]:
             return follow_labels(levels)
 
 
@@ -103,18 +64,20 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``degree`` in an undirected graph."""
-    return both_ways(edges).groupBy(F.col("source").alias("node")).agg(row_count().alias("degree"))
-
-
 def k_core(edges: DataFrame, k: int) -> DataFrame:
-    """The largest set of nodes that each have ``k`` neighbours inside it, with that inner ``degree``."""
+    """The largest set of nodes that each have ``k`` neighbours inside it, over undirected edges.
+
+    Each ``node`` comes with its ``degree`` in the graph and its ``core_degree`` in the set.
+    """
+    links = both_ways(edges)
+    nodes = links.groupBy(F.col("source").alias("node")).agg(row_count().alias("degree"))
+    nodes = nodes.withColumn("core_degree", F.col("degree"))
+    is_weak = F.col("core_degree") < k
     while True:
-        nodes = materialize(degrees(edges))
-        weak = nodes.where(F.col("degree") < k)
-        if weak.isEmpty():
+        nodes, found = materialize_measured(nodes, weak=F.count_if(is_weak))
+        if not found["weak"]:
             return nodes
-        for end in ("source", "target"):
-            edges = join_parent(edges, weak.select(F.col("node").alias(end)), end, "left_anti")
-        edges = materialize(edges)
+        leaving = nodes.where(is_weak).select(F.col("node").alias("source"))
+        losses = join_parent(links, leaving, "source", "left_semi").groupBy("target").count().toDF("node", "lost")
+        staying = nodes.where(~is_weak).join(losses, "node", "left")
+        nodes = staying.withColumn("core_degree", F.col("core_degree") - zero_fill("lost")).drop("lost")

@@ -11,14 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.functions import dates
-from forumlake.functions.dates import Period
+from forumlake.functions.dates import Period, day_of
 from forumlake.functions.events import is_action
 from forumlake.functions.measures import anonymous_flag, anonymous_percentage, net_topic_change
 from forumlake.operators import deletes, integrity, lookups, repairs, report, sampling, staged
 from forumlake.operators.counters import derive_next_ids
 from forumlake.operators.judgement import Judgement
-from forumlake.schema import DELETE_ORDERS, REPORT_ORDERS, REQUESTS, STAGED_ROWS
+from forumlake.schema import DELETE_ORDERS, REQUESTS, STAGED_ROWS
 from forumlake.sources.forum import run_sql
 from forumlake.sources.scratch import materialize
 from forumlake.sources.tables import open_forum, scan_table
@@ -154,18 +153,11 @@ def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.where(F.col("entity").isNotNull()).select("seq", "action", "entity", "entity_id")
 
 
-def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """The first moment of each ordered period and the first after it, or the order's problem."""
-    orders = report.screen_report_orders(scan_table(spark, folder, REPORT_ORDERS))
-    first, after = dates.period_bounds(F.col("start"), F.col("end"))
-    return orders.select("order_no", first.alias("first_time"), after.alias("after_time"), "problem")
-
-
 def filter_period(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """The log rows that a period's report counts, each with its day and anonymous flag."""
     period = Period.parse(start, end)
     rows = report.filter_period(open_forum(spark, folder, period).log, period)
-    return rows.withColumns({"day": dates.day_of("time"), "anonymous": anonymous_flag()})
+    return rows.withColumns({"day": day_of("time"), "anonymous": anonymous_flag()})
 
 
 def filter_action(spark: SparkSession, folder: str, action: str = "write_message", status: str = "success") -> DataFrame:

@@ -12,6 +12,7 @@ from forumlake.operators.joins import flag_matches, ids_as, join_parent, union_a
 from forumlake.operators.lookups import filter_action
 from forumlake.schema import ACTIVITY_LOG, LOG_CODES, MESSAGES, TOPICS, USERS, Table
 from forumlake.sources.forum import Forum
+from forumlake.sources.scratch import materialize
 
 # Each kind of entity with its table and the action that creates it.
 _ENTITIES = {"user": (USERS, "registration"), "topic": (TOPICS, "create_topic"), "message": (MESSAGES, "write_message")}
@@ -24,7 +25,7 @@ def double_logged_rows(log: DataFrame) -> DataFrame:
     """
     values = F.struct(*[name for name in ACTIVITY_LOG.columns if name != "id"]).alias("values")
     rows = log.where(F.coalesce("user_id", "entity_id").isNotNull())
-    repeated = (
+    repeated = materialize(
         rows.groupBy(*ACTIVITY_LOG.columns[1:])
         .agg(F.min("id").alias("kept_id"), row_count().alias("copies"))
         .where(F.col("copies") > 1)

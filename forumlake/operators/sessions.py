@@ -29,8 +29,13 @@ def stitch_sessions(cells: DataFrame, key: str, gap: int) -> DataFrame:
     numbered = cells.withColumn("starts", F.when(continues, 0).otherwise(1)).withColumn(
         "session_no", F.sum("starts").over(in_order)
     )
-    counts = [name for name in cells.columns if name not in (key, "slot", "start_time", "end_time")]
-    return numbered.groupBy(key, "session_no").agg(
+    return merge_cells(numbered.drop("slot", "starts"), key, "session_no")
+
+
+def merge_cells(cells: DataFrame, *group: str) -> DataFrame:
+    """One row per group that spans its cells' times and adds up their counts."""
+    counts = [name for name in cells.columns if name not in (*group, "start_time", "end_time")]
+    return cells.groupBy(*group).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         *[F.sum(name).alias(name) for name in counts],

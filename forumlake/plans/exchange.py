@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +68,12 @@ def restore(spark: SparkSession, backup: str, folder: str) -> Dataset:
     return change.publish()
 
 
-def copy_forum(forum: Forum, folder: str) -> Dataset:
-    """Write the seven tables, such as those of a database, as a new dataset with derived id counters."""
-    change = Dataset(forum.log.sparkSession, folder).change()
-    for table in STORED_TABLES:
+def copy_forum(forum: Forum, folder: str, tables: Sequence[Table] = STORED_TABLES) -> Dataset:
+    """Write stored tables, such as those of a database, as a new dataset with derived id counters."""
+    change = Dataset(forum[tables[0]].sparkSession, folder).change()
+    for table in tables:
         change.append(table, forum[table])
-    change.next_ids = derive_next_ids(change.flush().forum())
+    change.next_ids = derive_next_ids(change.flush().forum(), tables)
     return change.publish()
 
 
@@ -102,14 +103,15 @@ def extract_table(
 def publish_log(forum: Forum, database: Database, name: str, quarantine: str) -> DataFrame:
     """Insert the log into the database table called ``name``, and return the rows held back.
 
-    Rows that its foreign keys would refuse go to the new folder ``quarantine`` instead.
+    Rows that its foreign keys would refuse go to the new folder ``quarantine`` instead. Rows that
+    the database already holds are skipped, so a job that failed halfway can be run again.
     """
     keys = foreign_keys_of(ACTIVITY_LOG)
     offender = first_true(**{key.column: dangles(key.column) for key in keys})
     checked = flag_dangling(forum.log, forum, keys).withColumn("dangling_column", offender)
     checked.where(F.col("dangling_column").isNotNull()).select(*HELD_BACK_ROWS.columns).write.parquet(quarantine)
     held_back = read_parquet(forum.log.sparkSession, HELD_BACK_ROWS, [quarantine])
-    database.insert(forum.log.join(held_back, "id", "left_anti"), ACTIVITY_LOG, name)
+    database.insert_missing(forum.log.join(held_back, "id", "left_anti"), ACTIVITY_LOG, name)
     return held_back
 
 

@@ -41,8 +41,8 @@ def merge_feed(dataset: Dataset, feed: DataFrame) -> DataFrame:
     latest = materialize(deliveries.latest_deliveries(encoded))
     changes = materialize(deliveries.log_changes(dataset.read(ACTIVITY_LOG), latest))
     change = dataset.change()
-    change.append(QUARANTINED_DELIVERIES, unquarantined(dataset, deliveries.unfit_deliveries(encoded)))
-    change.upsert(ACTIVITY_LOG, changes)
+    change.append(QUARANTINED_DELIVERIES, _not_yet_quarantined(dataset, deliveries.unfit_deliveries(encoded)))
+    change.upsert(ACTIVITY_LOG, changes, is_stored=F.col("replaces").isNotNull())
     for name, highest in highest_logged_ids(changes, dataset.forum()).items():
         change.reserve_ids(name, highest)
     if _counts_are_current(dataset):
@@ -51,11 +51,6 @@ def merge_feed(dataset: Dataset, feed: DataFrame) -> DataFrame:
     return changes
 
 
-def unquarantined(dataset: Dataset, unfit: DataFrame) -> DataFrame:
-    """The unfit deliveries that an earlier run has not already set aside."""
-    return unfit.join(dataset.read(QUARANTINED_DELIVERIES), "delivery_no", "left_anti")
-
-
 def store_daily_counts(dataset: Dataset) -> Dataset:
     """Count the whole log into ``DAILY_COUNTS``, unless the stored counts are still current.
 
@@ -86,6 +81,11 @@ def extend_lookups(dataset: Dataset, feed: DataFrame) -> DataFrame:
     return added
 
 
+def _not_yet_quarantined(dataset: Dataset, unfit: DataFrame) -> DataFrame:
+    """The unfit deliveries that an earlier run has not already set aside."""
+    return unfit.join(dataset.read(QUARANTINED_DELIVERIES), "delivery_no", "left_anti")
+
+
 def _counts_are_current(dataset: Dataset) -> bool:
     counted = dataset.last_changed(DAILY_COUNTS.table)
     return counted > 0 and counted >= dataset.last_changed(ACTIVITY_LOG)
@@ -94,6 +94,6 @@ def _counts_are_current(dataset: Dataset) -> bool:
 def _shift_daily_counts(change: Change, changes: DataFrame) -> None:
     """Add the changes' differences to the touched days' counts, without reading the log again."""
     differences = materialize(deliveries.count_differences(changes, change.base.forum()))
-    stored = DAILY_COUNTS.read(change.base).join(differences, "day", "left_semi")
+    stored = DAILY_COUNTS.read(change.base, differences)
     counts = deliveries.sum_by_day(stored.unionByName(differences))
     DAILY_COUNTS.upsert(change, counts.withColumn("removed", F.col("log_rows") == 0))

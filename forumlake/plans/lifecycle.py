@@ -66,6 +66,15 @@ def working_copy(spark: SparkSession, source: str, *counted: Table) -> Dataset:
     return adopt_tables(spark, source, new_folder(spark, "dataset"), counted)
 
 
+def compact_tables(dataset: Dataset, tables: Sequence[Table] = DATA_TABLES) -> DataFrame:
+    """Rewrite tables that many small loads have split into many small files."""
+    change = dataset.change()
+    for table in tables:
+        rows = dataset.read(table)
+        change.replace(table, rows if table.dated_by else rows.hint("rebalance"))
+    return describe_tables(change.publish(), tables)
+
+
 def describe_tables(dataset: Dataset, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
     """Each table's ``row_count`` and ``next_id`` by ``table_name``."""
     return union_all(

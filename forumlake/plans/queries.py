@@ -147,7 +147,8 @@ def setup_load_report(
 
 def init_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a fresh dataset over a copy of the folder's lookups, and describe its seven tables."""
-    dataset = lifecycle.init_dataset(spark, working_copy(spark, folder).root)
+    earlier = exchange.copy_forum(open_forum(spark, folder), new_folder(spark, "dataset"), LOOKUP_TABLES)
+    dataset = lifecycle.init_dataset(spark, earlier.root)
     seeds = (
         lookup_entries(dataset.forum())
         .groupBy("table_name")

@@ -10,11 +10,12 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.dates import Period, day_of
@@ -23,7 +24,6 @@ from forumlake.sources import files
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import side_by_side
 
-_VERSION_FILE = re.compile(r"[0-9]{10}\.json")
 _DAY_FOLDER = re.compile(r"/date=([0-9]{4}-[0-9]{2}-[0-9]{2})$")
 # Picks the same label out of a folder's path and out of the paths of its files.
 _FOLDER_LABEL = r"/(write-[0-9a-f]{32}(?:/date=[^/]+)?)(?:/[^/]+\.parquet)?$"
@@ -64,10 +64,10 @@ class Dataset:
     @classmethod
     def open_or_new(cls, spark: SparkSession, root: str) -> Dataset:
         """The newest version under ``root``, or an empty version 0."""
-        names = list(filter(_VERSION_FILE.fullmatch, files.list_names(spark, f"{root}/_versions")))
-        if not names:
+        version = _newest_version(spark, root)
+        if not version:
             return cls(spark, root)
-        return cls(spark, root, **json.loads(files.read_text(spark, f"{root}/_versions/{names[-1]}")))
+        return cls(spark, root, **json.loads(files.read_text(spark, _version_path(root, version))))
 
     def paths(self, table: Table, period: Period = Period()) -> list[str]:
         """Where the table's rows are, leaving out the day folders that lie outside the period."""
@@ -92,6 +92,18 @@ class Dataset:
         """The version in which the table was last written; 0 if it never was."""
         return self.changed_in.get(table.name, 0)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders under the root that only earlier versions, or stopped jobs, wrote."""
+        used = {folder for folders in self.folders.values() for folder in folders}
+
+        def inside(folder: str, prefix: str) -> list[str]:
+            names = files.list_names(self.spark, self.locate(folder))
+            return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
+
+        writes = [write for table in files.list_names(self.spark, self.root) for write in inside(table, "write-")]
+        written = [folder for write in writes for folder in inside(write, "date=") or [write]]
+        return [self.locate(folder) for folder in written if folder not in used]
+
     def change(self) -> Change:
         return Change(self)
 
@@ -137,7 +149,7 @@ class Change:
             self.next_ids[table_name] = max(self.next_ids.get(table_name, 1), highest + 1)
 
     def rewrite(self, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``edit`` to the folders that hold a row matching ``keys``; the rest stay in place."""
+        """Apply ``edit`` to the folders that hold one of the ``keys``, a single column; the rest stay in place."""
         if any(pending.name == table.name for pending, _ in self._pending):
             self.flush()
         touched = self._folders_holding(table, keys)
@@ -146,12 +158,12 @@ class Change:
             self.append(table, edit(self._read(table, sorted(touched))))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Take out the rows that match a row of ``keys`` in all its columns."""
+        """Take out the rows that hold one of the ``keys``, a single column named as in the table."""
         self.rewrite(table, keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Store the rows, each in place of the stored row with the same id."""
-        self.delete(table, rows.select("id"))
+    def upsert(self, table: Table, rows: DataFrame, is_stored: Column) -> None:
+        """Store the rows; those marked ``is_stored`` take the place of the stored row with their id."""
+        self.delete(table, rows.where(is_stored).select("id"))
         self.append(table, rows)
 
     def flush(self) -> Dataset:
@@ -171,20 +183,24 @@ class Change:
         """Make everything visible at once. Raises ``FileExistsError`` if another job came first."""
         dataset = self.flush()
         listing = {name: value for name, value in vars(dataset).items() if name not in ("spark", "root")}
-        path = f"{dataset.root}/_versions/{dataset.version:010d}.json"
-        files.publish_text(dataset.spark, path, json.dumps(listing, indent=1))
+        files.publish_text(dataset.spark, _version_path(dataset.root, dataset.version), json.dumps(listing, indent=1))
         return dataset
 
     def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return read_parquet(self.base.spark, table, [self.base.locate(folder) for folder in folders])
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> set[str]:
+        (key,) = keys.columns
         folders = self._folders.get(table.name, [])
-        if len(folders) <= 1:
-            return set(folders) if folders and not keys.isEmpty() else set()
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first() if folders else (None, None)
+        if lowest is None:
+            return set()
+        if len(folders) == 1:
+            return set(folders)
         # Adopted files of foreign layout all get the empty label, and so count as one folder.
         label = F.regexp_extract("_metadata.file_path", _FOLDER_LABEL, 1).alias("label")
-        matches = self._read(table, folders).select(*keys.columns, label).join(keys, keys.columns, "left_semi")
+        places = self._read(table, folders).where(F.col(key).between(lowest, highest)).select(key, label)
+        matches = (places if key == "id" else places.distinct()).join(keys, key, "left_semi")
         labels = {row.label for row in matches.select("label").distinct().collect()}
         return {folder for folder in folders if "".join(re.findall(_FOLDER_LABEL, folder)) in labels}
 
@@ -201,6 +217,22 @@ class Change:
         return [f"{folder}/{name}" for name in names if name.startswith("date=")]
 
 
+def _version_path(root: str, version: int) -> str:
+    return f"{root}/_versions/{version:010d}.json"
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    """Versions count up from 1 without gaps, so the last is found without listing a stream's many."""
+
+    def is_missing(version: int) -> bool:
+        return not files.is_file(spark, _version_path(root, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """The rows in the table's layout; a null in a required column fails the write."""
     values = []

@@ -60,7 +60,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was published by another job")
 
 
-def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this run has just made removed when the application ends."""
-    system, location = _locate(spark, own_folder)
-    system.deleteOnExit(location)
+def remove_own_folder(spark: SparkSession, folder: str, on_exit: bool = False) -> None:
+    """Remove a scratch folder that this run named and made itself, now or when the application ends."""
+    system, location = _locate(spark, folder)
+    if on_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)

@@ -54,13 +54,14 @@ class Forum:
 def run_sql(forum: Forum, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a query over the seven tables by name, binding ``:name`` markers as values.
 
-    The tables are exposed as temporary views only while the statement is resolved.
+    The tables are exposed as temporary views only while the statement is resolved. It is run in
+    brackets, where only a query is valid, so a statement that would change a table is an error.
     """
     spark = forum.log.sparkSession
     for table in STORED_TABLES:
         forum[table].createOrReplaceTempView(table.name)
     try:
-        return spark.sql(statement, args=dict(parameters or {}))
+        return spark.sql(f"({statement.strip().rstrip(';')}\n)", args=dict(parameters or {}))
     finally:
         for table in STORED_TABLES:
             spark.catalog.dropTempView(table.name)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ from forumlake.sources import files
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
+_short_lived_steps: ContextVar[list[str] | None] = ContextVar("short_lived_steps", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of the session's work happens in one process."""
@@ -49,7 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    files.remove_on_exit(spark, folder)
+    if (short_lived := _short_lived_steps.get()) is None:
+        files.remove_own_folder(spark, folder, on_exit=True)
+    else:
+        short_lived.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -60,6 +67,19 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends, so that a stream does not pile them up."""
+    folders: list[str] = []
+    outer = _short_lived_steps.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived_steps.reset(outer)
+        for folder in folders:
+            files.remove_own_folder(spark, folder)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Submit one Spark job per item at once, so that small tables do not leave the cluster waiting."""
     inherit = inheritable_thread_target(spark)

@@ -22,8 +22,11 @@ class Summary:
         self.max_revisions = max_revisions
         self._stored = Table(table.name, table.with_columns(revision=LONG, removed=FLAG))
 
-    def read(self, dataset: Dataset) -> DataFrame:
+    def read(self, dataset: Dataset, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the given keys, which spares resolving all the others."""
         revisions = dataset.read(self._stored)
+        if keys is not None:
+            revisions = revisions.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
         if len(dataset.paths(self._stored)) > 1:
             revisions = self._newest(revisions)
         return revisions.where(~F.col("removed")).select(*self.table.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forumlake.schema import Table
 from forumlake.sources import files
 from forumlake.sources.dataset import Change, Dataset
+from forumlake.sources.scratch import short_lived_steps
 from forumlake.sources.summaries import Summary
 
 INTERVAL_SETTING = "spark.forumlake.stream.interval"
@@ -46,9 +47,10 @@ def publish_batches(
             # Spark saves its own state only while the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(change, batch)
-        change.marks[mark] = number
-        change.publish()
+        with short_lived_steps(spark):
+            apply(change, batch)
+            change.marks[mark] = number
+            change.publish()
 
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -36,7 +36,7 @@ def upsert_feed(feed: DataFrame, forum: Forum, folder: str) -> DataFrame:
         stored = rows_with_keys(change.base.read(DELIVERED_LOG), latest, "id")
         held = stored.select("id", F.col("delivery_no").alias("held_no"))
         newer = latest.join(held, "id", "left").where(F.isnull("held_no") | (F.col("delivery_no") > F.col("held_no")))
-        change.upsert(DELIVERED_LOG, materialize(newer))
+        change.upsert(DELIVERED_LOG, materialize(newer), is_stored=F.col("held_no").isNotNull())
         change.append(QUARANTINED_DELIVERIES, unfit_deliveries(encoded))
 
     return publish_batches(feed, folder, DELIVERED_LOG.name, apply).read(DELIVERED_LOG)
@@ -60,7 +60,7 @@ def route_late_deliveries(feed: DataFrame, folder: str, grace: int = 2 * HOUR) -
         judged = originals.groupBy(day).agg(
             F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"), (-row_count()).alias("repeats")
         )
-        so_far = DELIVERY_TALLIES.read(change.base).join(delivered, "day", "left_semi")
+        so_far = DELIVERY_TALLIES.read(change.base, delivered)
         sums = [zero_fill(F.sum(name)).alias(name) for name in ("on_time", "late", "repeats")]
         DELIVERY_TALLIES.upsert(change, union_all([so_far, delivered, judged]).groupBy("day").agg(*sums))
         change.append(DELIVERED_IDS, originals)

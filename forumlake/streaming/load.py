@@ -60,14 +60,10 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
 
 def _recall(dataset: Dataset, requests: DataFrame) -> EarlierBatches:
     """The kept state that the batch mentions."""
-
-    def mentioned(state: DataFrame, keys: DataFrame) -> DataFrame:
-        return state.join(keys.distinct(), keys.columns, "left_semi")
-
     return EarlierBatches(
-        addresses=mentioned(dataset.read(KNOWN_ADDRESSES), requests.select("ip")),
-        accounts=mentioned(ACCOUNTS.read(dataset), requests.select(name_key("user_name").alias("name_key"))),
-        topics=mentioned(LIVE_TOPICS.read(dataset), requests.select(F.col("topic_ref").alias("seq"))),
+        addresses=dataset.read(KNOWN_ADDRESSES).join(requests.select("ip").distinct(), "ip", "left_semi"),
+        accounts=ACCOUNTS.read(dataset, requests.select(name_key("user_name").alias("name_key"))),
+        topics=LIVE_TOPICS.read(dataset, requests.select(F.col("topic_ref").alias("seq"))),
         live_topics=dataset.marks[_LIVE_TOPIC_COUNT],
     )
 

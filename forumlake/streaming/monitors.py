@@ -16,7 +16,6 @@ from forumlake.operators.lookups import decode_lookups
 from forumlake.operators.ranking import first_per_group, last_per_group
 from forumlake.operators.report import daily_counts, report_from_counts
 from forumlake.operators.rules import well_formed
-from forumlake.operators.sessions import SESSION_GAP, session_cells, stitch_sessions
 from forumlake.plans.feed import DAILY_COUNTS
 from forumlake.schema import DOUBLE, FLAG, LONG, TEXT, TIME, Table, columns
 from forumlake.sources.forum import Forum
@@ -32,13 +31,6 @@ LOGIN_STATES = Summary(
     Table("login_states", columns(user_id=LONG, logged_in=FLAG, switch_id=LONG, switch_time=TIME, switches=LONG)),
     ("user_id",),
 )
-VISIT_CELLS = Summary(
-    Table(
-        "visit_cells",
-        columns(ip=TEXT, slot=LONG, start_time=TIME, end_time=TIME, requests=LONG, named_requests=LONG),
-    ),
-    ("ip", "slot"),
-)
 ERROR_ALERTS = Summary(
     Table("error_alerts", columns(span_start=TIME, log_rows=LONG, errors=LONG, error_rate=DOUBLE)),
     ("span_start",),
@@ -69,13 +61,6 @@ def track_login_states(log: DataFrame, forum: Forum, folder: str) -> DataFrame:
     return keep_summary(latest, folder, LOGIN_STATES)
 
 
-def track_visits(requests: DataFrame, folder: str, gap: int = SESSION_GAP) -> DataFrame:
-    """Keep each address's visits. They are stitched from stored cells, so a late request can join two."""
-    once = requests.select("seq", "ip", "time", "user_name").dropDuplicates(["seq"])
-    cells = session_cells(once, "ip", gap, row_count().alias("requests"), F.count("user_name").alias("named_requests"))
-    return stitch_sessions(keep_summary(cells, folder, VISIT_CELLS), "ip", gap).drop("session_no")
-
-
 def track_error_alerts(
     log: DataFrame, forum: Forum, folder: str, min_errors: int = 5, min_rate: float = 0.25
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from forumlake.plans.lifecycle import init_dataset
 from forumlake.schema import ACTIVITY_LOG, LOG_FEED, MESSAGES, REQUESTS, TOPICS, Table
 from forumlake.sources.scratch import new_folder
 from forumlake.sources.tables import open_forum, scan_table, table_path
-from forumlake.streaming import feed, load, monitors, replies
+from forumlake.streaming import feed, load, monitors, replies, visits
 from forumlake.streaming.batches import replay_in_order, stream_table
 
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
@@ -36,7 +36,7 @@ def stream_login_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming requests grouped into visits per address."""
-    return monitors.track_visits(_stream(spark, folder, REQUESTS), new_folder(spark, "stream"))
+    return visits.track_visits(_stream(spark, folder, REQUESTS), new_folder(spark, "stream"))
 
 
 def stream_error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:

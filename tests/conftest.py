@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
                     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
                 ]
             ),
-            "spark.sql.codegen.cache.maxEntries": "5000",
         }
     )
     yield session

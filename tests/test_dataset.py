@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.counters import derive_next_ids
 from forumlake.plans import queries
-from forumlake.plans.lifecycle import adopt_tables, init_dataset
+from forumlake.plans.lifecycle import adopt_tables, compact_tables, init_dataset
 from forumlake.schema import ACTIVITY_LOG, LONG, STORED_TABLES, TOPICS, USERS, Table, columns
+from forumlake.sources import files
 from forumlake.sources.dataset import Dataset
-from forumlake.sources.scratch import materialize, shared_folder
+from forumlake.sources.scratch import materialize, shared_folder, short_lived_steps
 from forumlake.sources.summaries import Summary
 from forumlake.sources.tables import open_forum
 from tests.golden import FORUM
@@ -92,6 +93,20 @@ def test_delete_rewrites_only_the_days_that_hold_a_target(spark, dataset):
     assert rows_of(change.publish().read(ACTIVITY_LOG), "id") == [(1,), (116,)]
 
 
+def test_compacted_dataset_does_not_need_its_unused_folders(dataset):
+    compact_tables(dataset)
+    first = Dataset.open(dataset.spark, dataset.root)
+    compact_tables(first, [ACTIVITY_LOG, USERS])
+    second = Dataset.open(dataset.spark, dataset.root)
+    assert second.unused_folders() == first.paths(ACTIVITY_LOG) + first.paths(USERS)
+    assert rows_of(second.read(ACTIVITY_LOG)) == FORUM["activity_log"]
+
+
+def test_newest_of_many_versions_is_found(spark, tmp_path):
+    for version in range(1, 11):
+        assert Dataset.open_or_new(spark, str(tmp_path)).change().publish().version == version
+
+
 def test_summary_keeps_the_newest_revision_across_folding(spark, tmp_path):
     summary = Summary(Table("totals", columns(id=LONG, total=LONG)), ("id",), max_revisions=2)
     dataset, expected = Dataset(spark, str(tmp_path)), {}
@@ -115,6 +130,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_short_lived_steps_are_removed_early(spark):
+    (lasting,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    with short_lived_steps(spark):
+        (passing,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert (files.is_file(spark, lasting), files.is_file(spark, passing)) == (True, False)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -82,9 +82,10 @@ def test_password_is_not_shown():
     assert "sesame" not in repr(Database("jdbc:derby:memory:any", "ann", "sesame"))
 
 
-def test_publishing_quarantines_what_foreign_keys_would_refuse(spark, tables, tmp_path):
+def test_publishing_resumes_and_quarantines_what_foreign_keys_would_refuse(spark, tables, tmp_path):
     forum = open_forum(spark, tables(**{**FORUM, "forum_users": FORUM["forum_users"][:2]}))
     database = Database.from_session(spark)
+    database.insert(forum.log.where("id < 5"), ACTIVITY_LOG, "logs")
     held_back = exchange.publish_log(forum, database, "logs", str(tmp_path / "held"))
     *inserted, refused = FORUM["activity_log"]
     assert rows_of(held_back) == [(*refused, "user_id")]

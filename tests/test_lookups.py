@@ -40,6 +40,9 @@ def test_sql_parameters_are_values_and_views_do_not_linger(spark, tables):
     assert rows_of(run_sql(forum, statement, {"name": "bob"})) == [("t2",)]
     # A made-up injection attempt.
     assert run_sql(forum, statement, {"name": "bob' OR '1'='1"}).isEmpty()
-    with pytest.raises(AnalysisException):
-        run_sql(forum, "SELECT no_such_column FROM topics")
+    ordered = run_sql(forum, "WITH t AS (SELECT id FROM topics) SELECT * FROM t ORDER BY id DESC; ")
+    assert [row.id for row in ordered.collect()] == [6, 5, 4, 2, 1]
+    for faulty in ("SELECT no_such_column FROM topics", "INSERT OVERWRITE topics SELECT * FROM topics WHERE false"):
+        with pytest.raises(AnalysisException):
+            run_sql(forum, faulty)
     assert not spark.catalog.tableExists("topics")

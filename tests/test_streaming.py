@@ -13,7 +13,7 @@ from forumlake.plans.load import QUARANTINED_REQUESTS
 from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, LOG_FEED, LOOKUP_SEEDS, MESSAGES, REQUESTS, TOPICS, USERS
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.tables import open_forum
-from forumlake.streaming import expected_sql, feed, load, monitors, replies
+from forumlake.streaming import expected_sql, feed, load, monitors, replies, visits
 from forumlake.streaming.batches import stream_table
 from tests.golden import NOON, STORY_REQUESTS
 from tests.one_by_one import load_one_by_one
@@ -75,7 +75,7 @@ def test_aggregates_do_not_depend_on_arrival(spark, awkward, deliver, output, jo
 
 
 def test_late_requests_join_visits_and_repeats_count_once(awkward, deliver, output):
-    result = deliver(lambda stream: monitors.track_visits(stream, output), shuffled_batches(awkward, REQUESTS))
+    result = deliver(lambda stream: visits.track_visits(stream, output), shuffled_batches(awkward, REQUESTS))
     assert_matches_sql(result, awkward, expected_sql.STREAM_VISITOR_SESSIONS)
 
 
