@@ -122,7 +122,7 @@ def error_spikes(forum: Forum, min_errors: int = 3, factor: int = 5) -> DataFram
         .agg(F.count_if(failed()).alias("errors"), F.count_if(failed() & F.isnull("user_id")).alias("anonymous_errors"))
     )
     week_before = Window.partitionBy("action").orderBy("hour").rangeBetween(-week_hours, -1)
-    compared = hourly.where(F.col("action").isNotNull()).withColumn("before", zero_fill(F.sum("errors").over(week_before)))
+    compared = hourly.dropna(subset="action").withColumn("before", zero_fill(F.sum("errors").over(week_before)))
     spikes = compared.where(
         (F.col("hour") >= hourly.agg(F.min("hour")).scalar() + week_hours)
         & (F.col("errors") >= min_errors)

@@ -65,7 +65,8 @@ def weekly_overlap(sketches: DataFrame) -> DataFrame:
 
 def gap_quantiles(forum: Forum, accuracy: int = 2_000) -> DataFrame:
     """The median, 90th and 99th percentile of the pause before each action, to a rank of 1 / accuracy."""
-    rows = along_timelines(forum.log, earlier=previous(F.col("time"))).withColumn("gap", seconds_between("earlier", "time"))
+    rows = along_timelines(forum.log, earlier=previous(F.col("time")))
+    rows = rows.withColumn("gap", seconds_between("earlier", "time"))
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = (
         decode_lookups(rows, forum, "action")
@@ -73,7 +74,8 @@ def gap_quantiles(forum: Forum, accuracy: int = 2_000) -> DataFrame:
         .groupBy("action")
         .agg(row_count().alias("gaps"), F.percentile_approx("gap", list(levels.values()), accuracy).alias("values"))
     )
-    return quantiles.select("action", "gaps", *[F.col("values")[index].alias(name) for index, name in enumerate(levels)])
+    named = [F.col("values")[index].alias(name) for index, name in enumerate(levels)]
+    return quantiles.select("action", "gaps", *named)
 
 
 def heavy_addresses(requests: DataFrame, min_share: float = 0.004) -> DataFrame:

@@ -31,7 +31,8 @@ ACTIVITY_CUBE = f"""
 WITH {named_log}
 SELECT coalesce(m, '(all)') AS month, coalesce(a, '(all)') AS action, coalesce(s, '(all)') AS status,
        count(*) AS log_rows, count(*) - count(user_id) AS anonymous_rows, count(DISTINCT user_id) AS users
-FROM (SELECT strftime(time, '%Y-%m') AS m, coalesce(action, '(unknown)') AS a, coalesce(status, '(unknown)') AS s, user_id
+FROM (SELECT strftime(time, '%Y-%m') AS m, coalesce(action, '(unknown)') AS a,
+             coalesce(status, '(unknown)') AS s, user_id
       FROM named_log)
 GROUP BY CUBE (m, a, s) HAVING log_rows > 0"""
 
@@ -45,7 +46,8 @@ FROM (SELECT DISTINCT day FROM visits) d JOIN visits v ON v.day BETWEEN d.day -
 ERROR_SPIKES = f"""
 WITH {named_log},
 hours AS (
-    SELECT action, date_trunc('hour', time) AS hour_start, count(*) AS errors, count(*) - count(user_id) AS anonymous_errors
+    SELECT action, date_trunc('hour', time) AS hour_start, count(*) AS errors,
+           count(*) - count(user_id) AS anonymous_errors
     FROM named_log WHERE status = 'error' AND action IS NOT NULL GROUP BY ALL
 ),
 compared AS (
@@ -77,7 +79,8 @@ weeks AS (
     SELECT *, unnest(range(((SELECT max(day) FROM named_log) - cohort_week) // 7 + 1)) AS week_no FROM members
 ),
 seen AS (SELECT DISTINCT user_id, date_trunc('week', time)::DATE AS week FROM activity_log)
-SELECT cohort_week, week_no, count(*) AS cohort_size, count(week) AS active_users, active_users / cohort_size AS retention
+SELECT cohort_week, week_no, count(*) AS cohort_size, count(week) AS active_users,
+       active_users / cohort_size AS retention
 FROM weeks w LEFT JOIN seen s ON s.user_id = w.user_id AND s.week = cohort_week + 7 * week_no::INT
 GROUP BY cohort_week, week_no"""
 
@@ -105,7 +108,9 @@ FROM forum_users u LEFT JOIN named_log l ON l.user_id = u.id GROUP BY u.id, name
 REGISTRATION_FUNNEL = f"""
 WITH {named_log},
 steps AS (SELECT *, row_number() OVER timeline AS n FROM successes WHERE user_id IS NOT NULL WINDOW {timeline}),
-entered AS (SELECT user_id, min(n) AS reached, min(time) AS since FROM steps WHERE action = 'registration' GROUP BY ALL),
+entered AS (
+    SELECT user_id, min(n) AS reached, min(time) AS since FROM steps WHERE action = 'registration' GROUP BY ALL
+),
 timely AS (SELECT steps.* FROM steps JOIN entered USING (user_id) WHERE time <= since + INTERVAL 168 HOUR),
 viewed AS (
     SELECT user_id, min(n) AS reached FROM timely JOIN entered e USING (user_id)
@@ -115,7 +120,9 @@ wrote AS (
     SELECT user_id, min(n) AS reached FROM timely JOIN viewed v USING (user_id)
     WHERE action = 'write_message' AND n > v.reached GROUP BY ALL
 ),
-started AS (SELECT DISTINCT user_id FROM timely JOIN wrote USING (user_id) WHERE action = 'create_topic' AND n > reached)
+started AS (
+    SELECT DISTINCT user_id FROM timely JOIN wrote USING (user_id) WHERE action = 'create_topic' AND n > reached
+)
 SELECT date_trunc('week', since)::DATE AS week, count(*) AS registered, count(viewed.user_id) AS viewed,
        count(wrote.user_id) AS wrote, count(started.user_id) AS started_topic
 FROM entered LEFT JOIN viewed USING (user_id) LEFT JOIN wrote USING (user_id) LEFT JOIN started USING (user_id)
@@ -127,7 +134,8 @@ counts AS (
     SELECT day, user_id, count(*) AS messages, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
     FROM successes WHERE action = 'write_message' GROUP BY day, user_id
 )
-SELECT day, row_number() OVER (PARTITION BY day ORDER BY messages DESC, user_id) AS position, user_id, name, messages, share
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY messages DESC, user_id) AS position,
+       user_id, name, messages, share
 FROM counts LEFT JOIN forum_users ON id = user_id WHERE user_id IS NOT NULL QUALIFY position <= 10"""
 
 FREQUENT_ACTION_PATHS = f"""
@@ -197,14 +205,16 @@ lives AS (
            min(time) FILTER (action = 'delete_topic') AS deleted_time
     FROM successes WHERE action IN ('create_topic', 'delete_topic') AND entity_id IS NOT NULL GROUP BY ALL
 )
-SELECT *, date_diff('second', created_time, deleted_time) AS lifetime_seconds, topic_id IN (SELECT id FROM topics) AS stored
+SELECT *, date_diff('second', created_time, deleted_time) AS lifetime_seconds,
+       topic_id IN (SELECT id FROM topics) AS stored
 FROM lives"""
 
 FIRST_REPLY_TIMES = """
 WITH waits AS (
     SELECT date_trunc('week', created_time)::DATE AS week,
            (SELECT date_diff('second', t.created_time, min(m.created_time)) FROM messages m
-            WHERE m.topic_id = t.id AND m.created_time >= t.created_time AND m.user_id IS DISTINCT FROM t.user_id) AS wait
+            WHERE m.topic_id = t.id AND m.created_time >= t.created_time
+              AND m.user_id IS DISTINCT FROM t.user_id) AS wait
     FROM topics t WHERE created_time IS NOT NULL
 )
 SELECT week, count(*) AS topics, count(wait) AS answered,
@@ -242,7 +252,9 @@ WITH counts AS (
     SELECT date_trunc('month', created_time)::DATE AS month, user_id, count(*) AS n FROM messages
     WHERE user_id IS NOT NULL AND created_time IS NOT NULL GROUP BY ALL
 ),
-months AS (SELECT month, count(*) AS authors, sum(n)::BIGINT AS total, list(n ORDER BY n DESC) AS ns FROM counts GROUP BY ALL)
+months AS (
+    SELECT month, count(*) AS authors, sum(n)::BIGINT AS total, list(n ORDER BY n DESC) AS ns FROM counts GROUP BY ALL
+)
 SELECT month, authors, total AS messages, list_sum(ns[:(authors + 99) // 100]) / total AS top1_share,
        list_sum(ns[:(authors + 9) // 10]) / total AS top10_share,
        (SELECT sum(abs(a.n - b.n)) FROM counts a JOIN counts b USING (month) WHERE a.month = m.month)
@@ -271,7 +283,8 @@ WHERE action = 'registration' AND length(user_name) <= 255
 GROUP BY {folded("user_name")}"""
 
 TOPICS_BY_USER_NAME = f"""
-SELECT u.id AS user_id, t.id AS topic_id, name, title, created_time FROM forum_users u LEFT JOIN topics t ON t.user_id = u.id
+SELECT u.id AS user_id, t.id AS topic_id, name, title, created_time
+FROM forum_users u LEFT JOIN topics t ON t.user_id = u.id
 WHERE {folded("name")} IN (SELECT {folded("user_name")} FROM requests)"""
 
 LINKED_ACCOUNT_GROUPS = f"""

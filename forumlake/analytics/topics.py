@@ -73,7 +73,7 @@ def topic_lifetimes(forum: Forum) -> DataFrame:
 
 def replies(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """The messages in the given topics that anyone but the owner wrote, anonymous ones included."""
-    posts = messages.select(F.col("id").alias("message_id"), "topic_id", F.col("user_id").alias("author_id"), "created_time")
+    posts = messages.withColumnsRenamed({"id": "message_id", "user_id": "author_id"})
     threads = topics.select(
         F.col("id").alias("topic_id"), F.col("user_id").alias("owner_id"), F.col("created_time").alias("opened_time")
     )
@@ -175,7 +175,10 @@ def double_posts(messages: DataFrame, within: int = 120) -> DataFrame:
         )
     )
     repeats = with_running(
-        posts, ["user_id", "topic_id", "digest"], ["created_time", "id"], before=previous(F.struct("id", "created_time"))
+        posts,
+        ["user_id", "topic_id", "digest"],
+        ["created_time", "id"],
+        before=previous(F.struct("id", "created_time")),
     )
     return repeats.select(
         F.col("id").alias("message_id"),

@@ -104,7 +104,8 @@ def registration_funnel(forum: Forum, within: int = WEEK) -> DataFrame:
     users = steps.groupBy("user_id", week_of("entry.time").alias("week")).agg(
         *[F.bool_or(step).alias(name) for name, step in reached.items()]
     )
-    return users.groupBy("week").agg(row_count().alias("registered"), *[F.count_if(name).alias(name) for name in reached])
+    counts = [F.count_if(name).alias(name) for name in reached]
+    return users.groupBy("week").agg(row_count().alias("registered"), *counts)
 
 
 def daily_top_posters(forum: Forum, limit: int = 10) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.analytics.timelines import along_timelines
 from forumlake.analytics.users import known_actions
-from forumlake.functions.dates import DAY, epoch_seconds, seconds_between, time_literal
+from forumlake.functions.dates import DAY, HOUR, day_of, seconds_between, slot_of, time_literal
 from forumlake.functions.events import failed
 from forumlake.functions.measures import row_count, zero_fill
 from forumlake.operators.joins import join_parent
@@ -46,28 +45,35 @@ def behaviour_traits(forum: Forum) -> DataFrame:
     """Each user's volume, rhythm and mix of actions.
 
     ``gap_spread`` is the standard deviation of the logarithms of their pauses: people mix seconds
-    with days, scripts keep one pace. ``daily_rhythm`` runs from 0, for rows spread evenly over the
-    24 hours, to 1, for rows that all share one time of day.
+    with days, scripts keep one pace. ``hours_per_day`` counts clock hours with a row per active day.
     """
     rows = decode_lookups(along_timelines(forum.log, earlier=previous(F.col("time"))), forum, "status")
-    pause = F.log1p(seconds_between("earlier", "time"))
-    clock = epoch_seconds("time") % DAY * (2 * math.pi / DAY)
+    seconds = seconds_between("earlier", "time")
+
+    def opens_slot(length: int) -> Column:
+        return (~slot_of("earlier", length).eqNullSafe(slot_of("time", length))).cast("int")
+
     terms = {
         "log_rows": F.lit(1),
         "errors": failed().cast("int"),
-        "pauses": pause,
-        "squared_pauses": pause * pause,
-        "east": F.sin(clock),
-        "north": F.cos(clock),
+        "pauses": F.log1p(seconds),
+        "squared_pauses": F.log1p(seconds) ** 2,
+        "active_hours": opens_slot(HOUR),
+        "active_days": opens_slot(DAY),
+        "days_off": F.greatest(F.datediff(day_of("time"), day_of("earlier")) - 1, F.lit(0)),
     }
     per_action = rows.groupBy("user_id", "action_id").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-    sums = per_action.groupBy("user_id").agg(F.max("log_rows").alias("top_action"), *[F.sum(name).alias(name) for name in terms])
+    sums = per_action.groupBy("user_id").agg(
+        F.max("log_rows").alias("top_action"), *[F.sum(name).alias(name) for name in terms]
+    )
     mean, mean_square = (F.try_divide(name, F.col("log_rows") - 1) for name in ("pauses", "squared_pauses"))
     return sums.select(
         "user_id",
         "log_rows",
+        "active_days",
+        "days_off",
+        (F.col("active_hours") / F.col("active_days")).alias("hours_per_day"),
         F.round(F.sqrt(F.abs(mean_square - mean * mean)), 4).alias("gap_spread"),
-        F.round(F.hypot("east", "north") / F.col("log_rows"), 4).alias("daily_rhythm"),
         (F.col("top_action") / F.col("log_rows")).alias("top_action_share"),
         (zero_fill("errors") / F.col("log_rows")).alias("error_share"),
     )
@@ -85,12 +91,15 @@ def flag_automated(forum: Forum, min_rows: int = 50, min_signals: int = 3) -> Da
     signals = {
         "high_volume": volume > traits.agg(upper + 1.5 * (upper - lower)).scalar(),
         "steady_pace": F.col("gap_spread") < 2.0,
-        "never_sleeps": F.col("daily_rhythm") < 0.15,
+        "all_day": F.col("hours_per_day") >= 8,
+        "every_day": F.col("active_days") >= 28 * (F.col("days_off") + 1),
         "one_action": F.col("top_action_share") >= 0.9,
         "mostly_errors": F.col("error_share") >= 0.5,
     }
     judged = F.col("log_rows") >= min_rows
     shown = F.array_compact(F.array(*[F.when(judged & signal, name) for name, signal in signals.items()]))
     return traits.withColumn("shown", shown).select(
-        *traits.columns, F.array_join("shown", ",").alias("signals"), (F.size("shown") >= min_signals).alias("automated")
+        *traits.columns,
+        F.array_join("shown", ",").alias("signals"),
+        (F.size("shown") >= min_signals).alias("automated"),
     )

@@ -54,7 +54,8 @@ def predict_churn(forum: Forum, cutoff: date, lookback_days: int = 56, horizon_d
         .where(F.col("active_days") > 0)
     )
     probability = fit_probability(users.where(F.col("setback") > 0), _features(), "churned")
-    return users.where(F.col("setback") == 0).select("user_id", "days_idle", "churned", probability.alias("churn_probability"))
+    current = users.where(F.col("setback") == 0)
+    return current.select("user_id", "days_idle", "churned", probability.alias("churn_probability"))
 
 
 def _features() -> list[Column]:

@@ -32,7 +32,8 @@ def forecast_messages(forum: Forum, start: date, days: int = 14) -> DataFrame:
     )
     all_days = Window.partitionBy()
     weekday_mean = F.avg("known").over(Window.partitionBy(F.dayofweek("day")))
-    series = series.withColumn("factor", F.coalesce(F.try_divide(weekday_mean, F.avg("known").over(all_days)), F.lit(1.0)))
+    factor = F.try_divide(weekday_mean, F.avg("known").over(all_days))
+    series = series.withColumn("factor", F.coalesce(factor, F.lit(1.0)))
     in_order = Window.orderBy(offset).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level = F.try_divide("known", "factor")
     trend = F.regr_intercept(level, offset).over(in_order) + F.regr_slope(level, offset).over(in_order) * offset

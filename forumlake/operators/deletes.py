@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.dates import Period, day_of
 from forumlake.functions.events import succeeded
 from forumlake.functions.measures import anonymous_flag, row_count, zero_fill
-from forumlake.operators.joins import flag_matches, ids_as, join_parent, union_all
+from forumlake.operators.joins import flag_matches, ids_as, join_parent
 from forumlake.operators.lookups import filter_action
 from forumlake.operators.report import daily_counts, filter_period, topics_total_by_day
 from forumlake.sources.forum import Forum
@@ -39,7 +39,8 @@ def user_deletions(orders: DataFrame, forum: Forum) -> DataFrame:
     named = flag_matches(flag_matches(named, ids_as(forum.users, "user_id"), "stored"), authors, "blocks")
     named = materialize(named.withColumn("blocks", F.col("stored") & F.col("blocks")))
     named = flag_matches(named, named.where("blocks").select("batch_no").distinct(), "refused")
-    deleted = named.where(F.col("stored") & ~F.col("refused")).groupBy("user_id").agg(F.min("batch_no").alias("batch_no"))
+    deletable = named.where(F.col("stored") & ~F.col("refused"))
+    deleted = deletable.groupBy("user_id").agg(F.min("batch_no").alias("batch_no"))
     cleared = deleted.join(_rows_per_user(forum.log, "log_rows"), "user_id", "left").fillna(0, ["log_rows"])
     outcome = F.when(F.col("refused"), "refused").when(F.isnull("log_rows"), "absent").otherwise("deleted")
     return named.join(cleared, ["batch_no", "user_id"], "left").select(

@@ -160,7 +160,9 @@ def filter_period(spark: SparkSession, folder: str, start: str = START, end: str
     return rows.withColumns({"day": day_of("time"), "anonymous": anonymous_flag()})
 
 
-def filter_action(spark: SparkSession, folder: str, action: str = "write_message", status: str = "success") -> DataFrame:
+def filter_action(
+    spark: SparkSession, folder: str, action: str = "write_message", status: str = "success"
+) -> DataFrame:
     """The log rows of one action and status, both given by name."""
     forum = open_forum(spark, folder)
     rows = lookups.filter_by_key(forum.log, "action_id", lookups.lookup_id(forum, "action", action))

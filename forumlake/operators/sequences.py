@@ -8,24 +8,16 @@ next. The cuts only balance the work: any cuts give the same values.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumlake.functions.measures import zero_fill
+from forumlake.operators.slices import Slices
 from forumlake.sources.scratch import materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.forumlake.minSliceRows"
-_MIN_SLICE_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 20
-
 _WindowFunction = Callable[[Column, WindowSpec], Column]
 
 
@@ -110,31 +102,27 @@ class Sequences:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self.row_count = rows.count()
-        positions = rows.select(self._key_hash.alias("_key_hash"), *order)
-        self._position_type = positions.schema.simpleString()
-        self._cuts = _sample_cuts(positions, self.row_count)
-        self._is_cut = self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
+        self._slices = Slices(rows, keys, order, self.row_count)
 
     def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values to the sampled rows or to any part of them.
 
         The result keeps a ``_slice`` column, so that annotating it again needs no further shuffle.
         """
-        if not self._cuts:
+        if not self._slices.cuts:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns(
                 {name: run.merge(run.within(run.value, window), F.lit(None)) for name, run in values.items()}
             )
         if "_slice" not in rows.columns:
-            rows = self._with_slices(rows)
+            rows = self._slices.assign(rows)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         # One join key comes out of the window and the other out of a table. The optimizer would
         # otherwise trace them through the binary search, in time exponential in its depth.
         own = {name: run.within(run.value, window) for name, run in values.items()}
         within = rows.withColumns({**own, "_own_slice": _up_to(F.first, 0)(F.col("_slice"), window)})
-        # There is one carry row per slice, and _MAX_SLICES bounds the cuts.
+        # There is one carry row per slice, and the slices are at most twice MAX_CUTS.
         carries = F.broadcast(materialize(self._carries(rows, values)))
         carried = within.join(carries, F.struct(*self._keys, "_own_slice") == F.col("_carry_key"), "left")
         merged = {name: run.merge(F.col(name), F.col("_carry")[name]) for name, run in values.items()}
@@ -145,34 +133,10 @@ class Sequences:
         counted = self.annotate(rows, **{name: running_count()})
         return counted.withColumn(name, F.col(name) + (first - 1)).drop("_slice")
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, which rises with the order and is null for keys that are not cut.
-
-        This is a binary search with one projection per halving, so that it stays in generated code.
-        """
-        depth = len(self._cuts).bit_length()
-        cuts = [cut.asDict() for cut in self._cuts]
-        cuts += cuts[-1:] * (2**depth - 1 - len(cuts))
-        rows = rows.withColumns({"_key_hash": self._key_hash, "_slice": F.when(self._is_cut, 0)})
-        for stride in (2**level for level in range(depth, 0, -1)):
-            as_json = json.dumps(cuts[stride // 2 - 1 :: stride], default=str)
-            pivots = F.from_json(F.lit(as_json), f"array<{self._position_type}>")
-            rows = rows.withColumn("_slice", F.col("_slice") * 2 + self._reaches(pivots).cast("int"))
-        return rows.drop("_key_hash")
-
-    def _reaches(self, pivots: Column) -> Column:
-        """Whether the row lies at or after its slice's pivot, comparing column by column."""
-        *leading, last = ["_key_hash", *self._order] if self._keys else self._order
-        reached = F.col(last) >= F.get(pivots[last], "_slice")
-        for name in reversed(leading):
-            own, pivot = F.col(name), F.get(pivots[name], "_slice")
-            reached = F.when(own == pivot, reached).otherwise(own > pivot)
-        return reached
-
     def _carries(self, rows: DataFrame, values: dict[str, Running]) -> DataFrame:
         order = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
         summaries = (
-            rows.where(self._is_cut)
+            rows.where(self._slices.is_cut())
             .groupBy(*self._keys, "_slice")
             .agg(*[run.summarize(run.value, order).alias(name) for name, run in values.items()])
         )
@@ -184,21 +148,6 @@ class Sequences:
         )
 
 
-def _sample_cuts(positions: DataFrame, total: int) -> list[Row]:
-    """Positions, in order, that cut every oversized key into slices.
-
-    The sample holds about ``_SAMPLES_PER_SLICE`` rows per slice, whatever the size of the table.
-    """
-    conf = positions.sparkSession.conf
-    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
-    if total <= slice_rows:
-        return []
-    stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    sample = sorted(positions.sample(stride / slice_rows, seed=0).collect())
-    return [cut for _, of_key in groupby(sample, itemgetter(0)) for cut in list(of_key)[stride::stride]]
-
-
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
     """Add running values over each key's rows in the given order."""
     return Sequences(rows, keys, order).annotate(rows, **values).drop("_slice")

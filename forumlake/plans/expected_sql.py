@@ -37,7 +37,8 @@ def report(log: str, topics: str = "topics", report_key: str = "") -> str:
     """The daily report over named log rows; ``report_key`` tells several reports apart."""
     key, partition = (f"{report_key},", f"PARTITION BY {report_key}") if report_key else ("", "")
     return f"""
-    SELECT * EXCLUDE (divisor), coalesce(anonymous_messages / nullif(total_messages, 0) * 100, 0) AS anonymous_percentage,
+    SELECT * EXCLUDE (divisor),
+           coalesce(anonymous_messages / nullif(total_messages, 0) * 100, 0) AS anonymous_percentage,
            total_topics_today / divisor * 100 AS topics_change_percent
     FROM (
         SELECT *, greatest(total_topics_on_yesterday, 1) AS divisor FROM (
@@ -142,7 +143,8 @@ FROM traced l LEFT JOIN forum_users u ON u.id = l.user_id LEFT JOIN topics t ON
 
 BACKUP_AND_RESTORE = "SELECT * FROM messages"
 
-ENCODE_LOG_FEED = f"WITH {feed} SELECT delivery_no, log_id, action_id, entity_type_id, status_type_id, problem FROM encoded"
+ENCODE_LOG_FEED = f"""
+WITH {feed} SELECT delivery_no, log_id, action_id, entity_type_id, status_type_id, problem FROM encoded"""
 
 MERGE_LOG_FEED = f"""
 WITH {feed}, changed AS (SELECT * EXCLUDE (delivery_no) FROM winners EXCEPT FROM activity_log)
@@ -268,5 +270,6 @@ content AS (
     SELECT user_id, 'create_topic' AS action, 'topic' AS entity, id AS entity_id, created_time AS time FROM topics
     UNION ALL SELECT user_id, 'write_message', 'message', id, created_time FROM messages
 )
-SELECT (SELECT coalesce(max(id), 0) FROM activity_log) + row_number() OVER (ORDER BY time, entity DESC, entity_id) AS id, *
+SELECT (SELECT coalesce(max(id), 0) FROM activity_log)
+           + row_number() OVER (ORDER BY time, entity DESC, entity_id) AS id, *
 FROM content ANTI JOIN successes USING (action, entity_id) WHERE time IS NOT NULL"""

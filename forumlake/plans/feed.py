@@ -66,7 +66,9 @@ def store_daily_counts(dataset: Dataset) -> Dataset:
 def extend_lookups(dataset: Dataset, feed: DataFrame) -> DataFrame:
     """Add the names that first appear in the feed to their lookups, and return the added rows."""
     unknown = materialize(deliveries.unknown_names(feed, dataset.forum()))
-    last_ids = F.create_map(*[F.lit(part) for name, next_id in dataset.next_ids.items() for part in (name, next_id - 1)])
+    last_ids = F.create_map(
+        *[F.lit(part) for table in LOOKUP_TABLES for part in (table.name, dataset.next_ids[table.name] - 1)]
+    )
     added = with_running(unknown, ["table_name"], ["delivery_no"], place=running_count()).select(
         "table_name", (last_ids[F.col("table_name")] + F.col("place")).alias("id"), "name"
     )

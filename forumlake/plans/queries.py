@@ -31,6 +31,7 @@ from forumlake.schema import (
     STAGED_ROWS,
     TOPICS,
     USERS,
+    Table,
 )
 from forumlake.sources import archive
 from forumlake.sources.dataset import Change, Dataset

@@ -18,10 +18,14 @@ from forumlake.sources.scratch import materialize
 from forumlake.sources.summaries import Summary
 from forumlake.streaming.batches import publish_batches
 
-DELIVERED_LOG = Table("delivered_log", ACTIVITY_LOG.with_columns(delivery_no=LONG), ACTIVITY_LOG.required, dated_by="time")
+DELIVERED_LOG = Table(
+    "delivered_log", ACTIVITY_LOG.with_columns(delivery_no=LONG), ACTIVITY_LOG.required, dated_by="time"
+)
 DELIVERED_IDS = Table("delivered_ids", columns(log_id=LONG))
 LATE_DELIVERIES = Table("late_deliveries", LOG_FEED.schema)
-DELIVERY_TALLIES = Summary(Table("delivery_tallies", columns(day=DATE, on_time=LONG, late=LONG, repeats=LONG)), ("day",))
+DELIVERY_TALLIES = Summary(
+    Table("delivery_tallies", columns(day=DATE, on_time=LONG, late=LONG, repeats=LONG)), ("day",)
+)
 
 
 def upsert_feed(feed: DataFrame, forum: Forum, folder: str) -> DataFrame:

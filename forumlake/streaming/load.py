@@ -23,7 +23,9 @@ from forumlake.streaming.batches import publish_batches
 
 KNOWN_ADDRESSES = Table("known_addresses", columns(ip=TEXT))
 LOGGED_REQUESTS = Table("logged_requests", columns(id=LONG, seq=LONG))
-ACCOUNTS = Summary(Table("accounts", columns(name_key=TEXT, id=LONG, name=TEXT, seq=LONG, logged_in=FLAG)), ("name_key",))
+ACCOUNTS = Summary(
+    Table("accounts", columns(name_key=TEXT, id=LONG, name=TEXT, seq=LONG, logged_in=FLAG)), ("name_key",)
+)
 LIVE_TOPICS = Summary(Table("live_topics", columns(seq=LONG, id=LONG, user_id=LONG)), ("seq",))
 
 _LAST_SEQ = "last streamed seq"

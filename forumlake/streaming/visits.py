@@ -16,7 +16,9 @@ from forumlake.streaming.batches import publish_batches
 
 COUNTED_REQUESTS = Table("counted_requests", columns(seq=LONG))
 VISIT_CELLS = Summary(
-    Table("visit_cells", columns(ip=TEXT, slot=LONG, start_time=TIME, end_time=TIME, requests=LONG, named_requests=LONG)),
+    Table(
+        "visit_cells", columns(ip=TEXT, slot=LONG, start_time=TIME, end_time=TIME, requests=LONG, named_requests=LONG)
+    ),
     ("ip", "slot"),
 )
 

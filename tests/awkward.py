@@ -24,7 +24,7 @@ ROUGH_TEXTS = [
     "one\r\ntwo\nthree\rfour",
     " padded\t",
     "#comment",
-    "﻿mark \0   \x85",
+    "\ufeffmark \0 \u2028 \x85",
     "🙂" * 255,
 ]
 # Seconds that fall on, and just past, the limits that the jobs apply.
@@ -112,7 +112,8 @@ def awkward_tables(seed):
             for number in ids(400)
         ],
         "delete_orders": [
-            (chance.randrange(20), maybe(chance.randrange(2, 24), 0.3), maybe(topic(), 0.6), moment()) for _ in range(36)
+            (chance.randrange(20), maybe(chance.randrange(2, 24), 0.3), maybe(topic(), 0.6), moment())
+            for _ in range(36)
         ]
         * 2,
         "report_orders": [
@@ -142,7 +143,8 @@ def awkward_requests(chance, count):
     requests, creates = [], [0]
     for seq in sorted(chance.sample(range(-count, count * 3), count)):
         action = pick([*ACTIONS, "login", "create_topic", "delete_topic", "write_message", "LOGIN"])
-        time = at(pick(["2025-04-01 00:00:00", "2025-04-15 23:59:30"])) + timedelta(seconds=pick([0, 1, 59, pick(STEPS)]))
+        start = at(pick(["2025-04-01 00:00:00", "2025-04-15 23:59:30"]))
+        time = start + timedelta(seconds=pick([0, 1, 59, pick(STEPS)]))
         ip = pick(["10.0.0.1", "10.0.0.1", "10.0.0.1", "", f"10.1.0.{chance.randrange(count // 10)}"])
         name = pick([None, "ann", "bob", pick(NAMES)])
         target = pick([None, seq, seq + 3, pick(creates), *creates[-3:], creates[-1]])

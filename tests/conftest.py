@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from forumlake.operators.sequences import MIN_SLICE_ROWS_SETTING
+from forumlake.operators.slices import MIN_SLICE_ROWS_SETTING
 from forumlake.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables

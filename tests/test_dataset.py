@@ -87,7 +87,8 @@ def test_delete_rewrites_only_the_days_that_hold_a_target(spark, dataset):
     change = before.change()
     change.delete(ACTIVITY_LOG, spark.range(109, 110))
     after = change.publish()
-    assert [Path(path).name for path in set(before.paths(ACTIVITY_LOG)) - set(after.paths(ACTIVITY_LOG))] == ["date=2025-03-02"]
+    (rewritten,) = set(before.paths(ACTIVITY_LOG)) - set(after.paths(ACTIVITY_LOG))
+    assert Path(rewritten).name == "date=2025-03-02"
     change = after.change()
     change.delete(ACTIVITY_LOG, spark.range(2, 116))
     assert rows_of(change.publish().read(ACTIVITY_LOG), "id") == [(1,), (116,)]

@@ -49,9 +49,11 @@ def test_every_pair_of_weeks_is_estimated(spark, data_dir):
 
 def test_overlap_holds_when_sketches_are_full(spark, tmp_path):
     visits = spark.range(600_000).select(
-        (F.col("id") % 500_000).alias("user_id"), from_epoch_seconds(F.floor(F.col("id") / 300_000) * 7 * DAY).alias("time")
+        (F.col("id") % 500_000).alias("user_id"),
+        from_epoch_seconds(F.floor(F.col("id") / 300_000) * 7 * DAY).alias("time"),
     )
-    ((*_, either, both),) = rows_of(estimates.weekly_overlap(estimates.store_daily_sketches(visits, str(tmp_path / "days"))))
+    sketches = estimates.store_daily_sketches(visits, str(tmp_path / "days"))
+    ((*_, either, both),) = rows_of(estimates.weekly_overlap(sketches))
     assert (either, both) == pytest.approx((500_000, 100_000), abs=0.03 * 500_000)
 
 
@@ -60,7 +62,8 @@ def test_gap_quantiles_are_gaps_of_the_right_rank(spark, data_dir, tiny_slices):
     exact = duck(folder).execute(
         """
         SELECT title, list(gap ORDER BY gap) FROM action_type JOIN (
-            SELECT action_id AS id, date_diff('second', lag(time) OVER (PARTITION BY user_id ORDER BY time, l.id), time) AS gap
+            SELECT action_id AS id,
+                   date_diff('second', lag(time) OVER (PARTITION BY user_id ORDER BY time, l.id), time) AS gap
             FROM activity_log l WHERE user_id IS NOT NULL) USING (id)
         WHERE gap IS NOT NULL GROUP BY title ORDER BY title"""
     )

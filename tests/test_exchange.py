@@ -26,7 +26,8 @@ def backup(spark, tmp_path_factory):
 
 def test_backup_restores_every_value_of_every_table(spark, tables, tmp_path):
     # Made-up texts: the rough ones, a very long one, and every character of the basic plane.
-    texts = [*ROUGH_TEXTS, '"\\' * 600_000, "".join(chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)]
+    basic_plane = "".join(chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
+    texts = [*ROUGH_TEXTS, '"\\' * 600_000, basic_plane]
     times = [None, at("2025-03-09 02:30:00"), at("1000-01-01 00:00:00"), at("9999-12-31 23:59:59.250")]
     source = tables(
         activity_log=FORUM["activity_log"],
@@ -41,7 +42,9 @@ def test_backup_restores_every_value_of_every_table(spark, tables, tmp_path):
 
 
 # Deliberate damage, made up for the test: a lost line, a bad number, a lost field and a wrong header.
-@pytest.mark.parametrize("line, damaged", [("2,bob\n", ""), ("2,bob", "two,bob"), ("2,bob", "2"), ("id,name", "name,id")])
+@pytest.mark.parametrize(
+    "line, damaged", [("2,bob\n", ""), ("2,bob", "two,bob"), ("2,bob", "2"), ("id,name", "name,id")]
+)
 def test_damaged_backup_publishes_nothing(spark, backup, tmp_path, line, damaged):
     shutil.copytree(backup, tmp_path / "backup", ignore=shutil.ignore_patterns("*.crc"))
     (part,) = tmp_path.glob("backup/forum_users/*.csv")
@@ -116,7 +119,8 @@ def test_each_owners_pick_is_fair_and_repeatable(spark):
     assert all(count == 4 and topic // 4 == user and title == f"{topic:X}" for user, count, topic, title in picks)
     for place in range(4):
         assert abs(sum(pick[2] % 4 == place for pick in picks) - 500) < 4 * math.sqrt(2_000 * 0.25 * 0.75)
-    assert picks == rows_of(sample_topic_per_user(topics.repartition(3), 42)) != rows_of(sample_topic_per_user(topics, 43))
+    assert picks == rows_of(sample_topic_per_user(topics.repartition(3), 42))
+    assert picks != rows_of(sample_topic_per_user(topics, 43))
 
 
 def test_sample_holds_the_drawn_topics_with_all_they_need(spark, data_dir):

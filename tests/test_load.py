@@ -91,7 +91,8 @@ def test_ill_formed_requests_are_quarantined_once_with_their_reason(spark, table
     ]
     root = init_dataset(spark, str(tmp_path)).root
     judgement = ingest_requests(scan_table(spark, tables(requests=requests), REQUESTS), root, "rough")
-    problems = [problem for _, problem in rows_of(Dataset.open(spark, root).read(QUARANTINED_REQUESTS), "seq", "problem")]
+    quarantined = Dataset.open(spark, root).read(QUARANTINED_REQUESTS)
+    problems = [problem for _, problem in rows_of(quarantined, "seq", "problem")]
     assert problems == ["unknown_action", "name_too_long", "no_text", "title_too_long", "content_too_long"]
     assert rows_of(judgement.log_rows(), "seq", "action") == [(6, "first_visit")]
 

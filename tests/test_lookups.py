@@ -21,8 +21,9 @@ def test_small_and_large_lookups_translate_alike(spark, tables, extra_actions):
 
 
 def test_names_are_equal_ignoring_case_and_accents_only(spark):
-    same = [("ann", "ÁNN"), ("ёжик", "ЕЖИК"), ("Zoë", "zoë"), ("İpek", "ipek"), ("ΟΔΌΣ", "οδοσ"), ("Việt", "viet")]
-    different = [("ann", "ann "), ("ann", "a nn"), ("", " "), ("ann", "аnn"), ("कुल", "कल")]
+    same = [("ann", "ÁNN"), ("ёжик", "ЕЖИК"), ("Zoë", "zoe\u0308")]
+    same += [("İpek", "ipek"), ("ΟΔΌΣ", "οδοσ"), ("Việt", "viet")]
+    different = [("ann", "ann "), ("ann", "a nn"), ("", " "), ("ann", "\u0430nn"), ("कुल", "कल")]
     pairs = spark.createDataFrame(same + different, "one string, other string")
     assert rows_of(pairs.where(name_key("one") == name_key("other"))) == sorted(same)
 

@@ -39,7 +39,8 @@ def area_under_roc(outcomes, scores):
 def test_churn_beats_idle_days_and_the_base_rate(spark, large, cut_short):
     rows = rows_of(queries.churn_prediction(spark, large))
     facts = """
-        SELECT user_id, DATE '2025-02-01' - max(time::DATE) FILTER (time < '2025-02-01') AS idle, max(time) < '2025-02-01'
+        SELECT user_id, DATE '2025-02-01' - max(time::DATE) FILTER (time < '2025-02-01') AS idle,
+               max(time) < '2025-02-01'
         FROM activity_log WHERE user_id IS NOT NULL AND time >= '2024-12-07' AND time < '2025-03-01'
         GROUP BY user_id HAVING idle IS NOT NULL ORDER BY user_id"""
     assert [row[:3] for row in rows] == duck(large).execute(facts).fetchall()
@@ -56,9 +57,12 @@ def test_deletions_are_predicted_from_the_past_alone(spark, large, cut_short):
         WITH done AS (
             SELECT l.*, title FROM activity_log l JOIN action_type a ON a.id = action_id
             WHERE entity_id IS NOT NULL AND status_type_id = (SELECT id FROM status_type WHERE name = 'success')),
-        made AS (FROM done WHERE title = 'create_topic' QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY time, id) = 1)
+        made AS (
+            FROM done WHERE title = 'create_topic'
+            QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY time, id) = 1)
         SELECT entity_id, user_id, time, EXISTS (
-            FROM done d WHERE d.title = 'delete_topic' AND d.entity_id = m.entity_id AND d.time <= m.time + INTERVAL 7 DAY)
+            FROM done d
+            WHERE d.title = 'delete_topic' AND d.entity_id = m.entity_id AND d.time <= m.time + INTERVAL 7 DAY)
         FROM made m WHERE time::DATE BETWEEN '2025-02-01' AND '2025-02-21' ORDER BY entity_id"""
     assert [row[:4] for row in rows] == duck(large).execute(facts).fetchall()
     assert area_under_roc([row[3] for row in rows], [row[4] for row in rows]) >= 0.65
@@ -87,7 +91,8 @@ def recommendations_and_history(spark, folder):
     """Each author's recommended topics, checked for shape, and the topics that they already wrote in."""
     written = """
         SELECT user_id, list(DISTINCT topic_id) FROM messages
-        WHERE user_id IS NOT NULL AND created_time < '2025-02-15' AND topic_id IN (SELECT id FROM topics) GROUP BY user_id"""
+        WHERE user_id IS NOT NULL AND created_time < '2025-02-15' AND topic_id IN (SELECT id FROM topics)
+        GROUP BY user_id"""
     history = {user: set(topics) for user, topics in duck(folder).execute(written).fetchall()}
     known = set().union(*history.values())
     lists = defaultdict(list)
@@ -103,10 +108,15 @@ def recommendations_and_history(spark, folder):
 
 def test_recommendations_beat_the_most_popular_topics(spark, large):
     lists, history = recommendations_and_history(spark, large)
-    later = set(duck(large).execute("SELECT user_id, topic_id FROM messages WHERE created_time >= '2025-02-15'").fetchall())
+    held_out = "SELECT user_id, topic_id FROM messages WHERE created_time >= '2025-02-15'"
+    later = set(duck(large).execute(held_out).fetchall())
     authors = Counter(topic for topics in history.values() for topic in topics)
     popular = sorted(authors, key=lambda topic: (-authors[topic], topic))
-    plain = {(user, topic) for user, own in history.items() for topic in islice((t for t in popular if t not in own), 10)}
+    plain = {
+        (user, topic)
+        for user, own in history.items()
+        for topic in islice((candidate for candidate in popular if candidate not in own), 10)
+    }
     learned = {(user, topic) for user, entries in lists.items() for _, topic, _ in entries}
     assert len(learned & later) > 1.5 * len(plain & later)
 
@@ -130,7 +140,8 @@ def test_segments_are_tight_and_settled(spark, data_dir, scale):
 
 def test_fewer_distinct_users_than_segments(spark, tables):
     log = [(id_, id_, VIEW, None, None, SUCCESS, at("2025-01-01")) for id_ in range(3)]
-    assert rows_of(queries.user_segments(spark, tables(activity_log=log))) == [(id_, 1, 0, 0, 0, 1, 0) for id_ in range(3)]
+    segmented = queries.user_segments(spark, tables(activity_log=log))
+    assert rows_of(segmented) == [(id_, 1, 0, 0, 0, 1, 0) for id_ in range(3)]
 
 
 def test_scripts_are_flagged_and_busy_people_are_not(spark, tables):
@@ -155,3 +166,9 @@ def test_scripts_are_flagged_and_busy_people_are_not(spark, tables):
     ]
     flagged = queries.automated_account_detection(spark, tables(activity_log=log)).where("automated")
     assert rows_of(flagged, "user_id") == [(2,), (3,), (4,)]
+
+
+def test_only_the_logs_one_automated_user_is_flagged(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    flagged = queries.automated_account_detection(spark, folder).where("automated")
+    assert rows_of(flagged, "user_id") == duck(folder).execute("SELECT mode(user_id) FROM activity_log").fetchall()

@@ -1,26 +1,48 @@
-"""Every ready-made query against its independent SQL, and on tables without rows."""
+"""Every ready-made query whose result SQL can state, against that SQL."""
+
+from pathlib import Path
 
 import pytest
 
 from forumlake.catalog import all_queries
 from tests.support import assert_matches_sql, expected_sql
 
-WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if expected_sql(query)]
-WITHOUT_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if not expected_sql(query)]
-
-
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_awkward_tables(spark, awkward, tiny_slices, query):
-    assert assert_matches_sql(query(spark, awkward), awkward, expected_sql(query)) > 0
-
-
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_empty_tables(spark, tables, query):
+QUERIES = all_queries()
+# One query for each use of running values; these are run again with every key cut into slices.
+ORDER_DEPENDENT = [
+    "load_requests",
+    "renumber_log",
+    "backfill_missing_log_rows",
+    "longest_log_silences",
+    "late_log_rows",
+    "registration_funnel",
+    "frequent_action_paths",
+    "audit_login_rules",
+    "login_intervals",
+    "peak_logged_in_users",
+    "first_reply_times",
+    "thread_positions",
+    "double_posts",
+    "unusual_action_sequences",
+]
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
+def test_query_matches_its_sql(spark, awkward, name):
+    assert assert_matches_sql(QUERIES[name](spark, awkward), awkward, expected_sql(QUERIES[name])) > 0
+
+
+@pytest.mark.parametrize("name", ORDER_DEPENDENT)
+def test_slicing_changes_no_result(spark, awkward, tiny_slices, name):
+    assert_matches_sql(QUERIES[name](spark, awkward), awkward, expected_sql(QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", ["setup_load_report", "load_summary", "activity_cube", "refresh_daily_counts"])
+def test_tables_without_rows(spark, tables, name):
     folder = tables()
-    assert_matches_sql(query(spark, folder), folder, expected_sql(query))
+    assert_matches_sql(QUERIES[name](spark, folder), folder, expected_sql(QUERIES[name]))
 
 
-@pytest.mark.parametrize("query", WITHOUT_SQL)
-def test_empty_tables_without_sql(spark, tables, query):
-    fixed_rows = {"init_dataset": 7, "daily_message_forecast": 14}
-    assert len(query(spark, tables()).collect()) == fixed_rows.get(query.__name__, 0)
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []

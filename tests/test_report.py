@@ -34,7 +34,8 @@ def test_report_matches_hand_worked_figures_in_day_order(spark, tables):
 
 
 def test_first_row_has_no_yesterday(spark, tables):
-    assert report(spark, tables(**FORUM), "2025-03-04", "2025-03-04") == [(date(2025, 3, 4), 0, 0, 0, -1, 0, 0.0, -100.0)]
+    rows = report(spark, tables(**FORUM), "2025-03-04", "2025-03-04")
+    assert rows == [(date(2025, 3, 4), 0, 0, 0, -1, 0, 0.0, -100.0)]
 
 
 def test_name_missing_from_its_lookup_counts_nothing(spark, tables):
@@ -77,7 +78,12 @@ def test_report_scans_only_the_needed_days_and_columns_once(spark, tables, tmp_p
 
 
 def test_each_order_gets_its_own_file_and_bad_orders_are_listed(spark, tables, tmp_path):
-    orders = [(1, "2025-03-01", "2025-03-05"), (2, "2025-3-4", "2025-3-4"), (3, None, "2025-03-04"), (4, "2025-03-01", "x")]
+    orders = [
+        (1, "2025-03-01", "2025-03-05"),
+        (2, "2025-3-4", "2025-3-4"),
+        (3, None, "2025-03-04"),
+        (4, "2025-03-01", "x"),
+    ]
     folder = tables(**FORUM, report_orders=orders)
     export_ordered_reports(scan_table(spark, folder, REPORT_ORDERS), folder, str(tmp_path))
     (first,) = tmp_path.glob("reports/order_no=1/*.csv")

@@ -8,6 +8,7 @@ from forumlake.operators import sequences
 from forumlake.operators.joins import join_parent
 from forumlake.operators.ranking import top_per_group
 from forumlake.operators.sequences import Sequences, assign_ids, with_running
+from forumlake.operators.slices import MIN_SLICE_ROWS_SETTING
 from tests.support import final_plan, rows_of
 
 
@@ -25,7 +26,7 @@ def lopsided(spark, size):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 @pytest.mark.parametrize("slice_rows", ["3", "1000000"])
 def test_running_values_equal_one_plain_window(spark, settings, keys, slice_rows):
-    settings({sequences.MIN_SLICE_ROWS_SETTING: slice_rows})
+    settings({MIN_SLICE_ROWS_SETTING: slice_rows})
     rows, value = lopsided(spark, 600), F.col("value")
     window = Window.partitionBy(*keys).orderBy("tick", "id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

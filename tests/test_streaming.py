@@ -99,9 +99,11 @@ def test_latest_delivery_wins_whenever_it_arrives(spark, awkward, deliver, outpu
 
 def test_late_originals_reach_the_side_table_once(spark, awkward, deliver, output):
     rows = sorted(stored_rows(awkward, LOG_FEED), key=itemgetter(0))
-    result = deliver(lambda stream: feed.route_late_deliveries(stream, output), {LOG_FEED: [rows[:90], rows[90:200], rows[200:]]})
+    batches = {LOG_FEED: [rows[:90], rows[90:200], rows[200:]]}
+    result = deliver(lambda stream: feed.route_late_deliveries(stream, output), batches)
     assert_matches_sql(result, awkward, expected_sql.STREAM_LATE_DELIVERIES)
-    assert Dataset.open(spark, output).read(feed.LATE_DELIVERIES).count() == sum(row.late for row in result.collect()) > 0
+    routed = Dataset.open(spark, output).read(feed.LATE_DELIVERIES)
+    assert routed.count() == sum(row.late for row in result.collect()) > 0
 
 
 def test_messages_wait_only_until_their_topic_arrives(spark, awkward, deliver, output):
