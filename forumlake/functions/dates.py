@@ -103,6 +103,9 @@ class Period:
     def __contains__(self, day: date) -> bool:
         return self.start <= day <= self.end
 
+    def holds_day(self, day: Column | str) -> Column:
+        return _column(day).between(date_literal(self.start), date_literal(self.end))
+
     def holds(self, time: Column | str) -> Column:
         first, after = period_bounds(date_literal(self.start), date_literal(self.end))
         return (_column(time) >= first) & (_column(time) < after)

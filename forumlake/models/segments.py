@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumlake.analytics.users import logged_activity
 from forumlake.functions.measures import row_count
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_counted
 
 USAGE = ("views", "messages", "topics", "errors", "active_days")
 
@@ -23,8 +23,8 @@ def segment_users(forum: Forum, segments: int = 5, seed: int = 42) -> DataFrame:
     users = materialize(logged_activity(forum).select("user_id", *USAGE))
     point = [F.log1p(name) for name in USAGE]
     # Most users share their counts with many others, so the fit runs on distinct, weighted points.
-    points, size = materialize_measured(users.groupBy(*USAGE).agg(row_count().alias("weight")), points=row_count())
-    if size["points"] < 2:
+    points, size = materialize_counted(users.groupBy(*USAGE).agg(row_count().alias("weight")))
+    if size < 2:
         return users.withColumn("segment", F.lit(0))
     clustering = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.005)
     model = clustering.fit(points.withColumn("features", array_to_vector(F.array(*point))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.measures import row_count, zero_fill
 from forumlake.operators.joins import join_parent
-from forumlake.sources.scratch import materialize, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = both_ways(edges).groupBy("source").agg(lowest.alias("label"))
         levels.append(materialize(labels.withColumnRenamed("source", "node")))
         merged = relabel(edges, levels[-1]).where(F.col("source") != F.col("target"))
-        edges, left = materialize_measured(undirected(merged), edges=row_count())
-        if not left["edges"]:
+        edges, left = materialize_counted(undirected(merged))
+        if not left:
             return follow_labels(levels)
 
 

@@ -17,7 +17,7 @@ from forumlake.operators.rules import MEMBER_ACTIONS, accepted
 from forumlake.operators.sequences import Sequences, running_count, running_sum
 from forumlake.schema import ACTIVITY_LOG, MESSAGES, TOPICS, USERS, Table
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured
 
 LOG_ROW_COLUMNS = ("seq", "id", "user_id", "action", "status", "entity", "entity_id", "time")
 
@@ -67,10 +67,10 @@ class Judgement:
         firsts = rules.first_visits(self._well_formed)
         return firsts.join(self._earlier.addresses, "ip", "left_anti") if self._earlier else firsts
 
-    @cached_property
+    @property
     def visits(self) -> DataFrame:
         """The distinct well-formed requests with first visits marked."""
-        return materialize(rules.mark_first_visits(self._well_formed, self.new_addresses()))
+        return self._counted_visits[0]
 
     @cached_property
     def new_users(self) -> DataFrame:
@@ -194,9 +194,14 @@ class Judgement:
     def _well_formed(self) -> DataFrame:
         return rules.well_formed(self._requests, self._forum)
 
+    @cached_property
+    def _counted_visits(self) -> tuple[DataFrame, int]:
+        return materialize_counted(rules.mark_first_visits(self._well_formed, self.new_addresses()))
+
     @cached_property
     def _in_order(self) -> Sequences:
-        return Sequences(self.visits, [], ["seq"])
+        visits, count = self._counted_visits
+        return Sequences(visits, [], ["seq"], count)
 
     @cached_property
     def _accounts(self) -> DataFrame:

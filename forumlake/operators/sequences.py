@@ -99,10 +99,10 @@ class Sequences:
     whole table is one sequence. The rows are read several times, so materialize costly input first.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
         self._keys = list(keys)
         self._order = list(order)
-        self.row_count = rows.count()
+        self.row_count = rows.count() if row_count is None else row_count
         self._slices = Slices(rows, keys, order, self.row_count)
 
     def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from forumlake.operators import feed as deliveries
 from forumlake.operators.counters import highest_logged_ids
-from forumlake.operators.feed import DAILY_MEASURES
-from forumlake.operators.report import daily_counts
 from forumlake.operators.sequences import running_count, with_running
-from forumlake.schema import ACTIVITY_LOG, DATE, LOG_FEED, LONG, LOOKUP_TABLES, TEXT, Table, columns
-from forumlake.sources.dataset import Change, Dataset
+from forumlake.plans.counts import counts_are_current, shift_daily_counts
+from forumlake.schema import ACTIVITY_LOG, LOG_FEED, LOOKUP_TABLES, TEXT
+from forumlake.sources.dataset import Dataset
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
-from forumlake.sources.summaries import Summary
 
 QUARANTINED_DELIVERIES = LOG_FEED.quarantine(problem=TEXT)
-DAILY_COUNTS = Summary(Table("daily_counts", columns(day=DATE, **dict.fromkeys(DAILY_MEASURES, LONG))), ("day",))
 
 
 def export_encoded_feed(feed: DataFrame, forum: Forum, output: str) -> DataFrame:
@@ -45,24 +42,12 @@ def merge_feed(dataset: Dataset, feed: DataFrame) -> DataFrame:
     change.upsert(ACTIVITY_LOG, changes, is_stored=F.col("replaces").isNotNull())
     for name, highest in highest_logged_ids(changes, dataset.forum()).items():
         change.reserve_ids(name, highest)
-    if _counts_are_current(dataset):
-        _shift_daily_counts(change, changes)
+    if counts_are_current(dataset):
+        shift_daily_counts(change, changes)
     change.publish()
     return changes
 
 
-def store_daily_counts(dataset: Dataset) -> Dataset:
-    """Count the whole log into ``DAILY_COUNTS``, unless the stored counts are still current.
-
-    ``merge_feed`` keeps them current. Any other job that changes the log leaves them stale.
-    """
-    if _counts_are_current(dataset):
-        return dataset
-    change = dataset.change()
-    DAILY_COUNTS.replace(change, daily_counts(dataset.read(ACTIVITY_LOG), dataset.forum()))
-    return change.publish()
-
-
 def extend_lookups(dataset: Dataset, feed: DataFrame) -> DataFrame:
     """Add the names that first appear in the feed to their lookups, and return the added rows."""
     unknown = materialize(deliveries.unknown_names(feed, dataset.forum()))
@@ -86,16 +71,3 @@ def extend_lookups(dataset: Dataset, feed: DataFrame) -> DataFrame:
 def _not_yet_quarantined(dataset: Dataset, unfit: DataFrame) -> DataFrame:
     """The unfit deliveries that an earlier run has not already set aside."""
     return unfit.join(dataset.read(QUARANTINED_DELIVERIES), "delivery_no", "left_anti")
-
-
-def _counts_are_current(dataset: Dataset) -> bool:
-    counted = dataset.last_changed(DAILY_COUNTS.table)
-    return counted > 0 and counted >= dataset.last_changed(ACTIVITY_LOG)
-
-
-def _shift_daily_counts(change: Change, changes: DataFrame) -> None:
-    """Add the changes' differences to the touched days' counts, without reading the log again."""
-    differences = materialize(deliveries.count_differences(changes, change.base.forum()))
-    stored = DAILY_COUNTS.read(change.base, differences)
-    counts = deliveries.sum_by_day(stored.unionByName(differences))
-    DAILY_COUNTS.upsert(change, counts.withColumn("removed", F.col("log_rows") == 0))

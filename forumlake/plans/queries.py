@@ -18,6 +18,7 @@ from forumlake.operators.feed import DAILY_MEASURES, lookup_entries, merged_log
 from forumlake.operators.joins import union_all
 from forumlake.operators.judgement import Judgement
 from forumlake.plans import deletes, exchange, feed, imports, lifecycle, load, repairs, report
+from forumlake.plans.counts import DAILY_COUNTS, store_daily_counts
 from forumlake.plans.lifecycle import describe_tables, working_copy
 from forumlake.schema import (
     ACTIVITY_LOG,
@@ -232,11 +233,11 @@ def extend_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the log's daily counts, apply the feed, and mark each day as new, revised or the same."""
-    counted = feed.store_daily_counts(working_copy(spark, folder, *DATA_TABLES))
+    counted = store_daily_counts(working_copy(spark, folder, *DATA_TABLES))
     feed.merge_feed(counted, scan_table(spark, folder, LOG_FEED))
     counts = F.struct(*DAILY_MEASURES)
-    before = feed.DAILY_COUNTS.read(counted).select("day", counts.alias("before"))
-    after = feed.DAILY_COUNTS.read(Dataset.open(spark, counted.root))
+    before = DAILY_COUNTS.read(counted).select("day", counts.alias("before"))
+    after = DAILY_COUNTS.read(Dataset.open(spark, counted.root))
     change = first_true(new=F.isnull("before"), revised=F.col("before") != counts).otherwise("same")
     return after.join(before, "day", "left").select("day", *DAILY_MEASURES, change.alias("change"))
 

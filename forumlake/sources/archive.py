@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.functions.dates import Period, date_literal, day_of
+from forumlake.functions.dates import Period, day_of
 from forumlake.functions.measures import anonymous_flag, row_count
 from forumlake.schema import ACTIVITY_LOG, DATE
 
@@ -19,7 +19,7 @@ def append_to_archive(log: DataFrame, folder: str) -> None:
 def read_archive(spark: SparkSession, folder: str, period: Period = Period()) -> DataFrame:
     """The archived rows of a period with their ``day``; other days' files are not opened."""
     rows = spark.read.schema(ACTIVITY_LOG.with_columns(day=DATE)).parquet(folder)
-    return rows.where(F.col("day").between(date_literal(period.start), date_literal(period.end)))
+    return rows.where(period.holds_day("day"))
 
 
 def describe_archive(archived: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from forumlake.sources import files
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import side_by_side
 
+_LISTED_FIELDS = ("version", "folders", "changed_in", "next_ids", "marks")
 _DAY_FOLDER = re.compile(r"/date=([0-9]{4}-[0-9]{2}-[0-9]{2})$")
 # Picks the same label out of a folder's path and out of the paths of its files.
 _FOLDER_LABEL = r"/(write-[0-9a-f]{32}(?:/date=[^/]+)?)(?:/[^/]+\.parquet)?$"
@@ -86,7 +88,11 @@ class Dataset:
 
     def forum(self, period: Period = Period()) -> Forum:
         """The stored tables. Log rows outside the period may be left unread."""
-        return Forum(lambda table: self.read(table, period))
+        return self._whole_forum if period == Period() else Forum(lambda table: self.read(table, period))
+
+    @cached_property
+    def _whole_forum(self) -> Forum:
+        return Forum(self.read)
 
     def last_changed(self, table: Table) -> int:
         """The version in which the table was last written; 0 if it never was."""
@@ -182,7 +188,7 @@ class Change:
     def publish(self) -> Dataset:
         """Make everything visible at once. Raises ``FileExistsError`` if another job came first."""
         dataset = self.flush()
-        listing = {name: value for name, value in vars(dataset).items() if name not in ("spark", "root")}
+        listing = {name: getattr(dataset, name) for name in _LISTED_FIELDS}
         files.publish_text(dataset.spark, _version_path(dataset.root, dataset.version), json.dumps(listing, indent=1))
         return dataset
 

@@ -7,19 +7,20 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forumlake.functions.measures import row_count
 from forumlake.sources import files
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
-_short_lived_steps: ContextVar[list[str] | None] = ContextVar("short_lived_steps", default=None)
+_short_lived_block: ContextVar[ExitStack | None] = ContextVar("short_lived_block", default=None)
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -44,6 +45,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_step(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, which is removed when the application or a short-lived block ends."""
+    folder = new_folder(spark, "step")
+    write(folder)
+    system, location = files.locate(spark, folder)
+    if (block := _short_lived_block.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        block.callback(system.delete, location, True)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table that lasts until the application ends.
 
@@ -51,13 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps read single columns and tells Spark its true size when it chooses how to join.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    if (short_lived := _short_lived_steps.get()) is None:
-        files.remove_own_folder(spark, folder, on_exit=True)
-    else:
-        short_lived.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(write_step(spark, rows.write.parquet))
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -67,17 +74,17 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, figures = materialize_measured(rows, total=row_count())
+    return stored, figures["total"]
+
+
 @contextmanager
-def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+def short_lived_steps() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, so that a stream does not pile them up."""
-    folders: list[str] = []
-    outer = _short_lived_steps.set(folders)
-    try:
+    with ExitStack() as block:
+        block.callback(_short_lived_block.reset, _short_lived_block.set(block))
         yield
-    finally:
-        _short_lived_steps.reset(outer)
-        for folder in folders:
-            files.remove_own_folder(spark, folder)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:

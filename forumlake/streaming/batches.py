@@ -47,7 +47,7 @@ def publish_batches(
             # Spark saves its own state only while the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with short_lived_steps(spark):
+        with short_lived_steps():
             apply(change, batch)
             change.marks[mark] = number
             change.publish()

@@ -16,7 +16,7 @@ from forumlake.operators.lookups import decode_lookups
 from forumlake.operators.ranking import first_per_group, last_per_group
 from forumlake.operators.report import daily_counts, report_from_counts
 from forumlake.operators.rules import well_formed
-from forumlake.plans.feed import DAILY_COUNTS
+from forumlake.plans.counts import DAILY_COUNTS
 from forumlake.schema import DOUBLE, FLAG, LONG, TEXT, TIME, Table, columns
 from forumlake.sources.forum import Forum
 from forumlake.sources.summaries import Summary

@@ -133,7 +133,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_only_short_lived_steps_are_removed_early(spark):
     (lasting,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    with short_lived_steps(spark):
+    with short_lived_steps():
         (passing,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert (files.is_file(spark, lasting), files.is_file(spark, passing)) == (True, False)
 

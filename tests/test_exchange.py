@@ -1,5 +1,7 @@
 import math
 import shutil
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,9 +59,10 @@ def test_damaged_backup_publishes_nothing(spark, backup, tmp_path, line, damaged
 def test_database_round_trip_keeps_scattered_ids_nulls_and_times(spark, tables, tmp_path):
     ids = [-(2**63), -1, *range(40), 2**40, 2**63 - 1]
     log = [(id_, None if id_ % 2 else id_, 1, None, None, 1, at("2025-03-09 02:30:00")) for id_ in ids]
-    database = Database.from_session(spark)
+    database = replace(Database.from_session(spark), batch_rows=2)
     database.insert(open_forum(spark, tables(activity_log=log)).log, ACTIVITY_LOG, "logs")
-    assert database.read(spark, ACTIVITY_LOG, "logs").rdd.getNumPartitions() == database.connections
+    readers = Counter(rows_of(database.read(spark, ACTIVITY_LOG, "logs"), F.spark_partition_id()))
+    assert len(readers) <= database.connections and max(readers.values()) <= len(ids) / 3
     assert rows_of(exchange.extract_table(spark, database, "logs", str(tmp_path / "extract"))) == log
     hours = spark.read.format("jdbc").load(url=database.url, dbtable='(SELECT DISTINCT hour("time") h FROM logs) t')
     assert rows_of(hours) == [(2,)]

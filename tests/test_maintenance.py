@@ -10,6 +10,7 @@ from forumlake.operators.feed import lookup_entries, merged_log
 from forumlake.operators.integrity import constraint_report, foreign_key_violations, value_violations
 from forumlake.operators.report import daily_counts
 from forumlake.plans import deletes, feed, imports, repairs
+from forumlake.plans.counts import DAILY_COUNTS, store_daily_counts
 from forumlake.plans.exchange import copy_forum
 from forumlake.plans.lifecycle import adopt_tables
 from forumlake.schema import ACTIVITY_LOG, DELETE_ORDERS, LOG_FEED, MESSAGES, STAGED_ROWS, TOPICS, USERS
@@ -138,34 +139,34 @@ def test_missing_and_overlong_stored_values_are_found(spark, tables):
 
 def test_merging_a_feed_keeps_counts_current_and_can_be_repeated(spark, awkward, rough):
     deliveries = scan_table(spark, awkward, LOG_FEED)
-    changes = feed.merge_feed(feed.store_daily_counts(rough), deliveries)
+    changes = feed.merge_feed(store_daily_counts(rough), deliveries)
     once = reopened(rough)
     assert feed.merge_feed(once, deliveries).isEmpty()
     twice = reopened(rough)
     log = twice.read(ACTIVITY_LOG)
     assert rows_of(log) == rows_of(merged_log(rough.read(ACTIVITY_LOG), changes).drop("change"))
-    assert rows_of(feed.DAILY_COUNTS.read(twice)) == rows_of(daily_counts(log, twice.forum()))
+    assert rows_of(DAILY_COUNTS.read(twice)) == rows_of(daily_counts(log, twice.forum()))
     assert twice.read(feed.QUARANTINED_DELIVERIES).count() == once.read(feed.QUARANTINED_DELIVERIES).count() > 0
     assert twice.next_ids[ACTIVITY_LOG.name] > log.agg(F.max("id")).first()[0]
 
 
 def test_correction_touches_only_its_days_and_removes_an_emptied_one(spark, golden, given, tmp_path):
-    before = feed.store_daily_counts(copy_forum(golden.forum(), str(tmp_path / "dated")))
+    before = store_daily_counts(copy_forum(golden.forum(), str(tmp_path / "dated")))
     feed.merge_feed(before, given(LOG_FEED, (1, NOON, 16, 3, "registration", None, None, "success", NOON)))
     after = reopened(before)
     (rewritten,) = set(before.paths(ACTIVITY_LOG)) - set(after.paths(ACTIVITY_LOG))
     assert rewritten.endswith("2025-03-06")
-    written = spark.read.parquet(after.paths(feed.DAILY_COUNTS.table)[-1])
+    written = spark.read.parquet(after.paths(DAILY_COUNTS.table)[-1])
     assert rows_of(written, "day") == [(date(2025, 3, 6),), (NOON.date(),)]
-    assert rows_of(feed.DAILY_COUNTS.read(after), "day")[-2:] == [(date(2025, 3, 5),), (NOON.date(),)]
+    assert rows_of(DAILY_COUNTS.read(after), "day")[-2:] == [(date(2025, 3, 5),), (NOON.date(),)]
 
 
 def test_counts_are_recounted_after_another_job_changes_the_log(golden, given):
-    counted = feed.store_daily_counts(golden)
-    assert feed.store_daily_counts(counted) == counted
+    counted = store_daily_counts(golden)
+    assert store_daily_counts(counted) == counted
     deletes.delete_users(counted, given(DELETE_ORDERS, (1, 3, None, NOON)))
-    recounted = feed.store_daily_counts(reopened(golden))
-    assert rows_of(feed.DAILY_COUNTS.read(recounted), "day", "new_users")[-1] == (date(2025, 3, 6), 0)
+    recounted = store_daily_counts(reopened(golden))
+    assert rows_of(DAILY_COUNTS.read(recounted), "day", "new_users")[-1] == (date(2025, 3, 6), 0)
 
 
 def test_lookups_are_extended_once(spark, awkward, rough):

@@ -1,5 +1,6 @@
 """Every ready-made query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -27,9 +28,21 @@ ORDER_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward, request):
+    """The selected queries, run several at a time because each mostly waits on tiny jobs."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, awkward).checkpoint(), QUERIES[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
-def test_query_matches_its_sql(spark, awkward, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward), awkward, expected_sql(QUERIES[name])) > 0
+def test_query_matches_its_sql(results, awkward, name):
+    assert assert_matches_sql(results[name].result(), awkward, expected_sql(QUERIES[name])) > 0
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)

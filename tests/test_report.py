@@ -5,12 +5,14 @@ import pytest
 
 from forumlake.functions.dates import Period
 from forumlake.operators.report import daily_report
+from forumlake.plans.counts import store_daily_counts
 from forumlake.plans.exchange import copy_forum
+from forumlake.plans.lifecycle import adopt_tables
 from forumlake.plans.report import REPORT_FILE, export_daily_report, export_ordered_reports
-from forumlake.schema import REPORT_ORDERS
+from forumlake.schema import ACTIVITY_LOG, REPORT_ORDERS
 from forumlake.sources.tables import open_forum, scan_table
 from tests.golden import FORUM
-from tests.support import final_plan
+from tests.support import final_plan, rows_of, write_rows
 
 MARCH = [
     (date(2025, 3, 1), 1, 3, 1, 2, 0, 33.33333333333333, 200.0),
@@ -77,6 +79,13 @@ def test_report_scans_only_the_needed_days_and_columns_once(spark, tables, tmp_p
     assert not any(unwanted in plan for unwanted in ("Join", "Python", "entity_id", "title"))
 
 
+def test_current_daily_counts_spare_reading_the_log(spark, tables, tmp_path):
+    source = tables(**FORUM)
+    dataset = store_daily_counts(adopt_tables(spark, source, str(tmp_path / "dataset")))
+    write_rows(f"{source}/activity_log.parquet", ACTIVITY_LOG, [])
+    assert rows_of(export_daily_report(spark, dataset.root, "2025-03-01", "2025-03-05", str(tmp_path))) == MARCH
+
+
 def test_each_order_gets_its_own_file_and_bad_orders_are_listed(spark, tables, tmp_path):
     orders = [
         (1, "2025-03-01", "2025-03-05"),
