@@ -1,4 +1,4 @@
-"""The forum over time. The log is reduced to calendar slots before any window looks at it."""
+"""The forum over time. A window without a partition here sees one row per day, never the log."""
 
 from __future__ import annotations
 
@@ -19,9 +19,10 @@ from forumlake.functions.dates import (
 )
 from forumlake.functions.events import REPORT_COUNTS, failed, report_counts
 from forumlake.functions.measures import anonymous_percentage, net_topic_change, row_count, zero_fill
+from forumlake.operators.joins import union_all
 from forumlake.operators.lookups import named_log
 from forumlake.operators.report import daily_counts, filter_period, topics_total_by_day
-from forumlake.operators.sequences import previous, running_max, with_running
+from forumlake.operators.sequences import running_max, with_running
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
 
@@ -138,13 +139,21 @@ def error_spikes(forum: Forum, min_errors: int = 3, factor: int = 5) -> DataFram
 
 
 def longest_silences(log: DataFrame, limit: int = 20) -> DataFrame:
-    """The longest stretches between two neighbouring log times, earlier ones first among equals."""
-    times = with_running(log.select("time", "id"), [], ["time", "id"], last_before=previous(F.col("time")))
-    silences = times.select(
-        "last_before", F.col("time").alias("first_after"), seconds_between("last_before", "time").alias("seconds")
+    """The longest stretches between two neighbouring log times, earlier ones first among equals.
+
+    Neighbours are found within each day's at most 86,400 distinct seconds, and between the days' edges.
+    """
+    day = day_of("time").alias("day")
+    seconds = log.select(day, F.col("time").alias("first_after")).distinct()
+    one_day = Window.partitionBy("day").orderBy("first_after")
+    within = seconds.withColumn("last_before", F.lag("first_after").over(one_day))
+    edges = log.groupBy(day).agg(F.min("time").alias("first_after"), F.max("time").alias("last_time"))
+    overnight = edges.withColumn("last_before", F.lag("last_time").over(Window.orderBy("day")))
+    silences = union_all([within, overnight]).select(
+        "last_before", "first_after", seconds_between("last_before", "first_after").alias("seconds")
     )
     order = [F.desc("seconds"), "last_before"]
-    longest = silences.where(F.col("seconds") > 0).orderBy(*order).limit(limit)
+    longest = silences.dropna().orderBy(*order).limit(limit)
     return longest.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "*")
 
 

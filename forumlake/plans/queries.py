@@ -91,7 +91,9 @@ def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     load.add_entities(abandoned, judgement)
     abandoned.flush()
     stopped = Dataset.open(spark, before.root)
-    load.ingest_requests(scan_table(spark, folder, REQUESTS), before.root, REQUESTS.name)
+    # The second restart finds the load recorded as finished, and must add nothing.
+    for _ in range(2):
+        load.ingest_requests(scan_table(spark, folder, REQUESTS), before.root, REQUESTS.name)
     finished = Dataset.open(spark, before.root)
 
     def sizes(dataset: Dataset, name: str) -> DataFrame:

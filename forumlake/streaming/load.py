@@ -15,9 +15,9 @@ from forumlake.operators.judgement import LOG_ROW_COLUMNS, EarlierBatches, Judge
 from forumlake.operators.lookups import decode_lookups
 from forumlake.plans.deletes import remove_topics
 from forumlake.plans.load import add_entities, add_log
-from forumlake.schema import FLAG, LOG_CODES, LONG, TEXT, Table, columns
-from forumlake.sources.dataset import Change, Dataset
-from forumlake.sources.scratch import materialize
+from forumlake.schema import FLAG, LOG_CODES, LONG, REQUESTS, TEXT, Table, columns
+from forumlake.sources.dataset import Change, Dataset, read_parquet
+from forumlake.sources.scratch import write_step
 from forumlake.sources.summaries import Summary
 from forumlake.streaming.batches import publish_batches
 
@@ -37,8 +37,8 @@ def load_stream(requests: DataFrame, folder: str) -> DataFrame:
 
     Batches must follow ``seq``. A request at or below the highest ``seq`` already taken is a repeat.
     """
-    Dataset.open(requests.sparkSession, folder)
-    dataset = publish_batches(requests, folder, LOGGED_REQUESTS.name, _load_batch)
+    root = Dataset.open(requests.sparkSession, folder).root
+    dataset = publish_batches(requests, root, LOGGED_REQUESTS.name, _load_batch)
     forum = dataset.forum()
     logged = forum.log.join(dataset.read(LOGGED_REQUESTS), "id")
     return decode_lookups(logged, forum, *LOG_CODES).select(*LOG_ROW_COLUMNS)
@@ -47,7 +47,8 @@ def load_stream(requests: DataFrame, folder: str) -> DataFrame:
 def _load_batch(change: Change, batch: DataFrame) -> None:
     dataset = change.base
     resumes = _LAST_SEQ in dataset.marks
-    requests = materialize(batch.where(F.col("seq") > dataset.marks[_LAST_SEQ]) if resumes else batch)
+    fresh = batch.where(F.col("seq") > dataset.marks[_LAST_SEQ]) if resumes else batch
+    requests = read_parquet(dataset.spark, REQUESTS, [write_step(dataset.spark, fresh.write.parquet)])
     last_seq = requests.agg(F.max("seq")).first()[0]
     if last_seq is None:
         return

@@ -49,6 +49,12 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(params=["awkward", "sf0.01"])
+def folder(request, awkward, data_dir):
+    """The awkward tables, and then larger ordinary ones."""
+    return awkward if request.param == "awkward" else str(data_dir / request.param)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes the given rows as a folder of tables; the others are empty, or seeded if they are lookups."""

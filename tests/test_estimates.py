@@ -37,8 +37,7 @@ def test_anonymous_days_have_no_users(spark, tables):
     assert queries.approx_returning_audience(spark, folder).isEmpty()
 
 
-def test_every_pair_of_weeks_is_estimated(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_every_pair_of_weeks_is_estimated(spark, folder):
     weeks = {start: set(users) - {None} for (grain, start), users in audiences(folder).items() if grain == "week"}
     found = rows_of(queries.approx_returning_audience(spark, folder))
     assert [row[:2] for row in found] == list(combinations(sorted(weeks), 2))
@@ -57,8 +56,7 @@ def test_overlap_holds_when_sketches_are_full(spark, tmp_path):
     assert (either, both) == pytest.approx((500_000, 100_000), abs=0.03 * 500_000)
 
 
-def test_gap_quantiles_are_gaps_of_the_right_rank(spark, data_dir, tiny_slices):
-    folder = str(data_dir / "sf0.01")
+def test_gap_quantiles_are_gaps_of_the_right_rank(spark, folder, tiny_slices):
     exact = duck(folder).execute(
         """
         SELECT title, list(gap ORDER BY gap) FROM action_type JOIN (

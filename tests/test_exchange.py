@@ -126,8 +126,7 @@ def test_each_owners_pick_is_fair_and_repeatable(spark):
     assert picks != rows_of(sample_topic_per_user(topics, 43))
 
 
-def test_sample_holds_the_drawn_topics_with_all_they_need(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_sample_holds_the_drawn_topics_with_all_they_need(spark, folder):
     sampled = set(rows_of(queries.consistent_dataset_sample(spark, folder)))
     all_topics = stored_rows(folder, TOPICS)
     topics = {row[0]: row[1] for row in all_topics if ("topics", row[0]) in sampled}

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from forumlake.models import queries
-from tests.support import SUCCESS, VIEW, WRITE, at, duck, rows_of
+from forumlake.operators.expected_sql import named_log
+from tests.support import CREATE, DELETE, ERROR, SUCCESS, VIEW, WRITE, assert_matches_sql, at, duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -36,23 +37,27 @@ def area_under_roc(outcomes, scores):
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
-def test_churn_beats_idle_days_and_the_base_rate(spark, large, cut_short):
-    rows = rows_of(queries.churn_prediction(spark, large))
+def checked_churn(spark, folder):
+    rows = rows_of(queries.churn_prediction(spark, folder))
     facts = """
         SELECT user_id, DATE '2025-02-01' - max(time::DATE) FILTER (time < '2025-02-01') AS idle,
                max(time) < '2025-02-01'
         FROM activity_log WHERE user_id IS NOT NULL AND time >= '2024-12-07' AND time < '2025-03-01'
         GROUP BY user_id HAVING idle IS NOT NULL ORDER BY user_id"""
-    assert [row[:3] for row in rows] == duck(large).execute(facts).fetchall()
-    users, idle, churned, chance = map(np.array, zip(*rows))
+    assert [row[:3] for row in rows] == duck(folder).execute(facts).fetchall()
+    return rows
+
+
+def test_churn_beats_idle_days_and_the_base_rate(spark, large, cut_short):
+    users, idle, churned, chance = map(np.array, zip(*checked_churn(spark, large)))
     assert area_under_roc(churned, chance) >= area_under_roc(churned, idle)
     assert np.mean((chance - churned) ** 2) < churned.var()
     blind = queries.churn_prediction(spark, cut_short(large, "activity_log", "time < '2025-02-01'"))
     assert rows_of(blind, "user_id", "churn_probability") == list(zip(users, chance))
 
 
-def test_deletions_are_predicted_from_the_past_alone(spark, large, cut_short):
-    rows = rows_of(queries.topic_deletion_prediction(spark, large))
+def checked_deletions(spark, folder):
+    rows = rows_of(queries.topic_deletion_prediction(spark, folder))
     facts = """
         WITH done AS (
             SELECT l.*, title FROM activity_log l JOIN action_type a ON a.id = action_id
@@ -64,7 +69,39 @@ def test_deletions_are_predicted_from_the_past_alone(spark, large, cut_short):
             FROM done d
             WHERE d.title = 'delete_topic' AND d.entity_id = m.entity_id AND d.time <= m.time + INTERVAL 7 DAY)
         FROM made m WHERE time::DATE BETWEEN '2025-02-01' AND '2025-02-21' ORDER BY entity_id"""
-    assert [row[:4] for row in rows] == duck(large).execute(facts).fetchall()
+    assert [row[:4] for row in rows] == duck(folder).execute(facts).fetchall()
+    return rows
+
+
+def test_churn_on_awkward_rows(spark, awkward):
+    rows = checked_churn(spark, awkward)
+    assert rows and all(0 <= row[-1] <= 1 for row in rows)
+
+
+def test_deletions_with_nothing_to_learn_from(spark, tables):
+    events = [
+        (None, CREATE, 1, SUCCESS, "2025-02-01 00:00:00"),
+        (5, CREATE, 1, SUCCESS, "2025-02-01 00:00:00"),
+        (5, DELETE, 1, SUCCESS, "2025-02-08 00:00:00"),
+        (5, CREATE, 2, SUCCESS, "2025-02-21 23:59:59"),
+        (5, DELETE, 2, ERROR, "2025-02-22 00:00:00"),
+        (5, DELETE, 2, SUCCESS, "2025-03-01 00:00:00"),
+        (5, CREATE, 3, SUCCESS, "2025-01-31 23:59:59"),
+        (5, CREATE, 3, SUCCESS, "2025-02-02 00:00:00"),
+        (5, CREATE, None, SUCCESS, "2025-02-02 00:00:00"),
+    ]
+    log = [
+        (id_, user, action, None, topic, status, at(time))
+        for id_, (user, action, topic, status, time) in enumerate(events)
+    ]
+    assert checked_deletions(spark, tables(activity_log=log)) == [
+        (1, None, at("2025-02-01 00:00:00"), True, 0.5),
+        (2, 5, at("2025-02-21 23:59:59"), False, 0.5),
+    ]
+
+
+def test_deletions_are_predicted_from_the_past_alone(spark, large, cut_short):
+    rows = checked_deletions(spark, large)
     assert area_under_roc([row[3] for row in rows], [row[4] for row in rows]) >= 0.65
     blind = queries.topic_deletion_prediction(spark, cut_short(large, "activity_log", "time < '2025-02-03'"))
     early = [(row[0], row[4]) for row in rows if row[2] < at("2025-02-03")]
@@ -138,6 +175,17 @@ def test_segments_are_tight_and_settled(spark, data_dir, scale):
     assert ((points - means[segments]) ** 2).sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_segmented_users_carry_their_exact_counts(spark, awkward):
+    counts = f"""
+        WITH {named_log}
+        SELECT user_id, count(*) FILTER (status = 'success' AND action = 'view_topic') AS views,
+               count(*) FILTER (status = 'success' AND action = 'write_message') AS messages,
+               count(*) FILTER (status = 'success' AND action = 'create_topic') AS topics,
+               count(*) FILTER (status = 'error') AS errors, count(DISTINCT day) AS active_days
+        FROM named_log WHERE user_id IS NOT NULL GROUP BY user_id"""
+    assert_matches_sql(queries.user_segments(spark, awkward).drop("segment"), awkward, counts)
+
+
 def test_fewer_distinct_users_than_segments(spark, tables):
     log = [(id_, id_, VIEW, None, None, SUCCESS, at("2025-01-01")) for id_ in range(3)]
     segmented = queries.user_segments(spark, tables(activity_log=log))

@@ -58,8 +58,7 @@ def test_core_is_what_remains_after_peeling(spark, forum_of):
     assert rows_of(queries.core_members(spark, folder)) == [(0, 4, 4), (1, 4, 4), (2, 4, 4), (3, 5, 4), (4, 6, 4)]
 
 
-def test_core_equals_brute_force(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_core_equals_brute_force(spark, folder):
     contacts = defaultdict(set)
     for author, owner in reply_counts(folder):
         contacts[author].add(owner)
