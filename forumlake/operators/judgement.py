@@ -17,7 +17,7 @@ from forumlake.operators.rules import MEMBER_ACTIONS, accepted
 from forumlake.operators.sequences import Sequences, running_count, running_sum
 from forumlake.schema import ACTIVITY_LOG, MESSAGES, TOPICS, USERS, Table
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_measured
 
 LOG_ROW_COLUMNS = ("seq", "id", "user_id", "action", "status", "entity", "entity_id", "time")
 
@@ -56,6 +56,7 @@ class Judgement:
         self._forum = forum
         self._next_ids = next_ids or {}
         self._earlier = earlier
+        self._sizes: dict[str, int] = {}
         self.highest_ids: dict[str, int | None] = {}
 
     def quarantined(self) -> DataFrame:
@@ -67,16 +68,19 @@ class Judgement:
         firsts = rules.first_visits(self._well_formed)
         return firsts.join(self._earlier.addresses, "ip", "left_anti") if self._earlier else firsts
 
-    @property
+    @cached_property
     def visits(self) -> DataFrame:
         """The distinct well-formed requests with first visits marked."""
-        return self._counted_visits[0]
+        marked = rules.mark_first_visits(self._well_formed, self.new_addresses())
+        numbered = {action: F.count_if(is_action(action)) for action in ("registration", "create_topic")}
+        visits, self._sizes = materialize_measured(marked, all=row_count(), **numbered)
+        return visits
 
     @cached_property
     def new_users(self) -> DataFrame:
         """The ``id`` and ``name`` of each new user, with the ``seq`` and ``time`` of their registration."""
         granted = rules.free_names(rules.first_claims(self.visits), self._forum.users)
-        users = self._in_order.number(granted.select("name", "seq", "time"), self._next_id(USERS))
+        users = self._in_order("registration").number(granted.select("name", "seq", "time"), self._next_id(USERS))
         return self._keep(users, {USERS: F.col("id")})
 
     @cached_property
@@ -94,7 +98,7 @@ class Judgement:
     def topics(self) -> DataFrame:
         """Every topic that a request may name, with ``deleted_seq`` and whether it ``is_new``."""
         creates = self.member_requests.where(accepted("create_topic")).select("seq", "user_id", "time")
-        topics = self._in_order.number(creates, self._next_id(TOPICS)).withColumn("is_new", F.lit(True))
+        topics = self._in_order("create_topic").number(creates.withColumn("is_new", F.lit(True)), self._next_id(TOPICS))
         if self._earlier:
             topics = union_all([topics, self._earlier.topics.withColumn("is_new", F.lit(False))])
         return self._keep(rules.end_topics(topics, self.member_requests), {TOPICS: F.col("id")})
@@ -118,7 +122,7 @@ class Judgement:
                 self.identified.where(~is_action(*MEMBER_ACTIONS, "write_message")),
             ]
         )
-        counted = self._in_order.annotate(
+        counted = self._in_order().annotate(
             requests,
             id=running_count(),
             message_id=running_count(accepted("write_message")),
@@ -194,14 +198,10 @@ class Judgement:
     def _well_formed(self) -> DataFrame:
         return rules.well_formed(self._requests, self._forum)
 
-    @cached_property
-    def _counted_visits(self) -> tuple[DataFrame, int]:
-        return materialize_counted(rules.mark_first_visits(self._well_formed, self.new_addresses()))
-
-    @cached_property
-    def _in_order(self) -> Sequences:
-        visits, count = self._counted_visits
-        return Sequences(visits, [], ["seq"], count)
+    def _in_order(self, action: str | None = None) -> Sequences:
+        """The ``seq`` order of all requests, or of one action's, cut into slices if they are many."""
+        requests = self.visits.where(is_action(action)) if action else self.visits
+        return Sequences(requests, [], ["seq"], self._sizes[action or "all"])
 
     @cached_property
     def _accounts(self) -> DataFrame:

@@ -72,7 +72,7 @@ def _sample_cuts(positions: DataFrame, total: int) -> list[Row]:
     conf = positions.sparkSession.conf
     slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_CUTS)
     slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
-    if total <= slice_rows:
+    if total < 2 * slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     sample = sorted(positions.sample(stride / slice_rows, seed=0).collect())
