@@ -19,7 +19,6 @@ from forumlake.operators.counters import derive_next_ids
 from forumlake.operators.judgement import Judgement
 from forumlake.schema import DELETE_ORDERS, REQUESTS, STAGED_ROWS
 from forumlake.sources.forum import run_sql
-from forumlake.sources.scratch import materialize
 from forumlake.sources.tables import open_forum, scan_table
 
 START, END = "2024-10-01", "2025-01-31"
@@ -82,7 +81,7 @@ def report_after_user_erasure(spark: SparkSession, folder: str, start: str = STA
     """How erasing the ordered users would restate the daily report."""
     period = Period.parse(start, end)
     forum = open_forum(spark, folder, period)
-    targets = materialize(deletes.erasure_targets(scan_table(spark, folder, DELETE_ORDERS), forum))
+    targets = deletes.erasure_targets(scan_table(spark, folder, DELETE_ORDERS), forum)
     return deletes.restated_report(targets, forum, period)
 
 

@@ -58,7 +58,7 @@ def back_up(spark: SparkSession, folder: str, backup: str) -> None:
 def restore(spark: SparkSession, backup: str, folder: str) -> Dataset:
     """Build a new dataset from a backup. An unreadable line or a changed row count publishes nothing."""
     index = json.loads(files.read_text(spark, f"{backup}/{BACKUP_INDEX}"))
-    change = Dataset(spark, folder).change()
+    change = Dataset.new(spark, folder).change()
     change.next_ids = index["next_ids"]
     for table in STORED_TABLES:
         change.append(table, read_dump(spark, table, f"{backup}/{table.name}"))
@@ -70,7 +70,7 @@ def restore(spark: SparkSession, backup: str, folder: str) -> Dataset:
 
 def copy_forum(forum: Forum, folder: str, tables: Sequence[Table] = STORED_TABLES) -> Dataset:
     """Write stored tables, such as those of a database, as a new dataset with derived id counters."""
-    change = Dataset(forum[tables[0]].sparkSession, folder).change()
+    change = Dataset.new(forum[tables[0]].sparkSession, folder).change()
     for table in tables:
         change.append(table, forum[table])
     change.next_ids = derive_next_ids(change.flush().forum(), tables)
@@ -86,7 +86,7 @@ def export_resolved_log(forum: Forum, output: str) -> DataFrame:
 
 def export_sample(forum: Forum, output: str, fraction: float, seed: int) -> Dataset:
     """Write a share of the topics, with their messages and users, as a new dataset."""
-    change = Dataset(forum.topics.sparkSession, output).change()
+    change = Dataset.new(forum.topics.sparkSession, output).change()
     for table, rows in sample_forum(forum, fraction, seed).items():
         change.append(table, rows)
     return change.publish()

@@ -54,7 +54,7 @@ def adopt_tables(spark: SparkSession, source: str, folder: str, counted: Sequenc
     their rows. Raises ``FileExistsError`` if the folder already holds a dataset.
     """
     origin = Dataset.open_or_new(spark, source)
-    change = Dataset(spark, folder).change()
+    change = Dataset.new(spark, folder).change()
     for table in STORED_TABLES:
         change.adopt(table, origin.paths(table) if origin.version else [table_path(source, table)])
     change.next_ids = dict(origin.next_ids) or derive_next_ids(change.flush().forum(), counted)

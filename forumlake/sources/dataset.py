@@ -43,8 +43,9 @@ def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> Dat
 class Dataset:
     """One version of a dataset. It stays readable while later versions are written.
 
-    ``next_ids`` holds the id that each table's next row gets. ``marks`` holds what jobs remember
-    between runs, such as finished loads and the last batch of a stream.
+    By table name, ``folders`` says where the rows are, ``changed_in`` in which version they were last
+    written and ``next_ids`` which id the next row gets. ``marks`` holds what jobs remember between
+    runs, such as finished loads and the last batch of a stream.
     """
 
     spark: SparkSession
@@ -55,6 +56,13 @@ class Dataset:
     next_ids: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def new(cls, spark: SparkSession, root: str) -> Dataset:
+        """An empty version 0. Raises ``FileExistsError`` if ``root`` already holds a dataset."""
+        if _newest_version(spark, root):
+            raise FileExistsError(f"{root} already holds a dataset")
+        return cls(spark, root)
+
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Dataset:
         """The newest version under ``root``. Raises ``FileNotFoundError`` if there is none."""
@@ -126,6 +134,7 @@ class Change:
         self._pending: list[tuple[Table, DataFrame]] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows' columns of that table. Like every write, this waits for ``flush`` or ``publish``."""
         self._pending.append((table, _conform(rows, table)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:

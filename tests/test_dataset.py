@@ -122,6 +122,11 @@ def test_summary_keeps_the_newest_revision_across_folding(spark, tmp_path):
         assert len(dataset.paths(summary.table)) <= 2
 
 
+def test_adopting_into_an_existing_dataset_is_refused(spark, dataset, tables):
+    with pytest.raises(FileExistsError, match="already holds a dataset"):
+        adopt_tables(spark, tables(), dataset.root)
+
+
 def test_opening_a_folder_without_a_dataset_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Dataset.open(spark, str(tmp_path))

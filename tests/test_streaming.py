@@ -1,6 +1,8 @@
 """Streams fed in several batches, restarted between them and crashed within one, end as their batch SQL."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from operator import itemgetter
 
@@ -14,10 +16,10 @@ from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, LOG_FEED, LOOKUP_SEEDS,
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.tables import open_forum
 from forumlake.streaming import expected_sql, feed, load, monitors, replies, visits
-from forumlake.streaming.batches import stream_table
+from forumlake.streaming.batches import INTERVAL_SETTING, stream_table
 from tests.golden import NOON, STORY_REQUESTS
 from tests.one_by_one import load_one_by_one
-from tests.support import ERROR, LOGIN, SUCCESS, assert_matches_sql, rows_of, stored_rows, write_rows
+from tests.support import ERROR, LOGIN, LOGOUT, SUCCESS, assert_matches_sql, rows_of, stored_rows, write_rows
 
 
 @pytest.fixture
@@ -89,6 +91,24 @@ def test_late_rows_withdraw_an_alert(spark, tables, deliver, output):
     assert rows_of(alerts) == [(NOON - timedelta(minutes=45), 20, 5, 0.25)]
 
 
+def test_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tables, settings, tmp_path, output):
+    settings({INTERVAL_SETTING: "200 milliseconds"})
+    (tmp_path / "inbox").mkdir()
+    stream = stream_table(spark, str(tmp_path / "inbox"), ACTIVITY_LOG)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.track_login_states, stream, open_forum(spark, tables()), output)
+        deadline = time.monotonic() + 120
+        for id_, action in enumerate((LOGIN, LOGOUT), start=1):
+            write_rows(tmp_path / "draft", ACTIVITY_LOG, [(id_, 7, action, None, None, SUCCESS, NOON)])
+            (tmp_path / "draft").rename(tmp_path / "inbox" / f"{id_}.parquet")
+            while Dataset.open_or_new(spark, output).version < id_ and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(running.result()) == [(7, False, 2, NOON, 2)]
+
+
 def test_latest_delivery_wins_whenever_it_arrives(spark, awkward, deliver, output):
     forum = open_forum(spark, awkward)
     result = deliver(lambda stream: feed.upsert_feed(stream, forum, output), shuffled_batches(awkward, LOG_FEED))
