@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.measures import row_count, zero_fill
 from forumlake.operators.joins import join_parent
-from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -43,19 +43,23 @@ def follow_labels(levels: list[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` with an edge, equal exactly within a connected component.
 
-    In every pass each node merges into whichever of itself and its neighbours has the lowest hash.
-    The graph shrinks by a steady factor, so even a long chain takes only logarithmically many passes.
+    In every pass each node merges into whichever of itself and its neighbours ranks lowest. Nodes rank
+    by their own value at first and then by fresh hashes, so even a long chain takes only logarithmically
+    many passes. Each ranking lasts for two passes, which is what a star needs to collapse.
     """
     levels = []
-    for salt in count():
-        own, other = (F.xxhash64(F.lit(salt), end) for end in ("source", "target"))
+    for step in count():
+        own, other = (F.xxhash64(F.lit(step // 2), end) if step > 1 else F.col(end) for end in ("source", "target"))
         lowest = F.when(F.min(other) < own, F.min_by("target", other)).otherwise(F.col("source"))
         labels = both_ways(edges).groupBy("source").agg(lowest.alias("label"))
         levels.append(materialize(labels.withColumnRenamed("source", "node")))
         merged = relabel(edges, levels[-1]).where(F.col("source") != F.col("target"))
-        edges, left = materialize_counted(undirected(merged))
+        remaining, left = materialize_counted(undirected(merged))
+        if step:
+            release(edges)
         if not left:
             return follow_labels(levels)
+        edges = remaining
 
 
 def undirected(edges: DataFrame) -> DataFrame:

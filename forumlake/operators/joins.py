@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_parent(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def join_parent(
+    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left", spread_nulls_by: str | None = None
+) -> DataFrame:
     """Join rows to their parents so that adaptive execution can always split a busy key.
 
     Spark broadcasts the parents if it finds them small, and otherwise splits oversized partitions.
     It does not split when the join shares its shuffle with a grouping on the same key, before or
     after. Joining on the key's hash as well changes no result but gives the join its own shuffle.
+
+    Rows with a null key match nothing. They take the hash of the column ``spread_nulls_by`` instead,
+    so that they do not all meet in one partition.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rows, parents = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, parents))
+    own_hash = key_hash = F.hash(*keys)
+    if spread_nulls_by:
+        has_null = reduce(or_, [F.col(key).isNull() for key in keys])
+        own_hash = F.when(has_null, F.hash(spread_nulls_by)).otherwise(key_hash)
+    rows, parents = rows.withColumn("_key_hash", own_hash), parents.withColumn("_key_hash", key_hash)
     return rows.join(parents, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

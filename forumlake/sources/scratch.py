@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,8 @@ _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
 _short_lived_block: ContextVar[ExitStack | None] = ContextVar("short_lived_block", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -58,13 +61,25 @@ def write_step(spark: SparkSession, write: Callable[[str], None]) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table that lasts until the application ends.
+    """Compute the rows once into a table that lasts until it is released or the application ends.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table lets later
     steps read single columns and tells Spark its true size when it chooses how to join.
     """
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(write_step(spark, rows.write.parquet))
+    folder = write_step(spark, rows.write.parquet)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing reads any more. Other frames are left alone."""
+    for table in tables:
+        if folder := _step_folders.pop(table, None):
+            system, location = files.locate(table.sparkSession, folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -87,6 +102,17 @@ def short_lived_steps() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffle files as soon as it ends, instead of at some later garbage collection."""
+    earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Submit one Spark job per item at once, so that small tables do not leave the cluster waiting."""
     inherit = inheritable_thread_target(spark)
