@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm import cross_polytope, maxscore, minhash, packing, sentence_pieces, sharding, substrings, urls
-from forumlake.llm.inputs import read_table, tokenizer_file
+from forumlake.llm import (
+    cross_polytope,
+    language_model,
+    maxscore,
+    minhash,
+    packing,
+    sentence_pieces,
+    sharding,
+    substrings,
+    toxicity,
+    urls,
+)
+from forumlake.llm.inputs import in_fold, read_table, tokenizer_file
 
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+# The number of folds, and the one that each model never learns from.
+LANGUAGE_HOLD_OUT = 7, 2
+TOXICITY_HOLD_OUT = 3, 1
 SHARDS = 16
 URL_RULES = (
     urls.ListedRule(urls.ALLOW, "com", "/"),
@@ -38,7 +54,7 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
-    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
     return sentence_pieces.round_trip(read_table(spark, folder, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -49,7 +65,14 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizers: str |
 
 def best_fit_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
-    return packing.layout(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return packing.layout(read_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizers))
+
+
+def maxent_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a language model of six sevenths of the corpus."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", *LANGUAGE_HOLD_OUT)
+    scored = language_model.score(documents, language_model.train(documents.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
 
 
 def rendezvous_sharding(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +94,19 @@ def maxscore_search(spark: SparkSession, folder: str) -> DataFrame:
     return maxscore.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model of a folder's documents and of the labels outside the held-out third."""
+    labels = read_table(spark, folder, "labels").where(~in_fold("doc_id", *TOXICITY_HOLD_OUT))
+    return toxicity.train(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that is enough to reject it."""
+    held_out, score = in_fold("doc_id", *TOXICITY_HOLD_OUT), toxicity_model(spark, folder).score()
+    scored = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The classes of documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
     return minhash.jaccard_groups(read_table(spark, folder, "documents"))

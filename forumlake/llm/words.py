@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
@@ -49,16 +51,27 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.offsets)
 
+    @cached_property
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each position on, as one integer."""
+        return np.ndarray(len(self.data) + 1, "<u8", np.concatenate([self.data, np.zeros(8, np.uint8)]), strides=(1,))
+
+    @cached_property
+    def _heads(self) -> np.ndarray:
+        return self._eights[self.starts] & _LOW_BYTES[(self.ends - self.starts).clip(max=8)]
+
+    def heads(self, size: int) -> np.ndarray:
+        """Up to ``size`` first bytes of each word, at most eight, as one integer."""
+        return self._heads & _LOW_BYTES[size]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         sizes = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[sizes.clip(max=8)]) + sizes.view(np.uint64) * GOLDEN
+        hashes = mix(self.heads(8)) + sizes.view(np.uint64) * GOLDEN
         long = np.flatnonzero(sizes > 8)
         further = (sizes[long] - 1) // 8
         skipped, owners = 8 * ranges(1, further), np.repeat(long, further)
-        rest = eights[self.starts[owners] + skipped] & _LOW_BYTES[(sizes[owners] - skipped).clip(max=8)]
+        rest = self._eights[self.starts[owners] + skipped] & _LOW_BYTES[(sizes[owners] - skipped).clip(max=8)]
         hashes[long] += Lists.of_sizes(mix(mix(rest) + skipped.view(np.uint64)), further).sums()
         return mix(hashes)
 

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,18 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array | np.ndarray], kind: str) -> Column:
+    """A column with one value of the SQL type ``kind`` for each text, computed from slices of texts."""
+    layout = _prepare(SparkSession.active(), f"value {kind}")
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = _slices(pa.record_batch({"text": texts}), SLICE_BYTES)
+        return pa.concat_arrays([_as_batch([compute(part["text"])], layout)["value"] for part in parts])
+
+    # Otherwise Spark may copy the call into a filter, and compute everything twice.
+    return F.arrow_udf(run, kind).asNondeterministic()(text)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -79,3 +79,21 @@ def top_k(vectors, query_ids, k):
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         rows += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return sorted(rows)
+
+
+class Unigrams:
+    """An add-one model of words with A to Z in lower case, where None is the end of a text."""
+
+    def __init__(self, texts):
+        self.counts = Counter(token for text in texts for token in self.tokens(text))
+        self.total = self.counts.total()
+
+    @staticmethod
+    def tokens(text):
+        return [*(text or "").encode().lower().split(), None]
+
+    def describe(self, text):
+        """The text's tokens, its known ones, the training tokens and its log10 probability."""
+        counts = [self.counts[token] for token in self.tokens(text)]
+        score = math.fsum(math.log10((count + 1) / (self.total + len(self.counts) + 1)) for count in counts)
+        return len(counts), sum(map(bool, counts)), self.total, score

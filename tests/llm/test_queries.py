@@ -2,11 +2,12 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -92,3 +93,24 @@ def test_ngram_jaccard_join(spark, corpus, corpus_texts):
     groups = plain.jaccard_groups(corpus_texts)
     expected = sorted((doc_id, first, links, doc_id == first) for doc_id, (links, first) in groups.items())
     assert rows_of(queries.ngram_jaccard_join(spark, corpus)) == expected
+
+
+def test_maxent_scoring(spark, corpus, corpus_texts):
+    scored = sorted(queries.maxent_scoring(spark, corpus).collect())
+    assert [row.held_out for row in scored] == [zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in sorted(corpus_texts)]
+    unigrams = plain.Unigrams(corpus_texts[row.doc_id] for row in scored if not row.held_out)
+    for row in scored:
+        assert row[2:6] == pytest.approx(unigrams.describe(corpus_texts[row.doc_id]), rel=1e-12)
+    held_out = [row for row in scored if row.held_out]
+    assert sum(row.score - row.base_score for row in held_out) > 0.15 * sum(row.n_tokens for row in held_out)
+
+
+def test_toxicity_scoring(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    labels = {doc_id: toxic for doc_id, _, toxic in table_rows(folder, "labels")}
+    scored = queries.toxicity_scoring(spark, folder).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
+    outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in scored if row.held_out)
+    assert outcomes[1, 1] > 0.88 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] < 0.005 * outcomes[0, 0]
