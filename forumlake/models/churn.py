@@ -17,18 +17,21 @@ from forumlake.operators.report import filter_period
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
 
-_TRAINING_CUTOFFS = 4
 _DAYS_BETWEEN_CUTOFFS = 14
 
 
 def predict_churn(forum: Forum, cutoff: date, lookback_days: int = 56, horizon_days: int = 28) -> DataFrame:
     """For each user seen in the lookback, the chance that they log nothing during the horizon.
 
-    The model learns from earlier cutoffs whose whole horizon lies before this one. ``churned`` is
-    what the log shows afterwards, given for evaluation only.
+    The model learns from a cutoff every two weeks, from the start of the log to the last one whose
+    horizon ends before this one. ``churned`` is what the log shows afterwards, given for evaluation only.
     """
-    setbacks = [0, *(horizon_days + step * _DAYS_BETWEEN_CUTOFFS for step in range(_TRAINING_CUTOFFS))]
-    span = Period(cutoff - timedelta(setbacks[-1] + lookback_days), cutoff + timedelta(horizon_days - 1))
+    span = Period(end=cutoff + timedelta(horizon_days - 1))
+    age = F.datediff(date_literal(cutoff), "day")
+    # A day matters only to the few training cutoffs that have it in their lookback or horizon.
+    latest = F.greatest(F.floor((age - horizon_days - lookback_days) / _DAYS_BETWEEN_CUTOFFS), F.lit(0))
+    steps = range((lookback_days + horizon_days) // _DAYS_BETWEEN_CUTOFFS + 2)
+    setbacks = F.array(F.lit(0), *[horizon_days + (latest + step) * _DAYS_BETWEEN_CUTOFFS for step in steps])
     days = (
         of_users(filter_period(named_log(forum), span))
         .groupBy("user_id", day_of("time").alias("day"))
@@ -37,8 +40,8 @@ def predict_churn(forum: Forum, cutoff: date, lookback_days: int = 56, horizon_d
             F.count_if(succeeded("write_message")).alias("messages"),
             F.count_if(succeeded("registration")).alias("registrations"),
         )
-        .withColumn("setback", F.explode(F.lit(setbacks)))
-        .withColumn("age", F.datediff(date_literal(cutoff), "day") - F.col("setback"))
+        .withColumn("setback", F.explode(setbacks))
+        .withColumn("age", age - F.col("setback"))
     )
     past = F.col("age") > 0
     users = materialize(

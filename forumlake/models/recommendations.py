@@ -9,6 +9,7 @@ the work grows with the history alone.
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from forumlake.operators.ranking import top_per_group
 from forumlake.operators.sampling import draw
 from forumlake.operators.sequences import running_count, with_running
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_measured, release
 
 # Weights are whole millionths, so their sums do not depend on the order in which they are added.
 _UNIT = 1_000_000
@@ -30,12 +31,15 @@ _MOVING_SHARE = 0.8
 _FORUM_WEIGHT = 0.5
 
 
-def recommend_topics(forum: Forum, before: date, limit: int = 10, groups: int = 16, sweeps: int = 5) -> DataFrame:
-    """For each author, ``limit`` topics that are new to them, from the messages timed ``before`` a day."""
+def recommend_topics(
+    forum: Forum, before: date, limit: int = 10, groups: int = 16, min_gain: float = 0.01
+) -> DataFrame:
+    """For each author, ``limit`` topics that are new to them, from the messages timed ``before`` a day.
+
+    Authors change groups until a sweep improves their fit by less than the share ``min_gain``.
+    """
     history = materialize(_history(forum, before))
-    tastes = history.select("user_id").distinct().withColumn("taste", F.pmod(F.hash("user_id"), F.lit(groups)))
-    for sweep in range(sweeps):
-        tastes = materialize(_regroup(history, tastes, groups, sweep))
+    tastes = _settled_tastes(history, groups, min_gain)
     lists = _ranked_topics(join_parent(history, tastes, "user_id", "inner"), groups)
     # Whoever wrote in h topics finds enough new ones among the first limit + h of their list.
     extra = with_running(history, ["user_id"], ["topic_id"], known=running_count())
@@ -68,8 +72,24 @@ def _array_sum(name: str, groups: int) -> Column:
     return F.array(*[F.expr(f"coalesce(sum({name}[{taste}]), 0)") for taste in range(groups)])
 
 
+def _settled_tastes(history: DataFrame, groups: int, min_gain: float) -> DataFrame:
+    tastes = history.select("user_id").distinct().withColumn("taste", F.pmod(F.hash("user_id"), F.lit(groups)))
+    reached = None
+    for sweep in count():
+        regrouped = _regroup(history, tastes.select("user_id", "taste"), groups, sweep)
+        regrouped, figures = materialize_measured(regrouped, fit=F.sum(F.col("fit").cast("decimal(28, 0)")))
+        release(tastes)
+        tastes, fit = regrouped, int(figures["fit"] or 0)
+        if reached is not None and fit - reached <= min_gain * abs(reached):
+            return tastes.drop("fit")
+        reached = fit
+
+
 def _regroup(history: DataFrame, tastes: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Move users to the group that is most over-represented among the other authors of their topics."""
+    """Move users to the group that is most over-represented among the other authors of their topics.
+
+    A user's ``fit`` says how over-represented the group was that they came from.
+    """
     rows = join_parent(history, tastes, "user_id", "inner")
     topics = rows.groupBy("topic_id").agg(_per_taste("1", groups).alias("mix"), row_count().alias("authors"))
     topics, figures = materialize_measured(topics.where(F.col("authors") > 1), sizes=_array_sum("mix", groups))
@@ -89,7 +109,7 @@ def _regroup(history: DataFrame, tastes: DataFrame, groups: int, seed: int) -> D
     pulls = tastes.join(polled, "user_id", "left").withColumn("pulls", F.transform("votes", surplus))
     strongest = (F.array_position("pulls", F.array_max("pulls")) - 1).cast("int")
     moved = F.when(draw("user_id", seed) < _MOVING_SHARE, strongest)
-    return pulls.select("user_id", F.coalesce(moved, "taste").alias("taste"))
+    return pulls.select("user_id", F.coalesce(moved, "taste").alias("taste"), F.get("pulls", "taste").alias("fit"))
 
 
 def _ranked_topics(rows: DataFrame, groups: int) -> DataFrame:

@@ -6,34 +6,36 @@ graph into its community the way it does in plain label propagation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.graph import both_ways, follow_labels, relabel
 from forumlake.operators.joins import join_parent
 from forumlake.operators.sampling import draw
-from forumlake.sources.scratch import materialize
+from forumlake.sources.scratch import materialize, materialize_measured, release
 
 # If all nodes moved together, two neighbours could swap communities forever.
 _MOVING_SHARE = 0.7
 
 
-def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """A community ``label`` for each ``node`` of a graph with whole-number ``weight``s.
 
-    Nodes get ``sweeps`` chances to join a neighbour's community. Each community then becomes one
-    node of a smaller graph, until a level raises modularity by less than ``min_gain``.
+    Nodes join their neighbours' communities until modularity stops rising. Each community then becomes
+    one node of a smaller graph, until that does not raise it either. A rise below ``min_gain`` counts as none.
     """
-    graph = materialize(_merge_parallel(both_ways(edges)))
-    total = graph.agg(F.sum("weight")).first()[0] or 1
+    graph, figures = materialize_measured(_merge_parallel(both_ways(edges)), total=F.sum("weight"))
+    total, seeds = figures["total"] or 1, count()
     levels: list[DataFrame] = []
     reached = -1.0
     while True:
-        strengths = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-        nodes = materialize(strengths.withColumn("label", F.col("node")))
-        for sweep in range(sweeps):
-            nodes = materialize(_move_nodes(graph, nodes, total, seed=len(levels) * sweeps + sweep))
-        graph = materialize(_merge_parallel(relabel(graph, nodes)))
+        nodes, finer = _settle(graph, total, min_gain, seeds), graph
+        graph = materialize(_merge_parallel(relabel(finer, nodes)))
+        release(finer)
         quality = _modularity(graph, total)
         if quality > reached:
             levels.append(nodes)
@@ -42,14 +44,41 @@ def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01)
         reached = quality
 
 
+def _settle(graph: DataFrame, total: int, min_gain: float, seeds: Iterator[int]) -> DataFrame:
+    """The best labels that sweeps reach. Each sweep also measures the labels that it started from.
+
+    One sweep may fail by the luck of who moves, so it takes two without a rise, or nobody wanting to move.
+    """
+    strengths = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
+    best = nodes = materialize(strengths.withColumn("label", F.col("node")))
+    reached, failures = -inf, 0
+    while True:
+        moved, figures = materialize_measured(
+            _move_nodes(graph, nodes, total, next(seeds)), held=F.sum("held"), restless=F.count_if("is_restless")
+        )
+        quality = (figures["held"] or 0) / total
+        failures = 0 if quality >= reached + min_gain else failures + 1
+        if quality > reached:
+            best, nodes, reached = nodes, best, quality
+        if nodes is not best:
+            release(nodes)
+        if failures == 2 or not figures["restless"]:
+            release(moved)
+            return best
+        nodes = moved
+
+
 def _merge_parallel(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _move_nodes(graph: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFrame:
-    """Let a random share of the nodes each take the neighbouring label that gains most modularity."""
-    moving = graph.where((F.col("source") != F.col("target")) & (draw("source", seed) < _MOVING_SHARE))
-    ties = join_parent(moving, nodes.select(F.col("node").alias("target"), "label"), "target", "inner")
+    """Let a random share of the nodes each take the neighbouring label that gains most modularity.
+
+    What all nodes ``held`` by their old labels is the modularity of those, times ``total``, but for a constant.
+    """
+    nodes, between = nodes.select("node", "strength", "label"), graph.where(F.col("source") != F.col("target"))
+    ties = join_parent(between, nodes.select(F.col("node").alias("target"), "label"), "target", "inner")
     options = (
         ties.select(F.col("source").alias("node"), "label", "weight")
         .union(nodes.select("node", "label", F.lit(0)))
@@ -63,7 +92,11 @@ def _move_nodes(graph: DataFrame, nodes: DataFrame, total: int, seed: int) -> Da
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)
     best = F.max_by("label", F.struct(gain, stays, "label"))
-    return options.groupBy("node", "strength").agg(best.alias("label"))
+    return options.groupBy("node", "strength", "current").agg(
+        F.when(draw("node", seed) < _MOVING_SHARE, best).otherwise(F.col("current")).alias("label"),
+        F.sum(F.when(stays, gain)).alias("held"),
+        (best != F.col("current")).alias("is_restless"),
+    )
 
 
 def _modularity(communities: DataFrame, total: int) -> float:

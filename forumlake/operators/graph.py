@@ -6,15 +6,21 @@ pass is materialized, which keeps plans short and limits what a lost executor ha
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.measures import row_count, zero_fill
+from forumlake.functions.measures import row_count
 from forumlake.operators.joins import join_parent
 from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
+_BLOCK_EDGES = 500_000
+# Edges between two ranges of this many ids stay in one block.
+_RANGE_IDS = 512
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge together with its reverse."""
@@ -68,20 +74,47 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def k_core(edges: DataFrame, k: int) -> DataFrame:
+def k_core(edges: DataFrame, k: int, block_edges: int = _BLOCK_EDGES) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours inside it, over undirected edges.
 
-    Each ``node`` comes with its ``degree`` in the graph and its ``core_degree`` in the set.
+    Each ``node`` comes with its ``degree`` in the graph and its ``core_degree`` in the set. A pass takes
+    out the weak nodes and every node that this weakens within a block of about ``block_edges`` edges.
     """
-    links = both_ways(edges)
-    nodes = links.groupBy(F.col("source").alias("node")).agg(row_count().alias("degree"))
-    nodes = nodes.withColumn("core_degree", F.col("degree"))
-    is_weak = F.col("core_degree") < k
+    remaining, first = edges, None
     while True:
-        nodes, found = materialize_measured(nodes, weak=F.count_if(is_weak))
+        degrees, found = materialize_measured(
+            both_ways(remaining).groupBy(F.col("source").alias("node")).agg(row_count().alias("degree")),
+            weak=F.count_if(F.col("degree") < k),
+            ends=F.sum("degree"),
+        )
+        first = degrees if first is None else first
         if not found["weak"]:
-            return nodes
-        leaving = nodes.where(is_weak).select(F.col("node").alias("source"))
-        losses = join_parent(links, leaving, "source", "left_semi").groupBy("target").count().toDF("node", "lost")
-        staying = nodes.where(~is_weak).join(losses, "node", "left")
-        nodes = staying.withColumn("core_degree", F.col("core_degree") - zero_fill("lost")).drop("lost")
+            return first.join(degrees.toDF("node", "core_degree"), "node")
+        spent = [table for table in (remaining, degrees) if table is not edges and table is not first]
+        remaining = materialize(_peel(remaining, degrees, k, blocks=found["ends"] // (2 * block_edges) + 1))
+        release(*spent)
+
+
+def _peel(edges: DataFrame, degrees: DataFrame, k: int, blocks: int) -> DataFrame:
+    """A block sees only some of a node's losses, so whatever it takes out is surely not in the core."""
+
+    def to_fixed_point(block):
+        sources, targets = block["source"].to_pylist(), block["target"].to_pylist()
+        degree = dict(zip(sources + targets, block["source_degree"].to_pylist() + block["target_degree"].to_pylist()))
+        neighbours = defaultdict(list)
+        for node, other in zip(sources + targets, targets + sources):
+            neighbours[node].append(other)
+        weak = [node for node in degree if degree[node] < k]
+        while weak:
+            for other in neighbours[weak.pop()]:
+                degree[other] -= 1
+                if degree[other] == k - 1:
+                    weak.append(other)
+        stays = [degree[source] >= k and degree[target] >= k for source, target in zip(sources, targets)]
+        return block.select(["source", "target"]).filter(pa.array(stays))
+
+    for end in ("source", "target"):
+        edges = join_parent(edges, degrees.toDF(end, f"{end}_degree"), end, "inner")
+    cell = F.xxhash64(*[F.expr(f"{end} div {_RANGE_IDS}") for end in ("source", "target")])
+    grouped = edges.withColumn("block", F.pmod(cell, F.lit(blocks))).groupBy("block")
+    return grouped.applyInArrow(to_fixed_point, "source long, target long")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.joins import join_parent, union_all
-from forumlake.sources.scratch import materialize, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_RESTART = 10
 # Successive residuals are nearly parallel, and this keeps their normal equations solvable.
@@ -36,15 +36,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-7)
     links = materialize(join_parent(edges, senders, "source", "inner").select("source", "target", share.alias("share")))
     state = nodes.select("node", F.lit(0.0).alias("level"), F.lit(1.0).alias("residual"))
     while True:
-        miss = F.abs("residual") / F.greatest("level", F.lit(1.0))
-        state, figures = materialize_measured(_improve(state, links), total=F.sum("level"), miss=F.max(miss))
+        state, figures = _improve(state, links)
         if (figures["miss"] or 0) <= tolerance:
+            release(links)
             scores = state.select("node", (F.col("level") / (figures["total"] or 1)).alias("score"))
             return nodes.join(scores, "node")
 
 
-def _improve(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Take several plain iteration steps, and return the blend of their results that misses least."""
+def _improve(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+    """Replace the state by the best blend of several plain steps. Also gives its ``total`` and worst ``miss``."""
     names = [f"residual_{step}" for step in range(_STEPS_PER_RESTART + 1)]
     residuals = [state.select("node", "residual")]
     while len(residuals) < len(names):
@@ -57,10 +57,15 @@ def _improve(state: DataFrame, links: DataFrame) -> DataFrame:
     pairs = combinations_with_replacement(names, 2)
     products = F.array(*[F.expr(f"sum({one} * {other} / scale)") for one, other in pairs])
     steps, figures = materialize_measured(steps, products=products)
+    release(state, *residuals)
     weights = _best_blend(figures["products"], len(names))
     # The levels after j steps hold the first j residuals, and miss by the one after those.
     level = F.col("level") + _weighted_sum(names, 1 - weights.cumsum())
-    return steps.select("node", level.alias("level"), _weighted_sum(names, weights).alias("residual"))
+    blend = steps.select("node", level.alias("level"), _weighted_sum(names, weights).alias("residual"))
+    miss = F.abs("residual") / F.greatest("level", F.lit(1.0))
+    improved = materialize_measured(blend, total=F.sum("level"), miss=F.max(miss))
+    release(steps)
+    return improved
 
 
 def _best_blend(products: list[float | None], size: int) -> np.ndarray:

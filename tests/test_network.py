@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from forumlake.analytics import queries
+from forumlake.operators import graph
 from forumlake.schema import MESSAGES, TOPICS
+from forumlake.sources import files
+from forumlake.sources.scratch import shared_folder
 from tests.golden import NOON
 from tests.support import rows_of, stored_rows
 
@@ -58,6 +61,17 @@ def test_core_is_what_remains_after_peeling(spark, forum_of):
     assert rows_of(queries.core_members(spark, folder)) == [(0, 4, 4), (1, 4, 4), (2, 4, 4), (3, 5, 4), (4, 6, 4)]
 
 
+@pytest.mark.parametrize("block_edges, most_passes", [(10_000, 2), (300, 10)])
+def test_long_tail_is_peeled_in_few_passes_that_leave_no_tables(spark, monkeypatch, block_edges, most_passes):
+    peel, passes = graph._peel, []
+    monkeypatch.setattr(graph, "_peel", lambda *given, blocks: passes.append(blocks) or peel(*given, blocks))
+    strip = [(user - step, user) for user in range(5, 900) for step in (1, 2)]
+    edges = spark.createDataFrame([*combinations(range(5), 2), *strip], "source long, target long")
+    before = len(files.list_names(spark, shared_folder(spark)))
+    assert rows_of(graph.k_core(edges, 3, block_edges)) == [(0, 4, 4), (1, 4, 4), (2, 4, 4), (3, 5, 4), (4, 6, 4)]
+    assert len(passes) <= most_passes and len(files.list_names(spark, shared_folder(spark))) <= before + 3
+
+
 def test_core_equals_brute_force(spark, folder):
     contacts = defaultdict(set)
     for author, owner in reply_counts(folder):
