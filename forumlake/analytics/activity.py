@@ -17,12 +17,13 @@ from forumlake.functions.dates import (
     seconds_between,
     slot_of,
 )
-from forumlake.functions.events import REPORT_COUNTS, failed, report_counts
+from forumlake.functions.events import failed, report_counts
 from forumlake.functions.measures import anonymous_percentage, net_topic_change, row_count, zero_fill
 from forumlake.operators.joins import union_all
 from forumlake.operators.lookups import named_log
 from forumlake.operators.report import daily_counts, filter_period, topics_total_by_day
 from forumlake.operators.sequences import running_max, with_running
+from forumlake.schema import REPORT_COUNTS
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions.dates import day_of, month_of, seconds_between, time_literal, week_of
+from forumlake.functions.dates import day_of, epoch_seconds, month_of, seconds_between, time_literal, week_of
 from forumlake.functions.events import is_action
 from forumlake.functions.measures import anonymous_flag, row_count
 from forumlake.operators.joins import flag_matches, ids_as, join_parent
@@ -17,20 +18,25 @@ from forumlake.operators.sequences import Sequences, previous, running_count, ru
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
 
+_ID_SPAN = Decimal(2**64)
+
 
 def topic_summaries(forum: Forum) -> DataFrame:
     """Every topic with its owner's name, its message counts and its latest message."""
+    # Only numbers are aggregated over the messages, which needs no sort; whole rows are compared per author.
+    authors = forum.messages.groupBy("topic_id", "user_id").agg(
+        row_count().alias("messages"),
+        F.sum(F.char_length("content")).alias("chars"),
+        F.max("created_time").alias("created_time"),
+        F.max_by("id", epoch_seconds("created_time").cast("decimal(12, 0)") * _ID_SPAN + F.col("id")).alias("id"),
+    )
     stamp = F.when(F.col("created_time").isNotNull(), F.struct("created_time", "id", "user_id"))
-    threads = (
-        forum.messages.select("topic_id", "user_id", F.char_length("content").alias("chars"), stamp.alias("stamp"))
-        .groupBy("topic_id")
-        .agg(
-            row_count().alias("messages"),
-            F.sum(anonymous_flag()).alias("anonymous_messages"),
-            F.count_distinct("user_id").alias("authors"),
-            F.sum("chars").alias("content_chars"),
-            F.max("stamp").alias("latest"),
-        )
+    threads = authors.groupBy("topic_id").agg(
+        F.sum("messages").alias("messages"),
+        F.sum(anonymous_flag() * F.col("messages")).alias("anonymous_messages"),
+        F.count("user_id").alias("authors"),
+        F.sum("chars").alias("content_chars"),
+        F.max(stamp).alias("latest"),
     )
     owners = forum.users.select(F.col("id").alias("user_id"), F.col("name").alias("owner_name"))
     topics = join_parent(forum.topics.withColumnRenamed("id", "topic_id"), owners, "user_id")

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # The actions that set a user's login state: a logout to out, the others to in.
 SWITCH_ACTIONS = ("registration", "login", "logout")
 
-REPORT_COUNTS = ("new_users", "total_messages", "anonymous_messages", "topics_created", "topics_deleted")
-
 
 def is_action(*actions: str) -> Column:
     return F.col("action").isin(*actions)
@@ -29,7 +27,7 @@ def switches_in() -> Column:
 
 
 def report_counts() -> list[Column]:
-    """The aggregates named in ``REPORT_COUNTS``. A registration whose user is gone no longer counts."""
+    """The aggregates named in ``schema.REPORT_COUNTS``. A registration whose user is gone no longer counts."""
     has_user = F.col("user_id").isNotNull()
     return [
         F.count_if(succeeded("registration") & has_user).alias("new_users"),

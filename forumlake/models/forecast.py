@@ -4,41 +4,49 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumlake.functions.dates import Period, date_literal
 from forumlake.functions.measures import zero_fill
-from forumlake.operators.report import daily_counts, filter_period
+from forumlake.operators.report import period_counts
 from forumlake.sources.forum import Forum
 
-_HISTORY_DAYS = 84
 _BASELINE_DAYS = 28
 
 
-def forecast_messages(forum: Forum, start: date, days: int = 14) -> DataFrame:
+def forecast_messages(forum: Forum, start: date, days: int = 14, half_life_days: float = 42) -> DataFrame:
     """Forecast ``days`` days from ``start`` as a linear trend times a factor for each weekday.
 
-    The model sees the twelve weeks before ``start``. Days on which nothing was logged are outages,
-    not lulls, and are left out of it. ``baseline`` is the plain mean of the last four weeks.
+    The model is fitted to every day before ``start``, with a weight that halves every ``half_life_days``.
+    Days on which nothing was logged are outages, not lulls, and are left out of it. ``baseline`` is the
+    plain mean of the last four weeks.
     """
-    span = Period(start - timedelta(_HISTORY_DAYS), start + timedelta(days - 1))
-    offset = F.col("id")
-    calendar = forum.log.sparkSession.range(-_HISTORY_DAYS, days, numPartitions=1).withColumn(
-        "day", F.date_add(date_literal(start), offset.cast("int"))
+    calendar = forum.log.sparkSession.range(-_BASELINE_DAYS, days, numPartitions=1).select(
+        F.date_add(date_literal(start), F.col("id").cast("int")).alias("day")
     )
-    series = calendar.join(daily_counts(filter_period(forum.log, span), forum), "day", "left").withColumns(
-        {"actual": zero_fill("total_messages"), "known": F.when(offset < 0, F.col("total_messages"))}
+    offset, known, level, lead = map(F.col, ("offset", "known", "level", "lead"))
+    series = (
+        calendar.join(period_counts(forum, Period(end=start + timedelta(days - 1))), "day", "full")
+        .withColumn("offset", F.datediff("day", date_literal(start)))
+        .withColumns({"actual": zero_fill("total_messages"), "known": F.when(offset < 0, F.col("total_messages"))})
     )
-    all_days = Window.partitionBy()
-    weekday_mean = F.avg("known").over(Window.partitionBy(F.dayofweek("day")))
-    factor = F.try_divide(weekday_mean, F.avg("known").over(all_days))
-    series = series.withColumn("factor", F.coalesce(factor, F.lit(1.0)))
-    in_order = Window.orderBy(offset).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = F.try_divide("known", "factor")
-    trend = F.regr_intercept(level, offset).over(in_order) + F.regr_slope(level, offset).over(in_order) * offset
+
+    def all_days(*alike: Column) -> WindowSpec:
+        # Summing in day order makes the result the same to the last bit in every run.
+        in_order = Window.partitionBy(*alike).orderBy("day")
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def mean(value: Column, *alike: Column) -> Column:
+        weight = F.when(value.isNotNull(), F.pow(2.0, offset / half_life_days))
+        return F.try_divide(F.sum(weight * value).over(all_days(*alike)), F.sum(weight).over(all_days(*alike)))
+
+    factor = F.coalesce(F.try_divide(mean(known, F.dayofweek("day")), mean(known)), F.lit(1.0))
+    series = series.withColumn("factor", factor).withColumn("level", F.try_divide(known, "factor"))
+    series = series.withColumn("lead", offset - mean(F.when(level.isNotNull(), offset)))
+    slope = F.try_divide(mean(lead * level), mean(F.when(level.isNotNull(), lead * lead)))
     # A slope taken from a few days would run away, so a short history is continued flat.
-    expected = F.when(F.count(level).over(in_order) >= _BASELINE_DAYS, trend).otherwise(F.avg(level).over(in_order))
-    baseline = F.avg(F.when(offset.between(-_BASELINE_DAYS, -1), F.col("actual"))).over(in_order)
+    expected = mean(level) + F.when(F.count(level).over(all_days()) >= _BASELINE_DAYS, slope * lead).otherwise(0)
+    baseline = F.avg(F.when(offset.between(-_BASELINE_DAYS, -1), F.col("actual"))).over(all_days())
     fitted = series.withColumns({"baseline": baseline, "forecast": F.greatest(expected * F.col("factor"), F.lit(0.0))})
     return fitted.where(offset >= 0).select("day", "actual", "baseline", "forecast")

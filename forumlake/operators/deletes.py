@@ -14,7 +14,7 @@ from forumlake.functions.events import succeeded
 from forumlake.functions.measures import anonymous_flag, row_count, zero_fill
 from forumlake.operators.joins import flag_matches, ids_as, join_parent
 from forumlake.operators.lookups import filter_action
-from forumlake.operators.report import daily_counts, filter_period, topics_total_by_day
+from forumlake.operators.report import filter_period, period_counts, topics_total_by_day
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def user_deletions(orders: DataFrame, forum: Forum) -> DataFrame:
 
 def clear_users(log: DataFrame, users: DataFrame) -> DataFrame:
     """The log with the rows of the given distinct ``user_id`` values made anonymous."""
-    flagged = flag_matches(log, users.select("user_id"), "_cleared")
+    flagged = flag_matches(log, users.select("user_id"), "_cleared", spread_nulls_by="id")
     return flagged.withColumn("user_id", F.when(~F.col("_cleared"), F.col("user_id"))).select(*log.columns)
 
 
@@ -91,7 +91,7 @@ def restated_report(targets: DataFrame, forum: Forum, period: Period) -> DataFra
         F.count_if(succeeded("registration")).alias("registrations"),
         F.count_if(succeeded("write_message")).alias("authored"),
     )
-    days = daily_counts(filter_period(forum.log, period), forum).join(lost, "day", "left")
+    days = period_counts(forum, period).join(lost, "day", "left")
     days = topics_total_by_day(days, forum.topics, "topics_before")
     days = topics_total_by_day(days, join_parent(forum.topics, targets, "user_id", "left_anti"), "topics_after")
 

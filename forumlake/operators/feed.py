@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.events import REPORT_COUNTS, first_true
+from forumlake.functions.events import first_true
 from forumlake.functions.text import name_key, name_too_long
 from forumlake.operators.joins import rows_with_keys, union_all
 from forumlake.operators.lookups import encode_lookups
 from forumlake.operators.ranking import first_per_group, last_per_group
-from forumlake.operators.report import daily_counts
-from forumlake.schema import ACTIVITY_LOG, LOG_CODES, LOOKUP_TABLES
+from forumlake.operators.report import daily_counts, sum_by_day
+from forumlake.schema import ACTIVITY_LOG, DAILY_MEASURES, LOG_CODES, LOOKUP_TABLES
 from forumlake.sources.forum import Forum
 
-DAILY_MEASURES = ("log_rows", *REPORT_COUNTS)
-
 
 def encode_feed(feed: DataFrame, forum: Forum) -> DataFrame:
     """Add the three codes to each delivery, and the ``problem`` that keeps it out of the log."""
@@ -67,10 +65,6 @@ def count_differences(changes: DataFrame, forum: Forum) -> DataFrame:
     return sum_by_day(signed)
 
 
-def sum_by_day(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("day").agg(*[F.sum(name).alias(name) for name in DAILY_MEASURES])
-
-
 def lookup_entries(forum: Forum) -> DataFrame:
     """The rows of all three lookups as ``table_name``, ``id`` and ``name``."""
     return union_all(

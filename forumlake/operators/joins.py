@@ -31,9 +31,9 @@ def join_parent(
     return rows.join(parents, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, spread_nulls_by: str | None = None) -> DataFrame:
     """Add whether each row matches a row of ``keys``, which holds no row twice. Nulls match nothing."""
-    flagged = join_parent(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
+    flagged = join_parent(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", spread_nulls_by)
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -43,12 +43,14 @@ def ids_as(rows: DataFrame, name: str) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among the wanted ones.
+    """The rows whose key is among the wanted ones."""
+    return within_range(rows, wanted, key).join(wanted.select(key), key, "left_semi")
 
-    The range of wanted keys reaches the scan, so looking up recent ids skips the old files.
-    """
+
+def within_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows in the range of the wanted keys. It reaches the scan, so looking up recent ids skips the old files."""
     lowest, highest = (wanted.agg(bound(key)).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(key).between(lowest, highest)).join(wanted.select(key), key, "left_semi")
+    return rows.where(F.col(key).between(lowest, highest))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -61,7 +61,7 @@ class Judgement:
 
     def quarantined(self) -> DataFrame:
         """The distinct requests that are not well-formed, with their ``problem``."""
-        return rules.screen_requests(self._requests, self._forum).where(F.col("problem").isNotNull()).distinct()
+        return self._screened.where(F.col("problem").isNotNull()).distinct()
 
     def new_addresses(self) -> DataFrame:
         """The addresses seen for the first time, with the ``seq`` of that visit."""
@@ -85,8 +85,11 @@ class Judgement:
 
     @cached_property
     def identified(self) -> DataFrame:
-        """All requests with their ``user_id``, the registrations among them judged."""
-        return materialize(rules.judge_registrations(self.visits, self._accounts))
+        """All requests with their ``user_id``, the registrations among them judged.
+
+        Later stages each take other actions from it, so it needs no stored copy.
+        """
+        return rules.judge_registrations(self.visits, self._accounts)
 
     @cached_property
     def member_requests(self) -> DataFrame:
@@ -144,7 +147,7 @@ class Judgement:
     def account_states(self) -> DataFrame:
         """The load's accounts with ``logged_in`` as it stands after the last request."""
         last_attempts = (
-            self.identified.where(is_action("login", "logout") & F.col("user_id").isNotNull())
+            self.member_requests.where(is_action("login", "logout") & F.col("user_id").isNotNull())
             .groupBy(F.col("user_id").alias("id"))
             .agg(F.max_by(is_action("login"), "seq").alias("_attempt"))
         )
@@ -154,7 +157,7 @@ class Judgement:
     def new_topics(self) -> DataFrame:
         """The topics that the load made and did not delete again."""
         kept = self.topics.where(F.col("is_new") & F.isnull("deleted_seq"))
-        return kept.join(self._texts("create_topic"), "seq").select(
+        return kept.join(_texts(self._screened, "create_topic"), "seq").select(
             "id", "user_id", F.col("text").alias("title"), F.col("time").alias("created_time"), "seq"
         )
 
@@ -162,7 +165,7 @@ class Judgement:
         """The messages that the load made, without those that went with a deleted topic."""
         gone = self.topics.where(F.col("deleted_seq").isNotNull()).select(F.col("id").alias("topic_id"))
         kept = self.verdicts.where(accepted("write_message")).join(gone, "topic_id", "left_anti")
-        return kept.join(self._texts("write_message"), "seq").select(
+        return kept.join(_texts(self._requests, "write_message"), "seq").select(
             F.col("entity_id").alias("id"),
             "user_id",
             "topic_id",
@@ -195,8 +198,14 @@ class Judgement:
         return summary.select("rows_read", repeats.alias("repeats"), *parts.columns[1:])
 
     @cached_property
+    def _screened(self) -> DataFrame:
+        """The requests with their ``problem``, but without well-formed messages' texts, which are most of the bytes."""
+        text = F.when(F.col("problem").isNotNull() | is_action("create_topic"), F.col("text"))
+        return materialize(rules.screen_requests(self._requests, self._forum).withColumn("text", text))
+
+    @property
     def _well_formed(self) -> DataFrame:
-        return rules.well_formed(self._requests, self._forum)
+        return self._screened.where(F.isnull("problem"))
 
     def _in_order(self, action: str | None = None) -> Sequences:
         """The ``seq`` order of all requests, or of one action's, cut into slices if they are many."""
@@ -213,8 +222,9 @@ class Judgement:
         self.highest_ids |= highest
         return kept
 
-    def _texts(self, action: str) -> DataFrame:
-        return self._requests.where(is_action(action)).select("seq", "text").dropDuplicates(["seq"])
-
     def _next_id(self, table: Table) -> int:
         return self._next_ids.get(table.name, 1)
+
+
+def _texts(requests: DataFrame, action: str) -> DataFrame:
+    return requests.where(is_action(action)).select("seq", "text").distinct()

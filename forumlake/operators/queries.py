@@ -17,7 +17,7 @@ from forumlake.functions.measures import anonymous_flag, anonymous_percentage, n
 from forumlake.operators import deletes, integrity, lookups, repairs, report, sampling, staged
 from forumlake.operators.counters import derive_next_ids
 from forumlake.operators.judgement import Judgement
-from forumlake.schema import DELETE_ORDERS, REQUESTS, STAGED_ROWS
+from forumlake.schema import DELETE_ORDERS, MESSAGES, REQUESTS, STAGED_ROWS, TOPICS, USERS, Table
 from forumlake.sources.forum import run_sql
 from forumlake.sources.tables import open_forum, scan_table
 
@@ -148,7 +148,7 @@ def judge_topic_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The topic or message that each successful create, delete and message is logged with."""
-    verdicts = _judgement(spark, folder).verdicts
+    verdicts = _judgement(spark, folder, TOPICS, MESSAGES).verdicts
     return verdicts.where(F.col("entity").isNotNull()).select("seq", "action", "entity", "entity_id")
 
 
@@ -156,7 +156,7 @@ def filter_period(spark: SparkSession, folder: str, start: str = START, end: str
     """The log rows that a period's report counts, each with its day and anonymous flag."""
     period = Period.parse(start, end)
     rows = report.filter_period(open_forum(spark, folder, period).log, period)
-    return rows.withColumns({"day": day_of("time"), "anonymous": anonymous_flag()})
+    return rows.withColumns({"day": day_of("time"), "anonymous": anonymous_flag().cast("long")})
 
 
 def filter_action(
@@ -175,30 +175,27 @@ def active_days(spark: SparkSession, folder: str, start: str = START, end: str =
 
 def daily_metrics(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """All the counts behind the report for each active day, with the net change in topics."""
-    period = Period.parse(start, end)
-    forum = open_forum(spark, folder, period)
-    counts = report.daily_counts(report.filter_period(forum.log, period), forum)
-    return counts.withColumn("net_topic_change", net_topic_change())
+    return _counts(spark, folder, start, end).withColumn("net_topic_change", net_topic_change())
 
 
 def daily_new_users(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """New accounts per day, for the days that have any."""
-    return _days_with(daily_metrics(spark, folder, start, end), "new_users")
+    return _days_with(_counts(spark, folder, start, end, "registration"), "new_users")
 
 
 def daily_topics_created(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """Topics created per day, for the days that have any."""
-    return _days_with(daily_metrics(spark, folder, start, end), "topics_created")
+    return _days_with(_counts(spark, folder, start, end, "create_topic"), "topics_created")
 
 
 def daily_topics_deleted(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """Topics deleted per day, for the days that have any."""
-    return _days_with(daily_metrics(spark, folder, start, end), "topics_deleted")
+    return _days_with(_counts(spark, folder, start, end, "delete_topic"), "topics_deleted")
 
 
 def daily_messages(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """Messages and their anonymous share per day, for the days that have any."""
-    days = _days_with(daily_metrics(spark, folder, start, end), "total_messages", "anonymous_messages")
+    days = _days_with(_counts(spark, folder, start, end, "write_message"), "total_messages", "anonymous_messages")
     return days.withColumn("anonymous_percentage", anonymous_percentage())
 
 
@@ -208,9 +205,15 @@ def topics_total_by_day(spark: SparkSession, folder: str, start: str = START, en
     return report.previous_day_total(report.topics_total_by_day(days, open_forum(spark, folder).topics))
 
 
-def _judgement(spark: SparkSession, folder: str) -> Judgement:
+def _counts(spark: SparkSession, folder: str, start: str, end: str, action: str | None = None) -> DataFrame:
+    period = Period.parse(start, end)
+    return report.period_counts(open_forum(spark, folder, period), period, action)
+
+
+def _judgement(spark: SparkSession, folder: str, *also_numbered: Table) -> Judgement:
+    """Only the users' ids go on from the stored ones unless others are asked for, as those take a scan of the log."""
     forum = open_forum(spark, folder)
-    return Judgement(scan_table(spark, folder, REQUESTS), forum, derive_next_ids(forum))
+    return Judgement(scan_table(spark, folder, REQUESTS), forum, derive_next_ids(forum, [USERS, *also_numbered]))
 
 
 def _outcomes(requests: DataFrame, action: str) -> DataFrame:

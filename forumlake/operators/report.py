@@ -20,7 +20,8 @@ from forumlake.functions.measures import (
     zero_fill,
 )
 from forumlake.operators.joins import union_all
-from forumlake.operators.lookups import decode_lookups
+from forumlake.operators.lookups import decode_lookups, filter_action
+from forumlake.schema import DAILY_MEASURES, EXPIRED_COUNTS
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import materialize
 
@@ -35,6 +36,22 @@ def daily_counts(log: DataFrame, forum: Forum) -> DataFrame:
     return named.groupBy(day_of("time").alias("day")).agg(row_count().alias("log_rows"), *report_counts())
 
 
+def sum_by_day(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day").agg(*[F.sum(name).alias(name) for name in DAILY_MEASURES])
+
+
+def period_counts(forum: Forum, period: Period, action: str | None = None) -> DataFrame:
+    """The daily counts of a period, those saved from expired log rows included.
+
+    With an ``action``, only its successful rows are read, and only its own counts mean anything.
+    """
+    log = filter_action(forum, action).drop("action", "status") if action else forum.log
+    counts = daily_counts(filter_period(log, period), forum)
+    if EXPIRED_COUNTS not in forum:
+        return counts
+    return sum_by_day(counts.unionByName(forum[EXPIRED_COUNTS].where(period.holds_day("day"))))
+
+
 def topics_total_by_day(days: DataFrame, topics: DataFrame, name: str = "topics_total") -> DataFrame:
     """Add to each day the number of topics created on or before it.
 
@@ -77,7 +94,7 @@ def report_from_counts(counts: DataFrame, topics: DataFrame) -> DataFrame:
 
 def daily_report(forum: Forum, period: Period) -> DataFrame:
     """The report for one period, from one scan of the log and one of the topics."""
-    return report_from_counts(daily_counts(filter_period(forum.log, period), forum), forum.topics)
+    return report_from_counts(period_counts(forum, period), forum.topics)
 
 
 def screen_report_orders(orders: DataFrame) -> DataFrame:
@@ -94,8 +111,7 @@ def period_spanning(orders: DataFrame) -> Period:
 
 def ordered_reports(forum: Forum, orders: DataFrame, span: Period) -> DataFrame:
     """The report of every screened order by ``order_no``. The log is counted once, over their span."""
-    counts = daily_counts(filter_period(forum.log, span), forum)
-    days = materialize(topics_total_by_day(counts, forum.topics))
+    days = materialize(topics_total_by_day(period_counts(forum, span), forum.topics))
     # Each period is cut down to the days that the log covers before it is spelled out day by day.
     clipped = orders.where(F.isnull("problem")).select(
         "order_no",

@@ -20,7 +20,8 @@ def resolve_log(forum: Forum) -> DataFrame:
     log = decode_lookups(forum.log, forum, "entity")
     traced = union_all([_trace_topics(log.where(about_content), forum), log.where(~about_content)])
     users = forum.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    return decode_lookups(join_parent(traced, users, "user_id"), forum, "action", "status").select(
+    named = join_parent(traced, users, "user_id", spread_nulls_by="id")
+    return decode_lookups(named, forum, "action", "status").select(
         "id",
         "time",
         "user_id",
@@ -43,4 +44,4 @@ def _trace_topics(log: DataFrame, forum: Forum) -> DataFrame:
     )
     titles = forum.topics.select(F.col("id").alias("topic_id"), F.col("title").alias("topic_title"))
     exists = F.when(is_topic, F.col("topic_title").isNotNull()).otherwise(F.col("topic_id").isNotNull())
-    return join_parent(placed, titles, "topic_id").withColumn("entity_exists", exists)
+    return join_parent(placed, titles, "topic_id", spread_nulls_by="id").withColumn("entity_exists", exists)

@@ -94,7 +94,8 @@ def judge_registrations(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("seq").alias("registered_seq"),
         "logged_in",
     )
-    matched = join_parent(requests.withColumn("name_key", name_key("user_name")), holders, "name_key")
+    keyed = requests.withColumn("name_key", name_key("user_name"))
+    matched = join_parent(keyed, holders, "name_key", spread_nulls_by="seq")
     # A name that was asked for and still has no account can only have been stored before the load.
     reason = first_true(
         no_name=F.isnull("name_key"),
@@ -153,7 +154,7 @@ def find_targets(requests: DataFrame, topics: DataFrame) -> DataFrame:
         "deleted_seq",
     )
     named = F.when(is_action("create_topic"), F.col("seq")).otherwise(F.col("topic_ref"))
-    return join_parent(requests.withColumn("topic_ref", named), targets, "topic_ref")
+    return join_parent(requests.withColumn("topic_ref", named), targets, "topic_ref", spread_nulls_by="seq")
 
 
 def judge_topic_deletes(requests: DataFrame) -> DataFrame:

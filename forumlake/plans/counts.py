@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.feed import DAILY_MEASURES, count_differences, sum_by_day
-from forumlake.operators.report import daily_counts
-from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, DATE, LONG, STATUS_TYPE, Table, columns
+from forumlake.functions.dates import Period
+from forumlake.operators.feed import count_differences
+from forumlake.operators.report import period_counts, sum_by_day
+from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, EXPIRED_COUNTS, STATUS_TYPE, Table
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.scratch import materialize
 from forumlake.sources.summaries import Summary
 
-DAILY_COUNTS = Summary(Table("daily_counts", columns(day=DATE, **dict.fromkeys(DAILY_MEASURES, LONG))), ("day",))
+DAILY_COUNTS = Summary(Table("daily_counts", EXPIRED_COUNTS.schema), ("day",))
 
 
 def counts_are_current(dataset: Dataset) -> bool:
@@ -29,7 +30,7 @@ def store_daily_counts(dataset: Dataset) -> Dataset:
     if counts_are_current(dataset):
         return dataset
     change = dataset.change()
-    DAILY_COUNTS.replace(change, daily_counts(dataset.read(ACTIVITY_LOG), dataset.forum()))
+    DAILY_COUNTS.replace(change, period_counts(dataset.forum(), Period()))
     return change.publish()
 
 

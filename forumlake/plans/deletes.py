@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators import deletes
 from forumlake.operators.joins import flag_matches
+from forumlake.plans.retention import publish_and_purge
 from forumlake.schema import ACTIVITY_LOG, MESSAGES, TOPICS, USERS
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.scratch import materialize
@@ -43,14 +44,16 @@ def delete_users(dataset: Dataset, orders: DataFrame) -> DataFrame:
 
 
 def erase_users(dataset: Dataset, orders: DataFrame) -> DataFrame:
-    """Delete the ordered users with their topics and messages, and return what each one took along."""
+    """Delete the ordered users with their topics and messages, purge the old files, and return what went."""
     forum = dataset.forum()
     targets = materialize(deletes.erasure_targets(orders, forum))
     topics = materialize(deletes.owned_topics(targets, forum))
-    messages = flag_matches(flag_matches(forum.messages, topics.select("topic_id"), "cascades"), targets, "theirs")
+    counts = materialize(deletes.erasure_counts(targets, topics, forum))
+    messages = flag_matches(forum.messages, topics.select("topic_id"), "cascades")
+    messages = flag_matches(messages, targets, "theirs", spread_nulls_by="id")
     change = dataset.change()
     change.delete(TOPICS, targets)
     change.delete(MESSAGES, materialize(messages.where(F.col("cascades") | F.col("theirs")).select("id")))
     remove_users(change, targets)
-    change.publish()
-    return deletes.erasure_counts(targets, topics, forum)
+    publish_and_purge(change)
+    return counts

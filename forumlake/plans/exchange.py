@@ -1,4 +1,4 @@
-"""Moving tables in and out: backups, exports, samples and the relational database."""
+"""Moving tables in and out as files: backups, copies, exports and samples."""
 
 from __future__ import annotations
 
@@ -8,48 +8,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.functions.events import first_true
 from forumlake.operators.counters import derive_next_ids
-from forumlake.operators.integrity import dangles, flag_dangling, foreign_keys_of
 from forumlake.operators.joins import union_all
 from forumlake.operators.resolved import resolve_log
 from forumlake.operators.sampling import sample_forum
-from forumlake.schema import ACTIVITY_LOG, FLAG, LONG, STORED_TABLES, TEXT, TIME, Table, columns
+from forumlake.schema import LASTING_TABLES, STORED_TABLES, Table
 from forumlake.sources import files
 from forumlake.sources.csv import dump_table, read_dump
-from forumlake.sources.dataset import Dataset, read_parquet
+from forumlake.sources.dataset import Dataset
 from forumlake.sources.forum import Forum
-from forumlake.sources.jdbc import Database
+from forumlake.sources.ownership import replace_export
 from forumlake.sources.scratch import side_by_side
 from forumlake.sources.tables import open_forum
 
 BACKUP_INDEX = "backup.json"
-HELD_BACK_ROWS = ACTIVITY_LOG.quarantine(dangling_column=TEXT)
-RESOLVED_LOG = Table(
-    "resolved_log",
-    columns(
-        id=LONG,
-        time=TIME,
-        user_id=LONG,
-        user_name=TEXT,
-        action=TEXT,
-        status=TEXT,
-        entity=TEXT,
-        entity_id=LONG,
-        entity_exists=FLAG,
-        topic_id=LONG,
-        topic_title=TEXT,
-    ),
-)
 
 
 def back_up(spark: SparkSession, folder: str, backup: str) -> None:
-    """Dump the seven tables as CSV under a new folder.
+    """Dump the seven tables, and the counts of any expired log rows, as CSV under a new folder.
 
     The index with the row counts and next ids is written last, so only a finished backup has one.
     """
     forum = open_forum(spark, folder)
-    side_by_side(spark, lambda table: dump_table(forum[table], table, f"{backup}/{table.name}"), STORED_TABLES)
+    side_by_side(spark, lambda table: dump_table(forum[table], table, f"{backup}/{table.name}"), forum.lasting_tables)
     next_ids = Dataset.open_or_new(spark, folder).next_ids or derive_next_ids(forum)
     index = {"row_counts": _row_counts(forum), "next_ids": next_ids}
     files.publish_text(spark, f"{backup}/{BACKUP_INDEX}", json.dumps(index, indent=1))
@@ -60,8 +41,9 @@ def restore(spark: SparkSession, backup: str, folder: str) -> Dataset:
     index = json.loads(files.read_text(spark, f"{backup}/{BACKUP_INDEX}"))
     change = Dataset.new(spark, folder).change()
     change.next_ids = index["next_ids"]
-    for table in STORED_TABLES:
-        change.append(table, read_dump(spark, table, f"{backup}/{table.name}"))
+    for table in LASTING_TABLES:
+        if table.name in index["row_counts"]:
+            change.append(table, read_dump(spark, table, f"{backup}/{table.name}"))
     restored = _row_counts(change.flush().forum())
     if restored != index["row_counts"]:
         raise ValueError(f"{backup} was written with {index['row_counts']} rows but holds {restored}")
@@ -78,10 +60,10 @@ def copy_forum(forum: Forum, folder: str, tables: Sequence[Table] = STORED_TABLE
 
 
 def export_resolved_log(forum: Forum, output: str) -> DataFrame:
-    """Publish the readable log as ``RESOLVED_LOG`` in ``output``, in place of an earlier export."""
-    change = Dataset.open_or_new(forum.log.sparkSession, output).change()
-    change.replace(RESOLVED_LOG, resolve_log(forum))
-    return change.publish().read(RESOLVED_LOG)
+    """Write the readable log as plain Parquet, replacing an earlier export as ``replace_export`` says."""
+    resolved = resolve_log(forum)
+    replace_export(resolved.sparkSession, resolved.write.format("parquet"), output)
+    return resolved.sparkSession.read.schema(resolved.schema).parquet(output)
 
 
 def export_sample(forum: Forum, output: str, fraction: float, seed: int) -> Dataset:
@@ -92,29 +74,6 @@ def export_sample(forum: Forum, output: str, fraction: float, seed: int) -> Data
     return change.publish()
 
 
-def extract_table(
-    spark: SparkSession, database: Database, name: str, output: str, table: Table = ACTIVITY_LOG
-) -> DataFrame:
-    """Copy the database table called ``name`` to a new Parquet folder, and return the copy."""
-    database.read(spark, table, name).write.parquet(output)
-    return read_parquet(spark, table, [output])
-
-
-def publish_log(forum: Forum, database: Database, name: str, quarantine: str) -> DataFrame:
-    """Insert the log into the database table called ``name``, and return the rows held back.
-
-    Rows that its foreign keys would refuse go to the new folder ``quarantine`` instead. Rows that
-    the database already holds are skipped, so a job that failed halfway can be run again.
-    """
-    keys = foreign_keys_of(ACTIVITY_LOG)
-    offender = first_true(**{key.column: dangles(key.column) for key in keys})
-    checked = flag_dangling(forum.log, forum, keys).withColumn("dangling_column", offender)
-    checked.where(F.col("dangling_column").isNotNull()).select(*HELD_BACK_ROWS.columns).write.parquet(quarantine)
-    held_back = read_parquet(forum.log.sparkSession, HELD_BACK_ROWS, [quarantine])
-    database.insert_missing(forum.log.join(held_back, "id", "left_anti"), ACTIVITY_LOG, name)
-    return held_back
-
-
 def _row_counts(forum: Forum) -> dict[str, int]:
-    rows = union_all(forum[table].select(F.lit(table.name).alias("table_name")) for table in STORED_TABLES)
-    return {table.name: 0 for table in STORED_TABLES} | dict(rows.groupBy("table_name").count().collect())
+    rows = union_all(forum[table].select(F.lit(table.name).alias("table_name")) for table in forum.lasting_tables)
+    return {table.name: 0 for table in forum.lasting_tables} | dict(rows.groupBy("table_name").count().collect())

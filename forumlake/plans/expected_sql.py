@@ -130,6 +130,52 @@ FROM (SELECT *, id IN (SELECT id FROM ({CHECK_FOREIGN_KEYS}) WHERE table_name =
       FROM activity_log)
 GROUP BY ALL"""
 
+DATABASE_PUBLISH_DATASET = f"""
+WITH named AS (
+    SELECT table_name, id, name AS text,
+           CASE WHEN length(name) > 255 THEN 'too_long'
+                WHEN id > min(id) FILTER (length(name) <= 255) OVER (PARTITION BY table_name, {folded("name")})
+                THEN 'duplicate_name' END AS reason
+    FROM (SELECT 'forum_users' AS table_name, id, name FROM forum_users
+          UNION ALL SELECT 'action_type', id, title FROM action_type
+          UNION ALL SELECT 'entity_type', id, name FROM entity_type
+          UNION ALL SELECT 'status_type', id, name FROM status_type)
+),
+parents AS (SELECT table_name AS parent, id FROM named WHERE reason IS NULL),
+users AS (SELECT id FROM parents WHERE parent = 'forum_users'),
+threads AS (
+    SELECT 'topics', id, title,
+           CASE WHEN length(title) > 255 THEN 'too_long' WHEN user_id NOT IN (FROM users) THEN 'missing_parent' END
+               AS reason
+    FROM topics
+),
+judged AS (
+    FROM named UNION ALL FROM threads
+    UNION ALL
+    SELECT 'messages', id, content,
+           CASE WHEN strlen(content) > 65535 THEN 'too_long'
+                WHEN user_id IS NOT NULL AND user_id NOT IN (FROM users)
+                  OR topic_id NOT IN (SELECT id FROM threads WHERE reason IS NULL) THEN 'missing_parent' END
+    FROM messages
+    UNION ALL
+    SELECT 'activity_log', id, '',
+           CASE WHEN user_id IS NOT NULL AND user_id NOT IN (FROM users)
+                  OR action_id NOT IN (SELECT id FROM parents WHERE parent = 'action_type')
+                  OR status_type_id NOT IN (SELECT id FROM parents WHERE parent = 'status_type')
+                  OR entity_type_id IS NOT NULL
+                     AND entity_type_id NOT IN (SELECT id FROM parents WHERE parent = 'entity_type')
+                THEN 'missing_parent' END
+    FROM activity_log
+)
+SELECT table_name, count(id) FILTER (reason IS NULL) AS inserted,
+       count(id) FILTER (reason = 'too_long') AS too_long,
+       count(id) FILTER (reason = 'duplicate_name') AS duplicate_name,
+       count(id) FILTER (reason = 'missing_parent') AS missing_parent,
+       inserted AS rows_after_repeat, coalesce(sum(strlen(text)) FILTER (reason IS NULL), 0)::BIGINT AS text_bytes
+FROM (VALUES ('activity_log'), ('forum_users'), ('topics'), ('messages'),
+             ('action_type'), ('entity_type'), ('status_type')) all_tables(table_name)
+LEFT JOIN judged USING (table_name) GROUP BY table_name"""
+
 RESOLVED_LOG_EXPORT = f"""
 WITH {named_log},
 traced AS (
@@ -243,6 +289,31 @@ SELECT u.id AS user_id,
        (SELECT count(*) FROM activity_log l WHERE l.user_id = u.id) AS log_rows_cleared
 FROM targets u"""
 
+PURGE_DELETED_DATA = f"""
+WITH {erasure_targets},
+gone AS (SELECT id FROM topics WHERE id IN (SELECT topic_id FROM delete_orders) OR user_id IN (FROM targets)),
+posts AS (SELECT *, topic_id NOT IN (FROM gone) AND (user_id IN (FROM targets)) IS NOT TRUE AS stays FROM messages),
+counted(table_name, rows_before, rows_live, anonymous) AS (
+    SELECT 'activity_log', count(*), count(*), count(*) FILTER (user_id IS NULL OR user_id IN (FROM targets))
+    FROM activity_log
+    UNION ALL SELECT 'forum_users', count(*), count(*) FILTER (id NOT IN (FROM targets)), 0 FROM forum_users
+    UNION ALL SELECT 'topics', count(*), count(*) FILTER (id NOT IN (FROM gone)), 0 FROM topics
+    UNION ALL SELECT 'messages', count(*), count(*) FILTER (stays), count(*) FILTER (stays AND user_id IS NULL)
+              FROM posts
+    UNION ALL SELECT 'action_type', count(*), count(*), 0 FROM action_type
+    UNION ALL SELECT 'entity_type', count(*), count(*), 0 FROM entity_type
+    UNION ALL SELECT 'status_type', count(*), count(*), 0 FROM status_type
+)
+SELECT table_name, rows_before, rows_live, rows_live AS rows_on_disk, anonymous AS anonymous_on_disk,
+       0::BIGINT AS traces_on_disk
+FROM counted"""
+
+EXPIRE_OLD_LOG = f"""
+WITH {named_log}
+SELECT day, count(*) FILTER (day >= '2024-12-01') AS rows_kept, count(*) FILTER (day < '2024-12-01') AS rows_expired,
+       {report_counts}
+FROM named_log GROUP BY day"""
+
 RENUMBER_LOG = "SELECT id AS old_id, row_number() OVER (ORDER BY time, id) AS new_id, time FROM activity_log"
 
 REMOVE_DOUBLE_LOGGED_ROWS = """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.measures import row_count
 from forumlake.operators.counters import derive_next_ids
 from forumlake.operators.joins import union_all
+from forumlake.plans.retention import publish_and_purge
 from forumlake.schema import DATA_TABLES, LOOKUP_SEEDS, STORED_TABLES, Table
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.forum import Forum
@@ -20,7 +21,8 @@ from forumlake.sources.tables import table_path
 def init_dataset(spark: SparkSession, folder: str, lookups: Mapping[Table, DataFrame] | None = None) -> Dataset:
     """Create the seven tables in place of whatever dataset the folder held.
 
-    The data tables start empty. The lookups get their standard rows unless others are given.
+    The data tables start empty. The lookups get their standard rows unless others are given. The
+    earlier tables' files are then purged.
     """
     change = Dataset.open_or_new(spark, folder).change()
     change.keep_only([])
@@ -32,18 +34,19 @@ def init_dataset(spark: SparkSession, folder: str, lookups: Mapping[Table, DataF
         change.next_ids[table.name] = len(names) + 1
     if lookups:
         change.next_ids |= derive_next_ids(Forum(lookups.__getitem__), list(lookups))
-    return change.publish()
+    return publish_and_purge(change)
 
 
 def reset_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Empty the data tables and restart their ids at 1, keeping the lookups.
 
     Quarantines, stored counts and the record of finished loads describe the old rows and go too.
+    Their files are then purged.
     """
     change = Dataset.open(spark, folder).change()
     change.keep_only(list(LOOKUP_SEEDS))
     _empty_data_tables(change)
-    return change.publish()
+    return publish_and_purge(change)
 
 
 def adopt_tables(spark: SparkSession, source: str, folder: str, counted: Sequence[Table] = STORED_TABLES) -> Dataset:
@@ -55,7 +58,7 @@ def adopt_tables(spark: SparkSession, source: str, folder: str, counted: Sequenc
     """
     origin = Dataset.open_or_new(spark, source)
     change = Dataset.new(spark, folder).change()
-    for table in STORED_TABLES:
+    for table in origin.forum().lasting_tables:
         change.adopt(table, origin.paths(table) if origin.version else [table_path(source, table)])
     change.next_ids = dict(origin.next_ids) or derive_next_ids(change.flush().forum(), counted)
     return change.publish()

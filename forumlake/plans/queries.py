@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from forumlake.functions.dates import day_of, time_literal
 from forumlake.functions.events import first_true
 from forumlake.functions.measures import anonymous_flag, row_count, zero_fill
-from forumlake.operators.feed import DAILY_MEASURES, lookup_entries, merged_log
-from forumlake.operators.joins import union_all
+from forumlake.operators.feed import lookup_entries, merged_log
+from forumlake.operators.joins import flag_matches, union_all
 from forumlake.operators.judgement import Judgement
-from forumlake.plans import deletes, exchange, feed, imports, lifecycle, load, repairs, report
+from forumlake.plans import deletes, exchange, feed, imports, lifecycle, load, repairs, report, retention
 from forumlake.plans.counts import DAILY_COUNTS, store_daily_counts
+from forumlake.plans.database import publish_forum, publish_log
 from forumlake.plans.lifecycle import describe_tables, working_copy
 from forumlake.schema import (
+    ACTION_TYPE,
     ACTIVITY_LOG,
+    DAILY_MEASURES,
     DATA_TABLES,
     DELETE_ORDERS,
     LOG_FEED,
@@ -30,6 +33,8 @@ from forumlake.schema import (
     REPORT_ORDERS,
     REQUESTS,
     STAGED_ROWS,
+    STATUS_TYPE,
+    STORED_TABLES,
     TOPICS,
     USERS,
     Table,
@@ -37,7 +42,7 @@ from forumlake.schema import (
 from forumlake.sources import archive
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.jdbc import Database
-from forumlake.sources.scratch import new_folder
+from forumlake.sources.scratch import materialize, new_folder
 from forumlake.sources.tables import open_forum, scan_table
 
 
@@ -69,17 +74,18 @@ def load_new_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_new_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Add just the topics that outlive the load's own deletes, and list them."""
+    """Add the topics that outlive the load's own deletes, with the new users, and list the topics."""
     change, judgement = _judge_on_copy(spark, folder, USERS, TOPICS)
+    load.add_users(change, judgement)
     load.add_topics(change, judgement)
     change.publish()
     return judgement.new_topics()
 
 
 def load_new_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Add just the messages whose topics outlive the load, and list them."""
+    """Add the messages whose topics outlive the load, with those topics and the new users, and list the messages."""
     change, judgement = _judge_on_copy(spark, folder, *DATA_TABLES)
-    load.add_messages(change, judgement)
+    load.add_entities(change, judgement)
     change.publish()
     return judgement.new_messages()
 
@@ -119,7 +125,7 @@ def successive_loads(spark: SparkSession, folder: str, second_from: date = date(
     logs = [
         load.ingest_requests(requests.where(part), dataset.root, f"part {number}")
         .log_rows()
-        .withColumn("load_no", F.lit(number))
+        .withColumn("load_no", F.lit(number).cast("long"))
         for number, part in enumerate((in_first, ~in_first), start=1)
     ]
     return (
@@ -179,7 +185,7 @@ def log_archive_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def database_publish(spark: SparkSession, folder: str, table_name: str = "published_log") -> DataFrame:
     """Insert the log into the session's database, and count each day's inserted and held-back rows."""
     database = Database.from_session(spark)
-    held_back = exchange.publish_log(open_forum(spark, folder), database, table_name, new_folder(spark, "held-back"))
+    held_back = publish_log(open_forum(spark, folder), database, table_name, new_folder(spark, "held-back"))
     inserted = database.read(spark, ACTIVITY_LOG, table_name)
     rows = union_all(
         [
@@ -191,6 +197,27 @@ def database_publish(spark: SparkSession, folder: str, table_name: str = "publis
     return rows.groupBy(day_of("time").alias("day")).agg(*counts)
 
 
+def database_publish_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all seven tables to the session's database twice, and account for every table's rows."""
+    database, forum, quarantine = Database.from_session(spark), open_forum(spark, folder), new_folder(spark, "refused")
+
+    def read_back(table: Table) -> DataFrame:
+        size = F.octet_length(table.text_column) if table.text_column else F.lit(0)
+        return database.read(spark, table).select(F.lit(table.name).alias("table_name"), size.alias("text_bytes"))
+
+    refused = publish_forum(forum, database, quarantine)
+    inserted = materialize(
+        union_all(map(read_back, STORED_TABLES))
+        .groupBy("table_name")
+        .agg(row_count().alias("inserted"), F.sum("text_bytes").alias("text_bytes"))
+    )
+    publish_forum(forum, database, quarantine)
+    repeated = union_all(map(read_back, STORED_TABLES)).select("table_name", F.lit(1).alias("rows_after_repeat"))
+    reasons = ("too_long", "duplicate_name", "missing_parent")
+    refused = refused.select("table_name", *[(F.col("reason") == name).cast("int").alias(name) for name in reasons])
+    return _sum_by_table([inserted, refused, repeated], "inserted", *reasons, "rows_after_repeat", "text_bytes")
+
+
 def resolved_log_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the log with names for its codes and each entity traced to its topic."""
     return exchange.export_resolved_log(open_forum(spark, folder), new_folder(spark, "resolved-log"))
@@ -268,6 +295,40 @@ def erase_users_with_content(spark: SparkSession, folder: str) -> DataFrame:
     return deletes.erase_users(dataset, scan_table(spark, folder, DELETE_ORDERS))
 
 
+def purge_deleted_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry out all delete orders on a full copy and purge it, then count what its files still hold."""
+    given, orders = open_forum(spark, folder), scan_table(spark, folder, DELETE_ORDERS)
+    root = exchange.copy_forum(given, new_folder(spark, "dataset")).root
+    deletes.delete_topics(Dataset.open(spark, root), orders)
+    erased = deletes.erase_users(Dataset.open(spark, root), orders).select("user_id")
+    retention.purge_dataset(spark, root)
+    dataset = Dataset.open(spark, root)
+
+    def audit(table: Table) -> DataFrame:
+        stored = flag_matches(retention.rows_on_disk(dataset, table), dataset.read(table).select("id"), "is_live")
+        anonymous, is_trace = F.lit(0), ~F.col("is_live")
+        if "user_id" in table.columns:
+            stored = flag_matches(stored, erased, "is_erased", spread_nulls_by="id")
+            anonymous, is_trace = anonymous_flag(), is_trace | F.col("is_erased")
+        on_disk = stored.select(F.lit(1), anonymous, is_trace.cast("int"))
+        parts = [
+            given[table].select(F.lit(1).alias("rows_before")),
+            dataset.read(table).select(F.lit(1).alias("rows_live")),
+            on_disk.toDF("rows_on_disk", "anonymous_on_disk", "traces_on_disk"),
+        ]
+        return union_all(parts).withColumn("table_name", F.lit(table.name))
+
+    audits = [audit(table) for table in STORED_TABLES]
+    return _sum_by_table(audits, "rows_before", "rows_live", "rows_on_disk", "anonymous_on_disk", "traces_on_disk")
+
+
+def expire_old_log(spark: SparkSession, folder: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
+    """Expire a copy of the log before a day, and list each day's kept and expired rows with the report's counts."""
+    tables = ACTIVITY_LOG, ACTION_TYPE, STATUS_TYPE
+    copy = exchange.copy_forum(open_forum(spark, folder), new_folder(spark, "dataset"), tables)
+    return retention.describe_expiry(retention.expire_log(spark, copy.root, cutoff))
+
+
 def renumber_log(spark: SparkSession, folder: str, next_id: int = 1) -> DataFrame:
     """Give the whole log consecutive ids in time order."""
     return repairs.renumber_log(working_copy(spark, folder), next_id)
@@ -291,3 +352,10 @@ def backfill_missing_log_rows(spark: SparkSession, folder: str) -> DataFrame:
 def _judge_on_copy(spark: SparkSession, folder: str, *counted: Table) -> tuple[Change, Judgement]:
     dataset = working_copy(spark, folder, *counted)
     return dataset.change(), Judgement(scan_table(spark, folder, REQUESTS), dataset.forum(), dataset.next_ids)
+
+
+def _sum_by_table(parts: list[DataFrame], *counts: str) -> DataFrame:
+    """A row for each of the seven tables, even an empty one."""
+    names = F.explode(F.lit([table.name for table in STORED_TABLES])).alias("table_name")
+    rows = union_all([*parts, parts[0].sparkSession.range(1, numPartitions=1).select(names)])
+    return rows.groupBy("table_name").agg(*[zero_fill(F.sum(name)).alias(name) for name in counts])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.dates import day_of
 from forumlake.operators import repairs
 from forumlake.operators.lookups import encode_lookups
 from forumlake.operators.sequences import assign_ids
-from forumlake.schema import ACTIVITY_LOG, LONG, MESSAGES, TEXT, TOPICS, Table, columns
+from forumlake.schema import ACTIVITY_LOG, EXPIRED_COUNTS, LONG, MESSAGES, TEXT, TOPICS, Table, columns
 from forumlake.sources.dataset import Dataset
 from forumlake.sources.scratch import materialize
 
@@ -39,10 +40,13 @@ def backfill_log(dataset: Dataset) -> DataFrame:
     """Log the creation of topics and messages that were stored without it, and return the new rows.
 
     Those without a creation time cannot be logged, and are listed in ``UNTIMED_CONTENT`` instead.
+    Those of expired days are left alone, since their log rows may have been counted already.
     """
     forum = dataset.forum()
     unlogged = materialize(repairs.unlogged_content(forum))
     timed = unlogged.where(F.col("time").isNotNull()).withColumn("is_message", F.col("entity") == "message")
+    if EXPIRED_COUNTS in forum:
+        timed = timed.where(day_of("time") > forum[EXPIRED_COUNTS].agg(F.max("day")).scalar())
     change = dataset.change()
     rows, change.next_ids[ACTIVITY_LOG.name] = assign_ids(
         timed, ["time", "is_message", "entity_id"], dataset.next_ids[ACTIVITY_LOG.name]

@@ -50,6 +50,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def text_column(self) -> str | None:
+        """A stored table's name, title or content."""
+        return next((column.name for column in self.schema if column.dataType == TEXT), None)
+
     def quarantine(self, **reason: DataType) -> Table:
         """The side table that keeps rejected rows whole, with the columns that say why."""
         return Table(f"quarantined_{self.name}", self.with_columns(**reason))
@@ -90,6 +95,14 @@ STATUS_TYPE = Table("status_type", columns(id=LONG, name=TEXT), ("id", "name"),
 DATA_TABLES = (ACTIVITY_LOG, USERS, TOPICS, MESSAGES)
 LOOKUP_TABLES = (ACTION_TYPE, ENTITY_TYPE, STATUS_TYPE)
 STORED_TABLES = DATA_TABLES + LOOKUP_TABLES
+PARENTS_FIRST = (*LOOKUP_TABLES, USERS, TOPICS, MESSAGES, ACTIVITY_LOG)
+
+# What the report counts for each day. These counts are all that is kept of expired log rows.
+REPORT_COUNTS = ("new_users", "total_messages", "anonymous_messages", "topics_created", "topics_deleted")
+DAILY_MEASURES = ("log_rows", *REPORT_COUNTS)
+EXPIRED_COUNTS = Table("expired_daily_counts", columns(day=DATE, **dict.fromkeys(DAILY_MEASURES, LONG)))
+# The tables that a backup or a copy has to take along.
+LASTING_TABLES = (*STORED_TABLES, EXPIRED_COUNTS)
 
 # The rows of a new dataset's lookups, in id order from 1.
 LOOKUP_SEEDS = {

@@ -1,8 +1,9 @@
 """A folder of Parquet tables whose changes become visible together or not at all.
 
 Data files are never changed once written. A small numbered JSON file under ``_versions`` lists the
-Parquet folders that make up each table, and readers follow the newest one. A job that stops before
-it publishes that file has changed nothing, and can simply be run again. One job writes at a time.
+Parquet folders, or single files, that make up each table, and readers follow the newest one. A job
+that stops before it publishes that file has changed nothing, and can simply be run again. One job
+writes at a time.
 """
 
 from __future__ import annotations
@@ -11,24 +12,26 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.functions.dates import Period, day_of
+from forumlake.functions.dates import Period, day_of, time_literal
 from forumlake.schema import Table
-from forumlake.sources import files
+from forumlake.sources import files, ownership
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import side_by_side
 
 _LISTED_FIELDS = ("version", "folders", "changed_in", "next_ids", "marks")
-_DAY_FOLDER = re.compile(r"/date=([0-9]{4}-[0-9]{2}-[0-9]{2})$")
-# Picks the same label out of a folder's path and out of the paths of its files.
-_FOLDER_LABEL = r"/(write-[0-9a-f]{32}(?:/date=[^/]+)?)(?:/[^/]+\.parquet)?$"
+_FILE = "_metadata.file_path"
+_DAY_FOLDER = re.compile(r"/write-[0-9a-f]{32}/date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/[^/]+)?$")
+_WRITE_FOLDER = re.compile(r"[^/]+/write-[0-9a-f]{32}")
 
 
 def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
@@ -81,11 +84,8 @@ class Dataset:
 
     def paths(self, table: Table, period: Period = Period()) -> list[str]:
         """Where the table's rows are, leaving out the day folders that lie outside the period."""
-        return [
-            self.locate(folder)
-            for folder in self.folders.get(table.name, [])
-            if not (day := _DAY_FOLDER.search(folder)) or date.fromisoformat(day[1]) in period
-        ]
+        folders = self.folders.get(table.name, [])
+        return [self.locate(folder) for folder in folders if not (day := _day_of_folder(folder)) or day in period]
 
     def locate(self, folder: str) -> str:
         """Own folders are listed relative to the root, adopted ones by their full address."""
@@ -96,27 +96,33 @@ class Dataset:
 
     def forum(self, period: Period = Period()) -> Forum:
         """The stored tables. Log rows outside the period may be left unread."""
-        return self._whole_forum if period == Period() else Forum(lambda table: self.read(table, period))
+        return self._whole_forum if period == Period() else Forum(lambda table: self.read(table, period), self.folders)
 
     @cached_property
     def _whole_forum(self) -> Forum:
-        return Forum(self.read)
+        return Forum(self.read, self.folders)
 
     def last_changed(self, table: Table) -> int:
         """The version in which the table was last written; 0 if it never was."""
         return self.changed_in.get(table.name, 0)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders under the root that only earlier versions, or stopped jobs, wrote."""
+    def unused_paths(self) -> list[str]:
+        """The data folders and files under the root that only earlier versions, or stopped jobs, wrote."""
         used = {folder for folders in self.folders.values() for folder in folders}
+        partly_used = {above for folder in used for above in files.lineage(folder)}
 
-        def inside(folder: str, prefix: str) -> list[str]:
-            names = files.list_names(self.spark, self.locate(folder))
-            return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
+        def inside(folder: str) -> list[str]:
+            names = files.list_names(self.spark, f"{self.root}/{folder}")
+            return [f"{folder}/{name}".lstrip("/") for name in names if not name.startswith(("_", "."))]
 
-        writes = [write for table in files.list_names(self.spark, self.root) for write in inside(table, "write-")]
-        written = [folder for write in writes for folder in inside(write, "date=") or [write]]
-        return [self.locate(folder) for folder in written if folder not in used]
+        def unused(path: str) -> Iterator[str]:
+            if path not in partly_used:
+                yield self.locate(path)
+            elif path not in used:
+                yield from (found for part in inside(path) for found in unused(part))
+
+        writes = [folder for table in inside("") for folder in inside(table) if _WRITE_FOLDER.fullmatch(folder)]
+        return [path for write in writes for path in unused(write)]
 
     def change(self) -> Change:
         return Change(self)
@@ -150,6 +156,8 @@ class Change:
         """Let Parquet files that lie elsewhere be the table, without copying or ever changing them."""
         self._pending = [write for write in self._pending if write[0].name != table.name]
         self._folders[table.name] = [files.qualify(self.base.spark, path) for path in paths]
+        for path in paths:
+            ownership.give_up(self.base.spark, path)
 
     def keep_only(self, tables: Sequence[Table]) -> None:
         """Leave out every other table of the earlier version, and all that jobs had marked."""
@@ -164,13 +172,41 @@ class Change:
             self.next_ids[table_name] = max(self.next_ids.get(table_name, 1), highest + 1)
 
     def rewrite(self, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``edit`` to the folders that hold one of the ``keys``, a single column; the rest stay in place."""
-        if any(pending.name == table.name for pending, _ in self._pending):
-            self.flush()
-        touched = self._folders_holding(table, keys)
-        if touched:
-            self._folders[table.name] = [name for name in self._folders[table.name] if name not in touched]
-            self.append(table, edit(self._read(table, sorted(touched))))
+        """Apply ``edit`` to the files that hold one of the ``keys``, a single column; the rest stay in place."""
+        (key,) = keys.columns
+        folders = self._settled_folders(table)
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first() if folders else (None, None)
+        if lowest is not None:
+            places = self._read(table, folders).where(F.col(key).between(lowest, highest)).select(key, _FILE)
+            self._edit_files(table, (places if key == "id" else places.distinct()).join(keys, key, "left_semi"), edit)
+
+    def drop_days_before(self, table: Table, cutoff: date) -> None:
+        """Take out a dated table's earlier rows. Whole day folders go without being read."""
+        folders = [folder for folder in self._settled_folders(table) if (_day_of_folder(folder) or cutoff) >= cutoff]
+        self._folders[table.name] = folders
+        is_old = F.col(table.dated_by) < time_literal(cutoff)
+        if undated := [folder for folder in folders if not _day_of_folder(folder)]:
+            places = self._read(table, undated).where(is_old).select(_FILE)
+            self._edit_files(table, places, lambda rows: rows.where(~is_old))
+
+    def merge_recent(self, table: Table, max_writes: int = 8) -> None:
+        """Merge the latest writes of the table, or of a day of it, once there are ``max_writes``.
+
+        A write that is larger than all later ones together stays, so old rows are seldom copied again.
+        """
+        days: dict[date | None, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+        for folder in self._settled_folders(table):
+            if write := _WRITE_FOLDER.match(folder):
+                days[_day_of_folder(folder)][write[0]].append(folder)
+        merged: set[str] = set()
+        for writes in (list(of_day.values()) for of_day in days.values() if len(of_day) >= max_writes):
+            sizes = [sum(files.total_bytes(self.base.spark, self.base.locate(part)) for part in own) for own in writes]
+            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+            merged.update(*writes[first:])
+        if merged:
+            self._folders[table.name] = [folder for folder in self._folders[table.name] if folder not in merged]
+            rows = self._read(table, sorted(merged))
+            self.append(table, rows if table.dated_by else rows.hint("rebalance"))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that hold one of the ``keys``, a single column named as in the table."""
@@ -204,24 +240,36 @@ class Change:
     def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return read_parquet(self.base.spark, table, [self.base.locate(folder) for folder in folders])
 
-    def _folders_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        (key,) = keys.columns
-        folders = self._folders.get(table.name, [])
-        lowest, highest = keys.agg(F.min(key), F.max(key)).first() if folders else (None, None)
-        if lowest is None:
-            return set()
-        if len(folders) == 1:
-            return set(folders)
-        # Adopted files of foreign layout all get the empty label, and so count as one folder.
-        label = F.regexp_extract("_metadata.file_path", _FOLDER_LABEL, 1).alias("label")
-        places = self._read(table, folders).where(F.col(key).between(lowest, highest)).select(key, label)
-        matches = (places if key == "id" else places.distinct()).join(keys, key, "left_semi")
-        labels = {row.label for row in matches.select("label").distinct().collect()}
-        return {folder for folder in folders if "".join(re.findall(_FOLDER_LABEL, folder)) in labels}
+    def _settled_folders(self, table: Table) -> list[str]:
+        if any(pending.name == table.name for pending, _ in self._pending):
+            self.flush()
+        return self._folders.get(table.name, [])
+
+    def _edit_files(self, table: Table, places: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace each ``file_path`` by its edited rows. The other files of its folder are listed one by one."""
+        holders = {_address(row.file_path) for row in places.select("file_path").distinct().collect()}
+        affected = {above for file in holders for above in files.lineage(file)}
+        kept, edited = [], []
+        for folder in self._folders[table.name]:
+            address = files.qualify(self.base.spark, self.base.locate(folder))
+            if address not in affected:
+                kept.append(folder)
+                continue
+            parts = sorted(_address(uri).removeprefix(address) for uri in self._read(table, [folder]).inputFiles())
+            # Where folder names hold a column's values, a file read alone would lose them.
+            if any(f"/{column}=" in parts[0] for column in table.columns):
+                edited.append(folder)
+                continue
+            for part in parts:
+                (edited if address + part in holders else kept).append(folder + part)
+        if edited:
+            self._folders[table.name] = kept
+            self.append(table, edit(self._read(table, edited)))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
         path = self.base.locate(folder)
+        ownership.claim(self.base.spark, path)
         if not table.dated_by:
             rows.write.parquet(path)
             return [folder]
@@ -232,6 +280,15 @@ class Change:
         return [f"{folder}/{name}" for name in names if name.startswith("date=")]
 
 
+def _day_of_folder(folder: str) -> date | None:
+    return date.fromisoformat(day[1]) if (day := _DAY_FOLDER.search(folder)) else None
+
+
+def _address(uri: str) -> str:
+    """A file as Spark reports it, spelled as ``files.qualify`` does."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _version_path(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}.json"
 

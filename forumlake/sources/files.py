@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +21,16 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def lineage(path: str) -> list[str]:
+    """Every folder above the path, and the path itself."""
+    return list(accumulate(path.split("/"), "{}/{}".format))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.isFile(location)

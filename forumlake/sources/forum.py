@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from forumlake.schema import ACTIVITY_LOG, LOOKUP_TABLES, MESSAGES, STORED_TABLES, TOPICS, USERS, Table
+from forumlake.schema import ACTIVITY_LOG, LASTING_TABLES, LOOKUP_TABLES, MESSAGES, STORED_TABLES, TOPICS, USERS, Table
 
 MAX_INLINE_ENTRIES = 32
 
 
 class Forum:
-    """The stored tables as DataFrames. ``read`` is called when a table is first used."""
+    """The stored tables as DataFrames. ``read`` is called when a table is first used.
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    ``side_tables`` names the tables that there are besides the seven.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], side_tables: Collection[str] = ()):
         self._read = cache(read)
+        self._side_tables = side_tables
         self._entries: dict[Table, dict[int, str] | None] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
 
+    def __contains__(self, table: Table) -> bool:
+        return table in STORED_TABLES or table.name in self._side_tables
+
+    @property
+    def lasting_tables(self) -> list[Table]:
+        return [table for table in LASTING_TABLES if table in self]
+
     @property
     def log(self) -> DataFrame:
         return self[ACTIVITY_LOG]
@@ -54,14 +65,23 @@ class Forum:
 def run_sql(forum: Forum, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a query over the seven tables by name, binding ``:name`` markers as values.
 
-    The tables are exposed as temporary views only while the statement is resolved. It is run in
-    brackets, where only a query is valid, so a statement that would change a table is an error.
+    Anything but one query, such as a statement that would change a table, raises ``ParseException``.
+    The tables are temporary views only while it is resolved, and views of the same names are put back.
     """
     spark = forum.log.sparkSession
-    for table in STORED_TABLES:
-        forum[table].createOrReplaceTempView(table.name)
+    # A bare query takes no closing semicolon. One in the wrong place still fails when the statement is run.
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.replace(";", " "))
+    displaced = {
+        name: spark.table(name)
+        for name in (table.name for table in STORED_TABLES)
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    }
     try:
-        return spark.sql(f"({statement.strip().rstrip(';')}\n)", args=dict(parameters or {}))
+        for table in STORED_TABLES:
+            forum[table].createOrReplaceTempView(table.name)
+        return spark.sql(statement, args=dict(parameters or {}))
     finally:
         for table in STORED_TABLES:
             spark.catalog.dropTempView(table.name)
+        for name, view in displaced.items():
+            view.createTempView(name)

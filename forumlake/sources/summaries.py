@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.operators.joins import within_range
 from forumlake.schema import FLAG, LONG, Table
 from forumlake.sources.dataset import Change, Dataset
 
@@ -13,19 +14,22 @@ class Summary:
     """A table with one row per key, where an upsert writes only the rows that changed.
 
     Each upsert is stored as a new revision of its keys, and reading keeps the newest revision.
-    After ``max_revisions`` upserts they are folded into one, so that reading stays cheap.
+    After ``max_revisions`` upserts they are folded into one, so that reading stays cheap. ``rising``
+    names a key column that grows with time, by which looking up recent keys skips the old revisions.
     """
 
-    def __init__(self, table: Table, key: tuple[str, ...], max_revisions: int = 50):
+    def __init__(self, table: Table, key: tuple[str, ...], max_revisions: int = 50, rising: str | None = None):
         self.table = table
         self.key = key
         self.max_revisions = max_revisions
+        self.rising = rising
         self._stored = Table(table.name, table.with_columns(revision=LONG, removed=FLAG))
 
     def read(self, dataset: Dataset, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the given keys, which spares resolving all the others."""
         revisions = dataset.read(self._stored)
         if keys is not None:
+            revisions = within_range(revisions, keys, self.rising) if self.rising else revisions
             revisions = revisions.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
         if len(dataset.paths(self._stored)) > 1:
             revisions = self._newest(revisions)

@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,9 +52,9 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
-def folder(request, awkward, data_dir):
+def folder(request, awkward):
     """The awkward tables, and then larger ordinary ones."""
-    return awkward if request.param == "awkward" else str(data_dir / request.param)
+    return awkward if request.param == "awkward" else str(request.getfixturevalue("data_dir") / request.param)
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """A small made-up forum and a batch of requests whose outcomes were worked out by hand."""
 
+from datetime import date
+
 from tests.support import CREATE, DELETE, ERROR, MESSAGE, REGISTER, SUCCESS, TOPIC, WRITE, at
 
 FORUM = {
@@ -36,6 +38,14 @@ FORUM = {
     ],
 }
 
+# Its daily report from 1 to 5 March.
+MARCH = [
+    (date(2025, 3, 1), 1, 3, 1, 2, 0, 33.33333333333333, 200.0),
+    (date(2025, 3, 2), 0, 0, 0, 0, 2, 0.0, 0.0),
+    (date(2025, 3, 4), 0, 0, 0, -1, 2, 0.0, -50.0),
+    (date(2025, 3, 5), 0, 1, 1, 1, 3, 100.0, 33.33333333333333),
+]
+
 NOON = at("2025-04-01 12:00:00")
 
 # Each request's address, name, action and topic, then its logged action, user, reason and entity id.

@@ -17,6 +17,16 @@ VISIT, REGISTER, LOGIN, LOGOUT, CREATE, VIEW, DELETE, WRITE = range(1, 9)
 TOPIC, MESSAGE = 1, 2
 SUCCESS, ERROR = 1, 2
 
+# The one Spark type that a result may use for each DuckDB type: every whole number is a bigint.
+RESULT_TYPES = {
+    **dict.fromkeys(("INTEGER", "BIGINT", "HUGEINT"), "bigint"),
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 at = datetime.fromisoformat
 
 
@@ -39,6 +49,12 @@ def stored_rows(folder, table):
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()]
 
 
+def rows_in_files(folder, table):
+    """What any Parquet reader finds of the table under a dataset's folder."""
+    parts = Path(folder, table.name).rglob("*.parquet")
+    return in_order(tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read().to_pylist())
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
@@ -48,6 +64,10 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rounded(row):
+    return tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+
+
 def duck(folder):
     connection = duckdb.connect()
     for table in ALL_TABLES:
@@ -62,13 +82,10 @@ def expected_sql(query):
 
 
 def assert_matches_sql(frame, folder, sql):
-    """Compare columns and rows, fractions to nine places, and return the number of rows."""
+    """Compare columns, types and rows, fractions to nine places, and return the number of rows."""
     expected = duck(folder).execute(sql)
-    assert frame.columns == [column[0] for column in expected.description]
-    found, wanted = (
-        Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
-        for rows in (frame.collect(), expected.fetchall())
-    )
+    assert frame.dtypes == [(name, RESULT_TYPES[str(kind)]) for name, kind, *_ in expected.description]
+    found, wanted = (Counter(map(rounded, rows)) for rows in (frame.collect(), expected.fetchall()))
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
     return wanted.total()
 

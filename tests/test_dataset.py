@@ -15,7 +15,7 @@ from forumlake.sources.scratch import materialize, shared_folder, short_lived_st
 from forumlake.sources.summaries import Summary
 from forumlake.sources.tables import open_forum
 from tests.golden import FORUM
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of, stored_rows, write_rows
 
 
 @pytest.fixture
@@ -94,12 +94,36 @@ def test_delete_rewrites_only_the_days_that_hold_a_target(spark, dataset):
     assert rows_of(change.publish().read(ACTIVITY_LOG), "id") == [(1,), (116,)]
 
 
+def test_delete_rewrites_only_the_adopted_files_that_hold_a_target(spark, tmp_path):
+    source = tmp_path / "100% users"
+    parts = [write_rows(source / f"{id_}.parquet", USERS, [(id_, "a"), (id_ + 10, "b")]) for id_ in (1, 3, 5)]
+    change = Dataset.new(spark, str(tmp_path / "dataset")).change()
+    change.adopt(USERS, [str(source)])
+    adopted = change.publish()
+    change = adopted.change()
+    change.delete(USERS, spark.range(2, 3))
+    assert change.flush().folders == adopted.folders
+    change.delete(USERS, spark.range(3, 4))
+    after = change.publish()
+    assert after.paths(USERS)[:-1] == [f"file:{parts[0]}", f"file:{parts[2]}"]
+    assert rows_of(after.read(USERS), "id") == [(1,), (5,), (11,), (13,), (15,)]
+
+
+def test_adopted_folders_that_hold_a_columns_values_keep_them(spark, dataset, tmp_path):
+    dataset.read(TOPICS).write.partitionBy("user_id").parquet(str(tmp_path / "by owner"))
+    change = dataset.change()
+    change.adopt(TOPICS, [str(tmp_path / "by owner")])
+    change.delete(TOPICS, spark.range(2))
+    assert rows_of(change.publish().read(TOPICS)) == FORUM["topics"][1:]
+
+
 def test_compacted_dataset_does_not_need_its_unused_folders(dataset):
     compact_tables(dataset)
     first = Dataset.open(dataset.spark, dataset.root)
     compact_tables(first, [ACTIVITY_LOG, USERS])
     second = Dataset.open(dataset.spark, dataset.root)
-    assert second.unused_folders() == first.paths(ACTIVITY_LOG) + first.paths(USERS)
+    (old_log,) = {str(Path(day).parent) for day in first.paths(ACTIVITY_LOG)}
+    assert second.unused_paths() == [old_log, *first.paths(USERS)]
     assert rows_of(second.read(ACTIVITY_LOG)) == FORUM["activity_log"]
 
 

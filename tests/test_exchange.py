@@ -1,18 +1,16 @@
 import math
 import shutil
-from collections import Counter
-from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forumlake.functions.dates import Period
 from forumlake.operators.sampling import sample_forum, sample_topic_per_user
 from forumlake.plans import exchange, queries
-from forumlake.schema import ACTIVITY_LOG, MESSAGES, STORED_TABLES, TOPICS, USERS
+from forumlake.schema import MESSAGES, STORED_TABLES, TOPICS, USERS
 from forumlake.sources import archive
 from forumlake.sources.dataset import Dataset
-from forumlake.sources.jdbc import Database
 from forumlake.sources.tables import open_forum
 from tests.awkward import ROUGH_TEXTS
 from tests.golden import FORUM, NOON
@@ -56,48 +54,6 @@ def test_damaged_backup_publishes_nothing(spark, backup, tmp_path, line, damaged
     assert Dataset.open_or_new(spark, str(tmp_path / "restored")).version == 0
 
 
-def test_database_round_trip_keeps_scattered_ids_nulls_and_times(spark, tables, tmp_path):
-    ids = [-(2**63), -1, *range(40), 2**40, 2**63 - 1]
-    log = [(id_, None if id_ % 2 else id_, 1, None, None, 1, at("2025-03-09 02:30:00")) for id_ in ids]
-    database = replace(Database.from_session(spark), batch_rows=2)
-    database.insert(open_forum(spark, tables(activity_log=log)).log, ACTIVITY_LOG, "logs")
-    readers = Counter(rows_of(database.read(spark, ACTIVITY_LOG, "logs"), F.spark_partition_id()))
-    assert len(readers) <= database.connections and max(readers.values()) <= len(ids) / 3
-    assert rows_of(exchange.extract_table(spark, database, "logs", str(tmp_path / "extract"))) == log
-    hours = spark.read.format("jdbc").load(url=database.url, dbtable='(SELECT DISTINCT hour("time") h FROM logs) t')
-    assert rows_of(hours) == [(2,)]
-
-
-def test_whole_forum_is_copied_out_of_a_database(spark, tables, tmp_path):
-    source = open_forum(spark, tables(**{**FORUM, "messages": []}))
-    database, names = Database.from_session(spark), {ACTIVITY_LOG.name: "logs"}
-    for table in STORED_TABLES:
-        database.insert(source[table], table, names.get(table.name))
-    copy = exchange.copy_forum(database.forum(spark, names), str(tmp_path))
-    for table in STORED_TABLES:
-        assert rows_of(copy.read(table)) == rows_of(source[table])
-
-
-def test_failed_connection_is_an_error(spark):
-    with pytest.raises(Exception, match="not found|FAILED_JDBC"):
-        Database("jdbc:derby:memory:absent").read(spark, ACTIVITY_LOG)
-
-
-def test_password_is_not_shown():
-    # Made-up credentials.
-    assert "sesame" not in repr(Database("jdbc:derby:memory:any", "ann", "sesame"))
-
-
-def test_publishing_resumes_and_quarantines_what_foreign_keys_would_refuse(spark, tables, tmp_path):
-    forum = open_forum(spark, tables(**{**FORUM, "forum_users": FORUM["forum_users"][:2]}))
-    database = Database.from_session(spark)
-    database.insert(forum.log.where("id < 5"), ACTIVITY_LOG, "logs")
-    held_back = exchange.publish_log(forum, database, "logs", str(tmp_path / "held"))
-    *inserted, refused = FORUM["activity_log"]
-    assert rows_of(held_back) == [(*refused, "user_id")]
-    assert rows_of(database.read(spark, ACTIVITY_LOG, "logs")) == inserted
-
-
 def test_archive_appends_in_place_and_prunes_days(spark, tables, tmp_path):
     log, folder = open_forum(spark, tables(**FORUM)).log, str(tmp_path)
     archive.append_to_archive(log.where("id < 10"), folder)
@@ -113,7 +69,14 @@ def test_archive_appends_in_place_and_prunes_days(spark, tables, tmp_path):
 def test_resolved_export_replaces_the_earlier_one(spark, awkward, tables, tmp_path):
     exchange.export_resolved_log(open_forum(spark, awkward), str(tmp_path))
     exchange.export_resolved_log(open_forum(spark, tables(**FORUM)), str(tmp_path))
-    assert Dataset.open(spark, str(tmp_path)).read(exchange.RESOLVED_LOG).count() == 16
+    assert pq.read_table(tmp_path).num_rows == spark.read.parquet(str(tmp_path)).count() == 16
+
+
+def test_export_refuses_a_folder_with_other_files(spark, tables):
+    source = tables(**FORUM)
+    with pytest.raises(FileExistsError, match="did not export"):
+        exchange.export_resolved_log(open_forum(spark, source), source)
+    assert stored_rows(source, USERS) == FORUM["forum_users"]
 
 
 def test_each_owners_pick_is_fair_and_repeatable(spark):

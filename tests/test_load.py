@@ -1,9 +1,12 @@
 import random
+from pathlib import Path
 
 import hypothesis
 import pytest
 from hypothesis import strategies
+from pyspark.sql import DataFrameWriter
 
+from forumlake.operators import queries as steps
 from forumlake.operators.integrity import ConstraintError
 from forumlake.plans import load
 from forumlake.plans.lifecycle import adopt_tables, init_dataset, reset_dataset
@@ -56,6 +59,26 @@ def test_load_equals_judging_one_request_after_another(spark, tmp_path_factory,
     assert found == list(load_one_by_one(requests, LOOKUP_SEEDS[ACTION_TYPE]))
 
 
+def test_load_reads_the_requests_texts_twice(spark, story, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    write, scans = DataFrameWriter.parquet, []
+
+    def noting_scans(writer, *arguments):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves().mkString("\n")
+        scans.extend(scan for scan in leaves.splitlines() if "requests.parquet" in scan)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_scans)
+    ingest_requests(story, init_dataset(spark, str(tmp_path)).root, "story")
+    assert len(scans) == 2
+
+
+def test_judging_does_not_open_the_stored_log(spark, tables):
+    folder = tables(requests=STORY_REQUESTS)
+    Path(folder, "activity_log.parquet").write_text("unreadable, made up for the test")
+    assert rows_of(steps.judge_topic_views(spark, folder)) == [(3, None, "empty_forum"), (18, 2, None)]
+
+
 def test_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(spark, story, tmp_path, monkeypatch):
     before = init_dataset(spark, str(tmp_path))
 

@@ -47,3 +47,20 @@ def test_sql_parameters_are_values_and_views_do_not_linger(spark, tables):
         with pytest.raises(AnalysisException):
             run_sql(forum, faulty)
     assert not spark.catalog.tableExists("topics")
+
+
+def test_sql_is_run_as_written_and_the_callers_views_survive(spark, tables):
+    forum = open_forum(spark, tables(**FORUM))
+    spark.range(2).createTempView("topics")
+    assert rows_of(run_sql(forum, "SELECT count(*) FROM topics; -- how many")) == [(5,)]
+    for faulty in (
+        "SELECT 1) UNION ALL (SELECT 2",
+        "SELECT 1; DROP VIEW topics",
+        "FROM topics INSERT INTO topics SELECT *",
+        "WITH t AS (SELECT * FROM topics) INSERT INTO topics SELECT * FROM t",
+        "SELECT no_such_column FROM topics",
+    ):
+        with pytest.raises(AnalysisException, match="PARSE_SYNTAX_ERROR|UNRESOLVED_COLUMN"):
+            run_sql(forum, faulty)
+    assert rows_of(spark.table("topics")) == [(0,), (1,)]
+    spark.catalog.dropTempView("topics")

@@ -56,6 +56,15 @@ def test_churn_beats_idle_days_and_the_base_rate(spark, large, cut_short):
     assert rows_of(blind, "user_id", "churn_probability") == list(zip(users, chance))
 
 
+@pytest.mark.parametrize("query", [queries.churn_prediction, queries.daily_message_forecast])
+def test_the_oldest_rows_reach_the_model(spark, data_dir, cut_short, query):
+    folder = str(data_dir / "sf0.01")
+    recent = cut_short(folder, "activity_log", "time >= '2024-09-20'")
+    whole, part = rows_of(query(spark, folder)), rows_of(query(spark, recent))
+    assert [row[:-1] for row in whole] == [row[:-1] for row in part]
+    assert [row[-1] for row in whole] != pytest.approx([row[-1] for row in part], abs=1e-3)
+
+
 def checked_deletions(spark, folder):
     rows = rows_of(queries.topic_deletion_prediction(spark, folder))
     facts = """

@@ -14,7 +14,6 @@ ORDER_DEPENDENT = [
     "load_requests",
     "renumber_log",
     "backfill_missing_log_rows",
-    "longest_log_silences",
     "late_log_rows",
     "registration_funnel",
     "frequent_action_paths",

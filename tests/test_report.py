@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from forumlake.functions.dates import Period
+from forumlake.operators import queries
 from forumlake.operators.report import daily_report
 from forumlake.plans.counts import store_daily_counts
 from forumlake.plans.exchange import copy_forum
@@ -11,16 +12,9 @@ from forumlake.plans.lifecycle import adopt_tables
 from forumlake.plans.report import REPORT_FILE, export_daily_report, export_ordered_reports
 from forumlake.schema import ACTIVITY_LOG, REPORT_ORDERS
 from forumlake.sources.tables import open_forum, scan_table
-from tests.golden import FORUM
+from tests.golden import FORUM, MARCH
 from tests.support import final_plan, rows_of, write_rows
 
-MARCH = [
-    (date(2025, 3, 1), 1, 3, 1, 2, 0, 33.33333333333333, 200.0),
-    (date(2025, 3, 2), 0, 0, 0, 0, 2, 0.0, 0.0),
-    (date(2025, 3, 4), 0, 0, 0, -1, 2, 0.0, -50.0),
-    (date(2025, 3, 5), 0, 1, 1, 1, 3, 100.0, 33.33333333333333),
-]
-
 
 def report(spark, folder, start, end):
     return [tuple(row) for row in daily_report(open_forum(spark, folder), Period.parse(start, end)).collect()]
@@ -86,15 +80,25 @@ def test_current_daily_counts_spare_reading_the_log(spark, tables, tmp_path):
     assert rows_of(export_daily_report(spark, dataset.root, "2025-03-01", "2025-03-05", str(tmp_path))) == MARCH
 
 
-def test_each_order_gets_its_own_file_and_bad_orders_are_listed(spark, tables, tmp_path):
+@pytest.mark.parametrize(
+    "query", [queries.daily_new_users, queries.daily_topics_created, queries.daily_topics_deleted, queries.daily_messages]
+)
+def test_single_counts_push_action_and_status_to_the_scan(spark, tables, settings, query):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(query(spark, tables(**FORUM), "2025-03-01", "2025-03-05"))
+    assert "EqualTo(action_id," in plan and "EqualTo(status_type_id,1)" in plan
+
+
+def test_each_order_gets_its_own_file_in_place_of_earlier_ones(spark, tables, tmp_path):
     orders = [
         (1, "2025-03-01", "2025-03-05"),
         (2, "2025-3-4", "2025-3-4"),
         (3, None, "2025-03-04"),
         (4, "2025-03-01", "x"),
     ]
-    folder = tables(**FORUM, report_orders=orders)
-    export_ordered_reports(scan_table(spark, folder, REPORT_ORDERS), folder, str(tmp_path))
+    for ordered in ([(1, "2025-03-02", "2025-03-02"), (5, "2025-03-01", "2025-03-01"), (6, "", "")], orders):
+        folder = tables(**FORUM, report_orders=ordered)
+        export_ordered_reports(scan_table(spark, folder, REPORT_ORDERS), folder, str(tmp_path))
     (first,) = tmp_path.glob("reports/order_no=1/*.csv")
     assert lines(first)[1:] == [list(map(str, row)) for row in MARCH]
     assert len(list(tmp_path.glob("reports/order_no=*"))) == 2

@@ -77,6 +77,13 @@ def test_busy_key_is_split_even_between_two_groupings_on_it(spark, settings):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("id") - F.col("first_id"))))
 
 
+def test_rows_without_a_key_do_not_share_a_partition(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joined = join_parent(lopsided(spark, 7_000), spark.range(9).toDF("value"), "value", spread_nulls_by="id")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("value")).alias("nulls"))
+    assert max(row.nulls for row in loads.collect()) < 5_000 / 6
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark):
     top = top_per_group(lopsided(spark, 1_000), "key", [F.desc("id")], 2)
     assert "2, Partial" in final_plan(top)
