@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.operators.joins import union_all
 from forumlake.schema import Table
 from forumlake.sources import files
-from forumlake.sources.dataset import Change, Dataset
-from forumlake.sources.scratch import short_lived_steps
+from forumlake.sources.dataset import Change, Dataset, read_parquet
+from forumlake.sources.scratch import short_lived_steps, write_step
 from forumlake.sources.summaries import Summary
 
 INTERVAL_SETTING = "spark.forumlake.stream.interval"
@@ -29,14 +32,32 @@ def stream_table(spark: SparkSession, path: str, table: Table, batch_bytes: int
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 
 
+def stream_dataset(dataset: Dataset, table: Table, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the rows that one version of a dataset holds, without copying them. Later versions are not followed."""
+    spark = dataset.spark
+    paths = dataset.paths(table) or [write_step(spark, read_parquet(spark, table, []).write.parquet)]
+    by_system = defaultdict(list)
+    for path in paths:
+        system, inside = re.fullmatch(r"([^/]+(?://[^/]*)?)/(.*)", files.qualify(spark, path)).groups()
+        by_system[system].append(re.sub(r"[][{},*?\\]", r"\\\g<0>", inside))
+    patterns = [f"{system}/{{{','.join(inside)}}}" for system, inside in by_system.items()]
+    return union_all(stream_table(spark, pattern, table, batch_bytes) for pattern in patterns)
+
+
 def publish_batches(
-    stream: DataFrame, folder: str, name: str, apply: Callable[[Change, DataFrame], None], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    apply: Callable[[Change, DataFrame], None],
+    mode: str = "append",
+    growing: Sequence[Table] = (),
 ) -> Dataset:
     """Turn every micro-batch into one version of the dataset in ``folder``, and return the last.
 
     The batch number is published along with the batch's rows, so a batch that Spark repeats after a
     failure is not applied twice. The stream takes what has arrived and stops, and the next call
     resumes from there; with ``spark.forumlake.stream.interval`` set it keeps running instead.
+    The small writes that batches add to the ``growing`` tables are merged as they pile up.
     """
     spark = stream.sparkSession
     mark = f"stream {name}"
@@ -48,6 +69,8 @@ def publish_batches(
             batch.write.format("noop").mode("append").save()
             return
         with short_lived_steps():
+            for table in growing:
+                change.merge_recent(table)
             apply(change, batch)
             change.marks[mark] = number
             change.publish()

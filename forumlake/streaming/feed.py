@@ -31,7 +31,7 @@ DELIVERY_TALLIES = Summary(
 def upsert_feed(feed: DataFrame, forum: Forum, folder: str) -> DataFrame:
     """Keep a log table that holds each id's latest fit delivery, in whatever order deliveries arrive.
 
-    A batch appends its new ids and rewrites only the day folders that hold a row it corrects.
+    A batch appends its new ids and rewrites only the files that hold a row it corrects.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
@@ -43,7 +43,8 @@ def upsert_feed(feed: DataFrame, forum: Forum, folder: str) -> DataFrame:
         change.upsert(DELIVERED_LOG, materialize(newer), is_stored=F.col("held_no").isNotNull())
         change.append(QUARANTINED_DELIVERIES, unfit_deliveries(encoded))
 
-    return publish_batches(feed, folder, DELIVERED_LOG.name, apply).read(DELIVERED_LOG)
+    growing = DELIVERED_LOG, QUARANTINED_DELIVERIES
+    return publish_batches(feed, folder, DELIVERED_LOG.name, apply, growing=growing).read(DELIVERED_LOG)
 
 
 def route_late_deliveries(feed: DataFrame, folder: str, grace: int = 2 * HOUR) -> DataFrame:
@@ -70,5 +71,5 @@ def route_late_deliveries(feed: DataFrame, folder: str, grace: int = 2 * HOUR) -
         change.append(DELIVERED_IDS, originals)
         change.append(LATE_DELIVERIES, originals.where(is_late))
 
-    usable = feed.dropna(subset=["log_id", "time"])
-    return DELIVERY_TALLIES.read(publish_batches(usable, folder, LATE_DELIVERIES.name, apply))
+    usable, growing = feed.dropna(subset=["log_id", "time"]), (DELIVERED_IDS, LATE_DELIVERIES)
+    return DELIVERY_TALLIES.read(publish_batches(usable, folder, LATE_DELIVERIES.name, apply, growing=growing))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import name_key
+from forumlake.operators.joins import within_range
 from forumlake.operators.judgement import LOG_ROW_COLUMNS, EarlierBatches, Judgement
 from forumlake.operators.lookups import decode_lookups
 from forumlake.plans.deletes import remove_topics
-from forumlake.plans.load import add_entities, add_log
-from forumlake.schema import FLAG, LOG_CODES, LONG, REQUESTS, TEXT, Table, columns
+from forumlake.plans.load import QUARANTINED_REQUESTS, add_entities, add_log
+from forumlake.schema import DATA_TABLES, FLAG, LOG_CODES, LONG, REQUESTS, TEXT, Table, columns
 from forumlake.sources.dataset import Change, Dataset, read_parquet
 from forumlake.sources.scratch import write_step
 from forumlake.sources.summaries import Summary
@@ -26,7 +27,7 @@ LOGGED_REQUESTS = Table("logged_requests", columns(id=LONG, seq=LONG))
 ACCOUNTS = Summary(
     Table("accounts", columns(name_key=TEXT, id=LONG, name=TEXT, seq=LONG, logged_in=FLAG)), ("name_key",)
 )
-LIVE_TOPICS = Summary(Table("live_topics", columns(seq=LONG, id=LONG, user_id=LONG)), ("seq",))
+LIVE_TOPICS = Summary(Table("live_topics", columns(seq=LONG, id=LONG, user_id=LONG)), ("seq",), rising="seq")
 
 _LAST_SEQ = "last streamed seq"
 _LIVE_TOPIC_COUNT = "live streamed topics"
@@ -35,10 +36,12 @@ _LIVE_TOPIC_COUNT = "live streamed topics"
 def load_stream(requests: DataFrame, folder: str) -> DataFrame:
     """Load streaming requests into the dataset in ``folder``, and return the log rows that they got.
 
-    Batches must follow ``seq``. A request at or below the highest ``seq`` already taken is a repeat.
+    Batches must follow ``seq``. A request at or below the highest ``seq`` already taken is ignored if
+    it is a repeat, and otherwise quarantined as ``out_of_order``.
     """
     root = Dataset.open(requests.sparkSession, folder).root
-    dataset = publish_batches(requests, root, LOGGED_REQUESTS.name, _load_batch)
+    growing = *DATA_TABLES, QUARANTINED_REQUESTS, KNOWN_ADDRESSES, LOGGED_REQUESTS
+    dataset = publish_batches(requests, root, LOGGED_REQUESTS.name, _load_batch, growing=growing)
     forum = dataset.forum()
     logged = forum.log.join(dataset.read(LOGGED_REQUESTS), "id")
     return decode_lookups(logged, forum, *LOG_CODES).select(*LOG_ROW_COLUMNS)
@@ -47,11 +50,14 @@ def load_stream(requests: DataFrame, folder: str) -> DataFrame:
 def _load_batch(change: Change, batch: DataFrame) -> None:
     dataset = change.base
     resumes = _LAST_SEQ in dataset.marks
-    fresh = batch.where(F.col("seq") > dataset.marks[_LAST_SEQ]) if resumes else batch
-    requests = read_parquet(dataset.spark, REQUESTS, [write_step(dataset.spark, fresh.write.parquet)])
-    last_seq = requests.agg(F.max("seq")).first()[0]
+    is_next = F.col("seq") > dataset.marks[_LAST_SEQ] if resumes else F.lit(True)
+    arrived = read_parquet(dataset.spark, REQUESTS, [write_step(dataset.spark, batch.write.parquet)])
+    last_seq, overtaken = arrived.agg(F.max(F.when(is_next, F.col("seq"))), F.count_if(~is_next)).first()
+    if overtaken:
+        change.append(QUARANTINED_REQUESTS, _never_seen(dataset, arrived.where(~is_next)))
     if last_seq is None:
         return
+    requests = arrived.where(is_next)
     judgement = Judgement(requests, dataset.forum(), dataset.next_ids, _recall(dataset, requests) if resumes else None)
     deleted = judgement.topics.where(~F.col("is_new") & F.col("deleted_seq").isNotNull())
     remove_topics(change, deleted.select(F.col("id").alias("topic_id")))
@@ -61,6 +67,13 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
     change.marks[_LAST_SEQ] = last_seq
 
 
+def _never_seen(dataset: Dataset, overtaken: DataFrame) -> DataFrame:
+    unseen = overtaken.distinct()
+    for table in (LOGGED_REQUESTS, QUARANTINED_REQUESTS):
+        unseen = unseen.join(within_range(dataset.read(table), overtaken, "seq"), "seq", "left_anti")
+    return unseen.withColumn("problem", F.lit("out_of_order"))
+
+
 def _recall(dataset: Dataset, requests: DataFrame) -> EarlierBatches:
     """The kept state that the batch mentions."""
     return EarlierBatches(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.plans.lifecycle import init_dataset
 from forumlake.schema import ACTIVITY_LOG, LOG_FEED, MESSAGES, REQUESTS, TOPICS, Table
+from forumlake.sources.dataset import Dataset
 from forumlake.sources.scratch import new_folder
 from forumlake.sources.tables import open_forum, scan_table, table_path
 from forumlake.streaming import feed, load, monitors, replies, visits
-from forumlake.streaming.batches import replay_in_order, stream_table
+from forumlake.streaming.batches import replay_in_order, stream_dataset, stream_table
 
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
 
@@ -74,4 +75,7 @@ def stream_load_requests(spark: SparkSession, folder: str, batches: int = 3) ->
 
 def _stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    dataset = Dataset.open_or_new(spark, folder)
+    if table.name in dataset.folders:
+        return stream_dataset(dataset, table, batch_bytes)
     return stream_table(spark, table_path(folder, table), table, batch_bytes)

@@ -34,7 +34,8 @@ def match_early_replies(topics: DataFrame, messages: DataFrame, folder: str, wit
         new_messages = arrived.where(~F.col("is_topic")).select(*WAITING_MESSAGES.columns)
         named = new_messages.select(F.col("topic_id").alias("id")).distinct()
         known = materialize(rows_with_keys(change.base.read(SEEN_TOPICS), named, "id").union(new_topics))
-        matches = replies(new_messages.union(change.base.read(WAITING_MESSAGES)), known)
+        woken = rows_with_keys(change.base.read(WAITING_MESSAGES), ids_as(new_topics, "topic_id"), "topic_id")
+        matches = replies(new_messages.unionByName(woken), known)
         change.append(EARLY_REPLIES, matches.where(F.col("seconds_after").between(0, within)))
         change.append(SEEN_TOPICS, new_topics)
         change.delete(WAITING_MESSAGES, ids_as(new_topics, "topic_id"))
@@ -46,4 +47,5 @@ def match_early_replies(topics: DataFrame, messages: DataFrame, folder: str, wit
             messages.dropna(subset="created_time").select(*WAITING_MESSAGES.columns, F.lit(False).alias("is_topic")),
         ]
     )
-    return publish_batches(both, folder, EARLY_REPLIES.name, apply).read(EARLY_REPLIES)
+    growing = SEEN_TOPICS, WAITING_MESSAGES, EARLY_REPLIES
+    return publish_batches(both, folder, EARLY_REPLIES.name, apply, growing=growing).read(EARLY_REPLIES)

@@ -20,6 +20,7 @@ VISIT_CELLS = Summary(
         "visit_cells", columns(ip=TEXT, slot=LONG, start_time=TIME, end_time=TIME, requests=LONG, named_requests=LONG)
     ),
     ("ip", "slot"),
+    rising="slot",
 )
 
 
@@ -34,11 +35,11 @@ def track_visits(requests: DataFrame, folder: str, gap: int = SESSION_GAP) -> Da
         once = materialize(batch.distinct())
         fresh = once.join(rows_with_keys(change.base.read(COUNTED_REQUESTS), once, "seq"), "seq", "left_anti")
         counts = row_count().alias("requests"), F.count_if("is_named").alias("named_requests")
-        cells = session_cells(fresh, "ip", gap, *counts)
+        cells = materialize(session_cells(fresh, "ip", gap, *counts))
         so_far = VISIT_CELLS.read(change.base, cells)
         VISIT_CELLS.upsert(change, merge_cells(so_far.unionByName(cells), *VISIT_CELLS.key))
         change.append(COUNTED_REQUESTS, fresh)
 
     narrow = requests.select("seq", "ip", "time", F.col("user_name").isNotNull().alias("is_named"))
-    dataset = publish_batches(narrow, folder, VISIT_CELLS.table.name, apply)
+    dataset = publish_batches(narrow, folder, VISIT_CELLS.table.name, apply, growing=[COUNTED_REQUESTS])
     return stitch_sessions(VISIT_CELLS.read(dataset), "ip", gap).drop("session_no")

@@ -9,14 +9,15 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forumlake.plans.exchange import copy_forum
 from forumlake.plans.feed import QUARANTINED_DELIVERIES
-from forumlake.plans.lifecycle import init_dataset
+from forumlake.plans.lifecycle import adopt_tables, init_dataset
 from forumlake.plans.load import QUARANTINED_REQUESTS
 from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, LOG_FEED, LOOKUP_SEEDS, MESSAGES, REQUESTS, TOPICS, USERS
 from forumlake.sources.dataset import Change, Dataset
 from forumlake.sources.tables import open_forum
-from forumlake.streaming import expected_sql, feed, load, monitors, replies, visits
-from forumlake.streaming.batches import INTERVAL_SETTING, stream_table
+from forumlake.streaming import expected_sql, feed, load, monitors, queries, replies, visits
+from forumlake.streaming.batches import INTERVAL_SETTING, publish_batches, stream_table
 from tests.golden import NOON, STORY_REQUESTS
 from tests.one_by_one import load_one_by_one
 from tests.support import ERROR, LOGIN, LOGOUT, SUCCESS, assert_matches_sql, rows_of, stored_rows, write_rows
@@ -136,16 +137,35 @@ def test_messages_wait_only_until_their_topic_arrives(spark, awkward, deliver, o
 
 def test_streamed_load_carries_state_and_cascades_across_batches(spark, deliver, output):
     ill_formed = (0, NOON, "A", None, "dance", None, None)
+    overtaken = (-1, NOON, "C", None, "login", None, None)
     kept = [(23, NOON, "B", "BOB", "create_topic", None, "stays"), (24, NOON, "A", None, "write_message", 23, "too")]
     batches = [
         [ill_formed, *STORY_REQUESTS[:8]],
         [*STORY_REQUESTS[8:15], STORY_REQUESTS[3], ill_formed],
-        STORY_REQUESTS[:2],
-        [*STORY_REQUESTS[15:], *kept],
+        [*STORY_REQUESTS[:2], overtaken],
+        [*STORY_REQUESTS[15:], *kept, overtaken],
     ]
     init_dataset(spark, output)
     log = deliver(lambda stream: load.load_stream(stream, output), {REQUESTS: batches})
     stored = Dataset.open(spark, output)
     found = [rows_of(log), *[rows_of(stored.read(table)) for table in (USERS, TOPICS, MESSAGES)]]
     assert found == list(load_one_by_one(STORY_REQUESTS + kept, LOOKUP_SEEDS[ACTION_TYPE]))
-    assert rows_of(stored.read(QUARANTINED_REQUESTS)) == [(*ill_formed, "unknown_action")]
+    assert rows_of(stored.read(QUARANTINED_REQUESTS)) == [(*overtaken, "out_of_order"), (*ill_formed, "unknown_action")]
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, output):
+    rows = [(id_, None, LOGIN, None, None, SUCCESS, NOON + timedelta(id_ % 2)) for id_ in range(20)]
+    for row in rows:
+        write_rows(tmp_path / "inbox" / f"{row[0]}.parquet", ACTIVITY_LOG, [row])
+    stream = stream_table(spark, str(tmp_path / "inbox"), ACTIVITY_LOG, batch_bytes=1)
+    growing = [ACTIVITY_LOG]
+    stored = publish_batches(stream, output, "copy", lambda change, batch: change.append(*growing, batch), growing=growing)
+    assert stored.version == 20 and len(stored.paths(ACTIVITY_LOG)) <= 8
+    assert rows_of(stored.read(ACTIVITY_LOG)) == rows
+
+
+def test_streams_read_a_datasets_own_and_adopted_tables(spark, awkward, tmp_path):
+    own = copy_forum(open_forum(spark, awkward), str(tmp_path / "a, copy")).root
+    assert_matches_sql(queries.stream_daily_report(spark, own), awkward, expected_sql.STREAM_DAILY_REPORT)
+    adopted = adopt_tables(spark, awkward, str(tmp_path / "adopted")).root
+    assert_matches_sql(queries.stream_early_replies(spark, adopted), awkward, expected_sql.STREAM_EARLY_REPLIES)
