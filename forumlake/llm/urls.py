@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.measures import row_count
-from forumlake.operators.joins import join_parent
-from forumlake.sources.scratch import materialize, materialize_counted
+from forumlake.operators.joins import join_parent, union_all
+from forumlake.sources.scratch import materialize, materialize_counted, release
 
 ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double"
 
 
 class ListedRule(NamedTuple):
@@ -75,44 +75,57 @@ def mine_rules(
     min_support: float = 0.005,
     min_examples: int = 3,
     min_confidence: float = 0.95,
-    max_tokens: int = 10,
+    rule_tokens: int = 3,
+    tree_depth: int = 12,
 ) -> DataFrame:
-    """Rules from ``tokens`` to a ``verdict``, with ``confidence`` and ``support``, from every ``url`` with a ``verdict``.
+    """Rules from up to ``rule_tokens`` ``tokens`` to a ``verdict``, learnt from every ``url`` with a ``verdict``.
 
-    Copies of a labelled URL count once. A rule needs ``min_support`` of them and at least ``min_examples``,
-    and is dropped if a rule with some of its tokens is at least as confident. A URL with more than
-    ``max_tokens`` frequent tokens takes part with those that tell most about the verdict, because the
-    number of combinations doubles with each token.
+    ``confidence`` and ``support`` are exact, and copies of a labelled URL count once. A rule needs
+    ``min_support`` of them and at least ``min_examples``, and is pruned if a rule with some of its tokens
+    is at least as confident. Of tokens that occur in just the same URLs, the first stands for all.
+    ``tree_depth`` changes only the cost; see ``_candidates``.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    examples, total = materialize_counted(
-        examples.select(F.monotonically_increasing_id().alias("example"), "verdict", url_tokens(F.col("url")).alias("tokens"))
+    number = F.monotonically_increasing_id().alias("example")
+    examples, total = materialize_counted(examples.select(number, "verdict", url_tokens(F.col("url")).alias("items")))
+    needed = max(min_support * total, min_examples)
+    baskets = materialize(_baskets(examples, needed))
+    kinds = materialize(baskets.groupBy("items", "verdict").count().select("*", number))
+    fitting = _fitting(kinds, _candidates(baskets, needed, rule_tokens, tree_depth))
+    hits = [F.sum(F.when(F.col("verdict") == verdict, F.col("count"))).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    counted = fitting.groupBy("rule.tokens").agg(F.sum("count").alias("fits"), *hits)
+    rules = materialize(
+        counted.unpivot(["tokens", "fits"], [ALLOW, BLOCK], "verdict", "hits")
+        .withColumns({"confidence": F.col("hits") / F.col("fits"), "support": F.col("hits") / max(total, 1)})
+        .where((F.col("hits") >= needed) & (F.col("confidence") >= min_confidence))
+        .drop("hits", "fits")
     )
-    if total < min_examples:
-        return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
-    support = max(min_support, (min_examples - 0.5) / total)
-    baskets = materialize(_baskets(examples, support * total, max_tokens))
-    found = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
-    rules = found.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
-    return materialize(_without_redundant(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))))
+    release(examples, baskets, kinds)
+    return materialize(_without_redundant(rules))
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct ``url`` that has all tokens of some rule, with the ``best`` such rule.
 
-    An inverted index leads from a token to its rules, and a rule fits if it is reached once by each of
-    its tokens. The best has the highest confidence, then support; block comes before allow.
+    The best has the highest confidence, then support; block comes before allow.
     """
-    rule = F.struct("confidence", "support", "verdict", "tokens").alias("rule")
-    index = rules.select(F.explode("tokens").alias("token"), rule)
     urls = pages.select("url", F.unhex(F.sha2("url", 256)).alias("digest")).distinct()
-    reached = join_parent(urls.select("digest", F.explode(url_tokens(F.col("url"))).alias("token")), index, "token", "inner")
-    fitting = reached.groupBy("digest", "rule").count().where(F.col("count") == F.size("rule.tokens"))
+    baskets = urls.select("digest", url_tokens(F.col("url")).alias("items"))
+    fitting = _fitting(baskets, rules.select("confidence", "support", "verdict", "tokens"))
     return urls.join(fitting.groupBy("digest").agg(F.max("rule").alias("best")), "digest").drop("digest")
 
 
+def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each basket's other columns with every ``rule`` whose ``tokens`` are all among its ``items``.
+
+    An inverted index leads from a token to its rules, and a rule fits if it is reached once by each token.
+    """
+    index = rules.select(F.explode("tokens").alias("token"), F.struct(*rules.columns).alias("rule"))
+    reached = join_parent(baskets.withColumn("token", F.explode("items")), index, "token", "inner")
+    counted = reached.groupBy(*baskets.drop("items").columns, "rule").agg(row_count().alias("reached"))
+    return counted.where(F.col("reached") == F.size("rule.tokens"))
+
+
 def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     def if_fitting(rule: ListedRule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
@@ -122,15 +135,34 @@ def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     return F.coalesce(*map(if_fitting, ordered), F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _baskets(examples: DataFrame, min_count: float, max_tokens: int) -> DataFrame:
-    """The ``items`` of each example: its verdict and its frequent tokens."""
-    uses = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
-    telling = F.abs(F.avg((F.col("verdict") == BLOCK).cast("int")) - 0.5)
-    counted = uses.groupBy("token").agg(telling.alias("telling"), row_count().alias("uses"))
-    frequent = counted.where(F.col("uses") >= min_count).select("token", F.struct("telling", "uses", "token").alias("entry"))
-    chosen = F.slice(F.sort_array(F.collect_list("entry"), asc=False), 1, max_tokens)["token"]
-    baskets = join_parent(uses, frequent, "token").groupBy("example", "verdict").agg(chosen.alias("tokens"))
-    return baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+def _baskets(examples: DataFrame, needed: float) -> DataFrame:
+    """The ``verdict`` of each example, and its frequent tokens as ``items``."""
+    uses = examples.select("example", "verdict", F.explode("items").alias("token"))
+    counted = uses.groupBy("token").agg(row_count().alias("uses"), F.bit_xor(F.xxhash64("example")).alias("users"))
+    frequent = counted.where(F.col("uses") >= needed).groupBy("uses", "users").agg(F.min("token").alias("token"))
+    baskets = join_parent(uses, frequent, "token", "inner").groupBy("example", "verdict")
+    return baskets.agg(F.sort_array(F.collect_list("token")).alias("items")).drop("example")
+
+
+def _candidates(baskets: DataFrame, needed: float, rule_tokens: int, tree_depth: int) -> DataFrame:
+    """Combinations of ``tokens`` that include every one that is in ``needed`` baskets.
+
+    FP-growth lists combinations of any length, so its work doubles with each token of a basket. Baskets
+    of over ``tree_depth`` tokens are therefore grown only to the length of a rule, by PrefixSpan. The two
+    parts share the count that is needed, so a combination that reaches it is found in at least one.
+    """
+    is_long = F.size("items") > tree_depth
+    short, long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    from_long = min(long, needed / 2)
+    found = [baskets.select("items").limit(0)]
+    if short >= needed - from_long:
+        miner = FPGrowth(minSupport=(math.ceil(needed - from_long) - 0.5) / short)
+        found.append(miner.fit(baskets.where(~is_long)).freqItemsets.select("items"))
+    if long > from_long:
+        miner = PrefixSpan(minSupport=(math.floor(from_long) + 0.5) / long, maxPatternLength=rule_tokens)
+        patterns = miner.findFrequentSequentialPatterns(baskets.where(is_long).select(F.array("items").alias("sequence")))
+        found.append(patterns.select(F.flatten("sequence").alias("items")))
+    return union_all(found).where(F.size("items") <= rule_tokens).select(F.sort_array("items").alias("tokens")).distinct()
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """All addresses here are made up for the tests."""
 
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
+
 from forumlake.llm.queries import URL_RULES
 from forumlake.llm.urls import filter_urls, mine_rules
 from tests.support import rows_of
@@ -41,10 +45,34 @@ def test_only_the_combination_blocks_on_unseen_hosts(frame):
     ]
 
 
-def test_many_shared_tokens_give_few_rules(frame):
-    path = "/".join(map(str, range(100, 160)))
-    rules = mine_rules(frame([(f"http://a/{path}/{number}", "block") for number in range(9)], LABELS), max_tokens=6)
-    assert [(len(rule.tokens), rule.confidence, rule.support) for rule in rules.collect()] == [(1, 1.0, 1.0)] * 6
+def test_tokens_that_always_come_together_give_one_rule(frame):
+    path = "/".join(map(str, range(100, 2_000)))
+    rules = mine_rules(frame([(f"http://a/{path}/{number}", "block") for number in range(9)], LABELS))
+    assert rows_of(rules) == [(["host:a"], "block", 1.0, 1.0)]
+
+
+def test_rules_equal_brute_force_when_many_baskets_are_too_long_for_the_tree(frame):
+    chance, labelled, counts = random.Random(1), [], defaultdict(Counter)
+    for number in range(200):
+        words = sorted(chance.sample("abcdefghij", chance.randint(1, 8)))
+        verdict = "block" if {"a", "b", "c"} <= set(words) or {"d", "e"} <= set(words) else "allow"
+        labelled.append((f"http:///{'/'.join(words)}/{number}", verdict))
+        for size in (1, 2, 3):
+            for tokens in combinations(words, size):
+                counts[frozenset(f"path:{word}" for word in tokens)][verdict] += 1
+    passing = [
+        (tokens, verdict, hits / seen.total(), hits / 200)
+        for tokens, seen in counts.items()
+        for verdict, hits in seen.items()
+        if hits >= 20 and hits / seen.total() >= 0.7
+    ]
+    expected = [
+        (sorted(tokens), verdict, confidence, support)
+        for tokens, verdict, confidence, support in passing
+        if not any(other[0] < tokens and other[1] == verdict and other[2] >= confidence for other in passing)
+    ]
+    found = mine_rules(frame(labelled, LABELS), min_support=0.1, min_confidence=0.7, tree_depth=6)
+    assert len(expected) > 10 and rows_of(found) == sorted(expected)
 
 
 def test_empty_table(frame):
