@@ -17,7 +17,7 @@ from forumlake.llm import (
     toxicity,
     urls,
 )
-from forumlake.llm.inputs import in_fold, read_table, tokenizer_file
+from forumlake.llm.inputs import in_fold, read_table, tokenizer_file, valid_text
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -37,7 +37,7 @@ URL_RULES = (
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that the corpus has had before."""
     cleaned = substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(valid_text(), r"[\t-\r ]{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

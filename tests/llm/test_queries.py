@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -33,6 +34,15 @@ def test_substring_dedup(spark, corpus, corpus_texts):
     assert rows_of(queries.substring_dedup(spark, corpus)) == expected
 
 
+def test_null_text_has_the_digests_of_an_empty_one(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": [None, "", "\ta \n b\xa0 "]}), tmp_path / "documents.parquet")
+    folder, nothing = str(tmp_path), digest("")
+    deduplicated = rows_of(queries.substring_dedup(spark, folder))
+    assert deduplicated == [(1, 0, 0, nothing), (2, 0, 0, nothing), (3, 2, 0, digest("a b\xa0"))]
+    assert rows_of(queries.sentencepiece_round_trip(spark, folder))[0] == (1, 0, nothing, nothing)
+    assert rows_of(queries.rendezvous_sharding(spark, folder))[0][:3] == (1, 1, 0)
+
+
 def test_embedding_near_dedup(spark, corpus):
     groups = plain.cosine_groups(table_rows(corpus, "embeddings"))
     expected = sorted((vec_id, links, first, vec_id == first) for vec_id, (links, first) in groups.items())
