@@ -97,13 +97,21 @@ class Sequences:
 
     The ``order`` columns are never null and tell all rows of a key apart. Without ``keys`` the
     whole table is one sequence. The rows are read several times, so materialize costly input first.
+    No slice is smaller than ``min_slice_rows``, unless the session sets another limit.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        min_slice_rows: int = 100_000,
+    ):
         self._keys = list(keys)
         self._order = list(order)
         self.row_count = rows.count() if row_count is None else row_count
-        self._slices = Slices(rows, keys, order, self.row_count)
+        self._slices = Slices(rows, keys, order, self.row_count, min_slice_rows)
 
     def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values to the sampled rows or to any part of them.

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.forumlake.minSliceRows"
 MAX_CUTS = 16_384
-_MIN_SLICE_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
@@ -20,10 +19,10 @@ _SAMPLES_PER_SLICE = 20
 class Slices:
     """Sampled ``cuts`` through the order of each key that is too large for one task; none if no key is."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int, min_rows: int):
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._positions = rows.select(self._key_hash.alias("_key_hash"), *order)
-        self.cuts = _sample_cuts(self._positions, row_count)
+        self.cuts = _sample_cuts(self._positions, row_count, min_rows)
 
     def is_cut(self) -> Column:
         """Whether the row's key is one of the oversized ones."""
@@ -64,14 +63,14 @@ def _reaches(pivots: Column, columns: Sequence[str]) -> Column:
     return F.when(own == pivot, _reaches(pivots, tie_breakers)).otherwise(own > pivot)
 
 
-def _sample_cuts(positions: DataFrame, total: int) -> list[Row]:
+def _sample_cuts(positions: DataFrame, total: int, min_rows: int) -> list[Row]:
     """Positions, in order, that cut every oversized key into slices.
 
     The sample holds about ``_SAMPLES_PER_SLICE`` rows per slice, whatever the size of the table.
     """
     conf = positions.sparkSession.conf
     slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_CUTS)
-    slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))))
+    slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(min_rows))))
     if total < 2 * slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
