@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.functions.dates import Period
-from forumlake.models import anomalies, churn, deletions, forecast, recommendations, segments
-from forumlake.sources.tables import open_forum
+from forumlake.models import anomalies, churn, deletions, forecast, recommendations, scripts, segments
+from forumlake.schema import ACCOUNT_REVIEWS, GATEWAY_LOG
+from forumlake.sources.tables import open_forum, scan_table
 
 
 def churn_prediction(spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
@@ -46,3 +47,9 @@ def unusual_action_sequences(spark: SparkSession, folder: str, since: date = dat
 def automated_account_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's timing, volume and mix of actions, with a flag on those that act like scripts."""
     return anomalies.flag_automated(open_forum(spark, folder))
+
+
+def script_kind_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each account of the forum or its gateway is a person or a kind of script, learnt from reviews."""
+    gateway_log, reviews = (scan_table(spark, folder, table) for table in (GATEWAY_LOG, ACCOUNT_REVIEWS))
+    return scripts.classify_accounts(open_forum(spark, folder), gateway_log, reviews)

@@ -178,5 +178,7 @@ STAGED_ROWS = Table(
 )
 DELETE_ORDERS = Table("delete_orders", columns(batch_no=LONG, user_id=LONG, topic_id=LONG, ordered_time=TIME))
 REPORT_ORDERS = Table("report_orders", columns(order_no=LONG, start_date=TEXT, end_date=TEXT))
+GATEWAY_LOG = Table("gateway_log", columns(id=LONG, time=TIME, user_id=LONG, action_id=LONG, status_type_id=LONG))
+ACCOUNT_REVIEWS = Table("account_reviews", columns(review_no=LONG, user_id=LONG, reviewed_time=TIME, verdict=TEXT))
 
-INPUT_TABLES = (REQUESTS, LOG_FEED, STAGED_ROWS, DELETE_ORDERS, REPORT_ORDERS)
+INPUT_TABLES = (REQUESTS, LOG_FEED, STAGED_ROWS, DELETE_ORDERS, REPORT_ORDERS, GATEWAY_LOG, ACCOUNT_REVIEWS)

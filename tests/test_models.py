@@ -229,3 +229,26 @@ def test_only_the_logs_one_automated_user_is_flagged(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     flagged = queries.automated_account_detection(spark, folder).where("automated")
     assert rows_of(flagged, "user_id") == duck(folder).execute("SELECT mode(user_id) FROM activity_log").fetchall()
+
+
+def test_kinds_of_script_are_recognized_in_held_out_accounts(spark, large):
+    accounts = queries.script_kind_classification(spark, large).collect()
+    logged = "SELECT user_id FROM activity_log UNION ALL SELECT user_id FROM gateway_log"
+    sizes = duck(large).execute(f"SELECT user_id, count(*) FROM ({logged}) WHERE user_id IS NOT NULL GROUP BY ALL")
+    assert sorted(row[:2] for row in accounts) == sorted(sizes.fetchall())
+    judged = [row for row in accounts if row.held_out and row.verdict]
+    assert np.mean([row.predicted == "human" for row in judged if row.verdict == "human"]) > 0.97
+    assert np.mean([row.predicted == row.verdict for row in judged if row.verdict != "human"]) > 0.7
+    is_script, chances = zip(*[(row.verdict != "human", row.script_probability) for row in judged])
+    assert area_under_roc(is_script, chances) > 0.9
+
+
+@pytest.mark.parametrize("verdict, predicted", [(None, ("human", 0.0)), ("poller", ("poller", 1.0))])
+def test_reviews_that_show_at_most_one_kind(spark, tables, verdict, predicted):
+    time = at("2025-01-01")
+    folder = tables(
+        gateway_log=[(user, time, user or None, 99, SUCCESS) for user in range(9)],
+        account_reviews=[(number, number % 20, time, verdict if number < 20 else None) for number in range(40)],
+    )
+    accounts = queries.script_kind_classification(spark, folder)
+    assert rows_of(accounts, "predicted", "script_probability") == [predicted] * 8

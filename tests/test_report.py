@@ -81,7 +81,8 @@ def test_current_daily_counts_spare_reading_the_log(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.daily_new_users, queries.daily_topics_created, queries.daily_topics_deleted, queries.daily_messages]
+    "query",
+    [queries.daily_new_users, queries.daily_topics_created, queries.daily_topics_deleted, queries.daily_messages],
 )
 def test_single_counts_push_action_and_status_to_the_scan(spark, tables, settings, query):
     settings({"spark.sql.maxMetadataStringLength": "1000"})

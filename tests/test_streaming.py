@@ -158,8 +158,9 @@ def test_many_batches_leave_few_folders(spark, tmp_path, output):
     for row in rows:
         write_rows(tmp_path / "inbox" / f"{row[0]}.parquet", ACTIVITY_LOG, [row])
     stream = stream_table(spark, str(tmp_path / "inbox"), ACTIVITY_LOG, batch_bytes=1)
-    growing = [ACTIVITY_LOG]
-    stored = publish_batches(stream, output, "copy", lambda change, batch: change.append(*growing, batch), growing=growing)
+    stored = publish_batches(
+        stream, output, "copy", lambda change, batch: change.append(ACTIVITY_LOG, batch), growing=[ACTIVITY_LOG]
+    )
     assert stored.version == 20 and len(stored.paths(ACTIVITY_LOG)) <= 8
     assert rows_of(stored.read(ACTIVITY_LOG)) == rows
 
