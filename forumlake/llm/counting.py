@@ -9,16 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.workers import SLICE_BYTES, Columns, map_partitions
+from forumlake.llm.workers import Columns, map_partitions
 
 _MAX_HELD_ROWS = 1 << 20
 
 
 def count_keys(
-    texts: DataFrame,
-    keys: Sequence[str],
-    find: Callable[[pa.Array], Mapping[str, np.ndarray]],
-    slice_bytes: int = SLICE_BYTES,
+    texts: DataFrame, keys: Sequence[str], find: Callable[[pa.Array], Mapping[str, np.ndarray]]
 ) -> DataFrame:
     """The total ``count`` of each distinct row of ``keys``, where ``find`` gives these columns for some texts."""
 
@@ -37,4 +34,4 @@ def count_keys(
             yield from (batch.columns for batch in added_up(held).to_batches())
 
     schema = ", ".join(f"{name} long" for name in (*keys, "count"))
-    return map_partitions(texts.select("text"), count, schema, slice_bytes).groupBy(*keys).agg(F.sum("count").alias("count"))
+    return map_partitions(texts.select("text"), count, schema).groupBy(*keys).agg(F.sum("count").alias("count"))

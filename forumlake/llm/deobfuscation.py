@@ -3,176 +3,167 @@
 What was written is taken as a garbled form of what was meant. Each character offers a few readings,
 each at a channel cost, which together form a lattice. The Viterbi algorithm finds the path that is
 cheapest under these costs and a character language model of the corpus.
+
+All paths meet again after a few characters that have only one reading. The lattice thus falls into
+short *stretches*, and those of a whole batch of texts are decoded side by side.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import cache, lru_cache
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forumlake.llm.arrays import Lists, run_offsets, to_numpy
-from forumlake.llm.chunks import CHUNKED_SLICE_BYTES, distinct_chunks
-from forumlake.llm.counting import count_keys
-from forumlake.llm.inputs import valid_text
-from forumlake.llm.words import Words, as_binary, concatenated
+from forumlake.llm.arrays import Lists, ranges, run_offsets
+from forumlake.llm.letter_model import CONTEXTS, MARGIN, NAT, ORDER, advance, code_points, letter_codes
 
 # The letters that digits and symbols commonly stand for, and the marks used to pull letters apart.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "€": "e", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
-SEPARATORS = " .-_*~/"
-
-# Channel costs, as negative natural logarithms of a probability.
-_SUBSTITUTION_COST = 3.0
-_SYMBOL_COST = 3.0
-_SEPARATOR_COST = 1.5
-_DOUBLING_COST = 6.0
-_STRETCHING_COST = 0.7
-
-# An n-gram is packed into one integer with twelve bits per letter; 0 is the edge of a word.
-_ORDER, _BITS = 5, 12
-_CONTEXT_MASK = (1 << _BITS * (_ORDER - 1)) - 1
-_CACHED_WORDS = _CACHED_GRAMS = 1 << 17
-_INNER_MARKS = re.escape("".join(LOOKALIKES) + SEPARATORS)
-_HAS_DISGUISE = rf"[{_INNER_MARKS}]\pL|\pL[0-9@$€]"
-
-
-def count_letter_grams(documents: DataFrame, max_grams: int = 200_000) -> dict[int, int]:
-    """Count the letter 5-grams in the words of every ``text``; the ``max_grams`` most frequent are the model."""
-    counts = count_keys(documents.select(valid_text()), ["gram"], _letter_grams, CHUNKED_SLICE_BYTES)
-    top = counts.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    return dict(zip(top["gram"].to_pylist(), top["count"].to_pylist()))
-
-
-class Restorer:
-    """Decodes texts under a Witten-Bell model of the given letter n-grams."""
-
-    def __init__(self, gram_counts: Mapping[int, int]):
-        self._orders = []
-        for order in range(_ORDER, 0, -1):
-            mask, counts, totals = (1 << _BITS * order) - 1, Counter(), Counter()
-            for gram, count in gram_counts.items():
-                counts[gram & mask] += count
-                totals[(gram & mask) >> _BITS] += count
-            self._orders.insert(0, (mask, counts, totals, Counter(gram >> _BITS for gram in counts)))
-            gram_counts = counts
-        self._cost = lru_cache(_CACHED_GRAMS)(self._gram_cost)
-        self._decoded = lru_cache(_CACHED_WORDS)(self.decode)
-
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """The likeliest meant texts. A word whose lattice has a single path needs no decoding."""
-        chunks, offsets = _word_chunks(texts)
-        written = chunks.dictionary.cast(pa.large_string())
-        codes = _code_points(written)
-        has_repeat = np.zeros(len(written), bool)
-        has_repeat[codes.owners[1:][(codes.values[1:] == codes.values[:-1]) & (codes.values[1:] > 0)]] = True
-        is_open = pa.array(has_repeat | to_numpy(pc.match_substring_regex(written, _HAS_DISGUISE)))
-        decoded = pa.array(map(self._decoded, to_numpy(written.filter(is_open))), pa.large_string())
-        meant = pc.replace_with_mask(written, is_open, decoded)
-        return as_binary(concatenated(meant.take(chunks.indices), offsets)).view(pa.large_string())
-
-    def decode(self, written: str) -> str:
-        """The cheapest path through the lattice. A state is the last four letters of the current word."""
-        best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for readings in lattice(written):
-            reached: dict[int, tuple[float, tuple]] = {}
-            for context, (cost, path) in best.items():
-                for meant, code, channel_cost in readings:
-                    state, total = context, cost + channel_cost
-                    if code is not None:
-                        gram = context << _BITS | code
-                        state, total = code and gram & _CONTEXT_MASK, total + self._cost(gram)
-                    if state not in reached or total < reached[state][0]:
-                        reached[state] = total, (meant, path)
-            best = reached
-        characters, path = [], best[0][1]
-        while path:
-            meant, path = path
-            characters.append(meant)
-        return "".join(reversed(characters))
-
-    def _gram_cost(self, gram: int) -> float:
-        if not gram or not self._orders[0][1]:
-            return 0.0
-        chance = 2.0**-_BITS
-        for mask, counts, totals, followers in self._orders:
-            context = (gram & mask) >> _BITS
-            if context in totals:
-                chance = (counts[gram & mask] + followers[context] * chance) / (totals[context] + followers[context])
-        return -math.log(chance)
-
-
-def lattice(written: str) -> Iterator[tuple[tuple[str, int | None, float], ...]]:
-    """The readings of each character and of the end: what was meant, its code if anything was, and the cost."""
-    padded = f"\n\n{written}\n"
-    for place, character in enumerate(written, 2):
-        is_repeat = padded[place - 1] == character
-        is_stretched = is_repeat and character in (padded[place - 2], padded[place + 1])
-        yield _readings(character, is_repeat, is_stretched, character.isalpha() or _is_letter_like(padded[place + 1]))
-    yield (("", 0, 0.0),)
-
-
-@lru_cache(4096)
-def _readings(
-    character: str, is_repeat: bool, is_stretched: bool, is_inside: bool
-) -> tuple[tuple[str, int | None, float], ...]:
-    code = int(_letter_codes()[min(ord(character), 0xFFFF)])
-    letters = LOOKALIKES.get(character, "") if is_inside or character not in "!*" else ""
-    is_rare_symbol = letters and not is_repeat and character not in SEPARATORS
-    readings: list[tuple[str, int | None, float]] = [(character, code, _SYMBOL_COST if is_rare_symbol else 0.0)]
-    readings += [(letter, int(_letter_codes()[ord(letter)]), _SUBSTITUTION_COST) for letter in letters]
-    if is_repeat and (code or letters):
-        readings.append(("", None, _STRETCHING_COST if is_stretched else _DOUBLING_COST))
-    if is_inside and character in SEPARATORS:
-        readings.append(("", None, _SEPARATOR_COST))
-    return tuple(readings)
-
-
-def _is_letter_like(character: str) -> bool:
-    return character.isalpha() or (character in LOOKALIKES and character != "*")
-
-
-@cache
-def _letter_codes() -> np.ndarray:
-    """The code of every character of the basic plane: 0 unless it is a letter, and the same for both cases."""
-    characters = map(chr, range(0x10000))
-    return np.array([ord(letter.lower()[0]) % (2**_BITS - 1) + 1 if letter.isalpha() else 0 for letter in characters])
-
-
-def _code_points(words: pa.Array) -> Lists:
-    """The letter codes of each word, followed by a 0."""
-    points = np.frombuffer(" ".join([*to_numpy(words), ""]).encode("utf-32-le"), np.uint32)
-    return Lists.of_sizes(_letter_codes().take(points, mode="clip"), to_numpy(pc.utf8_length(words)) + 1)
-
-
-def _word_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Words with the space before them. Two or more single characters in a row stay with the word after them."""
-    words = Words(texts)
-    lead = words.data[words.starts]
-    is_single = words.ends - words.starts == 1 + (lead >= 0xC0) + (lead >= 0xE0)
-    runs = np.diff(run_offsets(is_single, Lists(is_single, words.offsets).owners))
-    is_cut = np.zeros(len(words.data) + 1, bool)
-    is_cut[words.ends[~(is_single & np.repeat(runs > 1, runs))]] = True
-    return distinct_chunks(Lists(words.data, words.bounds), is_cut[:-1])
-
-
-def _letter_grams(texts: pa.Array) -> dict[str, np.ndarray]:
-    chunks, _ = _word_chunks(texts)
-    codes = _code_points(chunks.dictionary.cast(pa.large_string()))
-    grams, in_word = codes.values.copy(), np.ones(len(codes.values), bool)
-    for distance in range(1, _ORDER):
-        earlier = np.roll(codes.values, distance)
-        in_word &= earlier > 0
-        grams |= earlier * in_word << _BITS * distance
-    uses = np.repeat(np.bincount(to_numpy(chunks.indices), minlength=len(codes.sizes)), codes.sizes)
-    return {"gram": grams[grams > 0], "count": uses[grams > 0]}
+SEPARATORS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+# The lookalikes that are only punctuation when they end a word.
+_CLOSING_MARKS = "!*"
+
+# Channel costs: for reading a lookalike as a letter or as itself, for taking a mark inside a word or a
+# repeated letter as inserted, and for taking a gap between spelled-out letters as inserted or as meant.
+_SUBSTITUTED, _LITERAL = 2 * NAT, 9 * NAT
+_INNER_MARK, _DOUBLED, _STRETCHED = 2 * NAT, 6 * NAT, NAT // 2
+_INSERTED_GAP, _MEANT_GAP = NAT // 2, 5 * NAT
+
+_MAX_GAP = 3
+# No word is this long. A longer stretch is decoded in parts, each in the context of what was written before it.
+_PART_LENGTH = 64
+_COST_BITS = 16
+_DROPPED = -1
+
+
+def _numbered(characters: str) -> np.ndarray:
+    """A table by code point with each of the characters' number from 1, to be read with ``mode="clip"``."""
+    table = np.zeros(max(map(ord, characters)) + 2, np.uint8)
+    table[list(map(ord, characters))] = range(1, len(characters) + 1)
+    return table
+
+
+def _letter_bits(character: str) -> int:
+    """One bit for each of the letters a to z that the character can be read as."""
+    readings = LOOKALIKES.get(character, character.lower())
+    return sum(1 << place for place, letter in enumerate(ascii_lowercase) if letter in readings)
+
+
+_LOOKALIKE, _SEPARATOR = _numbered("".join(LOOKALIKES)), _numbered(SEPARATORS)
+_LETTER_BITS = np.int32([_letter_bits(chr(point)) for point in range(len(_LOOKALIKE))])
+_MEANINGS = Lists.of_sizes(np.int32(list(map(ord, "".join(LOOKALIKES.values())))), [0, *map(len, LOOKALIKES.values())])
+
+
+def restore(texts: pa.Array, letter_costs: np.ndarray) -> pa.Array:
+    """The likeliest meant form of each text, given the table of ``train_letter_model``."""
+    written, offsets = code_points(texts)
+    meant = viterbi(Lattice(written), letter_costs)
+    is_dropped = meant == _DROPPED
+    joined = meant[~is_dropped].tobytes().decode("utf-32-le")
+    offsets = offsets - np.flatnonzero(is_dropped).searchsorted(offsets)
+    return pa.array([joined[start : end - len(MARGIN)] for start, end in pairwise(offsets.tolist())], pa.large_string())
+
+
+class Lattice:
+    """The readings of each ``written`` character: itself, the letters that it looks like, and nothing."""
+
+    def __init__(self, written: np.ndarray):
+        self.written = written
+        self._is_letter = letter_codes(written) > 0
+        self._lookalikes = _LOOKALIKE.take(written, mode="clip")
+        self._is_wordlike = self._is_letter | (self._lookalikes > 0)
+        for mark in _CLOSING_MARKS:
+            self._is_wordlike &= written != ord(mark)
+        # A character whose cost of dropping is 0 cannot be dropped.
+        self._keep_costs, self._drop_costs = np.zeros((2, len(written)), np.uint8)
+        self._offer_separators()
+        self._offer_lookalikes()
+        self._offer_repeats()
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each stretch starts and ends."""
+        undecided = np.flatnonzero((self._lookalikes | self._drop_costs) > 0)
+        runs = run_offsets(np.cumsum(np.diff(undecided, prepend=0) >= ORDER))
+        starts, ends = undecided[runs[:-1]], undecided[runs[1:] - 1] + ORDER
+        parts = -((starts - ends) // _PART_LENGTH)
+        starts = np.repeat(starts, parts) + _PART_LENGTH * ranges(0, parts)
+        return starts, np.minimum(starts + _PART_LENGTH, np.repeat(ends, parts))
+
+    def readings(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every reading of these places: which of them it belongs to, what was meant, and the channel cost."""
+        similar, droppable = np.flatnonzero(self._lookalikes[places]), np.flatnonzero(self._drop_costs[places])
+        letters = _MEANINGS.take(self._lookalikes[places[similar]])
+        kinds = [
+            (np.arange(len(places)), self.written[places], self._keep_costs[places]),
+            (similar[letters.owners], letters.values, np.full(len(letters.values), _SUBSTITUTED)),
+            (droppable, np.full(len(droppable), _DROPPED), self._drop_costs[places[droppable]]),
+        ]
+        return tuple(map(np.concatenate, zip(*kinds)))
+
+    def _offer_separators(self) -> None:
+        """A mark inside a word may be inserted, and so may the gaps between three or more lone letters."""
+        is_symbol = self._is_letter | (self._lookalikes > 0)
+        is_separator = _SEPARATOR.take(self.written, mode="clip") > 0
+        is_inside = np.roll(is_symbol, 1) & np.roll(is_symbol, -1)
+        self._drop_costs[is_separator & is_inside & (self.written != ord(" "))] = _INNER_MARK
+        lone = np.flatnonzero(is_symbol & ~np.roll(self._is_wordlike, 1) & ~np.roll(self._is_wordlike, -1))
+        sizes = np.diff(lone) - 1
+        sizes[sizes > _MAX_GAP] = 0
+        between = Lists.of_sizes(ranges(lone[:-1] + 1, sizes), sizes)
+        is_gap = sizes > 0
+        is_gap[between.owners[~is_separator[between.values]]] = False
+        beside = np.pad(is_gap, 1)
+        gaps = between.take(np.flatnonzero(is_gap & (beside[:-2] | beside[2:]))).values
+        self._drop_costs[gaps], self._keep_costs[gaps] = _INSERTED_GAP, _MEANT_GAP
+
+    def _offer_lookalikes(self) -> None:
+        """Only marks that touch a letter, directly or through other marks, can be part of a word."""
+        marks = np.flatnonzero((self._lookalikes | self._drop_costs) > 0)
+        runs = run_offsets(marks - np.arange(len(marks)))
+        follows, precedes = (
+            np.repeat(self._is_letter[edge], np.diff(runs)) for edge in (marks[runs[:-1]] - 1, marks[runs[1:] - 1] + 1)
+        )
+        is_open = precedes | follows & (self._is_wordlike[marks] | self._is_wordlike[marks + 1])
+        self._keep_costs[marks[self._lookalikes[marks] > 0]] = _LITERAL
+        for offers in (self._lookalikes, self._keep_costs, self._drop_costs):
+            offers[marks[~is_open]] = 0
+
+    def _offer_repeats(self) -> None:
+        """Many words have a letter twice in a row, but hardly any has it three times."""
+        bits = _LETTER_BITS.take(self.written, mode="clip")
+        is_repeat = (self._is_letter | (self._lookalikes > 0)) & (self._drop_costs == 0)
+        is_repeat[1:] &= (self.written[1:] == self.written[:-1]) | (bits[1:] & bits[:-1] > 0)
+        repeats = np.flatnonzero(is_repeat)
+        self._drop_costs[repeats] = np.where(is_repeat[repeats - 1] | is_repeat[repeats + 1], _STRETCHED, _DOUBLED)
+
+
+def viterbi(lattice: Lattice, letter_costs: np.ndarray) -> np.ndarray:
+    """The reading of each character on the cheapest path. Of the paths that reach one context, the cheapest goes on."""
+    starts, ends = lattice.stretches()
+    stretch, (contexts, costs) = np.arange(len(starts)), np.zeros((2, len(starts)), np.int64)
+    for back in range(ORDER - 1, 0, -1):
+        contexts = advance(contexts, letter_codes(lattice.written[starts - back]))
+    steps, going_on = [], stretch
+    while len(going_on):
+        places = starts[stretch[going_on]] + len(steps)
+        paths, meant, channel_costs = lattice.readings(places)
+        parents, places, codes, is_read = going_on[paths], places[paths], letter_codes(meant), meant != _DROPPED
+        stretch, contexts = stretch[parents], contexts[parents]
+        costs = costs[parents] + channel_costs + letter_costs[contexts, codes] * is_read
+        is_last = places + 1 == ends[stretch]
+        contexts = np.where(is_read, advance(contexts, codes), contexts) * ~is_last
+        states = stretch * CONTEXTS + contexts
+        order = np.argsort(states << _COST_BITS | costs, kind="stable")
+        best = order[run_offsets(states[order])[:-1]]
+        steps.append((parents[best], places[best], meant[best], np.flatnonzero(is_last[best])))
+        stretch, contexts, costs, going_on = stretch[best], contexts[best], costs[best], np.flatnonzero(~is_last[best])
+    decoded, chosen = lattice.written.copy(), going_on
+    for parents, places, meant, finished in reversed(steps):
+        chosen = np.concatenate([chosen, finished])
+        decoded[places[chosen]], chosen = meant[chosen], parents[chosen]
+    return decoded

@@ -19,7 +19,7 @@ _STEPS, _STEP_SIZE = 1000, 1.0
 
 
 def cues_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every word and stem, and each text's number of words. Case and punctuation are ignored."""
+    """The text and hash of every word and stem, and each text's number of words, ignoring case and punctuation."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     words = Words(as_binary(Lists(_LETTERS_ONLY[data], offsets)))
     rows, sizes = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts), words.ends - words.starts

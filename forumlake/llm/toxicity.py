@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.arrays import Lists, run_offsets, to_numpy
-from forumlake.llm.deobfuscation import Restorer, count_letter_grams
+from forumlake.llm.deobfuscation import restore
 from forumlake.llm.inputs import valid_text
+from forumlake.llm.letter_model import train_letter_model
 from forumlake.llm.lexicon import Lexicon, cues_of, strength
 from forumlake.llm.workers import Columns, map_slices, map_texts
 from forumlake.sources.scratch import materialize, materialize_measured, release, short_lived_shuffles
@@ -27,12 +27,12 @@ _MIN_LOG_LIKELIHOOD_GAIN = 7.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    letter_grams: Broadcast[dict[int, int]]
+    letter_costs: Broadcast[np.ndarray]
     lexicon: Lexicon
 
     def restored(self) -> Column:
         """The column ``text`` with its words as they were likeliest meant; empty for a null text."""
-        return map_texts(valid_text(), lambda texts: _restorer(self.letter_grams).restore(texts), "string")
+        return map_texts(valid_text(), lambda texts: restore(texts, self.letter_costs.value), "string")
 
     def score(self) -> Column:
         """The chance that the whole ``text`` is toxic. It depends on no other column or row.
@@ -40,7 +40,7 @@ class ToxicityModel:
         A null or empty text gets the lowest score that the model gives.
         """
         return map_texts(
-            valid_text(), lambda texts: self.lexicon.score(_restorer(self.letter_grams).restore(texts)), "double"
+            valid_text(), lambda texts: self.lexicon.score(restore(texts, self.letter_costs.value)), "double"
         )
 
 
@@ -51,15 +51,16 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = 16_000, m
     hash, and on the ``max_cues`` words and stems that most favour the toxic ones. Copies of a text count
     once. An id or text is toxic if any of its labels has ``toxic`` = 1, and null labels are ignored.
     """
-    letter_grams = documents.sparkSession.sparkContext.broadcast(count_letter_grams(documents))
+    letter_costs = documents.sparkSession.sparkContext.broadcast(train_letter_model(documents))
 
     def describe(rows: pa.RecordBatch) -> Columns:
-        row, cues, n_words = cues_of(_restorer(letter_grams).restore(rows["text"]))
+        row, cues, n_words = cues_of(restore(rows["text"], letter_costs.value))
         order = np.lexsort((cues, row))
         runs = run_offsets(row[order], cues[order])
         first = order[runs[:-1]]
         distinct = np.bincount(row[first], minlength=len(rows))
-        return rows["toxic"], n_words, *(Lists.of_sizes(values, distinct).to_arrow() for values in (cues[first], np.diff(runs)))
+        lists = [Lists.of_sizes(values, distinct).to_arrow() for values in (cues[first], np.diff(runs))]
+        return rows["toxic"], n_words, *lists
 
     with short_lived_shuffles(documents.sparkSession):
         schema = "toxic boolean, n_words long, cues array<long>, uses array<int>"
@@ -71,12 +72,7 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = 16_000, m
         toxic_share = ((sizes["toxic"] or 0) + 1) / ((sizes["total"] or 0) + 2)
         lexicon = _fit(examples, _telling_cues(examples, toxic_share, max_cues))
         release(examples)
-    return ToxicityModel(letter_grams, lexicon)
-
-
-@lru_cache(1)
-def _restorer(letter_grams: Broadcast[dict[int, int]]) -> Restorer:
-    return Restorer(letter_grams.value)
+    return ToxicityModel(letter_costs, lexicon)
 
 
 def _labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -112,7 +108,8 @@ def _fit(examples: DataFrame, telling: np.ndarray) -> Lexicon:
         cues, uses = Lists.from_arrow(rows["cues"]), Lists.from_arrow(rows["uses"])
         is_kept = np.isin(cues.values, telling)
         kept = np.bincount(cues.owners[is_kept], minlength=len(rows))
-        return rows["toxic"], rows["n_words"], *(Lists.of_sizes(each.values[is_kept], kept).to_arrow() for each in (cues, uses))
+        lists = [Lists.of_sizes(each.values[is_kept], kept).to_arrow() for each in (cues, uses)]
+        return rows["toxic"], rows["n_words"], *lists
 
     matrix = map_slices(examples, narrow, examples.schema).toArrow()
     cues, uses = (Lists.from_arrow(matrix[name].combine_chunks()) for name in ("cues", "uses"))

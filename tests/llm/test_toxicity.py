@@ -1,7 +1,15 @@
 """The insults and their disguises here are made up for the tests."""
 
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from forumlake.llm.deobfuscation import Lattice, viterbi
+from forumlake.llm.letter_model import advance, code_points, letter_codes
 from forumlake.llm.toxicity import THRESHOLD, train
 from tests.llm.made_up import ODD_TEXTS, labelled_remarks, remark
 from tests.support import rows_of
@@ -16,6 +24,9 @@ DISGUISES = {
     "$ t u p 1 d": "stupid",
     "id*ot": "idiot",
     "lo$$$er": "loser",
+    "mo0o0ron": "moron",
+    "i. d. i. o. t": "idiot",
+    "stu\N{ZERO WIDTH SPACE}pid": "stupid",
 }
 
 
@@ -32,7 +43,22 @@ def values(frame, texts, column):
 def test_disguises_are_undone_and_plain_text_is_left_alone(frame, model):
     plain = ["Look, a good book!!", "call 555-0100 at 10:45", "all the small trees\n\n  see", "what a day"]
     texts = [f"you {written}, see" for written in DISGUISES]
-    assert values(frame, texts + plain, model.restored()) == [f"you {meant}, see" for meant in DISGUISES.values()] + plain
+    expected = [f"you {meant}, see" for meant in DISGUISES.values()]
+    assert values(frame, texts + plain, model.restored()) == expected + plain
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from([*"iostd10$* .", "er l", "oo"]), max_size=7).map("".join))
+def test_decoding_finds_the_cheapest_of_all_paths(model, text):
+    letter_costs, lattice = model.letter_costs.value, Lattice(code_points(pa.array([text])).values)
+    choices = [dict(zip(*lattice.readings(np.array([place]))[1:])) for place in range(len(lattice.written))]
+    paths = np.array([viterbi(lattice, letter_costs), *product(*choices)])
+    contexts, costs = np.zeros((2, len(paths)), int)
+    for readings, channel_costs in zip(paths.T, choices):
+        codes, is_read = letter_codes(readings), readings >= 0
+        costs += [channel_costs[reading] for reading in readings] + letter_costs[contexts, codes] * is_read
+        contexts = np.where(is_read, advance(contexts, codes), contexts)
+    assert costs[0] == costs.min()
 
 
 def test_disguised_insults_are_caught_though_training_saw_none(frame, model):
