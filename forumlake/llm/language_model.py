@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from forumlake.functions.measures import row_count, zero_fill
 from forumlake.llm.arrays import Lists, to_numpy
 from forumlake.llm.counting import count_keys
-from forumlake.llm.maxent import CLASSES, MEMBERS, OWN_OUTCOMES, Learner, MaxEnt, Tokens
-from forumlake.llm.workers import Columns, map_groups, map_partitions, map_slices
+from forumlake.llm.maxent import CLASSES, MEMBERS, OWN_OUTCOMES, MaxEnt, Tokens
+from forumlake.llm.workers import Columns, map_partitions, map_slices
 from forumlake.operators.joins import join_parent
 from forumlake.sources.scratch import materialize, materialize_measured, short_lived_shuffles
 
-_MAX_LEARNERS = 2048
-_SLAB_WEIGHTS = 4096
+_SLAB_COUNTS = 4096
 
 
 class FrequentTokens:
@@ -65,14 +64,14 @@ class LanguageModel:
     maxent: MaxEnt
 
 
-def train(documents: DataFrame, hash_bits: int = 16, table_bits: int = 20, steps: int = 2) -> LanguageModel:
+def train(documents: DataFrame, hash_bits: int = 16, table_bits: int = 20, steps: int = 4) -> LanguageModel:
     """Count the tokens of every ``text``, then learn from each of them once.
 
-    The documents are dealt by ``doc_id`` into ``steps`` parts. In each step all tasks take gradient steps
-    from the same weights, and their results are averaged. There are 2 ** ``hash_bits`` rows of weights,
-    and the counts of up to 2 ** ``table_bits`` tokens are broadcast. The weights depend a little on how
-    the input is partitioned. Tokens are told apart by a 64-bit hash. A null text is empty, repeated rows
-    count each time, and no rows give a model that knows no token.
+    The documents are dealt by ``doc_id`` into ``steps`` parts. Each step sums the gradient of one part over
+    all tasks and updates the weights, so the model does not depend on how the input is partitioned.
+    There are 2 ** ``hash_bits`` rows of weights, and the counts of up to 2 ** ``table_bits`` tokens are
+    broadcast. Tokens are told apart by a 64-bit hash. A null text is empty, repeated rows count each
+    time, and no rows give a model that knows no token.
     """
 
     def find(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -89,9 +88,12 @@ def train(documents: DataFrame, hash_bits: int = 16, table_bits: int = 20, steps
         for outcome, mass in vocabulary.groupBy("shared_outcome").agg(F.sum(F.col("count") + 1)).collect():
             masses[outcome] += mass
         maxent = MaxEnt.untrained(masses, hash_bits)
+        texts = documents.select(F.xxhash64("doc_id").alias("seed"), "text")
+        # A task sends a whole gradient however few rows it has, so each gets a full partition's worth.
+        tasks = texts.rdd.getNumPartitions() // steps + 1
         for step in range(steps):
-            part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("text")
-            maxent = MaxEnt(masses, maxent.weights + _average_update(part, frequent, maxent))
+            part = texts.where(F.pmod("seed", F.lit(steps)) == step).coalesce(tasks)
+            maxent = maxent.updated(_gradient(part, frequent, maxent))
     return LanguageModel(vocabulary, totals["tokens"] or 0, totals["distinct"], frequent, maxent)
 
 
@@ -108,7 +110,8 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def compute(rows: pa.RecordBatch) -> Columns:
         tokens = Tokens(rows["text"])
         counts, outcomes = frequent.value.look_up(tokens)
-        values = (counts == 0).astype(np.int64), np.log10(counts + 1), maxent.value.log10_per_count(tokens.hashes, outcomes)
+        per_count = maxent.value.log10_per_count(tokens.hashes, outcomes)
+        values = (counts == 0).astype(np.int64), np.log10(counts + 1), per_count
         n_rare, log_counts, log_per_count = (Lists(value, tokens.hashes.offsets).sums() for value in values)
         rare = Lists.of_sizes(tokens.hashes.values[counts == 0].view(np.int64), n_rare)
         return rows["doc_id"], tokens.hashes.sizes, log_counts, log_per_count, rare.to_arrow()
@@ -130,30 +133,31 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _average_update(texts: DataFrame, frequent: Broadcast[FrequentTokens], maxent: MaxEnt) -> np.ndarray:
-    """The mean change that the tasks make to the weights, by the tokens that each saw, averaged slab by slab."""
-    start = texts.sparkSession.sparkContext.broadcast(maxent)
-    slabs = max(maxent.weights.size // _SLAB_WEIGHTS, 1)
+def _gradient(texts: DataFrame, frequent: Broadcast[FrequentTokens], maxent: MaxEnt) -> np.ndarray:
+    """The observed and expected count of each weight. Tasks' counts are shuffled and added up in slabs."""
+    current = texts.sparkSession.sparkContext.broadcast(maxent)
+    shape, slabs = (2, maxent.weights.size), max(2 * maxent.weights.size // _SLAB_COUNTS, 1)
 
-    def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        learner, seen = Learner(start.value), 0
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(shape, np.int64)
         for rows in parts:
-            tokens = Tokens(rows["text"])
-            learner.learn(tokens.hashes, frequent.value.look_up(tokens)[1])
-            seen += len(tokens.hashes.values)
-        if seen:
-            changes = (learner.weights - start.value.weights).reshape(slabs, -1)
-            yield np.arange(slabs), np.full(slabs, seen), [change.tobytes() for change in changes]
-
-    def average(slab: pa.Table) -> Columns:
-        mean = np.average(_as_matrix(slab["change"]), axis=0, weights=to_numpy(slab["seen"]))
-        return [slab["slab"][0].as_py()], [mean.astype(np.float32).tobytes()]
-
-    changes = map_partitions(texts.coalesce(_MAX_LEARNERS), learn, "slab int, seen long, change binary")
-    averaged = map_groups(changes, ["slab"], average, "slab int, change binary").toArrow().sort_by("slab")
-    start.destroy()
-    return _as_matrix(averaged["change"]).reshape(maxent.weights.shape) if averaged else np.zeros_like(maxent.weights)
-
-
-def _as_matrix(rows: pa.ChunkedArray) -> np.ndarray:
-    return np.stack([np.frombuffer(row, np.float32) for row in rows.to_pylist()])
+            tokens, seeds = Tokens(rows["text"]), to_numpy(rows["seed"]).view(np.uint64)
+            current.value.add_gradient(counts, tokens.hashes, frequent.value.look_up(tokens)[1], seeds)
+        yield _filled_slabs(counts.reshape(slabs, -1))
+
+    def add_up(parts: Iterable[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros(shape, np.int64).reshape(slabs, -1)
+        for row in (row for rows in parts for row in rows.to_pylist()):
+            totals[row["slab"]] += np.frombuffer(row["counts"], np.int64)
+        return totals
+
+    schema = "slab int, counts binary"
+    dealt = map_partitions(texts, count, schema).repartition("slab")
+    summed = map_partitions(dealt, lambda parts: [_filled_slabs(add_up(parts))], schema).toArrow()
+    current.destroy()
+    return add_up(summed.to_batches()).reshape(shape)
+
+
+def _filled_slabs(slabs: np.ndarray) -> Columns:
+    filled = np.flatnonzero(slabs.any(axis=1))
+    return filled, [slabs[slab].tobytes() for slab in filled]

@@ -15,21 +15,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forumlake.llm.arrays import GOLDEN, Lists, mix, offsets_of
+from forumlake.llm.arrays import GOLDEN, Lists, mix
 from forumlake.llm.words import Words
 
 CLASSES = MEMBERS = 32
 OWN_OUTCOMES = CLASSES * MEMBERS // 2
-# Each feature joins the tokens at these distances before the predicted one: two n-grams and a skip-gram.
-_WORD_FEATURES = ((1,), (1, 2), (2,))
-# These use the outcomes of the tokens instead, and so carry over to rare words.
-_OUTCOME_FEATURES = ((1,), (3,))
+# Each feature joins the tokens at these distances before the predicted one: a word trigram, and a bigram and
+# two skip-grams that use the tokens' outcomes instead, and so carry over to rare words.
+_WORD_FEATURES = ((1, 2),)
+_OUTCOME_FEATURES = ((1,), (2,), (3,))
 _END, _BEFORE_TEXT = mix(np.uint64([1, 2]))
 _BATCH_TOKENS = 1024
-_LEARNING_RATE = 0.3
-_INITIAL_SQUARES = 4.0
-
-_Decisions = tuple[slice, np.ndarray, np.ndarray, np.ndarray]
+# Counts are whole multiples of this fraction, so that their sums do not depend on the order of adding.
+_COUNT_UNIT = 64
+# All features of a token move at once, so each takes only its share of the step.
+_LEARNING_RATE = 1 / len(_WORD_FEATURES + _OUTCOME_FEATURES)
+# Added to both sides of the gradient, so that a weight with little evidence hardly moves.
+_DAMPING_COUNT = 3
 
 
 class Tokens:
@@ -45,7 +47,8 @@ class Tokens:
         last = words.ends - 1
         by_start = bucket(words.starts, np.minimum(words.starts + 1, last), CLASSES // 2)
         by_end = bucket(np.maximum(last - 1, words.starts), last, MEMBERS)
-        self.shared_outcomes = OWN_OUTCOMES + np.insert(by_start * MEMBERS + by_end, words.offsets[1:], 0).astype(np.int64)
+        shapes = (by_start * MEMBERS + by_end).astype(np.int64)
+        self.shared_outcomes = OWN_OUTCOMES + np.insert(shapes, words.offsets[1:], 0)
 
 
 @dataclass
@@ -61,61 +64,53 @@ class MaxEnt:
 
     def log10_per_count(self, tokens: Lists, outcomes: np.ndarray) -> np.ndarray:
         """For each token, the log10 of its probability in its context divided by its add-one count."""
+        priors, lifts = self._priors(), np.ones(len(outcomes))
+        for softmax, choice, rows in self._decisions(tokens, outcomes):
+            for batch in (slice(start, start + _BATCH_TOKENS) for start in range(0, len(outcomes), _BATCH_TOKENS)):
+                logits = self.weights.take(rows[0, batch], axis=0)
+                for feature_rows in rows[1:, batch]:
+                    logits += self.weights.take(feature_rows, axis=0)
+                odds = np.exp(logits, out=logits)
+                total = np.einsum("ij,ij->i", odds, priors.take(softmax[batch], axis=0))
+                lifts[batch] *= odds[np.arange(len(odds)), choice[batch]] / total
+        return np.log10(lifts / self.masses.sum())
+
+    def add_gradient(self, counts: np.ndarray, tokens: Lists, outcomes: np.ndarray, seeds: np.ndarray) -> None:
+        """Add to ``counts`` how often each weight is observed and expected; their difference is the gradient.
+
+        An expectation is estimated from one random choice per token and softmax, drawn from its text's
+        seed. The softmaxes' sums are taken to be 1, which training thereby also makes them approach.
+        """
+        observed, expected = counts
+        weights, shares = self.weights.reshape(-1), self._priors() * (MEMBERS * _COUNT_UNIT)
+        draws = np.repeat(seeds, tokens.sizes) + tokens.places.view(np.uint64)
+        for softmax, choice, rows in self._decisions(tokens, outcomes):
+            draws = mix(draws)
+            rival, rounding = draws.view(np.int64) & (MEMBERS - 1), (draws >> np.uint64(32)) / 2**32
+            right_cells, rival_cells = rows * MEMBERS + choice, rows * MEMBERS + rival
+            odds = np.exp(weights.take(rival_cells).sum(axis=0))
+            chances = (shares[softmax, rival] * odds + rounding).astype(np.int64)
+            for right, rivals in zip(right_cells, rival_cells):
+                np.add.at(observed, right, _COUNT_UNIT)
+                np.add.at(expected, rivals, chances)
+
+    def updated(self, counts: np.ndarray) -> MaxEnt:
+        """The model after a step along the gradient, each weight's scaled by its counts as in iterative scaling."""
+        observed, expected = (counts + _DAMPING_COUNT * _COUNT_UNIT).reshape(2, *self.weights.shape)
+        return MaxEnt(self.masses, self.weights + (_LEARNING_RATE * np.log(observed / expected)).astype(np.float32))
+
+    def _priors(self) -> np.ndarray:
+        """The softmax of a class has the number of that class, and the one over classes comes after them."""
         by_class = self.masses.reshape(CLASSES, MEMBERS)
         masses = np.vstack([by_class, by_class.sum(axis=1)])
-        priors = (masses / masses.sum(axis=1, keepdims=True).clip(min=1)).astype(np.float32)
-        features, lifts = _features(tokens, outcomes), np.zeros(len(outcomes))
-        for batch, softmax, choice, rows in self._decisions(features, outcomes):
-            logits = self.weights.take(rows[0], axis=0)
-            for feature_rows in rows[1:]:
-                logits += self.weights.take(feature_rows, axis=0)
-            odds = np.exp(logits, out=logits)
-            lifts[batch] += np.log10(odds[np.arange(len(choice)), choice] / np.vecdot(odds, priors.take(softmax, axis=0)))
-        return lifts - np.log10(self.masses.sum())
-
-    def _decisions(self, features: np.ndarray, outcomes: np.ndarray) -> Iterator[_Decisions]:
-        """For batches of tokens and both steps: the softmax, the right choice in it, and each feature's weight row.
-
-        The softmax of a class has the number of that class, and the one over classes comes after them.
-        """
-        classes, members = np.divmod(outcomes, MEMBERS)
+        return (masses / masses.sum(axis=1, keepdims=True).clip(min=1)).astype(np.float32)
+
+    def _decisions(self, tokens: Lists, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For both steps and every token: the softmax, the right choice in it, and each feature's weight row."""
+        features, (classes, members) = _features(tokens, outcomes), np.divmod(outcomes, MEMBERS)
         shifts = mix(np.arange(CLASSES + 1, dtype=np.uint64)).view(np.int64)
         for softmax, choice in ((np.full_like(classes, CLASSES), classes), (classes, members)):
-            for start in range(0, len(outcomes), _BATCH_TOKENS):
-                batch = slice(start, start + _BATCH_TOKENS)
-                rows = (features[:, batch] + shifts[softmax[batch]]) & (len(self.weights) - 1)
-                yield batch, softmax[batch], choice[batch], rows
-
-
-class Learner(MaxEnt):
-    """A copy of a model that takes AdaGrad steps on the gradient of a sampled softmax.
-
-    Each right choice is contrasted with one rival drawn from the prior. The prior then cancels out,
-    and the weights converge on those of the full softmax at a fraction of its cost.
-    """
-
-    def __init__(self, start: MaxEnt):
-        super().__init__(start.masses, start.weights.copy())
-        self._squares = np.full(self.weights.size, _INITIAL_SQUARES, np.float32)
-        self._random = np.random.default_rng(0)
-
-    def learn(self, tokens: Lists, outcomes: np.ndarray) -> None:
-        weights, cumulative = self.weights.reshape(-1), offsets_of(self.masses).astype(float)
-        lows = np.append(cumulative[:-1:MEMBERS], 0)
-        widths = np.append(cumulative[MEMBERS::MEMBERS], cumulative[-1]) - lows
-        # Shuffled, so that no single text decides a step.
-        order = self._random.permutation(len(outcomes))
-        features = _features(tokens, outcomes).take(order, axis=1)
-        for _, softmax, choice, rows in self._decisions(features, outcomes[order]):
-            drawn = cumulative[1:].searchsorted(lows[softmax] + widths[softmax] * self._random.random(len(choice)), "right")
-            rival = drawn // MEMBERS if softmax[0] == CLASSES else drawn % MEMBERS
-            cells = rows * MEMBERS + np.stack([choice, rival])[:, None]
-            right, wrong = weights.take(cells).sum(axis=1)
-            error = (choice != rival) / (1 + np.exp(right - wrong))
-            gradient = np.broadcast_to(np.stack([error, -error])[:, None], cells.shape).ravel()
-            cells = cells.ravel()
-            np.add.at(self._squares, cells, gradient * gradient)
-            np.add.at(weights, cells, _LEARNING_RATE * gradient / np.sqrt(self._squares.take(cells)))
+            yield softmax, choice, (features + shifts[softmax]) & (len(self.weights) - 1)
 
 
 def _features(tokens: Lists, outcomes: np.ndarray) -> np.ndarray:
@@ -123,8 +118,8 @@ def _features(tokens: Lists, outcomes: np.ndarray) -> np.ndarray:
     places, features = tokens.places, []
     for values, templates in ((tokens.values, _WORD_FEATURES), (outcomes.astype(np.uint64), _OUTCOME_FEATURES)):
         for distances in templates:
-            feature = np.full(len(values), len(features), np.uint64)
+            feature = np.full(1, len(features), np.uint64)
             for distance in distances:
-                feature = mix(feature * GOLDEN + np.where(places < distance, _BEFORE_TEXT, np.roll(values, distance)))
-            features.append(feature.view(np.int64))
+                feature = feature * GOLDEN + np.where(places < distance, _BEFORE_TEXT, np.roll(values, distance))
+            features.append(mix(feature).view(np.int64))
     return np.stack(features)
