@@ -38,6 +38,7 @@ from forumlake.operators.joins import join_parent, union_all
 from forumlake.sources.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 _MAX_BROADCAST_SHARDS = 256
+_PASSAGE_SCHEMA = "doc_id long, start int, owner long, words int, text binary"
 # A row is a span to remove if its text is null, and otherwise a passage that is still undecided.
 _OUTCOME_SCHEMA = "doc_id long, start int, end int, text binary"
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -94,7 +95,7 @@ def _route(texts: DataFrame, min_words: int, anchor_words: int) -> tuple[DataFra
     release(anchors)
     cut = partial(_passages, min_words=min_words)
     passages, found = materialize_measured(
-        map_slices(texts.join(routes, ["doc_id", "start"]), cut, "doc_id long, start int, owner long, words int, text binary"),
+        map_slices(texts.join(routes, ["doc_id", "start"]), cut, _PASSAGE_SCHEMA),
         reference_words=F.sum(F.when(F.col("owner") == F.col("doc_id"), F.col("words"))),
     )
     release(routes)

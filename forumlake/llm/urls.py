@@ -160,9 +160,10 @@ def _candidates(baskets: DataFrame, needed: float, rule_tokens: int, tree_depth:
         found.append(miner.fit(baskets.where(~is_long)).freqItemsets.select("items"))
     if long > from_long:
         miner = PrefixSpan(minSupport=(math.floor(from_long) + 0.5) / long, maxPatternLength=rule_tokens)
-        patterns = miner.findFrequentSequentialPatterns(baskets.where(is_long).select(F.array("items").alias("sequence")))
-        found.append(patterns.select(F.flatten("sequence").alias("items")))
-    return union_all(found).where(F.size("items") <= rule_tokens).select(F.sort_array("items").alias("tokens")).distinct()
+        sequences = baskets.where(is_long).select(F.array("items").alias("sequence"))
+        found.append(miner.findFrequentSequentialPatterns(sequences).select(F.flatten("sequence").alias("items")))
+    combinations = union_all(found).select(F.sort_array("items").alias("tokens"))
+    return combinations.where(F.size("tokens") <= rule_tokens).distinct()
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -171,5 +172,6 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     subset = F.filter("tokens", lambda _, place: F.getbit("mask", place) == 1)
     subsets = rules.select("*", masks).withColumn("subset", subset)
     general = rules.select(F.col("tokens").alias("subset"), "verdict", F.col("confidence").alias("general"))
-    redundant = join_parent(subsets, general, ["subset", "verdict"], "inner").where(F.col("general") >= F.col("confidence"))
+    compared = join_parent(subsets, general, ["subset", "verdict"], "inner")
+    redundant = compared.where(F.col("general") >= F.col("confidence"))
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")

@@ -50,7 +50,8 @@ def jaccard_groups(texts, size=5, threshold=0.8):
         for gram in sets[doc_id]:
             holders[gram].append(doc_id)
     overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    return groups(texts, [(a, b) for a, b in overlapping if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold])
+    pairs = [(a, b) for a, b in overlapping if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    return groups(texts, pairs)
 
 
 def is_finite(vector):

@@ -35,7 +35,7 @@ def test_word_order_and_skipped_context_are_learnt(frame):
 
 
 def test_counts_are_exact_for_odd_rows_and_tokens_outside_the_broadcast(frame):
-    training = [(None, "no id"), *enumerate([*ODD_TEXTS, " ".join(prose(1, 100_000))]), (50, "One two"), (50, "One two")]
+    training = [(None, "no id"), *enumerate([*ODD_TEXTS, " ".join(prose(1, 100_000))]), *[(50, "One two")] * 2]
     rows = [*training, (60, "ONE unseen ÜNÏCÖDÉ Ünïcödé")]
     unigrams = plain.Unigrams(text for _, text in training)
     scored = rows_of(score(frame(rows), train(frame(training), table_bits=3)))

@@ -15,7 +15,8 @@ SPARSE = "vec_id long, terms array<long>, weights array<long>"
 def sparse_vectors(seed, count, lowest):
     chance = random.Random(seed)
     return [
-        {term: chance.randint(lowest, 3) for term in chance.sample(range(25), chance.randrange(12))} for _ in range(count)
+        {term: chance.randint(lowest, 3) for term in chance.sample(range(25), chance.randrange(12))}
+        for _ in range(count)
     ]
 
 

@@ -25,7 +25,8 @@ def folder(tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     ids, texts, toxic = zip(*labelled_remarks())
     pq.write_table(pa.table({"doc_id": ids, "toxic": toxic}), path / "labels.parquet")
-    pq.write_table(pa.table({"doc_id": [*ids, *PLANTED], "text": [*texts, *PLANTED.values()]}), path / "documents.parquet")
+    documents = pa.table({"doc_id": [*ids, *PLANTED], "text": [*texts, *PLANTED.values()]})
+    pq.write_table(documents, path / "documents.parquet")
     return str(path)
 
 
@@ -45,12 +46,14 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_odd_rows(spark, frame, fol
     assert rows_of(clean) == rows_of(docs.where("NOT doc_id <=> 1000"))
     assert rows_of(distinct) == rows_of(clean.where("doc_id NOT IN (1002, 1003)").distinct())
     kept = odd | {1_001: PLANTED[1_001], 1_004: PLANTED[1_004], 1_005: " ".join(prose(4, 100))}
-    assert rows_of(trimmed, "doc_id", "text", "n_chars") == [(key, text, text and len(text) or None) for key, text in kept.items()]
+    expected = [(key, text, text and len(text) or None) for key, text in kept.items()]
+    assert rows_of(trimmed, "doc_id", "text", "n_chars") == expected
     assert {row.doc_id for row in packed.collect()} == kept.keys()
 
 
 def test_run_packs_what_all_stages_keep(spark, folder):
-    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(doc_id,) for doc_id in (*range(300), 1_001, 1_004, 1_005)]
+    packed = corpus_pipeline.run(spark, folder)
+    assert rows_of(packed, "doc_id") == [(doc_id,) for doc_id in (*range(300), 1_001, 1_004, 1_005)]
 
 
 def test_empty_table_passes_every_stage(spark, frame, folder, tmp_path):

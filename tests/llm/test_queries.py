@@ -83,7 +83,8 @@ def test_best_fit_packing(spark, corpus, corpus_texts):
 def test_rendezvous_sharding(spark, corpus, corpus_texts):
     placed = queries.rendezvous_sharding(spark, corpus).collect()
     contents = {doc_id: text.encode() for doc_id, text in corpus_texts.items()}
-    assert sorted(row[:4] for row in placed) == [(key, len(data) + 1, zlib.crc32(data), "key") for key, data in sorted(contents.items())]
+    expected = [(key, len(data) + 1, zlib.crc32(data), "key") for key, data in sorted(contents.items())]
+    assert sorted(row[:4] for row in placed) == expected
     assert all(row.grown_shard in (row.shard, 16) for row in placed)
     for shard in range(16):
         slots = sorted(row.slot for row in placed if row.shard == shard)

@@ -9,7 +9,8 @@ from tests.support import in_order, rows_of
 
 
 def moves(spark, before, after):
-    return Counter(rows_of(spark.range(20_000), shard_of(F.col("id"), before), shard_of(F.col("id").cast("int"), after)))
+    key = F.col("id")
+    return Counter(rows_of(spark.range(20_000), shard_of(key, before), shard_of(key.cast("int"), after)))
 
 
 def test_shards_fill_by_weight(spark):

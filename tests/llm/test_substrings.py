@@ -39,7 +39,9 @@ def assert_equals_brute_force(frame, texts, size, **tuning):
 @pytest.mark.parametrize("broadcast_bytes", [0, 5_000])
 def test_dense_overlaps_across_many_shards(frame, broadcast_bytes):
     chance = random.Random(broadcast_bytes)
-    texts = {chance.randrange(-(2**63), 2**63): " ".join(chance.choices("abc", k=chance.randrange(60))) for _ in range(150)}
+    texts = {
+        chance.randrange(-(2**63), 2**63): " ".join(chance.choices("abc", k=chance.randrange(60))) for _ in range(150)
+    }
     assert_equals_brute_force(frame, texts, 8, anchor_words=4, shard_words=60, broadcast_bytes=broadcast_bytes)
 
 
