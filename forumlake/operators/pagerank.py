@@ -7,6 +7,8 @@ much the present levels miss that equation.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,9 +18,13 @@ from pyspark.sql import functions as F
 from forumlake.operators.joins import join_parent, union_all
 from forumlake.sources.scratch import materialize, materialize_measured, release
 
+_Step = Callable[[DataFrame], DataFrame]
+
 _STEPS_PER_RESTART = 10
 # Successive residuals are nearly parallel, and this keeps their normal equations solvable.
 _RIDGE = 1e-13
+# A node's outgoing edges are dealt into lanes of about this weight, so that a hub's lie in many partitions.
+_LANE_WEIGHT = 100_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-7) -> DataFrame:
@@ -31,26 +37,45 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-7)
         edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
     ]
     nodes = materialize(_sum_by_node(ends))
-    senders = nodes.select(F.col("node").alias("source"), "out_weight")
-    share = damping * F.col("weight") / F.col("out_weight")
-    links = materialize(join_parent(edges, senders, "source", "inner").select("source", "target", share.alias("share")))
     state = nodes.select("node", F.lit(0.0).alias("level"), F.lit(1.0).alias("residual"))
-    while True:
-        state, figures = _improve(state, links)
-        if (figures["miss"] or 0) <= tolerance:
-            release(links)
-            scores = state.select("node", (F.col("level") / (figures["total"] or 1)).alias("score"))
-            return nodes.join(scores, "node")
-
-
-def _improve(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+    with _flow_along(edges, nodes, damping) as pass_on:
+        while True:
+            state, figures = _improve(state, pass_on)
+            if (figures["miss"] or 0) <= tolerance:
+                scores = state.select("node", (F.col("level") / (figures["total"] or 1)).alias("score"))
+                return nodes.join(scores, "node")
+
+
+@contextmanager
+def _flow_along(edges: DataFrame, nodes: DataFrame, damping: float) -> Iterator[_Step]:
+    """A step that passes each node's ``residual`` on. The edges are partitioned once, and only residuals move."""
+    lanes = F.ceil(F.col("out_weight") / _LANE_WEIGHT).alias("lanes")
+    senders = nodes.select(F.col("node").alias("source"), "out_weight", lanes)
+    hubs = materialize(senders.where(F.col("lanes") > 1))
+    share, lane = damping * F.col("weight") / F.col("out_weight"), F.pmod(F.xxhash64("target"), F.col("lanes"))
+    links = join_parent(edges, senders, "source", "inner").select("source", "target", share, lane)
+    links = links.toDF("source", "target", "share", "lane").repartition("source", "lane")
+    links = links.sortWithinPartitions("source", "lane").persist()
+
+    def pass_on(residuals: DataFrame) -> DataFrame:
+        offered = residuals.withColumnRenamed("node", "source").join(hubs, "source", "left")
+        offered = offered.withColumn("lane", F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
+        sent = links.join(offered, ["source", "lane"])
+        return sent.groupBy("target").agg(F.sum(F.col("residual") * F.col("share"))).toDF("node", "residual")
+
+    try:
+        yield pass_on
+    finally:
+        links.unpersist()
+        release(hubs)
+
+
+def _improve(state: DataFrame, pass_on: _Step) -> tuple[DataFrame, dict[str, float | None]]:
     """Replace the state by the best blend of several plain steps. Also gives its ``total`` and worst ``miss``."""
     names = [f"residual_{step}" for step in range(_STEPS_PER_RESTART + 1)]
     residuals = [state.select("node", "residual")]
     while len(residuals) < len(names):
-        sent = join_parent(links, residuals[-1].withColumnRenamed("node", "source"), "source", "inner")
-        received = sent.groupBy("target").agg(F.sum(F.col("residual") * F.col("share")))
-        residuals.append(materialize(received.toDF("node", "residual")))
+        residuals.append(materialize(pass_on(residuals[-1])))
     parts = [state.select("node", "level"), *[part.toDF("node", name) for part, name in zip(residuals, names)]]
     steps = _sum_by_node(parts).withColumn("scale", F.greatest(sum(map(F.col, names), F.col("level")), F.lit(1.0)))
     # In this weighting every plain step shrinks the residual, and the best blend does at least as well.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from forumlake.analytics import queries
-from forumlake.operators import graph
+from forumlake.operators import graph, pagerank
 from forumlake.schema import MESSAGES, TOPICS
 from forumlake.sources import files
 from forumlake.sources.scratch import shared_folder
@@ -46,7 +46,8 @@ def assert_exact_page_rank(spark, folder):
     assert sum(scores) == pytest.approx(1, abs=1e-12)
 
 
-def test_influence_solves_the_rank_equations(spark, data_dir):
+def test_influence_solves_the_rank_equations_with_hubs_split(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(pagerank, "_LANE_WEIGHT", 20)
     assert_exact_page_rank(spark, str(data_dir / "sf0.01"))
 
 
