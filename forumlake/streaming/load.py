@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.events import is_action
 from forumlake.functions.text import name_key
 from forumlake.operators.joins import within_range
 from forumlake.operators.judgement import LOG_ROW_COLUMNS, EarlierBatches, Judgement
@@ -18,6 +19,7 @@ from forumlake.plans.deletes import remove_topics
 from forumlake.plans.load import QUARANTINED_REQUESTS, add_entities, add_log
 from forumlake.schema import DATA_TABLES, FLAG, LOG_CODES, LONG, REQUESTS, TEXT, Table, columns
 from forumlake.sources.dataset import Change, Dataset, read_parquet
+from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import write_step
 from forumlake.sources.summaries import Summary
 from forumlake.streaming.batches import publish_batches
@@ -58,7 +60,8 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
     if last_seq is None:
         return
     requests = arrived.where(is_next)
-    judgement = Judgement(requests, dataset.forum(), dataset.next_ids, _recall(dataset, requests) if resumes else None)
+    earlier = _recall(dataset, requests) if resumes else None
+    judgement = Judgement(requests, _narrowed(dataset.forum(), requests), dataset.next_ids, earlier)
     deleted = judgement.topics.where(~F.col("is_new") & F.col("deleted_seq").isNotNull())
     remove_topics(change, deleted.select(F.col("id").alias("topic_id")))
     add_entities(change, judgement)
@@ -74,6 +77,13 @@ def _never_seen(dataset: Dataset, overtaken: DataFrame) -> DataFrame:
     return unseen.withColumn("problem", F.lit("out_of_order"))
 
 
+def _narrowed(forum: Forum, requests: DataFrame) -> Forum:
+    """The forum with only the users whose names the batch asks for, so that the others are not shuffled for it."""
+    asked = requests.where(is_action("registration")).select(name_key("user_name").alias("asked")).distinct()
+    users = forum.users.join(asked, name_key("name") == F.col("asked"), "left_semi")
+    return Forum(lambda table: users if table is USERS else forum[table])
+
+
 def _recall(dataset: Dataset, requests: DataFrame) -> EarlierBatches:
     """The kept state that the batch mentions."""
     return EarlierBatches(
