@@ -17,7 +17,7 @@ from forumlake.operators.judgement import LOG_ROW_COLUMNS, EarlierBatches, Judge
 from forumlake.operators.lookups import decode_lookups
 from forumlake.plans.deletes import remove_topics
 from forumlake.plans.load import QUARANTINED_REQUESTS, add_entities, add_log
-from forumlake.schema import DATA_TABLES, FLAG, LOG_CODES, LONG, REQUESTS, TEXT, Table, columns
+from forumlake.schema import DATA_TABLES, FLAG, LOG_CODES, LONG, REQUESTS, TEXT, USERS, Table, columns
 from forumlake.sources.dataset import Change, Dataset, read_parquet
 from forumlake.sources.forum import Forum
 from forumlake.sources.scratch import write_step
