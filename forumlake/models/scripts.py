@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from forumlake.operators.sequences import following, previous, with_running
 from forumlake.operators.sessions import SESSION_GAP
 from forumlake.schema import ACTION_TYPE, GATEWAY_LOG, LOOKUP_SEEDS
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize
+from forumlake.sources.scratch import materialize, write_step
 
 HUMAN = "human"
 
@@ -39,7 +39,9 @@ def classify_accounts(forum: Forum, gateway_log: DataFrame, reviews: DataFrame,
     if not examples.isEmpty():
         indexer = StringIndexer(inputCol="verdict", outputCol="label").fit(examples)
         forest = RandomForestClassifier(numTrees=50, maxDepth=10, featureSubsetStrategy="onethird", seed=0)
-        accounts = forest.fit(indexer.transform(examples)).transform(accounts)
+        # A fresh model's training summary holds the session, which cannot be sent to tasks; a loaded one has none.
+        saved = write_step(accounts.sparkSession, forest.fit(indexer.transform(examples)).save)
+        accounts = RandomForestClassificationModel.load(saved).transform(accounts)
         kinds, chances = list(indexer.labels), vector_to_array(F.col("probability"))
     chance_of = F.map_from_arrays(F.lit(kinds), F.col("chances"))
     return accounts.withColumn("chances", chances).select(
