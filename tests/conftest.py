@@ -6,9 +6,14 @@ import pytest
 from forumlake.operators.slices import MIN_SLICE_ROWS_SETTING
 from forumlake.session import build_session
 from tests.awkward import awkward_tables
+from tests.parallel import run_in_workers
 from tests.support import write_tables
 
 
+def pytest_runtestloop(session):
+    return run_in_workers(session)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
