@@ -53,7 +53,8 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_odd_rows(spark, frame, fol
 
 def test_run_packs_what_all_stages_keep(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
-    assert rows_of(packed, "doc_id") == [(doc_id,) for doc_id in (*range(300), 1_001, 1_004, 1_005)]
+    clean = [doc_id for doc_id, _, toxic in labelled_remarks() if not toxic]
+    assert rows_of(packed, "doc_id") == [(doc_id,) for doc_id in (*clean, 1_001, 1_004, 1_005)]
 
 
 def test_empty_table_passes_every_stage(spark, frame, folder, tmp_path):
