@@ -97,6 +97,9 @@ class PieceCodec:
         if len(self._byte_ids) < 256:
             raise ValueError("The model has no byte fallback")
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._is_silent = np.array([not surface for surface in surfaces])
+        self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in surfaces])
+        self._invalid_byte = surfaces.index(b"\xff")
         self._table = PrefixTable(scores)
         self._encoder = ChunkEncoder(~joinable, lambda chunks: map(self._encode_chunk, chunks))
 
@@ -109,6 +112,8 @@ class PieceCodec:
         """The texts, without the space that encoding put before them."""
         is_known = (ids.values >= 0) & (ids.values < len(self._surfaces))
         numbers = np.where(is_known, ids.values, self._unknown).astype(np.int32)
+        # The bytes of one character do not join across a control token.
+        numbers[1:][self._is_silent[numbers[:-1]] & self._continues[numbers[1:]]] = self._invalid_byte
         surfaces = self._surfaces.take(numbers)
         texts = concatenated(surfaces, ids.offsets)
         first_shown = np.searchsorted(offsets_of(text_bytes(surfaces).sizes), texts.offsets[:-1], "right") - 1

@@ -3,7 +3,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -50,6 +50,7 @@ def test_encoding_equals_the_library(codec, library, texts):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 35, 28705]), max_size=8), min_size=1, max_size=4))
+@example([[197, 1, 131], [197, 131]])
 def test_decoding_any_ids_equals_the_library(codec, library, ids):
     assert codec.decode(Lists.from_arrow(pa.array(ids, pa.list_(pa.int32())))) == [library.decode(own) for own in ids]
 
