@@ -17,9 +17,11 @@ VISIT, REGISTER, LOGIN, LOGOUT, CREATE, VIEW, DELETE, WRITE = range(1, 9)
 TOPIC, MESSAGE = 1, 2
 SUCCESS, ERROR = 1, 2
 
-# The one Spark type that a result may use for each DuckDB type: every whole number is a bigint.
+# The Spark type that a result must have for each DuckDB type.
 RESULT_TYPES = {
-    **dict.fromkeys(("INTEGER", "BIGINT", "HUGEINT"), "bigint"),
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
     "DOUBLE": "double",
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
