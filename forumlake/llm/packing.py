@@ -6,7 +6,6 @@ import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from forumlake.llm.chunks import CHUNKED_SLICE_BYTES, ChunkEncoder
 from forumlake.llm.inputs import valid_text
 from forumlake.llm.packing_plan import Pattern, plan_sequences
 from forumlake.llm.words import is_space
-from forumlake.llm.workers import Columns, map_slices
+from forumlake.llm.workers import Columns, built_once, map_slices
 from forumlake.operators.sequences import Sequences
 from forumlake.sources.scratch import materialize
 
@@ -41,7 +40,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: Path, capacity: int = 2048,
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def compute(rows: pa.RecordBatch) -> Columns:
-        tokens = _load(definition.value).encode(rows["text"])
+        tokens = built_once(definition, ByteLevelEncoder).encode(rows["text"])
         ids, sizes = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4"), tokens.sizes + 1
         counts = -(-sizes // capacity)
         row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
@@ -124,11 +123,6 @@ class ByteLevelEncoder:
                 yield array("i", encoding.ids).tobytes()
 
 
-@lru_cache(1)
-def _load(definition: str) -> ByteLevelEncoder:
-    return ByteLevelEncoder(definition)
-
-
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
     """The pairs of bytes between which a text can be cut without changing its tokens.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import codecs
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from forumlake.llm.chunks import CHUNKED_SLICE_BYTES, ChunkEncoder
 from forumlake.llm.inputs import valid_text
 from forumlake.llm.prefix_table import PrefixTable
 from forumlake.llm.words import as_binary, concatenated, text_bytes
-from forumlake.llm.workers import Columns, map_slices
+from forumlake.llm.workers import Columns, built_once, map_slices
 
 # How SentencePiece writes a space inside a piece, and the unknown token inside a text.
 _SPACE_MARK = "▁"
@@ -39,7 +38,7 @@ def encode(documents: DataFrame, model_file: Path) -> DataFrame:
     model = _broadcast_model(documents, model_file)
 
     def compute(rows: pa.RecordBatch) -> Columns:
-        return rows["doc_id"], _load(model.value).encode(rows["text"]).to_arrow()
+        return rows["doc_id"], built_once(model, PieceCodec).encode(rows["text"]).to_arrow()
 
     texts = documents.select("doc_id", valid_text())
     return map_slices(texts, compute, "doc_id long, ids array<int>", CHUNKED_SLICE_BYTES)
@@ -50,7 +49,7 @@ def decode(encoded: DataFrame, model_file: Path) -> DataFrame:
     model = _broadcast_model(encoded, model_file)
 
     def compute(rows: pa.RecordBatch) -> Columns:
-        return rows["doc_id"], _load(model.value).decode(Lists.from_arrow(rows["ids"]))
+        return rows["doc_id"], built_once(model, PieceCodec).decode(Lists.from_arrow(rows["ids"]))
 
     return map_slices(encoded.select("doc_id", "ids"), compute, "doc_id long, text string")
 
@@ -60,7 +59,7 @@ def round_trip(documents: DataFrame, model_file: Path) -> DataFrame:
     model = _broadcast_model(documents, model_file)
 
     def compute(rows: pa.RecordBatch) -> Columns:
-        codec = _load(model.value)
+        codec = built_once(model, PieceCodec)
         ids = codec.encode(rows["text"])
         return rows["doc_id"], ids.to_arrow(), codec.decode(ids)
 
@@ -129,11 +128,6 @@ class PieceCodec:
         return b"".join(self._byte_ids[byte] for byte in character.encode())
 
 
-@lru_cache(1)
-def _load(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def _broadcast_model(rows: DataFrame, model_file: Path) -> Broadcast[bytes]:
     """Raises ``ValueError`` for a model that changes more of a text than its spaces."""
     model = Path(model_file).read_bytes()

@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
-from weakref import WeakSet
+from typing import TypeVar
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,11 +25,16 @@ from forumlake.sources import files
 from forumlake.sources.scratch import write_step
 
 Columns = Sequence[pa.Array | np.ndarray | list]
+_Source = TypeVar("_Source")
+_Built = TypeVar("_Built")
 
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 512
+# Spark's default of 64 MB is held several times over, on both sides of every Python worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _PACKAGE = __name__.partition(".")[0]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_built: WeakKeyDictionary[Broadcast, object] = WeakKeyDictionary()
 
 
 def map_slices(
@@ -98,6 +104,13 @@ def map_group_pairs(
     return groups[0].cogroup(groups[1]).applyInArrow(run, schema)
 
 
+def built_once(source: Broadcast[_Source], build: Callable[[_Source], _Built]) -> _Built:
+    """What ``build`` makes of a broadcast. A worker keeps it for as long as its tasks use that broadcast."""
+    if source not in _built:
+        _built[source] = build(source.value)
+    return _built[source]
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, _ROW_BYTES)
     if "text" in batch.schema.names:
@@ -116,6 +129,8 @@ def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
