@@ -98,10 +98,11 @@ class CrossPolytope:
         lists = Lists.of_sizes(buckets.ravel().view(np.int64), is_usable * buckets.shape[1])
         return Signatures(digests, np.full(len(items), self._width), lists)
 
-    def verify(self, left: pa.Table, right: pa.Table) -> np.ndarray:
+    def verify(self, left: pa.Table, right: pa.Table, reach: float = 1) -> np.ndarray:
         first, second = (self._padded(side["vector"].combine_chunks()) for side in (left, right))
         cosines = first @ second.T / np.outer(np.linalg.norm(first, axis=1), np.linalg.norm(second, axis=1))
-        return (cosines >= self._threshold) & np.equal.outer(to_numpy(left["group"]), to_numpy(right["group"]))
+        lowest = self._threshold if reach == 1 else math.cos(reach * math.acos(self._threshold))
+        return (cosines >= lowest) & np.equal.outer(to_numpy(left["group"]), to_numpy(right["group"]))
 
     def _padded(self, vectors: pa.Array) -> np.ndarray:
         """One row per vector, scaled by a power of two, which is exact and keeps squares in range."""

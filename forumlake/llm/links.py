@@ -2,16 +2,21 @@
 
 1. Identical items are collapsed into one representative with a count.
 2. Representatives are shuffled on their buckets. Those that share none are done.
-3. The others are dealt into *blocks* of bounded size, bucket mates together as far as possible.
-4. Two blocks that share a bucket form a *tile*, to which only the items in those buckets are sent.
-   Every candidate pair lies in exactly one tile, however many buckets it shares.
+3. Each of the others follows a *leader*, the smallest id among its bucket mates. Where followers are
+   many, those within half the linking distance of the leader are its *core*. By the triangle
+   inequality they are all linked with each other, so their links are counted and not compared.
+4. Followers are dealt into *blocks* of bounded size. Two blocks that share a bucket, but no core, form
+   a *tile*, to which only the items in those buckets are sent. Every remaining candidate pair lies in
+   exactly one tile, however many buckets it shares.
 5. A tile verifies its pairs at once, and returns a link count and one spanning edge per item.
 
-An oversized bucket becomes many tiles, so nothing is capped and no task holds more than two blocks.
+Work grows in proportion to a group of exact or close copies. A large group that is spread around the
+threshold becomes many tiles, so nothing is capped and no task holds more than two blocks at a time.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -23,14 +28,17 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.measures import row_count, zero_fill
 from forumlake.llm.arrays import Lists, to_numpy
-from forumlake.llm.workers import Columns, map_groups, map_slices
+from forumlake.llm.workers import Columns, map_group_pairs, map_groups, map_slices
 from forumlake.operators.graph import connected_components
 from forumlake.operators.joins import join_parent
-from forumlake.sources.scratch import materialize, release, short_lived_shuffles
+from forumlake.sources.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 # The smallest share of a block that an item takes, which bounds the items in a block and so a tile's pairs.
 _MIN_ITEM_SIZE = 512
 BLOCK_SIZE = 512 * _MIN_ITEM_SIZE
+_MAX_SHRINKING = 8
+# Just under a half, so that rounding cannot link a pair that is too far apart.
+_CORE_REACH = 0.4999
 
 
 class Signatures(NamedTuple):
@@ -47,12 +55,12 @@ class Signatures(NamedTuple):
 class Similarity(Protocol):
     def sign(self, items: pa.RecordBatch) -> Signatures: ...
 
-    def verify(self, left: pa.Table, right: pa.Table) -> np.ndarray:
-        """Whether each item on the left is similar to each on the right."""
+    def verify(self, left: pa.Table, right: pa.Table, reach: float = 1) -> np.ndarray:
+        """Whether each item on the left is within this share of the linking distance, a metric, of each right one."""
 
 
 def link_groups(items: DataFrame, similarity: Similarity, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each unique ``id``: its ``n_links`` to other items, and the smallest id that links reach, ``component_id``."""
+    """Each unique ``id`` with its ``n_links``, and the smallest id that links reach as its ``component_id``."""
 
     def sign(rows: pa.RecordBatch) -> Columns:
         digests, sizes, buckets = similarity.sign(rows)
@@ -62,12 +70,12 @@ def link_groups(items: DataFrame, similarity: Similarity, block_size: int = BLOC
         signed = materialize(map_slices(items, sign, "id long, digest binary, size long, buckets array<long>"))
         equal = signed.where(F.col("digest").isNotNull()).groupBy("digest")
         distinct = materialize(equal.agg(F.min("id").alias("id"), row_count().alias("copies")))
-        cells = _cells(signed.join(distinct, "id", "left_semi"), block_size)
-        visitors = _visits(cells).join(distinct.drop("digest"), "id").join(items, "id")
-        verify = partial(_verify_tile, similarity)
-        linked = materialize(map_groups(visitors, ["low", "high"], verify, "id long, links long, root long"))
-        release(cells)
-        edges = linked.where(F.col("id") != F.col("root")).select(F.col("id").alias("source"), F.col("root").alias("target"))
+        sharing = materialize(_shared_buckets(signed.join(distinct, "id", "left_semi")))
+        followers = sharing.groupBy("id").agg(F.min("leader").alias("leader"), F.max("size").alias("size"))
+        followers = materialize(followers.join(distinct.drop("digest"), "id").join(items, "id"))
+        linked = _links(followers, sharing, similarity, block_size)
+        release(sharing, followers)
+        edges = linked.where(F.col("id") != F.col("root")).select("id", "root").toDF("source", "target")
         labels = materialize(connected_components(edges).toDF("id", "label"))
     components = join_parent(labels, labels.groupBy("label").agg(F.min("id").alias("smallest")), "label")
     degrees = linked.groupBy("id").agg(F.sum("links").alias("links"))
@@ -79,26 +87,59 @@ def link_groups(items: DataFrame, similarity: Similarity, block_size: int = BLOC
     )
 
 
-def _cells(representatives: DataFrame, block_size: int) -> DataFrame:
-    """The ``ids`` that each ``block`` has in each ``bucket`` of more than one item.
-
-    Items are blocked by the smallest id with which they share a bucket.
-    """
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``bucket`` that it shares, and the smallest id there as ``leader``."""
     members = representatives.select("id", "size", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), row_count().alias("members"))
-    sharing = materialize(join_parent(members, buckets.where(F.col("members") > 1).drop("members"), "bucket", "inner"))
-    homes = sharing.groupBy("id").agg(F.min("leader").alias("leader"), F.max("size").alias("size"))
-    loads = homes.groupBy("leader").agg(F.ceil(F.sum("size") / block_size).alias("parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("parts")))
-    blocks = join_parent(homes, loads, "leader").select("id", block.alias("block"))
-    cells = materialize(sharing.join(blocks, "id").groupBy("bucket", "block").agg(F.collect_list("id").alias("ids")))
-    release(sharing)
-    return cells
+    return join_parent(members, buckets.where(F.col("members") > 1).drop("members"), "bucket", "inner")
+
+
+def _links(followers: DataFrame, sharing: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """An ``id``'s number of ``links`` in each core or tile, and the smallest id that it reaches there, ``root``."""
+    loads, figures = materialize_measured(
+        followers.groupBy("leader").agg(F.sum("size").alias("load")), pairs=F.sum(F.col("load") ** 2 / 2)
+    )
+    # Smaller blocks are sent to more tiles, so they are used only as far as tasks would be left without one.
+    tasks = int(followers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_size = min(max(math.sqrt((figures["pairs"] or 0) / tasks), block_size / _MAX_SHRINKING), block_size)
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / block_size))
+    crowds = join_parent(followers, loads.where(F.col("load") > block_size), "leader", "inner").withColumn("part", part)
+    cores = materialize(_cores(crowds, followers, similarity))
+    blocks = join_parent(followers, loads, "leader").join(cores.select("id", "core"), "id", "left")
+    blocks = blocks.select("id", "core", F.xxhash64("leader", F.isnull("core"), part).alias("block"))
+    cells = sharing.join(blocks, "id").groupBy("bucket", "core", "block").agg(F.collect_list("id").alias("ids"))
+    cells = materialize(cells)
+    visitors, verify = _visits(cells).join(followers, "id"), partial(_verify_tile, similarity)
+    verified = map_groups(visitors, ["low", "high"], verify, "id long, links long, root long")
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("members"), F.min("id").alias("root"))
+    counted = join_parent(cores, sizes, "core").select("id", F.col("members") - F.col("copies"), "root")
+    linked = materialize(verified.union(counted))
+    release(loads, cores, cells)
+    return linked
+
+
+def _cores(crowds: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``id`` and ``copies`` of each member of a ``core``, which is named after its leader."""
+
+    def close_followers(part: pa.Table, leader: pa.Table) -> Columns:
+        close = part.filter(similarity.verify(part, leader, _CORE_REACH)[:, 0])
+        return [to_numpy(close[name]) for name in ("id", "copies", "leader")]
+
+    parts = crowds.select("leader", "part").distinct()
+    leaders = join_parent(parts, items.withColumn("leader", F.col("id")), "leader", "inner")
+    return map_group_pairs(crowds, leaders, ["leader", "part"], close_followers, "id long, copies long, core long")
 
 
 def _visits(cells: DataFrame) -> DataFrame:
-    """Each ``id`` once for every tile, named by its ``low`` and ``high`` block, in which it has a candidate."""
-    met = join_parent(cells, cells.select("bucket", F.col("block").alias("other")), "bucket", "inner")
+    """Each ``id`` once for every tile, named by its ``low`` and ``high`` block, in which it has a candidate.
+
+    A cell has the ``ids`` of one block in one bucket. It meets the bucket's cores before their blocks,
+    so that the blocks of one core are never paired.
+    """
+    camp = F.xxhash64("core")
+    others = cells.select("bucket", camp.alias("camp"), F.col("block").alias("other"))
+    facing = join_parent(cells, others.drop("other").distinct(), "bucket", "inner")
+    met = join_parent(facing.where(F.isnull("core") | (camp != F.col("camp"))), others, ["bucket", "camp"], "inner")
     met = met.where((F.col("block") != F.col("other")) | (F.size("ids") > 1))
     sides = met.groupBy("block", "other").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
     return sides.select(

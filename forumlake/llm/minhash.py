@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from hashlib import blake2b
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.arrays import GOLDEN, Lists, mix, offsets_of, ranges, run_offsets
+from forumlake.llm.arrays import GOLDEN, Lists, mix, offsets_of, run_offsets
 from forumlake.llm.inputs import one_row_per_id
 from forumlake.llm.links import BLOCK_SIZE, Signatures, link_groups
 from forumlake.llm.words import Words
@@ -75,14 +76,15 @@ class MinHash:
             blake2b(grams.values[start:end], digest_size=16).digest() if end > start else None
             for start, end in pairwise(grams.offsets)
         ]
-        return Signatures(digests, grams.sizes, Lists.of_sizes(buckets.ravel().view(np.int64), has_grams * buckets.shape[1]))
+        lists = Lists.of_sizes(buckets.ravel().view(np.int64), has_grams * buckets.shape[1])
+        return Signatures(digests, grams.sizes, lists)
 
-    def verify(self, left: pa.Table, right: pa.Table) -> np.ndarray:
+    def verify(self, left: pa.Table, right: pa.Table, reach: float = 1) -> np.ndarray:
         first = _postings(self._grams(left["text"].combine_chunks()))
         second = first if right is left else _postings(self._grams(right["text"].combine_chunks()))
         shared = _shared_grams(first, second, (len(left), len(right)))
-        sizes = (np.bincount(holders.values, minlength=len(side)) for (_, holders), side in ((first, left), (second, right)))
-        return shared / (np.add.outer(*sizes) - shared) >= self._threshold
+        union = np.add.outer(np.bincount(first.holders.values), np.bincount(second.holders.values)) - shared
+        return shared / union >= self._threshold + (1 - reach) * (1 - self._threshold)
 
     def _grams(self, texts: pa.Array) -> Lists:
         words = Words(texts)
@@ -94,19 +96,25 @@ class MinHash:
         return Lists.of_sizes(values, grams.sizes + is_short)
 
 
-def _postings(grams: Lists) -> tuple[np.ndarray, Lists]:
+class _Postings(NamedTuple):
     """The distinct n-grams in order, and the texts that hold each."""
+
+    grams: np.ndarray
+    holders: Lists
+
+
+def _postings(grams: Lists) -> _Postings:
     order = np.argsort(grams.values, kind="stable")
     values, owners = grams.values[order], grams.owners[order]
     once = run_offsets(values, owners)[:-1]
     offsets = run_offsets(values[once])
-    return values[once][offsets[:-1]], Lists(owners[once], offsets)
+    return _Postings(values[once][offsets[:-1]], Lists(owners[once], offsets))
 
 
-def _shared_grams(first: tuple[np.ndarray, Lists], second: tuple[np.ndarray, Lists], shape: tuple[int, int]) -> np.ndarray:
+def _shared_grams(first: _Postings, second: _Postings, shape: tuple[int, int]) -> np.ndarray:
     """How many n-grams each two texts share: common n-grams by a matrix product, rare ones pair by pair."""
-    _, in_first, in_second = np.intersect1d(first[0], second[0], assume_unique=True, return_indices=True)
-    left, right = first[1].take(in_first), second[1].take(in_second)
+    _, in_first, in_second = np.intersect1d(first.grams, second.grams, assume_unique=True, return_indices=True)
+    left, right = first.holders.take(in_first), second.holders.take(in_second)
     pairs, shared = left.sizes * right.sizes, np.zeros(shape)
     is_common = pairs * _CELLS_PER_PAIR > shared.size
     common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)

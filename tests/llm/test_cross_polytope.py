@@ -20,7 +20,7 @@ def test_fast_transform_equals_the_hadamard_matrix():
 def test_clusters_around_the_threshold_equal_brute_force(frame):
     chance = np.random.default_rng(1)
     centres = chance.standard_normal((60, 48))[np.minimum(chance.integers(90, size=700), 59)]
-    vectors = centres + chance.standard_normal(centres.shape) * chance.choice([0, 0.13, 0.16], (700, 1))
+    vectors = centres + chance.standard_normal(centres.shape) * chance.choice([0, 0.05, 0.13, 0.16], (700, 1))
     rows = [(vec_id, vector, vec_id % 2) for vec_id, vector in enumerate(vectors.tolist())]
     expected = plain.cosine_groups(rows)
     assert sum(links for links, _ in expected.values()) > 10_000

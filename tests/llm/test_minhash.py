@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from forumlake.llm import links
 from forumlake.llm.minhash import MinHash, choose_banding, jaccard_groups
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, prose
@@ -41,9 +42,19 @@ def test_large_group_of_near_copies_is_counted_exactly_across_blocks(frame):
     assert groups_of(frame(texts.items()), block_size=30_000) == plain.jaccard_groups(texts)
 
 
+def test_close_copies_are_compared_only_with_the_documents_around_them(frame, monkeypatch):
+    page, visits, seen = prose(1, 200), links._visits, []
+    monkeypatch.setattr(links, "_visits", lambda cells: seen.append(visits(cells).count()) or visits(cells))
+    texts = [" ".join([*page, f"stamp{copy}"]) for copy in range(3_000)] + [" ".join(page[:170]), " ".join(page[:150])]
+    found = groups_of(frame(enumerate([*texts, texts[5]])), block_size=20_000)
+    assert [found.pop(doc_id) for doc_id in (3_000, 3_001)] == [(3_002, 0), (1, 0)]
+    assert set(found.values()) == {(3_001, 0)} and seen[0] < 3 * len(texts)
+
+
 def test_threshold_odd_texts_and_repeated_rows(frame):
     base, long = prose(1, 104), prose(2, 200_000)
-    texts = dict(enumerate([*map(" ".join, [base, base[:84], base[21:], long, long[500:]]), *ODD_TEXTS * 2, "two\nwords"]))
+    wordings = [base, base[:84], base[21:], long, long[500:]]
+    texts = dict(enumerate([*map(" ".join, wordings), *ODD_TEXTS * 2, "two\nwords"]))
     found = groups_of(frame([*texts.items(), (0, texts[0]), (None, texts[0])]))
     assert found == plain.jaccard_groups(texts)
     assert [found[doc_id] for doc_id in range(6)] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (0, 5)]
