@@ -22,8 +22,11 @@ _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
 _short_lived_block: ContextVar[ExitStack | None] = ContextVar("short_lived_block", default=None)
+_step_files: ContextVar[int | None] = ContextVar("step_files", default=None)
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCING_SETTINGS = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+_ROWS_PER_FILE = 100_000
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -66,11 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table lets later
     steps read single columns and tells Spark its true size when it chooses how to join.
     """
-    spark = rows.sparkSession
-    folder = write_step(spark, rows.write.parquet)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    _step_folders[stored] = folder
-    return stored
+    return _store(_gathered(rows))
 
 
 def release(*tables: DataFrame) -> None:
@@ -84,9 +83,8 @@ def release(*tables: DataFrame) -> None:
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows, and compute aggregates over all of them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    observation, figures = Observation(), [value.alias(name) for name, value in aggregates.items()]
+    return _store(_gathered(rows).observe(observation, *figures)), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -113,9 +111,36 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
 
 
+@contextmanager
+def few_files_per_step(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Keep steps of about so many rows from writing one tiny file for each shuffle partition.
+
+    Adaptive execution sees to that itself unless it is told not to coalesce partitions.
+    """
+    wanted = max(rows // _ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+    coalesces = all(spark.conf.get(name) == "true" for name in _COALESCING_SETTINGS)
+    is_needed = not coalesces and wanted < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    earlier = _step_files.set(wanted if is_needed else None)
+    try:
+        yield
+    finally:
+        _step_files.reset(earlier)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Submit one Spark job per item at once, so that small tables do not leave the cluster waiting."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inherit(job), item) for item in items]
     return [outcome.result() for outcome in running]
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.repartition(count) if (count := _step_files.get()) else rows
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    folder = write_step(rows.sparkSession, rows.write.parquet)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored

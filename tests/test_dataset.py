@@ -11,7 +11,7 @@ from forumlake.plans.lifecycle import adopt_tables, compact_tables, init_dataset
 from forumlake.schema import ACTIVITY_LOG, LONG, STORED_TABLES, TOPICS, USERS, Table, columns
 from forumlake.sources import files
 from forumlake.sources.dataset import Dataset
-from forumlake.sources.scratch import materialize, shared_folder, short_lived_steps
+from forumlake.sources.scratch import few_files_per_step, materialize, shared_folder, short_lived_steps
 from forumlake.sources.summaries import Summary
 from forumlake.sources.tables import open_forum
 from tests.golden import FORUM
@@ -160,6 +160,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_small_steps_write_few_files_even_without_coalescing(spark, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 5 * cores})
+    with few_files_per_step(spark, 1_000):
+        stored = materialize(spark.range(1_000).groupBy(F.hash("id").alias("key")).count())
+    assert stored.count() == 1_000 and len(stored.inputFiles()) <= cores
+
+
 def test_only_short_lived_steps_are_removed_early(spark):
     (lasting,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     with short_lived_steps():
