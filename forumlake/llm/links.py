@@ -31,7 +31,14 @@ from forumlake.llm.arrays import Lists, to_numpy
 from forumlake.llm.workers import Columns, map_group_pairs, map_groups, map_slices
 from forumlake.operators.graph import connected_components
 from forumlake.operators.joins import join_parent
-from forumlake.sources.scratch import materialize, materialize_measured, release, short_lived_shuffles
+from forumlake.sources.scratch import (
+    few_files_per_step,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+    short_lived_shuffles,
+)
 
 # The smallest share of a block that an item takes, which bounds the items in a block and so a tile's pairs.
 _MIN_ITEM_SIZE = 512
@@ -39,6 +46,7 @@ BLOCK_SIZE = 512 * _MIN_ITEM_SIZE
 _MAX_SHRINKING = 8
 # Just under a half, so that rounding cannot link a pair that is too far apart.
 _CORE_REACH = 0.4999
+_SIGNED_SCHEMA = "id long, digest binary, size long, buckets array<long>"
 
 
 class Signatures(NamedTuple):
@@ -66,8 +74,8 @@ def link_groups(items: DataFrame, similarity: Similarity, block_size: int = BLOC
         digests, sizes, buckets = similarity.sign(rows)
         return rows["id"], digests, sizes.clip(min=_MIN_ITEM_SIZE), buckets.to_arrow()
 
-    with short_lived_shuffles(items.sparkSession):
-        signed = materialize(map_slices(items, sign, "id long, digest binary, size long, buckets array<long>"))
+    signed, total = materialize_counted(map_slices(items, sign, _SIGNED_SCHEMA))
+    with short_lived_shuffles(items.sparkSession), few_files_per_step(items.sparkSession, total):
         equal = signed.where(F.col("digest").isNotNull()).groupBy("digest")
         distinct = materialize(equal.agg(F.min("id").alias("id"), row_count().alias("copies")))
         sharing = materialize(_shared_buckets(signed.join(distinct, "id", "left_semi")))
@@ -107,8 +115,8 @@ def _links(followers: DataFrame, sharing: DataFrame, similarity: Similarity, blo
     cores = materialize(_cores(crowds, followers, similarity))
     blocks = join_parent(followers, loads, "leader").join(cores.select("id", "core"), "id", "left")
     blocks = blocks.select("id", "core", F.xxhash64("leader", F.isnull("core"), part).alias("block"))
-    cells = sharing.join(blocks, "id").groupBy("bucket", "core", "block").agg(F.collect_list("id").alias("ids"))
-    cells = materialize(cells)
+    ids = F.sort_array(F.collect_list("id")).alias("ids")
+    cells = materialize(sharing.join(blocks, "id").groupBy("bucket", "core", "block").agg(ids))
     visitors, verify = _visits(cells).join(followers, "id"), partial(_verify_tile, similarity)
     verified = map_groups(visitors, ["low", "high"], verify, "id long, links long, root long")
     sizes = cores.groupBy("core").agg(F.sum("copies").alias("members"), F.min("id").alias("root"))
