@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from forumlake.llm.arrays import ranges
+from forumlake.llm.arrays import Lists, offsets_of, ranges, to_numpy
 from forumlake.llm.chunks import CHUNKED_SLICE_BYTES, ChunkEncoder
 from forumlake.llm.inputs import valid_text
 from forumlake.llm.packing_plan import Pattern, plan_sequences
-from forumlake.llm.words import is_space
+from forumlake.llm.words import as_binary, is_space, text_bytes
 from forumlake.llm.workers import Columns, built_once, map_slices
 from forumlake.operators.sequences import Sequences
 from forumlake.sources.scratch import materialize
 
 # The bytes in which a white-space character can end in UTF-8; Unicode has none beyond U+3000.
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+_CHUNKS_PER_CALL = 64
 _SLOT_SCHEMA = "slot_length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
 
 
@@ -69,7 +71,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
     # The plan has a few patterns per length, whatever the number of pieces.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity)), _SLOT_SCHEMA))
-    ranked = Sequences(stored, ["length"], ["position", "arrival"], sum(counts.values())).number(stored, 0, "rank")
+    by_length = Sequences(stored, ["length"], ["position", "arrival"], sum(counts.values()))
+    ranked = by_length.number(stored, 0, "rank")
     is_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return ranked.join(slots, is_slot).select(
         "record.*",
@@ -109,35 +112,60 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 class ByteLevelEncoder:
-    """A byte-level tokenizer that is asked only for the words it has not just seen."""
+    """A byte-level tokenizer that is asked only for the words it has not just seen. Any other gets whole texts."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self.encode = ChunkEncoder(_safe_cuts(self._tokenizer), self._encode_chunks)
-
-    def _encode_chunks(self, chunks: list[bytes], at_once: int = 256) -> Iterator[bytes]:
-        for start in range(0, len(chunks), at_once):
-            texts = [chunk.decode() for chunk in chunks[start : start + at_once]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self.encode = self._encode_whole
+        if _splits_as_usual(tokenizer):
+            sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+            for number, token in tokenizer.get_added_tokens_decoder().items():
+                sizes[number] = len(token.content.encode())
+            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+            self._cuts = _safe_cuts(tokenizer)
+            self.encode = ChunkEncoder(self._cuts, self._encode_chunks)
+
+    def _encode_whole(self, texts: pa.Array) -> Lists:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return Lists.from_arrow(pa.array([encode([text])[0].ids for text in texts.to_pylist()], pa.list_(pa.int32())))
+
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so chunks are joined wherever they could be cut again."""
+        data, bounds = text_bytes(pa.array(chunks, pa.large_binary()))
+        is_apart = np.ones(len(bounds), bool)
+        is_apart[1:-1] = ~self._cuts[data[bounds[1:-1] - 1], data[bounds[1:-1]]]
+        is_apart[::_CHUNKS_PER_CALL] = True
+        ids = self._encode_whole(as_binary(Lists(data, bounds[is_apart])).cast(pa.large_string())).values
+        packed = Lists(ids.view(np.uint8), ids.itemsize * offsets_of(self._token_bytes[ids]).searchsorted(bounds))
+        return to_numpy(as_binary(packed)).tolist()
+
+
+def _splits_as_usual(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the usual pattern alone, and their tokens spell out exactly their bytes."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and not any((tokenizer.normalizer, tokenizer.truncation, tokenizer.padding, splitter.add_prefix_space))
+        and not any((model.continuing_subword_prefix, model.end_of_word_suffix))
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    )
 
 
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
     """The pairs of bytes between which a text can be cut without changing its tokens.
 
-    The usual byte-level split always starts anew where white space begins, and at an ASCII digit or
-    punctuation mark after a letter. Any other tokenizer gets whole texts.
+    The usual split always starts anew where white space begins, and at an ASCII digit or punctuation
+    mark after a letter.
     """
-    splitter, byte = tokenizer.pre_tokenizer, np.arange(256)
-    added = tokenizer.get_added_tokens_decoder().values()
-    is_usual = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not is_usual or tokenizer.normalizer or any(token.lstrip or token.rstrip or token.single_word for token in added):
-        return np.zeros((256, 256), bool)
+    byte = np.arange(256)
     is_visible = (byte > 0x20) & (byte < 0x7F)
     is_letter = np.array([bytes([value]).isalpha() for value in range(256)])
     cuts = np.outer(~np.isin(byte, _SPACE_ENDINGS), is_space(byte)) | np.outer(is_letter, is_visible & ~is_letter)
-    for token in added:
+    for token in tokenizer.get_added_tokens_decoder().values():
         spelling = list(token.content.encode())
         cuts[spelling[:-1], spelling[1:]] = False
     return cuts
