@@ -28,6 +28,8 @@ from forumlake.sources.scratch import materialize
 # The bytes in which a white-space character can end in UTF-8; Unicode has none beyond U+3000.
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _CHUNKS_PER_CALL = 64
+# Full pieces and copies make a few lengths far more common than the rest, in a corpus of any size.
+_MIN_SLICE_PIECES = 100
 _SLOT_SCHEMA = "slot_length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
 
 
@@ -71,7 +73,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
     # The plan has a few patterns per length, whatever the number of pieces.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity)), _SLOT_SCHEMA))
-    by_length = Sequences(stored, ["length"], ["position", "arrival"], sum(counts.values()))
+    by_length = Sequences(stored, ["length"], ["position", "arrival"], sum(counts.values()), _MIN_SLICE_PIECES)
     ranked = by_length.number(stored, 0, "rank")
     is_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return ranked.join(slots, is_slot).select(
