@@ -46,7 +46,9 @@ def top_k(
     A task searches one shard of about ``shard_rows`` vectors for at most about ``block_queries`` queries,
     so neither side has to fit in memory, and only ``k`` results per query and shard are merged.
     """
-    vectors, queries = (one_row_per_id(side.select("vec_id", "terms", "weights"), "vec_id") for side in (vectors, queries))
+    vectors, queries = (
+        one_row_per_id(side.select("vec_id", "terms", "weights"), "vec_id") for side in (vectors, queries)
+    )
     shards = vectors.count() // shard_rows + 1
     idle_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards)
     blocks = max(queries.count() // block_queries + 1, idle_cores)
