@@ -10,7 +10,7 @@ from forumlake.functions.measures import row_count
 from forumlake.functions.text import name_key
 from forumlake.operators import graph
 from forumlake.operators.communities import find_communities
-from forumlake.operators.joins import join_parent
+from forumlake.operators.joins import join_parent, shuffled
 from forumlake.operators.pagerank import page_rank
 from forumlake.operators.ranking import first_per_group
 from forumlake.sources.forum import Forum
@@ -76,4 +76,4 @@ def _named_groups(labels: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its label as ``group_id``, and the ``group_size``."""
     labels = materialize(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), row_count().alias("group_size"))
-    return join_parent(labels, groups, "label", "inner").select("node", "group_id", "group_size")
+    return join_parent(labels, shuffled(groups), "label", "inner").select("node", "group_id", "group_size")

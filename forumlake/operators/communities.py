@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.graph import both_ways, follow_labels, relabel
-from forumlake.operators.joins import join_parent
+from forumlake.operators.joins import join_parent, shuffled, union_all
 from forumlake.operators.sampling import draw
-from forumlake.sources.scratch import materialize, materialize_measured, release
+from forumlake.sources.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 # If all nodes moved together, two neighbours could swap communities forever.
 _MOVING_SHARE = 0.7
@@ -33,8 +33,9 @@ def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     levels: list[DataFrame] = []
     reached = -1.0
     while True:
-        nodes, finer = _settle(graph, total, min_gain, seeds), graph
-        graph = materialize(_merge_parallel(relabel(finer, nodes)))
+        with short_lived_shuffles(edges.sparkSession):
+            nodes, finer = _settle(graph, total, min_gain, seeds), graph
+            graph = materialize(_merge_parallel(relabel(finer, nodes)))
         release(finer)
         quality = _modularity(graph, total)
         if quality > reached:
@@ -51,10 +52,12 @@ def _settle(graph: DataFrame, total: int, min_gain: float, seeds: Iterator[int])
     """
     strengths = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     best = nodes = materialize(strengths.withColumn("label", F.col("node")))
+    between = graph.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
+    ties = materialize(join_parent(between, shuffled(nodes.drop("label")), "node", "inner"))
     reached, failures = -inf, 0
     while True:
         moved, figures = materialize_measured(
-            _move_nodes(graph, nodes, total, next(seeds)), held=F.sum("held"), restless=F.count_if("is_restless")
+            _move_nodes(ties, nodes, total, next(seeds)), held=F.sum("held"), restless=F.count_if("is_restless")
         )
         quality = (figures["held"] or 0) / total
         failures = 0 if quality >= reached + min_gain else failures + 1
@@ -63,7 +66,7 @@ def _settle(graph: DataFrame, total: int, min_gain: float, seeds: Iterator[int])
         if nodes is not best:
             release(nodes)
         if failures == 2 or not figures["restless"]:
-            release(moved)
+            release(moved, ties)
             return best
         nodes = moved
 
@@ -72,30 +75,29 @@ def _merge_parallel(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(graph: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFrame:
+def _move_nodes(ties: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFrame:
     """Let a random share of the nodes each take the neighbouring label that gains most modularity.
 
+    The ``ties`` bring their node's strength, and the labels their volume, so the edges are joined only once.
     What all nodes ``held`` by their old labels is the modularity of those, times ``total``, but for a constant.
     """
-    nodes, between = nodes.select("node", "strength", "label"), graph.where(F.col("source") != F.col("target"))
-    ties = join_parent(between, nodes.select(F.col("node").alias("target"), "label"), "target", "inner")
+    volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
+    nodes = join_parent(nodes.select("node", "strength", "label"), shuffled(volumes), "label", "inner")
+    offers = nodes.select(F.col("node").alias("target"), "label", "volume")
+    offered = join_parent(ties, shuffled(offers), "target", "inner").withColumn("stays", F.lit(False))
     options = (
-        ties.select(F.col("source").alias("node"), "label", "weight")
-        .union(nodes.select("node", "label", F.lit(0)))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
+        union_all([offered, nodes.withColumns({"weight": F.lit(0), "stays": F.lit(True)})])
+        .groupBy("node", "strength", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
-    volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
-    options = join_parent(options, volumes, "label", "inner")
-    options = join_parent(options, nodes.withColumnRenamed("label", "current"), "node", "inner")
-    stays = F.col("label") == F.col("current")
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)
-    best = F.max_by("label", F.struct(gain, stays, "label"))
-    return options.groupBy("node", "strength", "current").agg(
-        F.when(draw("node", seed) < _MOVING_SHARE, best).otherwise(F.col("current")).alias("label"),
+    best, current = F.max_by("label", F.struct(gain, stays, "label")), F.max(F.when(stays, F.col("label")))
+    return options.groupBy("node", "strength").agg(
+        F.when(draw("node", seed) < _MOVING_SHARE, best).otherwise(current).alias("label"),
         F.sum(F.when(stays, gain)).alias("held"),
-        (best != F.col("current")).alias("is_restless"),
+        (best != current).alias("is_restless"),
     )
 
 

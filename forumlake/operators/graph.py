@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.measures import row_count
-from forumlake.operators.joins import join_parent
+from forumlake.operators.joins import join_parent, shuffled
 from forumlake.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 _BLOCK_EDGES = 500_000
@@ -32,7 +32,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with each end replaced by the ``label`` of that ``node``."""
     for end in ("source", "target"):
-        edges = join_parent(edges, labels.select(F.col("node").alias(end), "label"), end, "inner")
+        edges = join_parent(edges, shuffled(labels.select(F.col("node").alias(end), "label")), end, "inner")
         edges = edges.drop(end).withColumnRenamed("label", end)
     return edges
 
@@ -41,7 +41,7 @@ def follow_labels(levels: list[DataFrame]) -> DataFrame:
     """Each first-level node's last label, where every level labels the labels of the one before."""
     labels = levels[-1].select("node", "label")
     for level in reversed(levels[:-1]):
-        joined = join_parent(level, labels.toDF("label", "final"), "label")
+        joined = join_parent(level, shuffled(labels.toDF("label", "final")), "label")
         labels = joined.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 

@@ -31,6 +31,15 @@ def join_parent(
     return rows.join(parents, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the table's next join run between the executors, however small Spark finds either side.
+
+    A broadcast is first collected on the driver. Spark limits the compressed size of each one, but not
+    what a loop collects over all its passes.
+    """
+    return table.hint("merge")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, spread_nulls_by: str | None = None) -> DataFrame:
     """Add whether each row matches a row of ``keys``, which holds no row twice. Nulls match nothing."""
     flagged = join_parent(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", spread_nulls_by)

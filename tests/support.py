@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import importlib
+import uuid
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -96,3 +97,17 @@ def final_plan(frame):
     """The physical plan that a run of the frame ends up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def broadcasts_during(spark, action):
+    """How many tables Spark collects in order to broadcast them while the action runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store, jobs = context._jsc.sc().statusStore(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    assert len(jobs) > 0
+    return sum("broadcast exchange" in store.job(job).jobTags().mkString() for job in jobs)

@@ -9,11 +9,12 @@ import pytest
 
 from forumlake.analytics import queries
 from forumlake.operators import graph, pagerank
+from forumlake.operators.communities import find_communities
 from forumlake.schema import MESSAGES, TOPICS
 from forumlake.sources import files
 from forumlake.sources.scratch import shared_folder
 from tests.golden import NOON
-from tests.support import rows_of, stored_rows
+from tests.support import broadcasts_during, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -104,3 +105,12 @@ def test_planted_communities_are_found_despite_a_hub(spark, forum_of):
     members = Counter(community for _, community, _ in found)
     assert all(size == members[community] for _, community, size in found)
     assert len(members) == len({(user // 20, community) for user, community, _ in found if user != 1}) == 6
+
+
+@pytest.mark.parametrize("find_groups", [find_communities, graph.connected_components])
+def test_passes_over_a_graph_broadcast_nothing(spark, find_groups):
+    cliques = [(*pair, 1) for first in (0, 4, 8) for pair in combinations(range(first, first + 4), 2)]
+    edges, found = spark.createDataFrame(cliques, "source long, target long, weight long"), []
+    assert broadcasts_during(spark, lambda: found.extend(rows_of(find_groups(edges)))) == 0
+    assert [node for node, _ in found] == list(range(12))
+    assert len({label for _, label in found}) == len({(node // 4, label) for node, label in found}) == 3
