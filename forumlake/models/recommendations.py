@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.dates import DAY, seconds_between, time_literal
 from forumlake.functions.measures import row_count
-from forumlake.operators.joins import ids_as, join_parent
+from forumlake.operators.joins import ids_as, join_parent, shuffled
 from forumlake.operators.ranking import top_per_group
 from forumlake.operators.sampling import draw
 from forumlake.operators.sequences import running_count, with_running
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize, materialize_measured, release
+from forumlake.sources.scratch import materialize, materialize_measured, release, short_lived_shuffles
 
 # Weights are whole millionths, so their sums do not depend on the order in which they are added.
 _UNIT = 1_000_000
@@ -38,16 +38,18 @@ def recommend_topics(
 
     Authors change groups until a sweep improves their fit by less than the share ``min_gain``.
     """
-    history = materialize(_history(forum, before))
-    tastes = _settled_tastes(history, groups, min_gain)
-    lists = _ranked_topics(join_parent(history, tastes, "user_id", "inner"), groups)
+    with short_lived_shuffles(forum.messages.sparkSession):
+        history = materialize(_history(forum, before))
+        tastes = _settled_tastes(history, groups, min_gain)
+        grouped = materialize(join_parent(history, shuffled(tastes), "user_id", "inner"))
+        lists = _ranked_topics(grouped, groups)
     # Whoever wrote in h topics finds enough new ones among the first limit + h of their list.
-    extra = with_running(history, ["user_id"], ["topic_id"], known=running_count())
-    places = tastes.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(limit))).alias("rank")).union(
-        extra.select("user_id", F.col("known") + limit)
+    extra = with_running(grouped, ["user_id"], ["topic_id"], known=running_count())
+    places = tastes.select("user_id", "taste", F.explode(F.sequence(F.lit(1), F.lit(limit))).alias("rank")).union(
+        extra.select("user_id", "taste", F.col("known") + limit)
     )
-    candidates = join_parent(join_parent(places, tastes, "user_id", "inner"), lists, ["taste", "rank"], "inner")
-    fresh = candidates.join(history, ["user_id", "topic_id"], "left_anti")
+    candidates = join_parent(places, shuffled(lists), ["taste", "rank"], "inner")
+    fresh = candidates.join(shuffled(history), ["user_id", "topic_id"], "left_anti")
     return top_per_group(fresh, "user_id", ["rank"], limit).select("user_id", "position", "topic_id", "score")
 
 
@@ -59,7 +61,7 @@ def _history(forum: Forum, before: date) -> DataFrame:
         .groupBy("user_id", "topic_id")
         .agg(F.ceil(_UNIT / (1 + seconds_between(F.max("created_time"), cutoff) / DAY)).alias("heat"))
     )
-    return join_parent(written, ids_as(forum.topics, "topic_id"), "topic_id", "left_semi")
+    return join_parent(written, shuffled(ids_as(forum.topics, "topic_id")), "topic_id", "left_semi")
 
 
 def _per_taste(value: str, groups: int) -> Column:
@@ -90,14 +92,14 @@ def _regroup(history: DataFrame, tastes: DataFrame, groups: int, seed: int) -> D
 
     A user's ``fit`` says how over-represented the group was that they came from.
     """
-    rows = join_parent(history, tastes, "user_id", "inner")
+    rows = join_parent(history, shuffled(tastes), "user_id", "inner")
     topics = rows.groupBy("topic_id").agg(_per_taste("1", groups).alias("mix"), row_count().alias("authors"))
     topics, figures = materialize_measured(topics.where(F.col("authors") > 1), sizes=_array_sum("mix", groups))
     # A topic gives each of its authors one vote, split evenly among the others.
     topics = topics.withColumn("part", F.floor(_UNIT / (F.col("authors") - 1)))
     topics = topics.withColumn("votes", F.transform("mix", lambda authors: authors * F.col("part")))
     polled = (
-        join_parent(history, topics, "topic_id", "inner")
+        join_parent(history, shuffled(topics), "topic_id", "inner")
         .groupBy("user_id")
         .agg(_array_sum("votes", groups).alias("votes"), F.sum("part").alias("own"), row_count().alias("topics"))
     )
@@ -106,7 +108,7 @@ def _regroup(history: DataFrame, tastes: DataFrame, groups: int, seed: int) -> D
     def surplus(votes: Column, taste: Column) -> Column:
         return votes - F.when(taste == F.col("taste"), F.col("own")).otherwise(0) - F.col("topics") * expected[taste]
 
-    pulls = tastes.join(polled, "user_id", "left").withColumn("pulls", F.transform("votes", surplus))
+    pulls = tastes.join(shuffled(polled), "user_id", "left").withColumn("pulls", F.transform("votes", surplus))
     strongest = (F.array_position("pulls", F.array_max("pulls")) - 1).cast("int")
     moved = F.when(draw("user_id", seed) < _MOVING_SHARE, strongest)
     return pulls.select("user_id", F.coalesce(moved, "taste").alias("taste"), F.get("pulls", "taste").alias("fit"))

@@ -11,7 +11,19 @@ import pytest
 
 from forumlake.models import queries
 from forumlake.operators.expected_sql import named_log
-from tests.support import CREATE, DELETE, ERROR, SUCCESS, VIEW, WRITE, assert_matches_sql, at, duck, rows_of
+from tests.support import (
+    CREATE,
+    DELETE,
+    ERROR,
+    SUCCESS,
+    VIEW,
+    WRITE,
+    assert_matches_sql,
+    at,
+    broadcasts_during,
+    duck,
+    rows_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +185,18 @@ def test_recommendations_ignore_later_messages_and_fill_up_for_prolific_authors(
     assert rows_of(blind) == [(user, *entry) for user in sorted(lists) for entry in lists[user]]
 
 
+def test_recommendations_broadcast_no_table_of_users_or_topics(spark, tables):
+    written = [(user, (user + step) % 4) for user in range(8) for step in (0, 1)]
+    messages = [(id_, *pair, "", at("2025-02-01 12:00:00")) for id_, pair in enumerate(written)]
+    folder, found = tables(topics=[(topic, 0, "", None) for topic in range(4)], messages=messages), []
+
+    def recommend():
+        found.extend(rows_of(queries.topic_recommendations(spark, folder), "user_id", "topic_id"))
+
+    assert broadcasts_during(spark, recommend) == 0
+    assert found == [(user, topic) for user in range(8) for topic in range(4) if (user, topic) not in written]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_tight_and_settled(spark, data_dir, scale):
     rows = np.array(rows_of(queries.user_segments(spark, str(data_dir / scale))))
