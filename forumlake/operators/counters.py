@@ -18,10 +18,12 @@ def derive_next_ids(forum: Forum, tables: Sequence[Table] = STORED_TABLES) -> di
 
     The log goes on naming deleted topics and messages, and a new row must not inherit their history.
     """
-    used = [_own_ids(forum[table], table) for table in tables]
+    used = {table: _own_ids(forum[table], table) for table in tables}
     if TOPICS in tables or MESSAGES in tables:
-        used.append(_entity_ids(forum.log, forum))
-    highest = _highest(used) if used else {}
+        # One scan of the log gives its own ids as well.
+        own = [F.col("id").alias(ACTIVITY_LOG.name)] if ACTIVITY_LOG in tables else []
+        used[ACTIVITY_LOG] = _entity_ids(forum.log, forum, *own)
+    highest = _highest(list(used.values())) if used else {}
     return {table.name: highest.get(table.name, 0) + 1 for table in tables}
 
 
@@ -34,8 +36,9 @@ def _own_ids(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(F.col("id").alias(table.name))
 
 
-def _entity_ids(log: DataFrame, forum: Forum) -> DataFrame:
+def _entity_ids(log: DataFrame, forum: Forum, *also: Column) -> DataFrame:
     return decode_lookups(log, forum, "entity").select(
+        *also,
         F.when(F.col("entity") == "topic", F.col("entity_id")).alias(TOPICS.name),
         F.when(F.col("entity") == "message", F.col("entity_id")).alias(MESSAGES.name),
     )

@@ -14,13 +14,16 @@ from forumlake.functions.measures import row_count, zero_fill
 from forumlake.operators import rules
 from forumlake.operators.joins import union_all
 from forumlake.operators.rules import MEMBER_ACTIONS, accepted
-from forumlake.operators.sequences import Sequences, running_count, running_sum
+from forumlake.operators.sequences import Sequences, running_count, running_sum, stored_if_sliced
 from forumlake.schema import ACTIVITY_LOG, MESSAGES, TOPICS, USERS, Table
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import materialize, materialize_measured
+from forumlake.sources.scratch import materialize, materialize_measured, materialize_partitioned
 
 LOG_ROW_COLUMNS = ("seq", "id", "user_id", "action", "status", "entity", "entity_id", "time")
 
+# The kinds of request that different stages judge. Each kind is stored in a folder of its own.
+_REGISTRATIONS, _MEMBER_REQUESTS, _MESSAGES, _OTHERS = range(4)
+
 
 @dataclass(frozen=True)
 class EarlierBatches:
@@ -61,7 +64,7 @@ class Judgement:
 
     def quarantined(self) -> DataFrame:
         """The distinct requests that are not well-formed, with their ``problem``."""
-        return self._screened.where(F.col("problem").isNotNull()).distinct()
+        return self._set_aside.where(F.col("problem").isNotNull())
 
     def new_addresses(self) -> DataFrame:
         """The addresses seen for the first time, with the ``seq`` of that visit."""
@@ -70,31 +73,37 @@ class Judgement:
 
     @cached_property
     def visits(self) -> DataFrame:
-        """The distinct well-formed requests with first visits marked."""
-        marked = rules.mark_first_visits(self._well_formed, self.new_addresses())
-        numbered = {action: F.count_if(is_action(action)) for action in ("registration", "create_topic")}
-        visits, self._sizes = materialize_measured(marked, all=row_count(), **numbered)
+        """The distinct well-formed requests with first visits marked, and their ``kind``."""
+        # The write sorts by kind, so a sorting join would hold each task's requests in memory twice.
+        # The hashed side is spread evenly and has at most one narrow row for each of those requests.
+        marked = rules.mark_first_visits(self._well_formed, self.new_addresses().hint("shuffle_hash"))
+        sizes = {action: F.count_if(is_action(action)) for action in ("registration", "create_topic")}
+        sizes |= {"all": row_count(), "members": F.count_if(is_action(*MEMBER_ACTIONS))}
+        visits, self._sizes = materialize_partitioned(marked.withColumn("kind", _kind()), "kind", **sizes)
         return visits
 
     @cached_property
     def new_users(self) -> DataFrame:
         """The ``id`` and ``name`` of each new user, with the ``seq`` and ``time`` of their registration."""
-        granted = rules.free_names(rules.first_claims(self.visits), self._forum.users)
-        users = self._in_order("registration").number(granted.select("name", "seq", "time"), self._next_id(USERS))
+        granted = rules.free_names(rules.first_claims(_of_kind(self.visits, _REGISTRATIONS)), self._forum.users)
+        granted = stored_if_sliced(granted.select("name", "seq", "time"), self._sizes["registration"])
+        users = self._in_order("registration").number(granted, self._next_id(USERS))
         return self._keep(users, {USERS: F.col("id")})
 
     @cached_property
     def identified(self) -> DataFrame:
         """All requests with their ``user_id``, the registrations among them judged.
 
-        Later stages each take other actions from it, so it needs no stored copy.
+        Later stages each take other kinds from it, so it needs no stored copy.
         """
         return rules.judge_registrations(self.visits, self._accounts)
 
     @cached_property
     def member_requests(self) -> DataFrame:
         """The requests that need a user, with ``logged_in``; all but the deletes are judged."""
-        requests = rules.login_state(self.identified.where(is_action(*MEMBER_ACTIONS)))
+        requests = _of_kind(self.identified, _MEMBER_REQUESTS)
+        count = self._sizes["members"]
+        requests = rules.login_state(stored_if_sliced(requests, count), count)
         return materialize(rules.judge_topic_creates(rules.judge_logouts(rules.judge_logins(requests))))
 
     @cached_property
@@ -110,7 +119,7 @@ class Judgement:
     def topic_requests(self) -> DataFrame:
         """The judged creates, deletes and messages with their ``topic_id``."""
         requests = self.member_requests.where(is_action("create_topic", "delete_topic")).unionByName(
-            self.identified.where(is_action("write_message"))
+            _of_kind(self.identified, _MESSAGES)
         )
         judged = rules.judge_messages(rules.judge_topic_deletes(rules.find_targets(requests, self.topics)))
         return materialize(judged.select("seq", "time", "action", "user_id", "reason", "topic_id"))
@@ -122,11 +131,15 @@ class Judgement:
             [
                 self.topic_requests,
                 self.member_requests.where(is_action("login", "logout")),
-                self.identified.where(~is_action(*MEMBER_ACTIONS, "write_message")),
+                _of_kind(self.identified, _REGISTRATIONS, _OTHERS),
             ]
         )
+        # A name has one account, so the requests that touch no topic can be counted without finding their users.
+        rest = _of_kind(self.visits, _REGISTRATIONS, _MEMBER_REQUESTS, _OTHERS)
+        outline = union_all([self.topic_requests, rest.where(~is_action("create_topic", "delete_topic"))])
         counted = self._in_order().annotate(
             requests,
+            outline,
             id=running_count(),
             message_id=running_count(accepted("write_message")),
             live_topics=running_sum(accepted("create_topic").cast("int") - accepted("delete_topic").cast("int")),
@@ -157,7 +170,7 @@ class Judgement:
     def new_topics(self) -> DataFrame:
         """The topics that the load made and did not delete again."""
         kept = self.topics.where(F.col("is_new") & F.isnull("deleted_seq"))
-        return kept.join(_texts(self._screened, "create_topic"), "seq").select(
+        return kept.join(_texts(self._set_aside, "create_topic"), "seq").select(
             "id", "user_id", F.col("text").alias("title"), F.col("time").alias("created_time"), "seq"
         )
 
@@ -203,6 +216,11 @@ class Judgement:
         text = F.when(F.col("problem").isNotNull() | is_action("create_topic"), F.col("text"))
         return materialize(rules.screen_requests(self._requests, self._forum).withColumn("text", text))
 
+    @cached_property
+    def _set_aside(self) -> DataFrame:
+        """The distinct requests that are needed again with their text: the ill-formed ones and those with a title."""
+        return materialize(self._screened.where(F.col("problem").isNotNull() | is_action("create_topic")).distinct())
+
     @property
     def _well_formed(self) -> DataFrame:
         return self._screened.where(F.isnull("problem"))
@@ -226,5 +244,18 @@ class Judgement:
         return self._next_ids.get(table.name, 1)
 
 
+def _kind() -> Column:
+    return (
+        F.when(is_action("registration"), _REGISTRATIONS)
+        .when(is_action(*MEMBER_ACTIONS), _MEMBER_REQUESTS)
+        .when(is_action("write_message"), _MESSAGES)
+        .otherwise(_OTHERS)
+    )
+
+
+def _of_kind(requests: DataFrame, *kinds: int) -> DataFrame:
+    return requests.where(F.col("kind").isin(*kinds)).drop("kind")
+
+
 def _texts(requests: DataFrame, action: str) -> DataFrame:
     return requests.where(is_action(action)).select("seq", "text").distinct()

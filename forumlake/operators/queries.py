@@ -103,7 +103,7 @@ def request_error_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def mark_first_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct well-formed requests, with each address's first one turned into a visit."""
-    return Judgement(scan_table(spark, folder, REQUESTS), open_forum(spark, folder)).visits
+    return Judgement(scan_table(spark, folder, REQUESTS), open_forum(spark, folder)).visits.drop("kind")
 
 
 def judge_registrations(spark: SparkSession, folder: str) -> DataFrame:

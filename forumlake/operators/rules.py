@@ -104,21 +104,21 @@ def judge_registrations(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     registered = F.col("seq") >= F.col("registered_seq")
     return matched.select(
-        "seq",
-        "time",
-        "action",
-        "topic_ref",
+        *[column for column in requests.columns if column != "user_name"],
         F.when(registered, F.col("account_id")).alias("user_id"),
         F.when(registered, F.col("logged_in")).alias("logged_in"),
         F.when(is_action("registration"), reason).alias("reason"),
     )
 
 
-def login_state(requests: DataFrame) -> DataFrame:
-    """Bring ``logged_in`` up to the moment before each request; it stays null without a user."""
+def login_state(requests: DataFrame, count: int | None = None) -> DataFrame:
+    """Bring ``logged_in`` up to the moment before each request; it stays null without a user.
+
+    Giving the requests' ``count`` saves a pass over them.
+    """
     has_user = F.col("user_id").isNotNull()
     attempt = F.when(is_action("login", "logout"), is_action("login"))
-    tracked = with_running(requests.where(has_user), ["user_id"], ["seq"], _attempt=last_before(attempt))
+    tracked = with_running(requests.where(has_user), ["user_id"], ["seq"], count, _attempt=last_before(attempt))
     current = tracked.withColumn("logged_in", F.coalesce("_attempt", "logged_in")).drop("_attempt")
     return current.unionByName(requests.where(~has_user))
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumlake.functions.measures import zero_fill
-from forumlake.operators.slices import Slices
+from forumlake.operators.slices import MIN_SLICE_ROWS_SETTING, Slices
 from forumlake.sources.scratch import materialize
 
 _WindowFunction = Callable[[Column, WindowSpec], Column]
+_MIN_SLICE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -106,17 +107,19 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
-        min_slice_rows: int = 100_000,
+        min_slice_rows: int = _MIN_SLICE_ROWS,
     ):
         self._keys = list(keys)
         self._order = list(order)
         self.row_count = rows.count() if row_count is None else row_count
         self._slices = Slices(rows, keys, order, self.row_count, min_slice_rows)
 
-    def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:
+    def annotate(self, rows: DataFrame, outline: DataFrame | None = None, /, **values: Running) -> DataFrame:
         """Add running values to the sampled rows or to any part of them.
 
         The result keeps a ``_slice`` column, so that annotating it again needs no further shuffle.
+        An ``outline`` is a cheaper source of the very same rows, with only the columns that the order and
+        the values need. The slices are then summarized from it, and ``rows`` is computed only once.
         """
         if not self._slices.cuts:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
@@ -125,13 +128,14 @@ class Sequences:
             )
         if "_slice" not in rows.columns:
             rows = self._slices.assign(rows)
+        summarized = rows if outline is None else self._slices.assign(outline)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         # One join key comes out of the window and the other out of a table. The optimizer would
         # otherwise trace them through the binary search, in time exponential in its depth.
         own = {name: run.within(run.value, window) for name, run in values.items()}
         within = rows.withColumns({**own, "_own_slice": _up_to(F.first, 0)(F.col("_slice"), window)})
         # There is one carry row per slice, and the slices are at most twice MAX_CUTS.
-        carries = F.broadcast(materialize(self._carries(rows, values)))
+        carries = F.broadcast(materialize(self._carries(summarized, values)))
         carried = within.join(carries, F.struct(*self._keys, "_own_slice") == F.col("_carry_key"), "left")
         merged = {name: run.merge(F.col(name), F.col("_carry")[name]) for name, run in values.items()}
         return carried.withColumns(merged).drop("_own_slice", "_carry_key", "_carry")
@@ -156,9 +160,17 @@ class Sequences:
         )
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
-    """Add running values over each key's rows in the given order."""
-    return Sequences(rows, keys, order).annotate(rows, **values).drop("_slice")
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int | None = None, /, **values: Running
+) -> DataFrame:
+    """Add running values over each key's rows in the given order. A known ``most_rows`` spares counting them."""
+    return Sequences(rows, keys, order, most_rows).annotate(rows, **values).drop("_slice")
+
+
+def stored_if_sliced(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Materialize costly rows if they may be enough for slices. Fewer are ordered in a single pass."""
+    slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    return materialize(rows) if most_rows >= 2 * slice_rows else rows
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], next_id: int, name: str = "id") -> tuple[DataFrame, int]:

@@ -87,6 +87,14 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return _store(_gathered(rows).observe(observation, *figures)), observation.get
 
 
+def materialize_partitioned(rows: DataFrame, column: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize_measured``, with a folder for each value of ``column``, which a filter on it can skip."""
+    spark, observation = rows.sparkSession, Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    folder = write_step(spark, observed.write.partitionBy(column).parquet)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored, figures = materialize_measured(rows, total=row_count())
     return stored, figures["total"]

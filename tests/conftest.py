@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forumlake.operators.slices import MIN_SLICE_ROWS_SETTING
 from forumlake.session import build_session
@@ -86,6 +87,25 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plans(spark, settings, monkeypatch):
+    """The physical plan of everything that the test writes as Parquet, collects or counts."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    frames, seen = type(spark.range(0)), []
+
+    def noting_plan(action):
+        def run(owner, *arguments):
+            frame = owner if isinstance(owner, frames) else owner._df
+            seen.append(frame._jdf.queryExecution().sparkPlan().toString())
+            return action(owner, *arguments)
+
+        return run
+
+    for owner, name in ((DataFrameWriter, "parquet"), (frames, "collect"), (frames, "count")):
+        monkeypatch.setattr(owner, name, noting_plan(getattr(owner, name)))
+    return seen
+
+
 @pytest.fixture
 def tiny_slices(settings):
     """Makes even a handful of rows count as an oversized key."""

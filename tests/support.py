@@ -99,6 +99,11 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(plans, *words):
+    """The operators of the plans whose description holds all the words."""
+    return [node for plan in plans for node in plan.splitlines() if all(word in node for word in words)]
+
+
 def broadcasts_during(spark, action):
     """How many tables Spark collects in order to broadcast them while the action runs."""
     context, tag = spark.sparkContext, uuid.uuid4().hex

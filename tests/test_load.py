@@ -7,17 +7,18 @@ from hypothesis import strategies
 from pyspark.sql import DataFrameWriter
 
 from forumlake.operators import queries as steps
+from forumlake.operators.counters import derive_next_ids
 from forumlake.operators.integrity import ConstraintError
 from forumlake.plans import load
 from forumlake.plans.lifecycle import adopt_tables, init_dataset, reset_dataset
 from forumlake.plans.load import QUARANTINED_REQUESTS, ingest_requests
 from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, DATA_TABLES, LOOKUP_SEEDS, MESSAGES, REQUESTS, TOPICS, USERS
 from forumlake.sources.dataset import Dataset, read_parquet
-from forumlake.sources.tables import scan_table
+from forumlake.sources.tables import open_forum, scan_table
 from tests.awkward import awkward_requests
 from tests.golden import FORUM, NOON, STORY, STORY_REQUESTS
 from tests.one_by_one import load_one_by_one
-from tests.support import CREATE, SUCCESS, TOPIC, rows_of, write_rows
+from tests.support import CREATE, SUCCESS, TOPIC, plan_nodes, rows_of, write_rows
 
 
 @pytest.fixture
@@ -73,6 +74,46 @@ def test_load_reads_the_requests_texts_twice(spark, story, settings, tmp_path, m
     assert len(scans) == 2
 
 
+def test_each_kind_of_request_is_read_apart_and_meets_the_accounts_once(spark, story, tiny_slices, plans, tmp_path):
+    judgement = ingest_requests(story, init_dataset(spark, str(tmp_path)).root, "story")
+    joining = [plan for plan in plans if plan_nodes([plan], "Join [name_key", "LeftOuter")]
+    assert len(joining) == len(plan_nodes(joining, "FileScan", "kind#")) == 3
+    assert plan_nodes(joining, "FileScan", "kind#", "PartitionFilters: []") == []
+    assert rows_of(judgement.log_rows()) == load_one_by_one(STORY_REQUESTS, LOOKUP_SEEDS[ACTION_TYPE])[0]
+
+
+def test_counters_come_from_one_scan_of_the_log(spark, tables, plans):
+    log = [(4, None, CREATE, TOPIC, 9, SUCCESS, NOON)] * 2 + [(6, None, CREATE, None, None, SUCCESS, NOON)]
+    next_ids = derive_next_ids(open_forum(spark, tables(activity_log=log)), DATA_TABLES)
+    assert next_ids == {"activity_log": 7, "forum_users": 1, "topics": 10, "messages": 1}
+    assert len(plan_nodes(plans, "FileScan", "activity_log.parquet")) == 1
+
+
+@pytest.mark.parametrize("length", [0, 1, 4, 11])
+def test_load_with_nulls_copies_and_kinds_that_never_occur(spark, tables, tiny_slices, tmp_path, length):
+    # These requests are made up for the test. The shorter loads lack whole kinds of request.
+    requests = [
+        (1, NOON, "A", None, "create_topic", None, None),
+        (2, NOON, "A", "ann", "registration", None, None),
+        (3, NOON, "A", None, "view_topic", None, None),
+        (4, NOON, "A", None, None, None, None),
+        (5, NOON, "A", None, "registration", None, None),
+        (6, NOON, "A", "", "registration", None, None),
+        (7, NOON, "A", None, "login", None, None),
+        (8, NOON, "A", "", "create_topic", None, ""),
+        (9, NOON, "A", "", "write_message", None, "lost"),
+        (10, NOON, "A", None, "write_message", 8, ""),
+        (11, NOON, "A", "", "first_visit", 8, None),
+    ][:length] * 2
+    root = init_dataset(spark, str(tmp_path)).root
+    judgement = ingest_requests(scan_table(spark, tables(requests=requests), REQUESTS), root, "odd")
+    stored = Dataset.open(spark, root)
+    found = [rows_of(judgement.log_rows()), *[rows_of(stored.read(table)) for table in (USERS, TOPICS, MESSAGES)]]
+    assert found == list(load_one_by_one(requests, LOOKUP_SEEDS[ACTION_TYPE]))
+    problems = [(seq, problem) for seq, problem in [(1, "no_text"), (4, "unknown_action")] if seq <= length]
+    assert rows_of(stored.read(QUARANTINED_REQUESTS), "seq", "problem") == problems
+
+
 def test_judging_does_not_open_the_stored_log(spark, tables):
     folder = tables(requests=STORY_REQUESTS)
     Path(folder, "activity_log.parquet").write_text("unreadable, made up for the test")
