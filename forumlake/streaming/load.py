Look up a streamed batch's earlier state only once

Symptom: stream_load_requests read 26.7 million rows to load 1.0 million requests in three batches.
Evidence: A resumed batch was scanned again for each use of the kept state: four times for accounts, twice for addresses and twice for topics. Its highest seq took one more scan.
Fix: One pass collects the names and topics that a batch mentions. Its accounts and new addresses are stored for the steps that share them, and its highest seq is noted while it is saved.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 1348 s, shuffle 1.89 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.12 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 222 -> 221 MB; at 6 GB of input CPU 4814 -> 3803 s, shuffle 16.33 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 27.72 -> 18.54 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1566 -> 1162 s, shuffle 1.74 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 222 -> 221 MB.

@@ -7,7 +7,9 @@ dataset, and published in the same version as the batch's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forumlake.functions.events import is_action
@@ -20,7 +22,7 @@ from forumlake.plans.load import QUARANTINED_REQUESTS, add_entities, add_log
 from forumlake.schema import DATA_TABLES, FLAG, LOG_CODES, LONG, REQUESTS, TEXT, USERS, Table, columns
 from forumlake.sources.dataset import Change, Dataset, read_parquet
 from forumlake.sources.forum import Forum
-from forumlake.sources.scratch import write_step
+from forumlake.sources.scratch import materialize, write_step
 from forumlake.sources.summaries import Summary
 from forumlake.streaming.batches import publish_batches
 
@@ -49,19 +51,33 @@ def load_stream(requests: DataFrame, folder: str) -> DataFrame:
     return decode_lookups(logged, forum, *LOG_CODES).select(*LOG_ROW_COLUMNS)
 
 
+class _BatchJudgement(Judgement):
+    """A judgement that stores its new addresses, since a batch both judges by them and remembers them."""
+
+    def new_addresses(self) -> DataFrame:
+        return self._stored_addresses
+
+    @cached_property
+    def _stored_addresses(self) -> DataFrame:
+        return materialize(super().new_addresses())
+
+
 def _load_batch(change: Change, batch: DataFrame) -> None:
     dataset = change.base
     resumes = _LAST_SEQ in dataset.marks
     is_next = F.col("seq") > dataset.marks[_LAST_SEQ] if resumes else F.lit(True)
+    seen = Observation()
+    batch = batch.observe(seen, F.max(F.when(is_next, F.col("seq"))).alias("last"), F.count_if(~is_next).alias("late"))
     arrived = read_parquet(dataset.spark, REQUESTS, [write_step(dataset.spark, batch.write.parquet)])
-    last_seq, overtaken = arrived.agg(F.max(F.when(is_next, F.col("seq"))), F.count_if(~is_next)).first()
+    last_seq, overtaken = seen.get["last"], seen.get["late"]
     if overtaken:
         change.append(QUARANTINED_REQUESTS, _never_seen(dataset, arrived.where(~is_next)))
     if last_seq is None:
         return
     requests = arrived.where(is_next)
-    earlier = _recall(dataset, requests) if resumes else None
-    judgement = Judgement(requests, _narrowed(dataset.forum(), requests), dataset.next_ids, earlier)
+    mentions = _mentions(requests) if resumes else requests
+    earlier = _recall(dataset, requests, mentions) if resumes else None
+    judgement = _BatchJudgement(requests, _narrowed(dataset.forum(), mentions), dataset.next_ids, earlier)
     deleted = judgement.topics.where(~F.col("is_new") & F.col("deleted_seq").isNotNull())
     remove_topics(change, deleted.select(F.col("id").alias("topic_id")))
     add_entities(change, judgement)
@@ -77,19 +93,26 @@ def _never_seen(dataset: Dataset, overtaken: DataFrame) -> DataFrame:
     return unseen.withColumn("problem", F.lit("out_of_order"))
 
 
-def _narrowed(forum: Forum, requests: DataFrame) -> Forum:
+def _mentions(requests: DataFrame) -> DataFrame:
+    """A row for each ``user_name`` and for each ``topic_ref``, from one scan. ``action`` marks names to register."""
+    registers = F.when(is_action("registration"), F.col("action"))
+    keys = requests.select("user_name", registers.alias("action"), "topic_ref")
+    return materialize(keys.groupingSets([["user_name", "action"], ["topic_ref"]], *keys.columns).count().drop("count"))
+
+
+def _narrowed(forum: Forum, mentions: DataFrame) -> Forum:
     """The forum with only the users whose names the batch asks for, so that the others are not shuffled for it."""
-    asked = requests.where(is_action("registration")).select(name_key("user_name").alias("asked")).distinct()
+    asked = mentions.where(is_action("registration")).select(name_key("user_name").alias("asked")).distinct()
     users = forum.users.join(asked, name_key("name") == F.col("asked"), "left_semi")
     return Forum(lambda table: users if table is USERS else forum[table])
 
 
-def _recall(dataset: Dataset, requests: DataFrame) -> EarlierBatches:
-    """The kept state that the batch mentions."""
+def _recall(dataset: Dataset, requests: DataFrame, mentions: DataFrame) -> EarlierBatches:
+    """The kept state that the batch mentions. Several stages need the accounts, so they are looked up once."""
     return EarlierBatches(
         addresses=dataset.read(KNOWN_ADDRESSES).join(requests.select("ip").distinct(), "ip", "left_semi"),
-        accounts=ACCOUNTS.read(dataset, requests.select(name_key("user_name").alias("name_key"))),
-        topics=LIVE_TOPICS.read(dataset, requests.select(F.col("topic_ref").alias("seq"))),
+        accounts=materialize(ACCOUNTS.read(dataset, mentions.select(name_key("user_name").alias("name_key")))),
+        topics=LIVE_TOPICS.read(dataset, mentions.select(F.col("topic_ref").alias("seq"))),
         live_topics=dataset.marks[_LIVE_TOPIC_COUNT],
     )
 

@@ -20,7 +20,17 @@ from forumlake.streaming import expected_sql, feed, load, monitors, queries, rep
 from forumlake.streaming.batches import INTERVAL_SETTING, publish_batches, stream_table
 from tests.golden import NOON, STORY_REQUESTS
 from tests.one_by_one import load_one_by_one
-from tests.support import ERROR, LOGIN, LOGOUT, SUCCESS, assert_matches_sql, rows_of, stored_rows, write_rows
+from tests.support import (
+    ERROR,
+    LOGIN,
+    LOGOUT,
+    SUCCESS,
+    assert_matches_sql,
+    plan_nodes,
+    rows_of,
+    stored_rows,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -153,6 +163,24 @@ def test_streamed_load_carries_state_and_cascades_across_batches(spark, deliver,
     assert rows_of(stored.read(QUARANTINED_REQUESTS)) == [(*overtaken, "out_of_order"), (*ill_formed, "unknown_action")]
 
 
+def test_batch_looks_up_its_state_once_despite_nulls_and_copies(spark, plans, tmp_path, output):
+    # These requests are made up for the test.
+    odd = [
+        (23, NOON, "A", None, "registration", None, None),
+        (24, NOON, "A", "", "registration", None, None),
+        (25, NOON, "B", "BOB", "delete_topic", None, None),
+        (26, NOON, "C", None, "write_message", 6, None),
+    ]
+    init_dataset(spark, output)
+    for number, batch in enumerate([[], STORY_REQUESTS[:8], [*STORY_REQUESTS[8:], *odd] * 2]):
+        plans.clear()
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", REQUESTS, batch)
+        log = load.load_stream(stream_table(spark, str(tmp_path / "inbox"), REQUESTS), output)
+    for state in (load.KNOWN_ADDRESSES, load.ACCOUNTS.table, load.LIVE_TOPICS.table):
+        assert len(plan_nodes(plans, "FileScan", f"/{state.name}/write-")) == 1
+    assert rows_of(log) == load_one_by_one(STORY_REQUESTS + odd, LOOKUP_SEEDS[ACTION_TYPE])[0]
+
+
 def test_many_batches_leave_few_folders(spark, tmp_path, output):
     rows = [(id_, None, LOGIN, None, None, SUCCESS, NOON + timedelta(id_ % 2)) for id_ in range(20)]
     for row in rows:
