@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from forumlake.operators import queries as steps
 from forumlake.operators.counters import derive_next_ids
 from forumlake.operators.integrity import ConstraintError
-from forumlake.plans import load
+from forumlake.plans import expected_sql, load, queries
 from forumlake.plans.lifecycle import adopt_tables, init_dataset, reset_dataset
 from forumlake.plans.load import QUARANTINED_REQUESTS, ingest_requests
 from forumlake.schema import ACTION_TYPE, ACTIVITY_LOG, DATA_TABLES, LOOKUP_SEEDS, MESSAGES, REQUESTS, TOPICS, USERS
@@ -18,7 +18,7 @@ from forumlake.sources.tables import open_forum, scan_table
 from tests.awkward import awkward_requests
 from tests.golden import FORUM, NOON, STORY, STORY_REQUESTS
 from tests.one_by_one import load_one_by_one
-from tests.support import CREATE, SUCCESS, TOPIC, plan_nodes, rows_of, write_rows
+from tests.support import CREATE, SUCCESS, TOPIC, assert_matches_sql, plan_nodes, rows_of, write_rows
 
 
 @pytest.fixture
@@ -161,6 +161,12 @@ def test_ill_formed_requests_are_quarantined_once_with_their_reason(spark, table
     assert rows_of(judgement.log_rows(), "seq", "action") == [(6, "first_visit")]
 
 
+def test_whole_cycle_joins_the_accounts_in_three_steps_only(spark, awkward, plans):
+    report = queries.setup_load_report(spark, awkward)
+    assert len([plan for plan in plans if plan_nodes([plan], "Join [name_key", "LeftOuter")]) == 3
+    assert assert_matches_sql(report, awkward, expected_sql.SETUP_LOAD_REPORT) > 0
+
+
 def test_verified_load_refuses_to_publish_a_broken_dataset(spark, story, tables, tmp_path):
     dataset = adopt_tables(spark, tables(**{**FORUM, "forum_users": [(7, "eve")]}), str(tmp_path))
     with pytest.raises(ConstraintError, match="topics: 5 x foreign_key"):
